@@ -1,0 +1,125 @@
+"""Give every document in a folder a title, keywords and a topic.
+
+Running the same command again finishes a stopped run, and does nothing after a finished one.
+"""
+
+from __future__ import annotations
+
+import argparse
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+
+from corpus_topics.config import (
+    HASH_WIDTH,
+    KeywordSettings,
+    TaggingConfig,
+    TermFilter,
+    TopicSettings,
+    VocabularySettings,
+)
+from corpus_topics.plans.folder_run import FolderRun
+from corpus_topics.sinks.bulk_files import DEFAULT_INDEX
+from corpus_topics.sinks.search_server import SearchServer, load_index
+from corpus_topics.sources.extraction import TEXT_ENCODINGS
+from corpus_topics.sources.word_files import read_lexicon_files
+
+AUTOMATIC = -1
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job. The cluster and its shared folder are chosen by Spark's own settings."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    try:
+        config = _config(options)
+    except ValueError as error:
+        parser.error(str(error))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+
+    spark = (
+        SparkSession.builder.appName("corpus-topics")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+        .getOrCreate()
+    )
+    lexicon = read_lexicon_files(spark, options.lexicon, options.stop_words, options.user_words)
+    run = FolderRun(
+        spark,
+        options.input,
+        lexicon,
+        options.output,
+        config,
+        index=options.index,
+        encodings=options.encodings,
+    )
+    run.finish()
+
+    run.reports.read("summary").show()
+    run.reports.read("labels").orderBy("topic").show(options.topics, truncate=False)
+    if options.search_host:
+        server = SearchServer(options.search_host, options.search_port)
+        load_index(run.records, server, options.index).groupBy("outcome").count().show()
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="corpus-topics", description=__doc__)
+
+    add = parser.add_argument_group("input").add_argument
+    add("--input", required=True, help="a glob of files, or of folders that hold them")
+    add("--lexicon", required=True, help="a file with a word and its part of speech per line")
+    add("--stop-words", nargs="+", default=(), help="stop list files; default: a built-in list")
+    add("--user-words", nargs="+", default=(), help="files of further words to segment by")
+    add("--encodings", nargs="+", default=TEXT_ENCODINGS, help="tried in order on txt files")
+
+    add = parser.add_argument_group("terms").add_argument
+    add("--pos-classes", default="na", help="first letters of the tags to keep; '' keeps all words")
+    add("--vocabulary-size", type=int, default=VocabularySettings.size, help="-1 takes all terms")
+    add("--min-count", type=int, default=VocabularySettings.min_count, help="of a vocabulary term")
+    add("--exact-terms", action="store_true", help="score terms themselves, not hash buckets")
+
+    add = parser.add_argument_group("topics").add_argument
+    add("--topics", type=int, default=TopicSettings.n_topics, help="default: %(default)s")
+    add("--iterations", type=int, default=TopicSettings.iterations, help="default: %(default)s")
+    add("--optimizer", default=TopicSettings.optimizer, help="em (the default) or online")
+    add("--doc-prior", type=float, default=AUTOMATIC, help="-1 chooses it by the optimizer")
+    add("--topic-prior", type=float, default=AUTOMATIC, help="-1 chooses it by the optimizer")
+    add("--seed", type=int, default=TopicSettings.seed, help="fixes the random start")
+    add("--checkpoint-dir", help="a shared folder from which a stopped training resumes")
+    add(
+        "--checkpoint-interval",
+        type=int,
+        default=TopicSettings.checkpoint_interval,
+        help="iterations between checkpoints; default: %(default)s",
+    )
+
+    add = parser.add_argument_group("output").add_argument
+    add("--output", required=True, help="a shared folder for all results")
+    add("--keep-untagged", action="store_true", help="keep documents that get no topic")
+    add("--index", default=DEFAULT_INDEX, help="the search index; default: %(default)s")
+    add("--search-host", help="also send the records to this search server")
+    add("--search-port", type=int, default=SearchServer.port, help="default: %(default)s")
+    return parser
+
+
+def _config(options: argparse.Namespace) -> TaggingConfig:
+    def given(value: float) -> float | None:
+        return None if value == AUTOMATIC else value
+
+    return TaggingConfig(
+        terms=TermFilter(pos_classes=tuple(options.pos_classes) or None),
+        vocabulary=VocabularySettings(given(options.vocabulary_size), options.min_count),
+        topics=TopicSettings(
+            n_topics=options.topics,
+            iterations=options.iterations,
+            optimizer=options.optimizer,
+            doc_prior=given(options.doc_prior),
+            topic_prior=given(options.topic_prior),
+            seed=options.seed,
+            checkpoint_dir=options.checkpoint_dir,
+            checkpoint_interval=options.checkpoint_interval,
+        ),
+        keywords=KeywordSettings(hash_width=None if options.exact_terms else HASH_WIDTH),
+        keep_untagged=options.keep_untagged,
+    )

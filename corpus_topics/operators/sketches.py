@@ -40,7 +40,8 @@ def estimate_frequent(occurrences: DataFrame, resolution: int = 10_000) -> DataF
     sketches = occurrences.groupBy(_merge_group()).agg(
         F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch")
     )
-    merged = sketches.agg(
+    # Grouping by a constant yields no row where there is no sketch, which Spark cannot combine.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.sum("n").alias("n_tokens"),
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )

@@ -68,7 +68,7 @@ class FolderRun:
     def finish(self) -> DataFrame:
         """Run every stage that is not finished yet, and return the records as read back."""
         logger.info("reports are in %s, bulk files in %s", self.reports.path, self.export.path)
-        return self.records.drop("path")
+        return self.records
 
     @cached_property
     def extracted(self) -> Snapshot:
@@ -155,14 +155,15 @@ class FolderRun:
         def write(snapshot: Snapshot) -> None:
             documents = self.corpus.read("documents").where(in_part)
             records = assemble_records(documents, self.tagged.read("tags"))
-            snapshot.write("records", records.select("path", *RECORD_COLUMNS))
+            record_id = F.col("path").alias("record_id")
+            snapshot.write("records", records.select(record_id, *RECORD_COLUMNS))
 
         inputs = (self.tagged.id, self.documents_per_part)
         return self._stage(f"records/part-{part:05d}", write, *inputs)
 
     @cached_property
     def records(self) -> DataFrame:
-        """The records of all parts."""
+        """The records of all parts. A file's whole path is its ``record_id``."""
         parts = [self.record_part(part) for part in range(self.n_parts)]
         paths = [part.table_path("records") for part in parts]
         return self.spark.read.schema(parts[0].schema("records")).parquet(*paths)
@@ -170,7 +171,7 @@ class FolderRun:
     @cached_property
     def export(self) -> Snapshot:
         """The six-field records as bulk files for the search index."""
-        records = self.records.withColumnRenamed("path", "record_id")
+        records = self.records
 
         def write(snapshot: Snapshot) -> None:
             write_bulk_files(records, snapshot, self.index)

@@ -6,7 +6,7 @@ import io
 import posixpath
 import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, cached_property
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -54,21 +54,21 @@ class _Package:
     def __init__(self, content: bytes, usual_main: str) -> None:
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         self._main_name = self._links_of("").get("officeDocument", usual_main)
-        self._links: dict[str, str] | None = None
         self.main = self._parse(self._main_name)
+        if f"{_name(self.main)}.xml" != posixpath.basename(usual_main):
+            raise ValueError("the archive holds another kind of document")
 
     def linked(self, entry: Element) -> Element:
         (link_id,) = (value for name, value in entry.items() if name.endswith("}id"))
-        return self._parse(self._main_links()[link_id])
+        return self._parse(self._main_links[link_id])
 
     def linked_by_type(self, kind: str) -> Element:
         usual = posixpath.join(posixpath.dirname(self._main_name), f"{kind}.xml")
-        return self._parse(self._main_links().get(kind, usual))
+        return self._parse(self._main_links.get(kind, usual))
 
+    @cached_property
     def _main_links(self) -> dict[str, str]:
-        if self._links is None:
-            self._links = self._links_of(self._main_name)
-        return self._links
+        return self._links_of(self._main_name)
 
     def _links_of(self, part: str) -> dict[str, str]:
         """The members that a part links to, both by link id and by the last word of its type."""

@@ -42,7 +42,7 @@ LINEAGE_DEPTH = 10
 # Beyond this total size, the tasks' parts are added up by a shuffle before they are fetched.
 MAX_FETCH_BYTES = 256 * 2**20
 
-_CELLS_PER_MESSAGE = 2**16
+CELLS_PER_MESSAGE = 2**16
 
 # A pass yields rows of two kinds: documents, and messages with a range of a task's term sums.
 _PASS_SCHEMA = pa.schema(
@@ -169,7 +169,7 @@ class _TermSums:
     def messages(self) -> Iterator[pa.RecordBatch]:
         """The terms that occurred, by range. Packed, they cross the JVM without being decoded."""
         seen = np.flatnonzero(self.factors[:, 0]).astype(np.int32)
-        ranges = seen // max(1, _CELLS_PER_MESSAGE // self.factors.shape[1])
+        ranges = seen // max(1, CELLS_PER_MESSAGE // self.factors.shape[1])
         for term_range in np.unique(ranges):
             ids = seen[ranges == term_range]
             yield _pass_rows(
