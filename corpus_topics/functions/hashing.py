@@ -9,17 +9,9 @@ from corpus_topics.config import HASH_WIDTH
 
 
 def term_bucket(term: Column, width: int = HASH_WIDTH) -> Column:
-    """The polynomial hash with base 31 of a term's UTF-16 code units, modulo `width`.
+    """Java's string hash of a term, modulo `width`.
 
-    For a power of two this is the low bits of Java's string hash.
+    That hash is the polynomial with base 31 of the term's UTF-16 code units, in 32 bits.
     """
-
-    def absorb(state: Column, character: Column) -> Column:
-        point = F.ascii(character)
-        high_surrogate = 0xD800 + F.shiftright(point - 0x10000, 10)
-        low_surrogate = 0xDC00 + point.bitwiseAND(0x3FF)
-        one_unit = state * 31 + point
-        two_units = (state * 31 + high_surrogate) * 31 + low_surrogate
-        return F.when(F.octet_length(character) < 4, one_unit).otherwise(two_units) % width
-
-    return F.aggregate(F.split(term, ""), F.lit(0).cast("bigint"), absorb).cast("int")
+    hash_code = F.java_method(F.lit("java.util.Objects"), F.lit("hashCode"), term)
+    return F.pmod(hash_code.cast("int"), width)

@@ -74,7 +74,7 @@ def model_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each saved topic by how often the terms of its label occur in the same documents."""
     archive = Archive(spark, data_dir)
-    described = inspection.heaviest_terms(archive.table("model_terms"))
+    described = inspection.describe(archive.table("model_terms"))
     return evaluation.coherence(unpack_bags(_bags(archive)), described, KeywordSettings.topic_terms)
 
 

@@ -37,7 +37,7 @@ MIN_PAIRS_PER_TASK = 150_000
 MAX_PAIRS_PER_TASK = 20_000_000
 
 # A lost executor costs at most this many iterations of its own partitions.
-LINEAGE_DEPTH = 10
+LINEAGE_DEPTH = 12
 
 # Beyond this total size, the tasks' parts are added up by a shuffle before they are fetched.
 MAX_FETCH_BYTES = 256 * 2**20
@@ -72,12 +72,14 @@ class _Pass:
 class BroadcastTraining:
     """The state of one training, which `close` releases."""
 
-    def __init__(self, bags: DataFrame, start: TopicModel, priors: Priors) -> None:
+    def __init__(
+        self, bags: DataFrame, start: TopicModel, priors: Priors, precision: type[np.floating]
+    ) -> None:
         self._spark = bags.sparkSession
         self._priors = priors
         table = start.terms.toArrow()
         self._terms = table["term"].combine_chunks()
-        self._term_counts = to_matrix(table["topic_counts"], start.n_topics)
+        self._term_counts = to_matrix(table["topic_counts"], start.n_topics).astype(precision)
         self._n_tasks = _task_count(bags)
         self._broadcasts: list[Broadcast] = []
         self._cached: DataFrame | None = None
@@ -99,7 +101,7 @@ class BroadcastTraining:
         step, self._ahead = self._next_pass(), None
         self._drop_cache()
         self._cached, self._term_counts = step.cached_rows, step.term_counts
-        self._documents = self._cached.where(F.col("doc_id").isNotNull()).select(_DOCUMENT_COLUMNS)
+        self._documents = self._cached.where("doc_id IS NOT NULL").select(_DOCUMENT_COLUMNS)
         self._n_iterations += 1
         if self._n_iterations % LINEAGE_DEPTH == 0:
             self._documents = materialize(self._documents)
@@ -107,7 +109,8 @@ class BroadcastTraining:
 
     def model(self) -> TopicModel:
         """The current counts, which can be read until the next `iterate` or `close`."""
-        terms = pa.table({"term": self._terms, "topic_counts": from_matrix(self._term_counts)})
+        counts = from_matrix(self._term_counts.astype(np.float64))
+        terms = pa.table({"term": self._terms, "topic_counts": counts})
         documents = self._documents.select("doc_id", "topic_counts")
         return TopicModel(self._spark.createDataFrame(terms), documents, self._priors)
 
@@ -122,21 +125,23 @@ class BroadcastTraining:
     def _next_pass(self) -> _Pass:
         """One pass yields both the current log-likelihood and the next counts, so it is kept."""
         if self._ahead is None:
-            probabilities = smoothed_probabilities(self._term_counts, self._priors.topic_smoothing)
-            learn = partial(
-                _learn,
-                probabilities=self._broadcast(probabilities),
-                smoothing=self._priors.document_smoothing,
-            )
-            rows = self._documents.mapInArrow(learn, from_arrow_schema(_PASS_SCHEMA)).persist()
-            messages = rows.where(F.col("term_range").isNotNull()).select(_MESSAGE_COLUMNS)
-            if self._n_tasks * probabilities.nbytes > MAX_FETCH_BYTES:
-                combine = partial(_combine, shape=probabilities.shape)
-                messages = messages.repartition("term_range").mapInArrow(combine, rows.schema)
-            sums = _TermSums(probabilities.shape, messages.toArrow().to_batches())
-            self._ahead = _Pass(sums.log_likelihood, rows, sums.factors * probabilities)
+            self._ahead = self._run_pass()
         return self._ahead
 
+    def _run_pass(self) -> _Pass:
+        probabilities = smoothed_probabilities(self._term_counts, self._priors.topic_smoothing)
+        smoothing = self._priors.document_smoothing
+        learn = partial(_learn, probabilities=self._broadcast(probabilities), smoothing=smoothing)
+        rows = self._documents.mapInArrow(learn, from_arrow_schema(_PASS_SCHEMA)).persist()
+
+        add_up = partial(_TermSums, probabilities.shape, probabilities.dtype)
+        messages = rows.where("doc_id IS NULL").select(_MESSAGE_COLUMNS)
+        if self._n_tasks * probabilities.nbytes > MAX_FETCH_BYTES:
+            by_range = messages.repartition("term_range")
+            messages = by_range.mapInArrow(lambda parts: add_up(parts).messages(), rows.schema)
+        sums = add_up(messages.toArrow().to_batches())
+        return _Pass(sums.log_likelihood, rows, sums.factors * probabilities)
+
     def _broadcast(self, value: object) -> Broadcast:
         self._broadcasts.append(self._spark.sparkContext.broadcast(value))
         return self._broadcasts[-1]
@@ -157,14 +162,16 @@ def _task_count(bags: DataFrame) -> int:
 class _TermSums:
     """Term factors and log-likelihood, summed over documents or over other tasks' messages."""
 
-    def __init__(self, shape: tuple[int, int], messages: Iterable[pa.RecordBatch] = ()) -> None:
-        self.factors = np.zeros(shape)
+    def __init__(
+        self, shape: tuple[int, int], dtype: np.dtype, messages: Iterable[pa.RecordBatch] = ()
+    ) -> None:
+        self.factors = np.zeros(shape, dtype)
         self.log_likelihood = 0.0
         for batch in messages:
             self.log_likelihood += sum(batch["log_likelihood"].to_pylist())
-            for packed_ids, packed_factors in zip(batch["packed_ids"], batch["packed_factors"]):
-                ids = np.frombuffer(packed_ids.as_buffer(), np.int32)
-                self.factors[ids] += np.frombuffer(packed_factors.as_buffer()).reshape(len(ids), -1)
+            for ids, factors in zip(batch["packed_ids"], batch["packed_factors"]):
+                rows = np.frombuffer(factors.as_buffer(), dtype).reshape(-1, shape[1])
+                self.factors[np.frombuffer(ids.as_buffer(), np.int32)] += rows
 
     def messages(self) -> Iterator[pa.RecordBatch]:
         """The terms that occurred, by range. Packed, they cross the JVM without being decoded."""
@@ -195,7 +202,7 @@ def _encode(batches: Iterator[pa.RecordBatch], known_terms: Broadcast) -> Iterat
 def _learn(
     batches: Iterator[pa.RecordBatch], probabilities: Broadcast, smoothing: float
 ) -> Iterator[pa.RecordBatch]:
-    sums = _TermSums(probabilities.value.shape)
+    sums = _TermSums(probabilities.value.shape, probabilities.value.dtype)
     for batch in slices(batches, "term_ids", PAIRS_PER_SLICE):
         matrix = CountMatrix(batch["term_ids"], batch["term_counts"])
         smoothed = to_matrix(batch["topic_counts"], sums.factors.shape[1]) + smoothing

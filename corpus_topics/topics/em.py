@@ -10,6 +10,7 @@ import hashlib
 from contextlib import closing
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,16 +53,23 @@ class EmResult:
 
 
 def fit_em(vectors: DataFrame, vocabulary: Lookup, settings: TopicSettings) -> EmResult:
-    """Learn topics from stored count vectors, from a start that depends only on the seed."""
+    """Learn topics from stored count vectors, from a start that depends only on the seed.
+
+    After a random start the last digits mean nothing, so this computes in single precision.
+    """
     bags = vectors.withColumnRenamed("term_ids", "terms")
-    result = continue_em(bags, _random_model(vocabulary, settings), settings)
+    result = continue_em(bags, _random_model(vocabulary, settings), settings, precision=np.float32)
     terms = decode_terms(result.model.terms.withColumnRenamed("term", "term_id"), vocabulary)
     model = TopicModel(terms, result.model.documents, settings.priors)
     return EmResult(model, result.log_likelihoods, result.converged)
 
 
 def continue_em(
-    bags: DataFrame, start: TopicModel, settings: TopicSettings, tolerance: float = 0
+    bags: DataFrame,
+    start: TopicModel,
+    settings: TopicSettings,
+    tolerance: float = 0,
+    precision: type[np.floating] = np.float64,
 ) -> EmResult:
     """Train on from a model's counts, which are only read.
 
@@ -73,6 +81,7 @@ def continue_em(
         settings: The priors, the most iterations to run, and where and how often to checkpoint.
         tolerance: Stop after the first iteration that changes the log-likelihood by less than
             this fraction of its previous magnitude.
+        precision: The numbers in which a model is broadcast. Single ones halve all traffic.
     """
     if start.term_lookup.n_rows and start.n_topics != settings.n_topics:
         raise ValueError(f"the model has {start.n_topics} topics, not {settings.n_topics}")
@@ -80,8 +89,11 @@ def continue_em(
     checkpoints = _checkpoints(bags, start, settings, tolerance)
     start, curve = _last_checkpoint(checkpoints, settings.iterations) or (start, [])
 
-    strategy = BroadcastTraining if start.term_lookup.is_small else JoinTraining
-    with closing(strategy(bags, start, settings.priors)) as training:
+    if start.term_lookup.is_small:
+        training = BroadcastTraining(bags, start, settings.priors, precision)
+    else:
+        training = JoinTraining(bags, start, settings.priors)
+    with closing(training):
         curve.append(training.log_likelihood())
         while len(curve) <= settings.iterations and not _has_levelled_off(curve, tolerance):
             training.iterate()
@@ -108,7 +120,7 @@ def _random_model(vocabulary: Lookup, settings: TopicSettings) -> TopicModel:
     counts = F.transform(F.sequence(F.lit(0), F.lit(settings.n_topics - 1)), count_in)
     terms = vocabulary.table.select(F.col("term_id").alias("term"), counts.alias("topic_counts"))
     no_documents = terms.select(F.lit(0).cast("bigint").alias("doc_id"), "topic_counts").limit(0)
-    return TopicModel(terms, no_documents)
+    return TopicModel(materialize(terms), no_documents)
 
 
 def _checkpoints(

@@ -22,22 +22,28 @@ RATE_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 QUANTILE_ACCURACY = 1_000
 
 
-def heaviest_terms(model_terms: DataFrame, n: int = KeywordSettings.topic_terms) -> DataFrame:
-    """Each topic's `n` terms with the greatest positive ``count``, with ``term_rank`` from 1."""
-    positive = _counts_by_topic(model_terms).where(F.col("count") > 0)
-    return top_per_group(positive, "topic", [F.desc("count"), "term"], n, "term_rank")
-
-
 def describe(model_terms: DataFrame, n: int = KeywordSettings.topic_terms) -> DataFrame:
-    """`heaviest_terms` with ``weight``, the term's unsmoothed share of the topic."""
-    weight = (F.col("count") / F.col("topic_total")).alias("weight")
-    weighed = heaviest_terms(model_terms, n).join(F.broadcast(_topic_totals(model_terms)), "topic")
-    return weighed.select("topic", "term_rank", "term", weight)
+    """Each topic's `n` terms with the greatest positive count, with ``term_rank`` from 1.
+
+    ``weight`` is the term's unsmoothed share of the topic.
+    """
+    counts = _positive_counts(model_terms)
+    # Deal a topic's terms into n piles. The lightest of the piles' heaviest terms has n terms at
+    # or above it, so only the few terms that reach it need sorting.
+    piles = counts.groupBy("topic", F.pmod(F.hash("term"), n)).agg(
+        F.max("count").alias("heaviest"), F.sum("count").alias("count")
+    )
+    floor = F.when(F.count("*") == n, F.min("heaviest")).otherwise(0)
+    topics = piles.groupBy("topic").agg(floor.alias("floor"), F.sum("count").alias("total"))
+    contenders = counts.join(F.broadcast(topics), "topic").where(F.col("count") >= F.col("floor"))
+    ranked = top_per_group(contenders, "topic", [F.desc("count"), "term"], n, "term_rank")
+    weight = F.col("count") / F.col("total")
+    return ranked.select("topic", "term_rank", "term", weight.alias("weight"))
 
 
 def topic_term_lists(model_terms: DataFrame, n: int = KeywordSettings.topic_terms) -> DataFrame:
     """Each ``topic`` with the list ``topic_terms``, heaviest first."""
-    return ranked_lists(heaviest_terms(model_terms, n), "topic", "topic_terms")
+    return ranked_lists(describe(model_terms, n), "topic", "topic_terms")
 
 
 def labels(term_lists: DataFrame) -> DataFrame:
@@ -96,13 +102,11 @@ def match_topics(term_lists: DataFrame, saved_terms: DataFrame) -> DataFrame:
     That share is the ``affinity``. If it is 0 everywhere, ``saved_topic`` is null.
     """
     listed = F.broadcast(term_lists.select("topic", F.explode("topic_terms").alias("term")))
-    as_saved = {"topic": "saved_topic"}
-    totals = F.broadcast(_topic_totals(saved_terms).withColumnsRenamed(as_saved))
-    affinity = (F.col("shared") / F.col("topic_total")).alias("affinity")
+    saved = _positive_counts(saved_terms).withColumnRenamed("topic", "saved_topic")
+    totals = F.broadcast(saved.groupBy("saved_topic").agg(F.sum("count").alias("total")))
+    affinity = (F.col("shared") / F.col("total")).alias("affinity")
     best = (
-        saved_terms.join(listed, "term")
-        .select("topic", F.posexplode("topic_counts").alias("saved_topic", "count"))
-        .where(F.col("count") > 0)
+        saved.join(listed, "term")
         .groupBy("topic", "saved_topic")
         .agg(F.sum("count").alias("shared"))
         .join(totals, "saved_topic")
@@ -127,9 +131,6 @@ def untagged_reasons(texts: DataFrame, model_docs: DataFrame) -> DataFrame:
     return both.select("doc_id", reason.alias("reason")).dropna(subset="reason")
 
 
-def _counts_by_topic(model_terms: DataFrame) -> DataFrame:
-    return model_terms.select("term", F.posexplode("topic_counts").alias("topic", "count"))
-
-
-def _topic_totals(model_terms: DataFrame) -> DataFrame:
-    return _counts_by_topic(model_terms).groupBy("topic").agg(F.sum("count").alias("topic_total"))
+def _positive_counts(model_terms: DataFrame) -> DataFrame:
+    counts = model_terms.select("term", F.posexplode("topic_counts").alias("topic", "count"))
+    return counts.where(F.col("count") > 0)

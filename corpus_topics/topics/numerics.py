@@ -23,7 +23,7 @@ _CELLS_PER_TILE = 2048
 def smoothed_probabilities(term_counts: np.ndarray, smoothing: float) -> np.ndarray:
     """Turn a matrix of terms by topics into each topic's distribution over the terms."""
     smoothed = term_counts + smoothing
-    smoothed /= smoothed.sum(axis=0)
+    smoothed /= smoothed.sum(axis=0, dtype=np.float64).astype(smoothed.dtype)
     return smoothed
 
 
@@ -60,16 +60,19 @@ class CountMatrix:
     def learn(
         self, probabilities: np.ndarray, smoothed: np.ndarray, term_factors: np.ndarray
     ) -> tuple[np.ndarray, float]:
-        """Take one step from the documents' `smoothed` topic counts.
+        """Take one step from the `smoothed` topic counts of documents that all hold a term.
 
         Returns their new counts, and the batch's log-likelihood before the step. The batch's part
         of the new term counts, still to be multiplied by `probabilities`, is added to
         `term_factors`.
         """
-        result, ratios = np.zeros_like(smoothed), np.zeros(len(self._counts))
+        counts, smoothed = (each.astype(probabilities.dtype) for each in (self._counts, smoothed))
+        result, ratios = np.zeros(smoothed.shape), np.zeros_like(counts)
         for rows, entries in _tiles(self._lengths):
             terms = probabilities.take(self._terms[entries], axis=0)
-            result[rows], ratios[entries] = _split(self._counts[entries], terms, smoothed[rows])
+            result[rows], ratios[entries] = _split(counts[entries], terms, smoothed[rows])
+        # Whatever the precision, a document's counts add up to its tokens.
+        result *= (self.n_tokens / result.sum(axis=1))[:, None]
 
         narrow_ids = self._terms[:-1].astype(np.min_scalar_type(len(probabilities)))
         by_term = np.append(np.argsort(narrow_ids, kind="stable"), len(narrow_ids))
@@ -78,8 +81,7 @@ class CountMatrix:
             documents = smoothed.take(term_documents[entries], axis=0)
             term_factors[rows] += (term_ratios[entries][:, None, :] @ documents)[:, 0]
 
-        counts = self._counts[:-1]
-        unscaled = np.sum(counts * np.log(counts / ratios[:-1]))
+        unscaled = np.sum(self._counts[:-1] * np.log(counts[:-1] / ratios[:-1]))
         return result, unscaled - np.sum(self.n_tokens * np.log(smoothed.sum(axis=1)))
 
 
