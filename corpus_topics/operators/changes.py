@@ -44,14 +44,15 @@ def pending_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
     The store has one row per path with the version that it came from, also for a deleted path.
     That is what makes a repeated or outdated change harmless.
     """
-    version = F.struct(*VERSION_COLUMNS)
-    applied = stored.where(F.col("change_id").isNotNull()).select("path", version.alias("_stored"))
-    compared = deciding_changes(changes).join(applied, "path", "left")
-    return compared.where(F.col("_stored").isNull() | (version > F.col("_stored"))).drop("_stored")
+    version, deciding = F.struct(*VERSION_COLUMNS), deciding_changes(changes)
+    applied = stored.where(F.col("change_id").isNotNull()).select("path", version.alias("stored"))
+    # As an inner join this lets Spark send a small feed to the store, and not shuffle the store.
+    outdated = applied.join(deciding, "path").where(F.col("stored") >= version).select("path")
+    return deciding.join(outdated, "path", "anti")
 
 
 def saved_texts(changes: DataFrame) -> DataFrame:
-    """The saves among some distinct changes as raw texts, with their ``change_id`` as ``doc_id``."""
+    """The saves among distinct changes as raw texts, with their ``change_id`` as ``doc_id``."""
     return changes.where(is_save()).select(F.col("change_id").alias("doc_id"), "path", "text")
 
 

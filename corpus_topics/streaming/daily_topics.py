@@ -10,6 +10,7 @@ from corpus_topics.functions.dates import utc_date
 from corpus_topics.operators.changes import is_save, valid_changes
 from corpus_topics.operators.corpus import bag_size
 from corpus_topics.operators.segmentation import Segmenter
+from corpus_topics.streaming.state import first_sightings
 from corpus_topics.streaming.totals import RunningTotals
 from corpus_topics.topics.inference import TopicInference
 
@@ -42,7 +43,7 @@ def start_daily_topics(
         )
 
     totals = _totals(changes.sparkSession, folder)
-    return totals.follow(texts.dropDuplicates(["doc_id"]), count, interval)
+    return totals.follow(first_sightings(texts, "doc_id"), count, interval)
 
 
 def read_daily_topics(spark: SparkSession, folder: str) -> DataFrame:

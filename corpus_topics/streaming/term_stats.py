@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from corpus_topics.operators.tokens import occurrences
+from corpus_topics.streaming.state import first_sightings
 from corpus_topics.streaming.totals import RunningTotals
 
 
@@ -17,9 +18,9 @@ def start_term_stats(tokens: DataFrame, folder: str, interval: str | None = None
     keyed by both, which spreads frequent terms as well as long documents.
     """
     terms = occurrences(tokens)
-    first_sightings = terms.select("doc_id", "term").dropDuplicates()
+    new_pairs = first_sightings(terms.drop("tf"), "doc_id", "term")
     increments = terms.select("term", F.lit(1).alias("n"), F.lit(0).alias("df")).unionByName(
-        first_sightings.select("term", F.lit(0).alias("n"), F.lit(1).alias("df"))
+        new_pairs.select("term", F.lit(0).alias("n"), F.lit(1).alias("df"))
     )
 
     def count(batch: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from corpus_topics.sinks.incremental import AddBy, IncrementalTables
 from corpus_topics.streaming.launch import launch
+from corpus_topics.streaming.state import state_on_disk
 
 
 class RunningTotals:
@@ -36,4 +37,5 @@ class RunningTotals:
             else:
                 self._tables.update(batch_id, totals=count(batch))
 
-        return launch(stream.writeStream.foreachBatch(add), self._tables.folder, interval)
+        with state_on_disk(stream.sparkSession):
+            return launch(stream.writeStream.foreachBatch(add), self._tables.folder, interval)

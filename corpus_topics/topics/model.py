@@ -48,8 +48,9 @@ class TopicModel:
 
     @cached_property
     def n_topics(self) -> int:
-        """The number of topics; for a model without terms, the default number."""
-        row = self.terms.select(F.size("topic_counts")).first()
+        """The number of topics; for an empty model, the default number."""
+        size = F.size("topic_counts")
+        row = self.terms.select(size).first() or self.documents.select(size).first()
         return row[0] if row else TopicSettings.n_topics
 
     @property
@@ -67,7 +68,7 @@ class TopicModel:
         smoothing = self.priors.topic_smoothing
         totals = self.terms.agg(sum_per_topic("topic_counts", self.n_topics)).first()[0]
         wholes = F.lit([(total or 0.0) + smoothing * self.term_lookup.n_rows for total in totals])
-        shares = F.zip_with("topic_counts", wholes, lambda count, whole: (count + smoothing) / whole)
+        shares = F.zip_with("topic_counts", wholes, lambda n, whole: (n + smoothing) / whole)
         return self.term_lookup.narrowed(self.terms.select("term", shares.alias("probabilities")))
 
     def with_document_counts(self, rows: DataFrame) -> DataFrame:

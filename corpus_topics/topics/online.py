@@ -12,13 +12,15 @@ from pyspark.sql import types as T
 
 from corpus_topics.batches import from_matrix
 from corpus_topics.config import TopicSettings
-from corpus_topics.functions.topic_counts import scaled_to, total, zero_counts
+from corpus_topics.functions.topic_counts import scaled_to, zero_counts
+from corpus_topics.operators.corpus import bag_size
 from corpus_topics.operators.lookup import WORD_BYTES, Lookup
 from corpus_topics.operators.vocabulary import decode_terms
 from corpus_topics.runtime import BROADCAST_LIMIT_SETTING, fits_broadcast, materialize
 from corpus_topics.topics.model import TopicModel
 
 BASE_BATCH_FRACTION = 0.05
+MAX_DOCUMENTS_PER_TASK = 250_000
 
 
 def batch_fraction(n_docs: int) -> float:
@@ -30,7 +32,8 @@ def sparse_vector(width: int, indices: Column, values: Column) -> Column:
     """A Spark ML sparse vector. JSON is the one way to make one without leaving the JVM."""
     parts = {"type": F.lit(0), "size": F.lit(width), "indices": indices, "values": values}
     vector = F.struct(*[part.alias(name) for name, part in parts.items()]).alias("vector")
-    return F.from_json(F.to_json(F.struct(vector)), T.StructType().add("vector", VectorUDT())).vector
+    holder = T.StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(vector)), holder)["vector"]
 
 
 def fit_online(
@@ -51,8 +54,10 @@ def fit_online(
         )
 
     vector = sparse_vector(vocabulary.n_rows, F.col("term_ids"), F.col("term_counts"))
-    n_tokens = total(F.col("term_counts"))
-    features = materialize(vectors.select("doc_id", n_tokens.alias("n"), vector.alias("features")))
+    # Inference costs far more than a document's bytes suggest, so tasks are sized by documents.
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_docs // MAX_DOCUMENTS_PER_TASK)
+    spread = vectors.repartition(n_tasks, "doc_id").sortWithinPartitions("doc_id")
+    features = materialize(spread.select("doc_id", bag_size().alias("n"), vector.alias("features")))
     fitted = LDA(
         optimizer="online",
         k=settings.n_topics,
@@ -69,6 +74,7 @@ def fit_online(
         "topic_counts": from_matrix(fitted.topicsMatrix().toArray()),
     }
     terms = decode_terms(spark.createDataFrame(pa.table(term_side)), vocabulary)
-    mixtures = fitted.transform(features).withColumn("mixture", vector_to_array("topicDistribution"))
+    mixture = vector_to_array("topicDistribution").alias("mixture")
+    mixtures = materialize(fitted.transform(features).select("doc_id", "n", mixture))
     counts = scaled_to(F.col("mixture"), F.col("n")).alias("topic_counts")
-    return TopicModel(terms, materialize(mixtures.select("doc_id", counts)))
+    return TopicModel(terms, mixtures.select("doc_id", counts))
