@@ -66,7 +66,8 @@ def cut(texts: Sequence[str], trie: WordTrie, weigh_readings: bool) -> tuple[pa.
     """All segments of the texts in order, and the index of the text that each belongs to."""
     lowered = [(text or "").lower() + "\n" for text in texts]
     points = _code_points("".join(lowered)).copy()
-    points[(points >= FULL_WIDTH_FORMS.start) & (points < FULL_WIDTH_FORMS.stop)] -= FULL_WIDTH_SHIFT
+    is_wide = (points >= FULL_WIDTH_FORMS.start) & (points < FULL_WIDTH_FORMS.stop)
+    points[is_wide] -= FULL_WIDTH_SHIFT
     folded = points.tobytes().decode("utf-32-le")
 
     is_han = np.logical_or.reduce([(points >= low) & (points <= high) for low, high in HAN_RANGES])

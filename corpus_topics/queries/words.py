@@ -51,6 +51,6 @@ def user_dictionary_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     def totals(words: Lexicon, name: str) -> DataFrame:
         return term_totals(unpack_bags(Segmenter(words).bags(texts))).withColumnRenamed("n", name)
 
-    with_user, without = totals(lexicon, "n_with"), totals(lexicon.without_user_words(), "n_without")
-    both = with_user.join(without, "term", "full").fillna(0)
+    without = totals(lexicon.without_user_words(), "n_without")
+    both = totals(lexicon, "n_with").join(without, "term", "full").fillna(0)
     return both.where(F.col("n_with") != F.col("n_without"))

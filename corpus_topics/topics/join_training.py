@@ -35,7 +35,8 @@ class JoinTraining:
         splits = self._pairs.withColumn("split", scaled_to(weights, F.col("tf")))
         sums = sum_per_topic("split", n_topics).alias("topic_counts")
 
-        terms = self._model.terms.select("term").join(splits.groupBy("term").agg(sums), "term", "left")
+        occurring = splits.groupBy("term").agg(sums)
+        terms = self._model.terms.select("term").join(occurring, "term", "left")
         terms = terms.withColumn("topic_counts", F.coalesce("topic_counts", zero_counts(n_topics)))
         tables = [ScratchTable(terms), ScratchTable(splits.groupBy("doc_id").agg(sums))]
         self.close()

@@ -62,11 +62,11 @@ def odd_tables():
 _LEXICON_LINES = [
     *("税务\tn\t7", "税务局 nt\r", "发票\tv", "发票\tn", "管理\tvn", "重要\tad", "电子\tn", "税\tn"),
     *("国家\tn", "预算\tn", "会议\tn", "稽查\tN", "vat\tnx", "GDP\tn", "𠮷祥\ta", "一举两得\ti"),
-    *(" 前导\tn", "双隔\t\tn", "无标", "全角　n", "", None, "预算\t", "审计\x0bn", "𠮷\tn"),
+    *(" 前导\tn", "双隔\t\tn", "无标", "全角\u3000n", "", None, "预算\t", "审计\x0bn", "𠮷\tn"),
 ]
 _STOP_LINES = ["的\r", "国家\r", " 关于 ", "", None, "国家"]
-_USER_LINES = ["电子发票", "\t国家", "会议", "新词", "A股", "　"]
-_SPACED_TEXTS = ["Déjà vu, DÉJÀ vu", "a b c", None, " \n", "  ", "naïve_Straße 42 vu", "vu x1 x2 x3 x4"]
+_USER_LINES = ["电子发票", "\t国家", "会议", "新词", "A股", "\u3000"]
+_SPACED_TEXTS = ["Déjà vu, DÉJÀ vu", "a b", None, " \n", "  ", "naïve_Straße 42", "vu x1 x2 x3 x4"]
 
 _MODEL_TERMS = {
     "税务": {0: 5.0, 1: 1.0},
@@ -95,18 +95,18 @@ def _topic_counts(counts):
 
 
 def _texts():
-    notice = "\n \n内部资料 \r\n\r\n关于电子发票管理的通知\n　国家税务局的重要发票，ＶＡＴ税务。\n"
+    notice = "\n \n内部资料 \r\n\r\n关于电子发票管理的通知\n\u3000国家税务局的重要发票，ＶＡＴ税务。\n"
     return [
         (1, "file:/r/a.doc", "office_1", NEW_YEARS_EVE, notice),
         (2, "file:/r/a.doc", "office_1", NEW_YEARS_EVE, "预算会议纪要 第3号 预算\x0b\n审计发票"),
         (3, "file:/r/empty", None, None, " \n\t\n"),
         (4, "file:/r/null", "office_2", NEW_YEARS_EVE, None),
         (5, "hdfs://n/file:/b", None, None, "   "),
-        (6, "/r/𠮷", "unknown", NEW_YEARS_EVE, "《未闭合 《𠮷祥》GDP\r会议"),
+        (6, "/r/𠮷", "unknown", NEW_YEARS_EVE, "《未闭合\u2028《𠮷祥》GDP\r会议"),
         (7, "/r/￮", None, NEW_YEARS_EVE, '会议"引号"\\\x01{"index":'),
         (8, "file:file:/c", "office_2", NEW_YEARS_EVE, notice),
         (9, "file:file:/c", "office_2", None, "无空格文本"),
-        (2**40, "file:/r/d", "office_1", NEW_YEARS_EVE, "特密级急税务 税务局 电子\u0085审计预算重要"),
+        (2**40, "file:/r/d", "office_1", NEW_YEARS_EVE, "特密级急税务\u00a0税务局 电子\u0085审计预算重要"),
     ]
 
 
@@ -139,7 +139,7 @@ def _tokens():
         4: ["VAT", "vat", "ｖａｔ", "𠮷祥", "新词", "一举两得", "稽查", "c0", "税务", "  ", "12\n"],
         2**40: ["发票", "￮￮", "２０", "税务"],
     }
-    rows = [(doc, no, token) for doc, tokens in documents.items() for no, token in enumerate(tokens)]
+    rows = [(doc, no, token) for doc in documents for no, token in enumerate(documents[doc])]
     return rows[::-1]
 
 
@@ -148,7 +148,7 @@ def _source_files():
     sheet = '<row><c t="inlineStr"><is><t>发票</t></is></c><c><v>7</v></c></row>'
     named = {
         "a/通知 (2).txt": "关于发票的通知\r\n\r\n税务局发票".encode("gbk"),
-        "a/5%+1.txt": "﻿重要会议。".encode(),
+        "a/5%+1.txt": "\ufeff重要会议。".encode(),
         "a/both.txt": "税务".encode(),
         "a/wide.txt": "税务".encode("utf-16"),
         "a/blank.txt": b" \r\n",

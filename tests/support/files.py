@@ -97,9 +97,9 @@ def pdf_of_objects(objects, trailer=b""):
     for number, body in enumerate(objects, 1):
         table += b"%010d 00000 n \n" % len(content)
         content += b"%d 0 obj\n%s\nendobj\n" % (number, body)
-    size = len(objects) + 1
-    ending = b"xref\n0 %d\n%strailer\n<< /Size %d /Root 1 0 R %s >>\n" % (size, table, size, trailer)
-    return content + ending + b"startxref\n%d\n%%%%EOF\n" % len(content)
+    xref = b"xref\n0 %d\n%s" % (len(objects) + 1, table)
+    ending = b"trailer\n<< /Size %d /Root 1 0 R %s >>\n" % (len(objects) + 1, trailer)
+    return content + xref + ending + b"startxref\n%d\n%%%%EOF\n" % len(content)
 
 
 def pdf(*pages, entries=b"", compress=False, trailer=b""):

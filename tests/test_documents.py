@@ -31,7 +31,7 @@ def test_prepare_gives_first_line_and_content_and_drops_blank_texts(spark):
 
 
 def test_cleaning_of_every_short_text_follows_the_plain_patterns_and_is_idempotent(spark):
-    texts = all_strings(" \n\r\x0b　", 5)
+    texts = all_strings(" \n\r\x0b\u3000", 5)
     text = F.col("content")
     result = contents(spark, texts).select(
         text, clean_text(text), clean_text(clean_text(text)), has_text(text)
@@ -47,7 +47,7 @@ def test_the_first_matching_rule_gives_the_title(spark):
         ("市局 关于预算的请示 另附意见", 2, "关于预算的请示"),
         ("内部资料 会议纪要 第3号 正文", 3, " 会议纪要 第3号"),
         ("《通知》", 3, "通知"),
-        ("前文 会议纪要", 3, "会议纪要"),
+        ("前文\u2028会议纪要", 3, "会议纪要"),
         ("学习《税收征管法》 心得", 4, "税收征管法"),
         ("Annual report 2016", 5, "Annual "),
         (" lead text", 5, " "),
@@ -59,7 +59,7 @@ def test_the_first_matching_rule_gives_the_title(spark):
 
 
 def test_trying_a_rule_once_per_line_finds_what_trying_it_everywhere_finds(spark):
-    rows = contents(spark, all_strings(["《", "》", "通知", "关于", " ", " "], 6))
+    rows = contents(spark, all_strings(["《", "》", "通知", "关于", " ", "\u2028"], 6))
     everywhere = [TitleRule(rule.pattern) for rule in TITLE_RULES]
     assert rows_of(with_titles(rows)) == rows_of(with_titles(rows, everywhere))
 

@@ -35,7 +35,8 @@ def folder(tmp_path):
 @pytest.fixture
 def run(spark, folder):
     lexicon = read_lexicon_files(spark, f"{folder}/lexicon.txt")
-    return FolderRun(spark, f"{folder}/in/*", lexicon, f"{folder}/out", CONFIG, documents_per_part=2)
+    whole = FolderRun(spark, f"{folder}/in/*", lexicon, f"{folder}/out", CONFIG)
+    return replace(whole, documents_per_part=2)
 
 
 def finished_stages(folder):

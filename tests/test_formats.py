@@ -75,10 +75,8 @@ def test_damaged_office_files_raise(reader, content, error):
 
 @pytest.mark.parametrize("compress", [False, True])
 def test_pdf_follows_the_page_tree_and_joins_strings_on_one_baseline(compress):
-    first = b"BT /Han 9 Tf 12 TL 50 700 Td %s Tj 30 0 Td [%s -15 <D842> 3 <DFB7>] TJ T* <> Tj ET" % (
-        han_string("税"),
-        han_string("务"),
-    )
+    shown = b"%s Tj 30 0 Td [%s -15 <D842> 3 <DFB7>] TJ" % (han_string("税"), han_string("务"))
+    first = b"BT /Han 9 Tf 12 TL 50 700 Td %s T* <> Tj ET" % shown
     second = rb"BT /Latin 9 Tf 50 700 Td (caf\351 \(a\) (b) \200) Tj 0 -12 TD (x) Tj (y) ' ET"
     content = files.pdf(first, b"", second, compress=compress)
     assert read_pdf(content) == "税务𠮷\ncafé (a) (b) €\nx\ny\n"

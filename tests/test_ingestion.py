@@ -15,7 +15,7 @@ from tests.support.compare import assert_rows, plan_of
 ROOT = "file:/archive/"
 EXTRACTED = [
     (f"{ROOT}a/通知 (2).txt", "txt", "ok", "关于发票的通知\r\n\r\n税务局发票"),
-    (f"{ROOT}a/5%+1.txt", "txt", "ok", "﻿重要会议。"),
+    (f"{ROOT}a/5%+1.txt", "txt", "ok", "\ufeff重要会议。"),
     (f"{ROOT}a/both.txt", "txt", "ok", "绋庡姟"),
     (f"{ROOT}a/wide.txt", "txt", "corrupt", ""),
     (f"{ROOT}a/blank.txt", "txt", "empty", " \r\n"),

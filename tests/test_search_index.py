@@ -16,7 +16,7 @@ SCHEMA = (
     "topic int, rate double, content string"
 )
 RECORDS = [
-    ('file:/a "1"', '/a "1"', "", "税务,𠮷祥", 7, 1 / 3, '{"index":{}}\n\x00\\ \r{'),
+    ('file:/a "1"', '/a "1"', "", "税务,𠮷祥", 7, 1 / 3, '{"index":{}}\n\x00\\\u2028\r{'),
     ("file:/b", "/b", "通知", "", 0, 1e-5, "refuse me"),
 ]
 

@@ -43,7 +43,8 @@ def bag_table(spark, bags):
 
 def count_table(spark, counts, key):
     rows = [(name, values.tolist()) for name, values in counts.items()]
-    return materialize(spark.createDataFrame(rows, f"{key}, topic_counts array<double>").coalesce(2))
+    schema = f"{key}, topic_counts array<double>"
+    return materialize(spark.createDataFrame(rows, schema).coalesce(2))
 
 
 def assert_counts(table, expected):
