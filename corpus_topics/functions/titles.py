@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,9 +16,9 @@ class TitleRule:
 
     Attributes:
         pattern: What a title looks like.
-        opener: For a pattern of the form ``opener.*rest``, its fixed beginning, which may be ''.
-            If such a pattern fails at a line's first opener it fails at all later ones, so it is
-            tried once per line. That keeps long texts without a match from taking quadratic time.
+        opener: For a pattern of the form ``opener.*rest``, its literal beginning, or ''. If such
+            a pattern fails at a line's first opener it fails at all later ones, so it is tried
+            once per line. That keeps long texts without a match from taking quadratic time.
     """
 
     pattern: str
@@ -28,7 +29,11 @@ class TitleRule:
         """An expression that captures the title as its first group."""
         if self.opener is None:
             return f"({self.pattern})"
-        return f"(?m:^)(?>.*?(?={self.opener}))({self.pattern})"
+        return f"(?m:^)(?>.*?(?={re.escape(self.opener)}))({self.pattern})"
+
+    def matches(self, content: Column) -> Column:
+        """Whether the pattern matches anywhere. A text without the opener is not searched."""
+        return content.contains(self.opener or "") & content.rlike(self.search)
 
 
 # Title patterns by priority: a bracketed notice; "regarding" up to a notice, request, opinion or
@@ -47,7 +52,7 @@ TITLE_NOISE = ("内部资料", "注意保管", "特急", "缓 急", "紧急程
 
 def deciding_rule(content: Column, rules: Sequence[TitleRule] = TITLE_RULES) -> Column:
     """The number, from 1, of the first rule that matches anywhere in the content, else 0."""
-    hits = [F.when(content.rlike(rule.search), number) for number, rule in enumerate(rules, 1)]
+    hits = [F.when(rule.matches(content), number) for number, rule in enumerate(rules, 1)]
     return F.coalesce(*hits, F.lit(0))
 
 

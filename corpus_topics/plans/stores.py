@@ -107,10 +107,8 @@ class TermStatsStore:
     def initialize(self, registry: DataFrame) -> None:
         """Count each path's latest registry row, unless the store exists already."""
         if not self._tables.exists():
-            texts = registry.select("doc_id", "path", "text")
-            latest = texts.groupBy("path").agg(F.max("doc_id").alias("doc_id"))
-            bags = self._bags(texts.join(latest, "doc_id", "semi"))
-            self._update(before_any_change(bags), bags.withColumn("sign", F.lit(1)))
+            bags = self._bags(latest_per_path(registry.select("doc_id", "path", "text")))
+            self._update(before_any_change(bags), bags.withColumn("sign", F.lit(1)), initial=True)
 
     def apply(self, changes: DataFrame) -> None:
         """Replace the changed paths' part of the statistics."""
@@ -122,29 +120,26 @@ class TermStatsStore:
             signed = added.withColumn("sign", F.lit(1)).unionByName(
                 materialize(removed.select(*added.columns, F.lit(-1).alias("sign")))
             )
-            self._update(_with_versions(added, pending), signed)
+            self._update(_with_versions(added, pending), signed, initial=False)
 
     def stats(self) -> DataFrame:
-        """Each current term with ``n``, ``df`` and ``idf``."""
-        size = self._tables.read("corpus").first()
-        n_docs = (size and size.n_docs) or 0
-        return self._tables.read("terms").withColumn("idf", idf(F.col("df"), n_docs))
-
-    def initial_stats(self) -> DataFrame:
-        """Each term with its ``n`` and ``df`` before any change."""
-        return self._tables.read_initial("terms")
+        """Each current term with ``n``, ``df``, its ``old_df`` before any change, and ``idf``."""
+        n_docs = self._tables.read("corpus").agg(F.sum("n_docs")).first()[0] or 0
+        current = self._tables.read("terms").where(F.col("df") > 0)
+        return current.withColumn("idf", idf(F.col("df"), n_docs))
 
     def _bags(self, texts: DataFrame) -> DataFrame:
         return materialize(self._segmenter.bags(drop_empty(texts)).select("path", *BAG_COLUMNS))
 
-    def _update(self, bags: DataFrame, signed: DataFrame) -> None:
+    def _update(self, bags: DataFrame, signed: DataFrame, initial: bool) -> None:
+        """Store some bags, and add each signed bag to the statistics or take it out."""
         sign = F.col("sign")
-        terms = unpack_bags(signed).groupBy("term")
-        self._tables.update(
-            bags=bags,
-            terms=terms.agg(F.sum(sign * F.col("tf")).alias("n"), F.sum(sign).alias("df")),
-            corpus=signed.agg(F.sum(sign).alias("n_docs")),
+        terms = unpack_bags(signed).groupBy("term").agg(
+            F.sum(sign * F.col("tf")).alias("n"),
+            F.sum(sign).alias("df"),
+            F.count_if(F.lit(initial)).alias("old_df"),
         )
+        self._tables.update(bags=bags, terms=terms, corpus=signed.agg(F.sum(sign).alias("n_docs")))
 
 
 def _with_versions(results: DataFrame, pending: DataFrame) -> DataFrame:

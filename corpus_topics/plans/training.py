@@ -54,10 +54,17 @@ class TrainingSet:
     def fit(self, settings: TopicSettings = TopicSettings()) -> Fit:
         """Learn topics with the optimizer that the settings name."""
         if settings.optimizer == "online":
-            return Fit(fit_online(self.vectors, self.vocabulary, self.n_docs, settings), None)
+            return Fit(fit_online(self.vectors, self.vocabulary, self.n_docs, settings).model, None)
         result = fit_em(self.vectors, self.vocabulary, settings)
         return Fit(result.model, self._per_document(result.log_likelihoods[-1]))
 
+    def online_fit_report(self, settings: TopicSettings) -> DataFrame:
+        """The `summary`, with the ``avg_likelihood_bound`` per document of an online fit."""
+        online = replace(settings, optimizer="online")
+        bound = fit_online(self.vectors, self.vocabulary, self.n_docs, online).likelihood_bound()
+        average = F.lit(self._per_document(bound)).cast("double")
+        return self.summary().withColumn("avg_likelihood_bound", average)
+
     def sweep(
         self, topic_counts: Sequence[int], settings: TopicSettings = TopicSettings()
     ) -> DataFrame:

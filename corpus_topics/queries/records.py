@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corpus_topics.functions.keywords import comma_joined
 from corpus_topics.operators import records
-from corpus_topics.operators.changes import deciding_changes, saved_texts
+from corpus_topics.operators.changes import deciding_changes, rejected_changes, saved_texts
 from corpus_topics.operators.segmentation import Segmenter
 from corpus_topics.plans.saved_model import SavedModelTagger
 from corpus_topics.plans.stores import RecordStore, TermStatsStore, TextStore
@@ -71,6 +71,12 @@ def apply_changes(spark: SparkSession, data_dir: str, output: str | None = None)
     return store.texts()
 
 
+def invalid_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the changes that can never be applied, once each and with the reason, for the sender."""
+    rejected = rejected_changes(Archive(spark, data_dir).table("doc_changes"))
+    return rejected.select("change_id", "path", "change_kind", "reason")
+
+
 def tag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag each path's latest saved text with the saved model and the registry's statistics."""
     archive = Archive(spark, data_dir)
@@ -97,8 +103,6 @@ def update_term_stats(spark: SparkSession, data_dir: str, output: str | None = N
     archive = Archive(spark, data_dir)
     folder = output or fresh_folder(spark, "term-store")
     store = TermStatsStore(spark, folder, Segmenter(archive.lexicon()))
-    store.initialize(archive.texts("path"))
+    store.initialize(archive.table("doc_texts"))
     store.apply(archive.table("doc_changes"))
-    before = store.initial_stats().select("term", F.col("df").alias("old_df"))
-    compared = store.stats().join(before, "term", "left").fillna({"old_df": 0})
-    return compared.select("term", "n", "df", "old_df", "idf")
+    return store.stats()

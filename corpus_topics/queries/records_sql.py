@@ -72,6 +72,12 @@ SELECT DISTINCT * FROM doc_changes
 WHERE path IS NOT NULL AND changed_at IS NOT NULL AND change_kind IN ('save', 'delete')
 """
 
+INVALID_CHANGES_SQL = f"""
+SELECT DISTINCT change_id, path, change_kind,
+       if(path IS NULL, 'no_path', if(changed_at IS NULL, 'no_time', 'unknown_kind')) AS reason
+FROM doc_changes ANTI JOIN ({VALID_CHANGES_SQL}) USING (change_id)
+"""
+
 DECIDING_CHANGES_SQL = f"""
 SELECT * FROM ({VALID_CHANGES_SQL})
 QUALIFY row_number() OVER (PARTITION BY path ORDER BY changed_at DESC, change_id DESC) = 1

@@ -73,6 +73,11 @@ def hashed_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("doc_id", "term_rank", "bucket", "term", "score")
 
 
+def collapsed_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thin out `hashed_top_terms` to one word per score, which leaves more room for topic terms."""
+    return weights.collapse_ties(hashed_top_terms(spark, data_dir))
+
+
 def hash_width_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words and occurrences that hashing would misname, at each of four widths."""
     return buckets.collision_report(occurrences(Archive(spark, data_dir).tokens()))

@@ -103,6 +103,14 @@ FROM ({best_four(with_idf(BUCKET_COUNTS_SQL, N_TOKEN_DOCS_SQL, "bucket"), "bucke
 JOIN ({BUCKET_DICTIONARY_SQL}) USING (bucket)
 """
 
+COLLAPSED_TOP_TERMS_SQL = f"""
+SELECT * REPLACE (row_number() OVER (PARTITION BY doc_id ORDER BY term_rank)::INT AS term_rank)
+FROM (
+    SELECT * FROM ({HASHED_TOP_TERMS_SQL})
+    QUALIFY term_rank = max(term_rank) OVER (PARTITION BY doc_id, round(score, 9))
+)
+"""
+
 HASH_WIDTH_REPORT_SQL = f"""
 SELECT width,
        count(*) FILTER (NOT hidden) AS n_buckets,

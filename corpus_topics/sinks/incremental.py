@@ -1,7 +1,8 @@
 """Tables that take updates at a cost that follows the update, not the table.
 
-An update is written as a small snapshot of its own, and reading merges the updates into the last
-full snapshot. Every so often the merged tables are written in full, which keeps reads cheap.
+An update is written as a small snapshot of its own, and reading merges these layers. When there
+are too many, the newest are folded into one. A layer joins a fold only once the layers above it
+have grown to half its size, so a row is rewritten a logarithmic number of times.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpus_topics.filesystem import SharedPath
 from corpus_topics.operators.ranking import first_per_group
 from corpus_topics.sinks.snapshots import Output, Snapshot
 
@@ -57,13 +59,13 @@ class IncrementalTables:
 
     Attributes:
         merges: The names of the tables, each with the way in which it takes updates.
-        max_updates: How many updates may lie on top of a full snapshot.
+        max_layers: How many layers a read has to merge at most.
     """
 
     spark: SparkSession
     folder: str
     merges: Mapping[str, Merge]
-    max_updates: int = 16
+    max_layers: int = 16
 
     def exists(self) -> bool:
         """Whether anything has been written."""
@@ -76,38 +78,40 @@ class IncrementalTables:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table. Later updates do not change the returned DataFrame."""
-        return self._merged(name, [snapshot.read(name) for snapshot in self._layers()])
-
-    def read_initial(self, name: str) -> DataFrame:
-        """The rows with which a table was created."""
-        *_, first = self._output.history()
-        return first.read(name)
+        layers = self._layers(self._output.current())
+        return self._merged(name, [layer.read(name) for layer in layers])
 
     def update(self, batch_id: int = -1, **updates: DataFrame) -> None:
         """Apply an update to every table, all or nothing. The first one creates the tables."""
-        layers = self._layers()
-        in_full = not layers or len(layers) > self.max_updates
-        last_batch = max(batch_id, layers[-1].notes["batch_id"]) if layers else batch_id
-        with self._output.new(full=in_full, batch_id=last_batch) as snapshot:
+        latest = self._output.latest()
+        kept, folded = self._split(self._layers(latest) if latest else [])
+        notes = {
+            "beneath": [layer.name for layer in kept],
+            "batch_id": max(batch_id, latest.notes["batch_id"]) if latest else batch_id,
+        }
+        with self._output.new(**notes) as snapshot:
             for name in self.merges:
-                earlier = [layer.read(name) for layer in layers] if in_full else []
+                earlier = [layer.read(name) for layer in folded]
                 snapshot.write(name, self._merged(name, [*earlier, updates[name]]))
+            snapshot.notes["n_bytes"] = SharedPath(self.spark, snapshot.path).total_bytes()
 
     @property
     def _output(self) -> Output:
         return Output(self.spark, self.folder)
 
-    def _layers(self) -> list[Snapshot]:
-        """The last full snapshot and the updates after it, oldest first."""
-        layers = []
-        for snapshot in self._output.history():
-            layers.insert(0, snapshot)
-            if snapshot.notes["full"]:
-                break
-        return layers
+    def _layers(self, top: Snapshot) -> list[Snapshot]:
+        """The snapshots that make up the tables, oldest first. No others are ever read again."""
+        return [*map(self._output.open, top.notes["beneath"]), top]
+
+    def _split(self, layers: list[Snapshot]) -> tuple[list[Snapshot], list[Snapshot]]:
+        """The layers that stay as they are, and those to fold into the next update."""
+        cut, sizes = len(layers), [layer.notes["n_bytes"] for layer in layers]
+        if cut >= self.max_layers:
+            cut -= 1
+            while cut > 0 and sizes[cut - 1] <= 2 * sum(sizes[cut:]):
+                cut -= 1
+        return layers[:cut], layers[cut:]
 
     def _merged(self, name: str, layers: Sequence[DataFrame]) -> DataFrame:
-        if not layers:
-            raise FileNotFoundError(f"{self.folder} holds no finished output")
         base, *updates = layers
         return self.merges[name](base, updates).select(base.columns) if updates else base

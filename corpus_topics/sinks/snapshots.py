@@ -27,7 +27,12 @@ SOLE_TABLE = "rows"
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Tables that belong together, such as the two sides of a model, with notes about them."""
+    """Tables that belong together, such as the two sides of a model.
+
+    Attributes:
+        notes: Whatever the writer wants to record about them, as values that JSON can hold.
+        id: Tells this snapshot from any other, even from a later one at the same path.
+    """
 
     spark: SparkSession
     path: str
@@ -35,6 +40,11 @@ class Snapshot:
     schemas: dict[str, dict] = field(default_factory=dict)
     id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
+    @property
+    def name(self) -> str:
+        """The name of the snapshot's folder within its output."""
+        return self.path.rpartition("/")[2]
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table and return it as read back."""
         rows.write.parquet(self.table_path(name))
@@ -63,10 +73,14 @@ class Output:
 
     def history(self) -> Iterator[Snapshot]:
         """The finished snapshots, the newest first."""
-        for number in sorted(self._numbers(), reverse=True):
-            manifest = SharedPath(self.spark, f"{self._path(number)}/{MANIFEST}")
-            if manifest.exists():
-                yield Snapshot(self.spark, self._path(number), **json.loads(manifest.read_text()))
+        for name in map(_name, sorted(self._numbers(), reverse=True)):
+            if self._manifest(name).exists():
+                yield self.open(name)
+
+    def open(self, name: str) -> Snapshot:
+        """The finished snapshot with this name."""
+        manifest = json.loads(self._manifest(name).read_text())
+        return Snapshot(self.spark, f"{self.folder}/{name}", **manifest)
 
     def latest(self) -> Snapshot | None:
         """The newest finished snapshot, if there is one."""
@@ -81,17 +95,22 @@ class Output:
     @contextmanager
     def new(self, **notes: Any) -> Iterator[Snapshot]:
         """A snapshot to write to, which is finished if the block ends without an exception."""
-        snapshot = Snapshot(self.spark, self._path(max(self._numbers(), default=0) + 1), notes)
+        name = _name(max(self._numbers(), default=0) + 1)
+        snapshot = Snapshot(self.spark, f"{self.folder}/{name}", notes)
         yield snapshot
         manifest = {"id": snapshot.id, "notes": snapshot.notes, "schemas": snapshot.schemas}
-        SharedPath(self.spark, f"{snapshot.path}/{MANIFEST}").create_text(json.dumps(manifest))
+        self._manifest(name).create_text(json.dumps(manifest))
 
     def _numbers(self) -> list[int]:
         names = SharedPath(self.spark, self.folder).child_names()
         return [int(name[1:]) for name in names if re.fullmatch("v[0-9]{6,}", name)]
 
-    def _path(self, number: int) -> str:
-        return f"{self.folder}/v{number:06d}"
+    def _manifest(self, name: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.folder}/{name}/{MANIFEST}")
+
+
+def _name(number: int) -> str:
+    return f"v{number:06d}"
 
 
 def publish(rows: DataFrame, folder: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import pyarrow as pa
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
@@ -23,6 +26,20 @@ BASE_BATCH_FRACTION = 0.05
 MAX_DOCUMENTS_PER_TASK = 250_000
 
 
+@dataclass(frozen=True)
+class OnlineResult:
+    """A trained model.
+
+    Attributes:
+        likelihood_bound: Takes one more pass to compute the variational lower bound on the
+            corpus's log-likelihood. It includes the priors' density, so it compares online models
+            with one another but not with those from expectation-maximisation.
+    """
+
+    model: TopicModel
+    likelihood_bound: Callable[[], float]
+
+
 def batch_fraction(n_docs: int) -> float:
     """The share of documents in a mini-batch. The addend keeps it from being empty on average."""
     return min(1.0, BASE_BATCH_FRACTION + 1 / n_docs)
@@ -38,7 +55,7 @@ def sparse_vector(width: int, indices: Column, values: Column) -> Column:
 
 def fit_online(
     vectors: DataFrame, vocabulary: Lookup, n_docs: int, settings: TopicSettings
-) -> TopicModel:
+) -> OnlineResult:
     """Learn topics from mini-batches with fixed priors, then infer every document's mixture.
 
     A document's topic counts are its mixture times its number of tokens.
@@ -46,7 +63,8 @@ def fit_online(
     spark = vectors.sparkSession
     if vocabulary.n_rows == 0:
         counts = zero_counts(settings.n_topics).alias("topic_counts")
-        return TopicModel(vocabulary.table.select("term", counts), vectors.select("doc_id", counts))
+        terms, documents = vocabulary.table.select("term", counts), vectors.select("doc_id", counts)
+        return OnlineResult(TopicModel(terms, documents), lambda: 0.0)
     if not fits_broadcast(spark, vocabulary.n_rows * settings.n_topics * WORD_BYTES):
         raise ValueError(
             "the online optimizer broadcasts all topics; use a smaller vocabulary or the em "
@@ -77,4 +95,5 @@ def fit_online(
     mixture = vector_to_array("topicDistribution").alias("mixture")
     mixtures = materialize(fitted.transform(features).select("doc_id", "n", mixture))
     counts = scaled_to(F.col("mixture"), F.col("n")).alias("topic_counts")
-    return TopicModel(terms, mixtures.select("doc_id", counts))
+    model = TopicModel(terms, mixtures.select("doc_id", counts))
+    return OnlineResult(model, lambda: fitted.logLikelihood(features))

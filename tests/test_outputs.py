@@ -1,6 +1,7 @@
 """Snapshots and incrementally updated tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_topics.sinks.incremental import AddBy, IncrementalTables, ReplaceBy
 from corpus_topics.sinks.snapshots import SOLE_TABLE, Output, publish, read_published
@@ -32,7 +33,7 @@ def test_a_half_written_snapshot_is_never_read(spark, tmp_path):
 
 def test_updates_give_the_same_rows_before_and_after_they_are_folded_in(spark, tmp_path):
     merges = {"latest": ReplaceBy("key"), "sums": AddBy(("key",))}
-    tables = IncrementalTables(spark, str(tmp_path), merges, max_updates=2)
+    tables = IncrementalTables(spark, str(tmp_path), merges, max_layers=3)
     latest, sums = {}, {}
     for batch_id, update in enumerate([{"a": 1, "b": 2}, {"a": 5}, {"a": -6}, {"c": 3}, {"b": 4}]):
         assert not tables.has_batch(batch_id)
@@ -44,6 +45,10 @@ def test_updates_give_the_same_rows_before_and_after_they_are_folded_in(spark, t
         assert_rows(tables.read("latest"), latest.items())
         assert_rows(tables.read("sums"), [(key, n) for key, n in sums.items() if n])
 
-    in_full = [snapshot.notes["full"] for snapshot in Output(spark, str(tmp_path)).history()]
-    assert in_full == [False, True, False, False, True]
-    assert_rows(tables.read_initial("sums"), [("a", 1), ("b", 2)])
+
+def test_small_updates_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    tables = IncrementalTables(spark, str(tmp_path), {"rows": ReplaceBy("id")}, max_layers=2)
+    for version, n_rows in enumerate([20_000, 2, 1]):
+        tables.update(rows=spark.range(0, n_rows, 1, 1).withColumn("version", F.lit(version)))
+    assert Output(spark, str(tmp_path)).current().notes["beneath"] == ["v000001"]
+    assert_rows(tables.read("rows").groupBy("version").count(), [(0, 19_998), (1, 1), (2, 1)])

@@ -52,6 +52,7 @@ SQL_OF = {
     weights.hashed_tfidf: weights_sql.HASHED_TFIDF_SQL,
     weights.bucket_dictionary: weights_sql.BUCKET_DICTIONARY_SQL,
     weights.hashed_top_terms: weights_sql.HASHED_TOP_TERMS_SQL,
+    weights.collapsed_top_terms: weights_sql.COLLAPSED_TOP_TERMS_SQL,
     weights.hash_width_report: weights_sql.HASH_WIDTH_REPORT_SQL,
     saved_model.describe_topics: saved_model_sql.TOPIC_TERMS_SQL,
     saved_model.dominant_topics: saved_model_sql.DOMINANT_TOPICS_SQL,
@@ -68,6 +69,7 @@ SQL_OF = {
     records.tag_with_saved_model: records_sql.SAVED_MODEL_RECORDS_SQL,
     records.index_export: records_sql.SEARCH_RECORDS_SQL,
     records.apply_changes: records_sql.CHANGED_TEXTS_SQL,
+    records.invalid_changes: records_sql.INVALID_CHANGES_SQL,
     records.tag_changes: records_sql.TAGGED_CHANGES_SQL,
     records.index_upsert: records_sql.UPSERTED_RECORDS_SQL,
     records.update_term_stats: records_sql.UPDATED_TERM_STATS_SQL,

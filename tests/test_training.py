@@ -171,6 +171,17 @@ def test_planted_topics_are_found(planted, optimizer):
     assert [sum(counts) for _, counts in rows_of(model.documents)] == pytest.approx([220] * 60)
 
 
+def test_the_online_bound_prefers_the_planted_number_of_topics(planted):
+    two, three = (planted.online_fit_report(TopicSettings(n_topics=k)).first() for k in (2, 3))
+    assert tuple(three[:3]) == (61, 30, 60 * 220)
+    assert two.avg_likelihood_bound < three.avg_likelihood_bound < 0
+
+
+def test_the_online_optimizer_refuses_topics_that_it_cannot_broadcast(planted, no_broadcast):
+    with pytest.raises(ValueError, match="broadcast"):
+        planted.fit(TopicSettings(optimizer="online"))
+
+
 def test_a_fresh_fit_depends_on_the_seed_but_not_on_the_partitioning(planted, monkeypatch):
     settings = TopicSettings(n_topics=3, iterations=3)
     first = planted.fit(settings).avg_log_likelihood
