@@ -24,6 +24,11 @@ _QUANTITY = re.compile(
     rf"((?:[0-9]+(?:\.[0-9]+)?|[{NUMERALS}])[{NUMERALS}]*)(?:{'|'.join(MEASURE_WORDS)})?"
 )
 
+# Long texts are cut stretch by stretch, which bounds the working memory. A stretch ends at the
+# next pause, which no segment runs across.
+STRETCH_LENGTH = 500_000
+_PAUSE = re.compile(r"[\s,，。]")
+
 _POINT_BITS = 21
 _NOT_HAN = 2**_POINT_BITS - 1
 
@@ -65,7 +70,21 @@ class WordTrie:
 def cut(texts: Sequence[str], trie: WordTrie, weigh_readings: bool) -> tuple[pa.Array, np.ndarray]:
     """All segments of the texts in order, and the index of the text that each belongs to."""
     lowered = [(text or "").lower() + "\n" for text in texts]
-    points = _code_points("".join(lowered)).copy()
+    joined, start = "".join(lowered), 0
+    segments, places = [], []
+    while start < len(joined):
+        end = _PAUSE.search(joined, min(start + STRETCH_LENGTH, len(joined) - 1)).end()
+        found, cuts = _cut_stretch(joined[start:end], trie, weigh_readings)
+        segments.append(found)
+        places.append(cuts + start)
+        start = end
+    text_ends = np.cumsum([len(text) for text in lowered])
+    return pa.concat_arrays(segments), np.searchsorted(text_ends, np.concatenate(places), "right")
+
+
+def _cut_stretch(text: str, trie: WordTrie, weigh_readings: bool) -> tuple[pa.Array, np.ndarray]:
+    """The segments of a lower-case text that ends in a separator, and where each begins."""
+    points = _code_points(text).copy()
     is_wide = (points >= FULL_WIDTH_FORMS.start) & (points < FULL_WIDTH_FORMS.stop)
     points[is_wide] -= FULL_WIDTH_SHIFT
     folded = points.tobytes().decode("utf-32-le")
@@ -83,8 +102,7 @@ def cut(texts: Sequence[str], trie: WordTrie, weigh_readings: bool) -> tuple[pa.
         cuts = _longest_first(words, len(points))
 
     is_segment = (is_han | is_other)[cuts]
-    owners = np.repeat(np.arange(len(lowered)), [len(text) for text in lowered])
-    return _pieces(folded, cuts).filter(is_segment), owners[cuts[is_segment]]
+    return _pieces(folded, cuts).filter(is_segment), cuts[is_segment]
 
 
 def _code_points(text: str) -> np.ndarray:

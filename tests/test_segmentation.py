@@ -2,12 +2,14 @@
 
 from collections import Counter
 from itertools import groupby
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from corpus_topics.config import TermFilter
+from corpus_topics.operators import word_cutting
 from corpus_topics.operators.lexicon import Lexicon
 from corpus_topics.operators.segmentation import Segmenter
 from corpus_topics.operators.word_cutting import WordTrie, cut
@@ -44,7 +46,8 @@ def readings(run, words):
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text(HAN + "aAＡ１é ，\n", max_size=25), min_size=1, max_size=4), WORDS)
 def test_cutting_a_batch_equals_a_plain_loop_over_each_text(texts, words):
-    segments, owners = cut(texts, WordTrie(sorted(words)), weigh_readings=False)
+    with patch.object(word_cutting, "STRETCH_LENGTH", 10):
+        segments, owners = cut(texts, WordTrie(sorted(words)), weigh_readings=False)
     expected = [(no, each) for no, text in enumerate(texts) for each in longest_first(text, words)]
     assert list(zip(owners, segments.to_pylist())) == expected
 
