@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-ON_DISK_SETTINGS = {
+# Such state outgrows the heap, so it is kept in RocksDB unless the session says otherwise.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -28,19 +28,3 @@ def first_sightings(stream: DataFrame, *keys: str) -> DataFrame:
             yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
 
     return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates(list(keys))
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep their state in RocksDB and not on the heap.
-
-    A setting that the session has made itself is left alone.
-    """
-    unset = [name for name in ON_DISK_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, ON_DISK_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

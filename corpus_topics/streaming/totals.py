@@ -7,9 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from corpus_topics.runtime import default_settings
 from corpus_topics.sinks.incremental import AddBy, IncrementalTables
 from corpus_topics.streaming.launch import launch
-from corpus_topics.streaming.state import state_on_disk
+from corpus_topics.streaming.state import STATE_ON_DISK
 
 
 class RunningTotals:
@@ -37,5 +38,5 @@ class RunningTotals:
             else:
                 self._tables.update(batch_id, totals=count(batch))
 
-        with state_on_disk(stream.sparkSession):
+        with default_settings(stream.sparkSession, STATE_ON_DISK):
             return launch(stream.writeStream.foreachBatch(add), self._tables.folder, interval)

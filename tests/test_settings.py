@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import pytest
 
 from corpus_topics.config import KeywordSettings, Priors, TopicSettings, VocabularySettings
-from corpus_topics.runtime import shared_folder
+from corpus_topics.runtime import default_settings, shared_folder
 from corpus_topics.topics.online import batch_fraction
 
 
@@ -36,6 +36,13 @@ def test_the_mini_batch_fraction_never_exceeds_one():
     assert [batch_fraction(n) for n in (1, 20)] == [1, 0.1]
 
 
+def test_default_settings_yield_to_the_session_and_are_taken_back(spark):
+    own, other = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionNum"
+    with default_settings(spark, {own: "3", other: "5"}):
+        assert (spark.conf.get(own), spark.conf.get(other)) == ("8", "5")
+    assert (spark.conf.get(own), spark.conf.get(other, None)) == ("8", None)
+
+
 def session_on(master, folder):
     session = Mock()
     session.conf.get.return_value = folder
