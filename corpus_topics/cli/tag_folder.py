@@ -6,8 +6,8 @@ Running the same command again finishes a stopped run, and does nothing after a
 from __future__ import annotations
 
 import argparse
-import logging
-from collections.abc import Sequence
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -22,56 +22,21 @@ from corpus_topics.config import (
 from corpus_topics.plans.folder_run import FolderRun
 from corpus_topics.sinks.bulk_files import DEFAULT_INDEX
 from corpus_topics.sinks.search_server import SearchServer, load_index
-from corpus_topics.sources.extraction import TEXT_ENCODINGS
+from corpus_topics.sources.extraction import FileFormats
 from corpus_topics.sources.word_files import read_lexicon_files
 
 AUTOMATIC = -1
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job. The cluster and its shared folder are chosen by Spark's own settings."""
-    parser = _parser()
-    options = parser.parse_args(arguments)
-    try:
-        config = _config(options)
-    except ValueError as error:
-        parser.error(str(error))
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger(__package__).setLevel(logging.INFO)
-
-    spark = (
-        SparkSession.builder.appName("corpus-topics")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
-        .getOrCreate()
-    )
-    lexicon = read_lexicon_files(spark, options.lexicon, options.stop_words, options.user_words)
-    run = FolderRun(
-        spark,
-        options.input,
-        lexicon,
-        options.output,
-        config,
-        index=options.index,
-        encodings=options.encodings,
-    )
-    run.finish()
-
-    run.reports.read("summary").show()
-    run.reports.read("labels").orderBy("topic").show(options.topics, truncate=False)
-    if options.search_host:
-        server = SearchServer(options.search_host, options.search_port)
-        load_index(run.records, server, options.index).groupBy("outcome").count().show()
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="corpus-topics", description=__doc__)
-
+def add_arguments(parser: argparse.ArgumentParser) -> None:
+    """Add the options for input, terms, topics and output."""
     add = parser.add_argument_group("input").add_argument
     add("--input", required=True, help="a glob of files, or of folders that hold them")
     add("--lexicon", required=True, help="a file with a word and its part of speech per line")
     add("--stop-words", nargs="+", default=(), help="stop list files; default: a built-in list")
     add("--user-words", nargs="+", default=(), help="files of further words to segment by")
-    add("--encodings", nargs="+", default=TEXT_ENCODINGS, help="tried in order on txt files")
+    add("--encodings", nargs="+", default=FileFormats.encodings, help="tried in order on txt files")
+    add("--ignore-case", action="store_true", help="also read extensions such as TXT or Pdf")
 
     add = parser.add_argument_group("terms").add_argument
     add("--pos-classes", default="na", help="first letters of the tags to keep; '' keeps all words")
@@ -103,6 +68,23 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def prepare(options: argparse.Namespace) -> Callable[[SparkSession], None]:
+    """The job that the options ask for."""
+    return partial(_run, options=options, config=_config(options))
+
+
+def _run(spark: SparkSession, options: argparse.Namespace, config: TaggingConfig) -> None:
+    lexicon = read_lexicon_files(spark, options.lexicon, options.stop_words, options.user_words)
+    formats = FileFormats(encodings=tuple(options.encodings), ignore_case=options.ignore_case)
+    run = FolderRun(spark, options.input, lexicon, options.output, config, formats, options.index)
+    records = run.finish()
+    run.reports.read("summary").show()
+    run.reports.read("labels").orderBy("topic").show(options.topics, truncate=False)
+    if options.search_host:
+        server = SearchServer(options.search_host, options.search_port)
+        load_index(records, server, options.index).groupBy("outcome").count().show()
+
+
 def _config(options: argparse.Namespace) -> TaggingConfig:
     def given(value: float) -> float | None:
         return None if value == AUTOMATIC else value

@@ -21,17 +21,22 @@ class Lookup:
 
     Words follow Zipf's law, so a plain shuffle join on them would send a large part of the corpus
     to one task. `join` never shuffles the rows of a frequent key.
+
+    Attributes:
+        frequency: A column of the table that tells the frequent keys, if it has one. Otherwise
+            they are counted in the rows that are joined.
     """
 
     table: DataFrame
     key: str
     n_rows: int
     n_bytes: int
+    frequency: str | None = None
 
     @classmethod
-    def build(cls, table: DataFrame, key: str) -> Lookup:
+    def build(cls, table: DataFrame, key: str, frequency: str | None = None) -> Lookup:
         """Compute a table once, then measure it."""
-        return cls.measure(materialize(table), key)
+        return replace(cls.measure(materialize(table), key), frequency=frequency)
 
     @classmethod
     def measure(cls, table: DataFrame, key: str) -> Lookup:
@@ -52,15 +57,13 @@ class Lookup:
     def join(self, rows: DataFrame, how: str = "inner", hot_keys: int = HOT_KEYS) -> DataFrame:
         """Join `rows` to the table by an ``inner``, ``left``, ``semi`` or ``anti`` join.
 
-        A small table is broadcast. Of a large one, only the entries for the `hot_keys` keys that
-        are most frequent in `rows` are broadcast, and the remaining rows are shuffled.
+        A small table is broadcast. Of a large one, only the entries for the `hot_keys` most
+        frequent keys are broadcast, and the remaining rows are shuffled.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.key, how)
 
-        frequencies = rows.groupBy(F.col(self.key).alias("hot_key")).count()
-        frequent = frequencies.orderBy(F.desc("count"), "hot_key").limit(hot_keys).drop("count")
-        hot = F.broadcast(materialize(frequent))
+        hot = F.broadcast(materialize(self._most_frequent_keys(rows, hot_keys)))
         is_hot = F.col(self.key).eqNullSafe(F.col("hot_key"))
 
         hot_entries = F.broadcast(self.table.join(hot, is_hot, "semi"))
@@ -68,6 +71,13 @@ class Lookup:
         tail = rows.join(hot, is_hot, "anti").join(self.table.hint("merge"), self.key, how)
         return head.unionByName(tail)
 
+    def _most_frequent_keys(self, rows: DataFrame, n: int) -> DataFrame:
+        if self.frequency is None:
+            ranked = rows.groupBy(self.key).count().orderBy(F.desc("count"))
+        else:
+            ranked = self.table.orderBy(F.desc(self.frequency))
+        return ranked.limit(n).select(F.col(self.key).alias("hot_key"))
+
 
 def _field_bytes(field: T.StructField) -> Column:
     """The size in Spark's row format of a string, an array of numbers or a fixed-width value."""

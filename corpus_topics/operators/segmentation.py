@@ -25,6 +25,7 @@ from corpus_topics.operators.word_cutting import (
     WordTrie,
     cut,
 )
+from corpus_topics.runtime import materialize
 
 TEXT_BYTES_PER_SLICE = 2**20
 
@@ -91,7 +92,8 @@ class Segmenter:
 
         if shared_words is not None:
             return replace_columns(rows, [text], produced, with_shared_words)
-        joined = rows.join(self._words_by_document(rows, text), "doc_id", "left")
+        stored = materialize(rows)
+        joined = stored.join(self._words_by_document(stored, text), "doc_id", "left")
         return replace_columns(joined, [text, "_words"], produced, with_joined_words)
 
     def _words_by_document(self, rows: DataFrame, text: str) -> DataFrame:

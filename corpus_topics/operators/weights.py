@@ -29,7 +29,8 @@ class TfIdf:
     @classmethod
     def fit(cls, counts: DataFrame, n_docs: int, key: str = "term") -> TfIdf:
         """Count the documents per `key`, from one row per document and key."""
-        return cls(Lookup.build(term_stats(counts, key).select(key, "df"), key), n_docs)
+        frequencies = term_stats(counts, key).select(key, "df")
+        return cls(Lookup.build(frequencies, key, frequency="df"), n_docs)
 
     def score(self, counts: DataFrame) -> DataFrame:
         """Add ``score``, which is ``tf`` times IDF. An unseen term has a frequency of 0."""

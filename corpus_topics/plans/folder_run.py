@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +23,7 @@ from corpus_topics.plans.training import TrainingSet
 from corpus_topics.runtime import fingerprint
 from corpus_topics.sinks.bulk_files import DEFAULT_INDEX, write_bulk_files
 from corpus_topics.sinks.snapshots import Output, Snapshot
-from corpus_topics.sources.extraction import (
-    READERS,
-    TEXT_ENCODINGS,
-    Reader,
-    extract_texts,
-    loss_report,
-)
+from corpus_topics.sources.extraction import FileFormats, extract_texts, loss_report
 from corpus_topics.sources.folders import scan_files
 from corpus_topics.topics.inspection import labels, topic_term_lists
 from corpus_topics.topics.model import TopicModel
@@ -51,8 +45,6 @@ class FolderRun:
     Attributes:
         source: A glob of files or folders, or a table as `scan_files` returns.
         documents_per_part: Records are written in parts of this size, each a stage of its own.
-        readers: The reader for each extension besides txt, see `extract_texts`.
-        encodings: The encodings to try on txt files, in order.
     """
 
     spark: SparkSession
@@ -60,10 +52,9 @@ class FolderRun:
     lexicon: Lexicon
     output: str
     config: TaggingConfig = FOLDER_CONFIG
+    formats: FileFormats = FileFormats()
     index: str = DEFAULT_INDEX
     documents_per_part: int = 100_000_000
-    readers: Mapping[str, Reader] = field(default_factory=lambda: READERS)
-    encodings: Sequence[str] = TEXT_ENCODINGS
 
     def finish(self) -> DataFrame:
         """Run every stage that is not finished yet, and return the records as read back."""
@@ -76,10 +67,10 @@ class FolderRun:
         files = scan_files(self.spark, self.source) if isinstance(self.source, str) else self.source
 
         def write(snapshot: Snapshot) -> None:
-            snapshot.write("texts", extract_texts(files, self.readers, self.encodings))
+            snapshot.write("texts", extract_texts(files, self.formats))
 
         listing = fingerprint(files.drop("content"))
-        return self._stage("extracted", write, listing, sorted(self.readers), list(self.encodings))
+        return self._stage("extracted", write, listing, self.formats, sorted(self.formats.readers))
 
     @cached_property
     def corpus(self) -> Snapshot:

@@ -17,6 +17,7 @@ from corpus_topics.operators.segmentation import Segmenter
 from corpus_topics.operators.weights import TfIdf, top_terms
 from corpus_topics.runtime import materialize
 from corpus_topics.sinks.bulk_files import RECORD_FIELDS
+from corpus_topics.sources.archive import Archive
 from corpus_topics.topics.inference import TopicInference
 from corpus_topics.topics.inspection import dominant_topics, topic_term_lists
 from corpus_topics.topics.model import TopicModel
@@ -46,6 +47,11 @@ class SavedModelTagger:
         self._tfidf = TfIdf.fit(self._corpus.counts, self._corpus.n_docs)
         self._topic_lists = materialize(topic_term_lists(model.terms, settings.topic_terms))
 
+    @classmethod
+    def of_archive(cls, archive: Archive, *columns: str) -> SavedModelTagger:
+        """The tagger for an archive's registry and model. Further columns stay on its `tags`."""
+        return cls(archive.texts("path", *columns), archive.lexicon(), archive.saved_model())
+
     def tags(self) -> DataFrame:
         """The registry's documents to which the model gives a topic, with their lists of terms."""
         return self._with_keywords(self._saved_topics(), self._corpus.counts)

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from corpus_topics.runtime import fresh_folder
 from corpus_topics.sinks.snapshots import publish
 from corpus_topics.sources.archive import Archive
-from corpus_topics.sources.extraction import audit_encodings, extract_texts, loss_report
+from corpus_topics.sources.extraction import (
+    FileFormats,
+    audit_encodings,
+    extract_texts,
+    loss_report,
+)
 
 
 def ingest_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +61,5 @@ def encoding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _extract(spark: SparkSession, data_dir: str, extension: str) -> DataFrame:
     files = Archive(spark, data_dir).spread("source_files", "path", "content")
-    return extract_texts(files.where(F.col("path").endswith(f".{extension}")), read_hidden=True)
+    of_format = files.where(F.col("path").endswith(f".{extension}"))
+    return extract_texts(of_format, FileFormats(read_hidden=True))

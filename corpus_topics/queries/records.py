@@ -18,21 +18,15 @@ from corpus_topics.sinks.snapshots import publish
 from corpus_topics.sources.archive import Archive
 
 
-def archive_tagger(archive: Archive, *columns: str) -> SavedModelTagger:
-    """A tagger for an archive's registry and saved model. Further columns stay on its tags."""
-    registry = archive.texts("path", *columns)
-    return SavedModelTagger(registry, archive.lexicon(), archive.saved_model())
-
-
 def merge_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each document's own terms with its topic's into eight keywords that do not overlap."""
-    tags = archive_tagger(Archive(spark, data_dir)).tags()
+    tags = _tagger(spark, data_dir).tags()
     return tags.select("doc_id", "topic", comma_joined("keywords").alias("keywords"))
 
 
 def keyword_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the documents and offices of each keyword, with its main topic, for browsing."""
-    tags = archive_tagger(Archive(spark, data_dir), "office").tags()
+    tags = _tagger(spark, data_dir, "office").tags()
     return records.keyword_facets(tags, "office").withColumnRenamed("n_distinct", "n_offices")
 
 
@@ -40,7 +34,7 @@ def tag_with_saved_model(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Rebuild and store all records without training, as after a change of the word lists."""
-    tagged = archive_tagger(Archive(spark, data_dir)).records()
+    tagged = _tagger(spark, data_dir).records()
     return publish(tagged, output or fresh_folder(spark, "records"))
 
 
@@ -49,7 +43,7 @@ def index_export(
 ) -> DataFrame:
     """Write each path's latest record to bulk files for a search index, and read them back."""
     output = output or fresh_folder(spark, "export")
-    export_bulk_files(archive_tagger(Archive(spark, data_dir)).search_records(), output, index)
+    export_bulk_files(_tagger(spark, data_dir).search_records(), output, index)
     return read_bulk_files(spark, output)
 
 
@@ -58,7 +52,7 @@ def index_live_load(spark: SparkSession, data_dir: str, index: str = DEFAULT_IND
 
     If the session names none, this is a dry run in which every outcome is 'not_sent'.
     """
-    search_records = archive_tagger(Archive(spark, data_dir)).search_records()
+    search_records = _tagger(spark, data_dir).search_records()
     return load_index(search_records, SearchServer.of_session(spark), index)
 
 
@@ -81,15 +75,16 @@ def tag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag each path's latest saved text with the saved model and the registry's statistics."""
     archive = Archive(spark, data_dir)
     saves = materialize(saved_texts(deciding_changes(archive.table("doc_changes"))))
-    tagged = archive_tagger(archive).tag_new(saves).withColumnRenamed("doc_id", "change_id")
-    return tagged.select("path", "change_id", "title", "keywords", "topic", "rate")
+    tagged = SavedModelTagger.of_archive(archive).tag_new(saves)
+    change_id = F.col("doc_id").alias("change_id")
+    return tagged.select("path", change_id, "title", "keywords", "topic", "rate")
 
 
 def index_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the search records, then insert, replace and delete them as the change feed says."""
     archive = Archive(spark, data_dir)
     folder = output or fresh_folder(spark, "record-store")
-    store = RecordStore(spark, folder, archive_tagger(archive))
+    store = RecordStore(spark, folder, SavedModelTagger.of_archive(archive))
     store.initialize()
     store.apply(archive.table("doc_changes"))
     return store.records()
@@ -106,3 +101,7 @@ def update_term_stats(spark: SparkSession, data_dir: str, output: str | None = N
     store.initialize(archive.table("doc_texts"))
     store.apply(archive.table("doc_changes"))
     return store.stats()
+
+
+def _tagger(spark: SparkSession, data_dir: str, *columns: str) -> SavedModelTagger:
+    return SavedModelTagger.of_archive(Archive(spark, data_dir), *columns)

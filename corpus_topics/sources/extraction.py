@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +19,6 @@ from corpus_topics.sources.formats.pdf import read_pdf
 Reader = Callable[[bytes], str]
 
 PLAIN_TEXT = "txt"
-TEXT_ENCODINGS = ("GBK", "UTF-8")
 READERS: Mapping[str, Reader] = {
     "docx": read_docx,
     "xlsx": read_xlsx,
@@ -28,33 +28,41 @@ READERS: Mapping[str, Reader] = {
 FILE_BYTES_PER_SLICE = 8 * 2**20
 
 
-def extract_texts(
-    files: DataFrame,
-    readers: Mapping[str, Reader] = READERS,
-    encodings: Sequence[str] = TEXT_ENCODINGS,
-    read_hidden: bool = False,
-) -> DataFrame:
-    """Replace ``content`` by ``extension``, ``encoding``, ``status`` and ``text``.
-
-    No file stops the job and none is dropped. ``status`` is 'ok', 'empty' (nothing would survive
-    cleaning), 'corrupt', 'unsupported' or 'hidden'; for the last three ``text`` is ''.
+@dataclass(frozen=True)
+class FileFormats:
+    """Which files are read, and how.
 
-    Args:
-        files: Rows with ``path`` and ``content``, as a batch or a stream.
-        readers: A function from bytes to text per extension, whose case matters. Add your own for
+    Attributes:
+        readers: A function from bytes to text for each extension besides txt. Add your own for
             further formats, such as doc, xls and ppt.
         encodings: Tried in order on txt files; the first that fits the whole file is taken.
+        ignore_case: Lower-case each extension before its reader is chosen.
         read_hidden: Also read files whose name starts with '.' or '_'.
     """
+
+    readers: Mapping[str, Reader] = field(default_factory=lambda: READERS, repr=False)
+    encodings: tuple[str, ...] = ("GBK", "UTF-8")
+    ignore_case: bool = False
+    read_hidden: bool = False
+
+
+def extract_texts(files: DataFrame, formats: FileFormats = FileFormats()) -> DataFrame:
+    """Replace ``content`` by ``extension``, ``encoding``, ``status`` and ``text``.
+
+    No file stops the job and none is dropped. ``status`` is 'ok', 'empty' (nothing would survive
+    cleaning), 'corrupt', 'unsupported' or 'hidden'; for the last three ``text`` is ''. The
+    rows of ``path`` and ``content`` may be a batch or a stream.
+    """
     path, status = F.col("path"), F.col("status")
+    extension = F.lower(file_extension(path)) if formats.ignore_case else file_extension(path)
     refusal = (
-        F.when(is_hidden(path) & F.lit(not read_hidden), "hidden")
-        .when(~F.col("extension").isin(PLAIN_TEXT, *readers), "unsupported")
+        F.when(is_hidden(path) & F.lit(not formats.read_hidden), "hidden")
+        .when(~F.col("extension").isin(PLAIN_TEXT, *formats.readers), "unsupported")
         .when(F.col("content").isNull(), "corrupt")
     )
     # Bytes that no reader needs are not sent to Python.
     routed = (
-        files.withColumn("extension", file_extension(path))
+        files.withColumn("extension", extension)
         .withColumn("_refusal", refusal)
         .withColumn("content", F.when(F.col("_refusal").isNull(), F.col("content")))
     )
@@ -62,7 +70,7 @@ def extract_texts(
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in slices(batches, "content", FILE_BYTES_PER_SLICE):
             pairs = zip(batch["extension"].to_pylist(), batch["content"].to_pylist())
-            results = [_read_file(*pair, readers, encodings) for pair in pairs]
+            results = [_read_file(*pair, formats) for pair in pairs]
             yield batch, [pa.array(column, pa.string()) for column in zip(*results)]
 
     produced = "encoding string, status string, text string"
@@ -100,18 +108,18 @@ def audit_encodings(files: DataFrame) -> DataFrame:
 
 
 def _read_file(
-    extension: str, content: bytes | None, readers: Mapping[str, Reader], encodings: Sequence[str]
+    extension: str, content: bytes | None, formats: FileFormats
 ) -> tuple[str | None, str | None, str]:
     """A file's encoding if it is plain text, its status if it failed, and its text."""
     if content is None:
         return None, None, ""
-    if extension not in readers:
-        for encoding in encodings:
+    if extension not in formats.readers:
+        for encoding in formats.encodings:
             if (text := _decode(content, encoding)) is not None:
                 return encoding, None, text
         return None, "corrupt", ""
     try:
-        return None, None, readers[extension](content)
+        return None, None, formats.readers[extension](content)
     except UnsupportedContent:
         return None, "unsupported", ""
     except (MemoryError, ImportError):

@@ -14,6 +14,7 @@ from corpus_topics.config import TopicSettings
 from corpus_topics.functions.ordering import to_nine_decimals
 from corpus_topics.functions.topic_counts import largest_topic, scaled_to, zero_counts
 from corpus_topics.operators.corpus import BAG_COLUMNS, unpack_bags
+from corpus_topics.runtime import materialize
 from corpus_topics.topics.model import TopicModel
 from corpus_topics.topics.numerics import (
     PAIRS_PER_SLICE,
@@ -43,7 +44,9 @@ class TopicInference:
 
     def topic_counts(self, bags: DataFrame) -> DataFrame:
         """Replace each bag by its ``n_tokens`` that the model knows, and their ``topic_counts``."""
-        return self._by_join(bags) if self._shared is None else self._by_broadcast(bags)
+        if self._shared is None:
+            return self._by_join(materialize(bags))
+        return self._by_broadcast(bags)
 
     def topics(self, bags: DataFrame) -> DataFrame:
         """Replace each bag by ``n_tokens``, ``topic`` and its share ``rate``.

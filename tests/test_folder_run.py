@@ -91,7 +91,7 @@ def test_a_change_redoes_just_the_stages_that_depend_on_it(run, folder):
 
 def arguments(folder, *more):
     paths = {"--input": "in", "--lexicon": "lexicon.txt", "--output": "out"}
-    return [*(f"{option}={folder / name}" for option, name in paths.items()), *more]
+    return ["tag-folder", *(f"{option}={folder / name}" for option, name in paths.items()), *more]
 
 
 def test_the_command_line_runs_the_whole_job(spark, folder, capsys):

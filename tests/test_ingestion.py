@@ -7,7 +7,7 @@ import pytest
 
 from corpus_topics.queries import ingestion
 from corpus_topics.sources.archive import Archive
-from corpus_topics.sources.extraction import READERS, extract_texts
+from corpus_topics.sources.extraction import READERS, FileFormats, extract_texts
 from corpus_topics.sources.folders import inventory, scan_files
 from corpus_topics.sources.word_files import read_lexicon_files
 from tests.support.compare import assert_rows, plan_of
@@ -79,13 +79,15 @@ def test_the_loss_report_accounts_for_every_file_and_byte(spark, small_archive):
     assert all(row.n_chars == 0 for row in report if row.status not in ("ok", "empty"))
 
 
-def test_callers_can_add_readers_and_reorder_encodings(spark, odd_archive):
+def test_callers_can_add_readers_reorder_encodings_and_ignore_case(spark, odd_archive):
     files = Archive(spark, odd_archive).table("source_files")
-    extracted = extract_texts(files, {**READERS, "doc": bytes.hex}, ["UTF-8", "GBK"])
+    formats = FileFormats({**READERS, "doc": bytes.hex}, ("UTF-8", "GBK"), ignore_case=True)
+    extracted = extract_texts(files, formats)
     assert "Exchange" not in plan_of(extracted)
     texts = dict(extracted.select("path", "text").collect())
     assert texts[f"{ROOT}b.d/old.doc"] == "d0cf11e0"
     assert texts[f"{ROOT}a/both.txt"] == "税务"
+    assert texts[f"{ROOT}a/LOUD.TXT"] == "loud"
 
 
 def test_a_scan_reads_visible_files_at_any_depth_under_their_plain_names(spark, tmp_path):

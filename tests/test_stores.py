@@ -3,9 +3,10 @@
 import pytest
 
 from corpus_topics.operators.segmentation import Segmenter
+from corpus_topics.plans.saved_model import SavedModelTagger
 from corpus_topics.plans.stores import RecordStore, TermStatsStore, TextStore
 from corpus_topics.queries import records_sql
-from corpus_topics.queries.records import archive_tagger, update_term_stats
+from corpus_topics.queries.records import update_term_stats
 from corpus_topics.sources.archive import Archive
 from tests.support.compare import assert_matches_sql, assert_rows
 
@@ -36,7 +37,7 @@ def test_text_store(spark, archive, tmp_path):
 
 
 def test_record_store(spark, archive, tmp_path):
-    store = RecordStore(spark, str(tmp_path), archive_tagger(archive))
+    store = RecordStore(spark, str(tmp_path), SavedModelTagger.of_archive(archive))
     store.initialize()
     apply_out_of_order_and_again(store, archive)
     assert_matches_sql(store.records(), records_sql.UPSERTED_RECORDS_SQL, archive.folder)

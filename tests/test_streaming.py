@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from corpus_topics.operators.segmentation import Segmenter
+from corpus_topics.plans.saved_model import SavedModelTagger
 from corpus_topics.plans.stores import RecordStore
 from corpus_topics.queries.frequencies_sql import TERM_STATS_SQL
-from corpus_topics.queries.records import archive_tagger
 from corpus_topics.queries.records_sql import UPSERTED_RECORDS_SQL
 from corpus_topics.sinks.incremental import IncrementalTables
 from corpus_topics.sources.archive import Archive, watch_table
@@ -77,7 +77,8 @@ def test_daily_topics(spark, odd_archive, tmp_path, run_with_a_crash):
 
 
 def test_index_updates(spark, odd_archive, tmp_path, run_with_a_crash):
-    store = RecordStore(spark, str(tmp_path / "out"), archive_tagger(Archive(spark, odd_archive)))
+    tagger = SavedModelTagger.of_archive(Archive(spark, odd_archive))
+    store = RecordStore(spark, str(tmp_path / "out"), tagger)
     feed = Feed(spark, "doc_changes", tmp_path)
     run_with_a_crash(feed, lambda changes: start_index_updates(changes, store))
     assert_matches_sql(store.records(), UPSERTED_RECORDS_SQL, odd_archive)
