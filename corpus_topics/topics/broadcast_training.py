@@ -9,7 +9,6 @@ vocabulary and not the corpus. A term in a third of all rows costs no more than
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,19 +17,13 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from corpus_topics.batches import from_matrix, replace_columns, slices, to_matrix
+from corpus_topics.batches import from_matrix, to_matrix
 from corpus_topics.config import Priors
-from corpus_topics.operators.corpus import BAG_COLUMNS
 from corpus_topics.runtime import materialize
+from corpus_topics.topics import blocks
 from corpus_topics.topics.model import TopicModel
-from corpus_topics.topics.numerics import (
-    PAIRS_PER_SLICE,
-    CountMatrix,
-    encode_bags,
-    smoothed_probabilities,
-)
+from corpus_topics.topics.numerics import smoothed_probabilities
 
 # Every task sends term counts, so a task needs enough document-term pairs to be worth them.
 MIN_PAIRS_PER_TASK = 150_000
@@ -42,23 +35,6 @@ LINEAGE_DEPTH = 12
 # Beyond this total size, the tasks' parts are added up by a shuffle before they are fetched.
 MAX_FETCH_BYTES = 256 * 2**20
 
-CELLS_PER_MESSAGE = 2**16
-
-# A pass yields rows of two kinds: documents, and messages with a range of a task's term sums.
-_PASS_SCHEMA = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "term_ids": pa.list_(pa.int32()),
-        "term_counts": pa.list_(pa.int64()),
-        "topic_counts": pa.list_(pa.float64()),
-        "term_range": pa.int32(),
-        "packed_ids": pa.binary(),
-        "packed_factors": pa.binary(),
-        "log_likelihood": pa.float64(),
-    }
-)
-_DOCUMENT_COLUMNS, _MESSAGE_COLUMNS = _PASS_SCHEMA.names[:4], _PASS_SCHEMA.names[4:]
-
 
 @dataclass(frozen=True)
 class _Pass:
@@ -87,10 +63,8 @@ class BroadcastTraining:
         self._n_iterations = 0
 
         documents = start.with_document_counts(bags).repartition(self._n_tasks, "doc_id")
-        encode = partial(_encode, known_terms=self._broadcast(self._terms))
-        produced = "term_ids array<int>, term_counts array<bigint>"
-        encoded = replace_columns(documents, BAG_COLUMNS, produced, encode)
-        self._documents = encoded.where(F.size("term_ids") > 0)
+        pack = partial(blocks.pack, known_terms=self._broadcast(self._terms), precision=precision)
+        self._blocks = documents.mapInArrow(pack, blocks.SCHEMA)
 
     def log_likelihood(self) -> float:
         """The log-likelihood of the corpus under the current counts."""
@@ -101,17 +75,17 @@ class BroadcastTraining:
         step, self._ahead = self._next_pass(), None
         self._drop_cache()
         self._cached, self._term_counts = step.cached_rows, step.term_counts
-        self._documents = self._cached.where("doc_id IS NOT NULL").select(_DOCUMENT_COLUMNS)
+        self._blocks = self._cached.where(blocks.IS_BLOCK)
         self._n_iterations += 1
         if self._n_iterations % LINEAGE_DEPTH == 0:
-            self._documents = materialize(self._documents)
+            self._blocks = materialize(self._blocks)
             self.close()
 
     def model(self) -> TopicModel:
         """The current counts, which can be read until the next `iterate` or `close`."""
         counts = from_matrix(self._term_counts.astype(np.float64))
         terms = pa.table({"term": self._terms, "topic_counts": counts})
-        documents = self._documents.select("doc_id", "topic_counts")
+        documents = self._blocks.mapInArrow(blocks.unpack, blocks.UNPACKED_SCHEMA)
         return TopicModel(self._spark.createDataFrame(terms), documents, self._priors)
 
     def close(self) -> None:
@@ -130,15 +104,15 @@ class BroadcastTraining:
 
     def _run_pass(self) -> _Pass:
         probabilities = smoothed_probabilities(self._term_counts, self._priors.topic_smoothing)
-        smoothing = self._priors.document_smoothing
-        learn = partial(_learn, probabilities=self._broadcast(probabilities), smoothing=smoothing)
-        rows = self._documents.mapInArrow(learn, from_arrow_schema(_PASS_SCHEMA)).persist()
+        shared, smoothing = self._broadcast(probabilities), self._priors.document_smoothing
+        learn = partial(blocks.learn, probabilities=shared, smoothing=smoothing)
+        rows = self._blocks.mapInArrow(learn, blocks.SCHEMA).persist()
 
-        add_up = partial(_TermSums, probabilities.shape, probabilities.dtype)
-        messages = rows.where("doc_id IS NULL").select(_MESSAGE_COLUMNS)
+        add_up = partial(blocks.TermSums, probabilities.shape, probabilities.dtype)
+        messages = rows.where(blocks.IS_MESSAGE)
         if self._n_tasks * probabilities.nbytes > MAX_FETCH_BYTES:
             by_range = messages.repartition("term_range")
-            messages = by_range.mapInArrow(lambda parts: add_up(parts).messages(), rows.schema)
+            messages = by_range.mapInArrow(lambda parts: add_up(parts).messages(), blocks.SCHEMA)
         sums = add_up(messages.toArrow().to_batches())
         return _Pass(sums.log_likelihood, rows, sums.factors * probabilities)
 
@@ -157,63 +131,3 @@ def _task_count(bags: DataFrame) -> int:
     cores = bags.sparkSession.sparkContext.defaultParallelism
     worthwhile = min(cores, math.ceil(n_pairs / MIN_PAIRS_PER_TASK))
     return max(1, worthwhile, math.ceil(n_pairs / MAX_PAIRS_PER_TASK))
-
-
-class _TermSums:
-    """Term factors and log-likelihood, summed over documents or over other tasks' messages."""
-
-    def __init__(
-        self, shape: tuple[int, int], dtype: np.dtype, messages: Iterable[pa.RecordBatch] = ()
-    ) -> None:
-        self.factors = np.zeros(shape, dtype)
-        self.log_likelihood = 0.0
-        for batch in messages:
-            self.log_likelihood += sum(batch["log_likelihood"].to_pylist())
-            for ids, factors in zip(batch["packed_ids"], batch["packed_factors"]):
-                rows = np.frombuffer(factors.as_buffer(), dtype).reshape(-1, shape[1])
-                self.factors[np.frombuffer(ids.as_buffer(), np.int32)] += rows
-
-    def messages(self) -> Iterator[pa.RecordBatch]:
-        """The terms that occurred, by range. Packed, they cross the JVM without being decoded."""
-        seen = np.flatnonzero(self.factors[:, 0]).astype(np.int32)
-        ranges = seen // max(1, CELLS_PER_MESSAGE // self.factors.shape[1])
-        for term_range in np.unique(ranges):
-            ids = seen[ranges == term_range]
-            yield _pass_rows(
-                term_range=[term_range],
-                packed_ids=[ids.tobytes()],
-                packed_factors=[self.factors[ids].tobytes()],
-                log_likelihood=[self.log_likelihood if term_range == ranges[0] else 0.0],
-            )
-
-
-def _pass_rows(**columns: pa.Array | list) -> pa.RecordBatch:
-    """Rows of one kind, with nulls in the columns of the other."""
-    n_rows = len(next(iter(columns.values())))
-    filled = [columns.get(field.name, pa.nulls(n_rows, field.type)) for field in _PASS_SCHEMA]
-    return pa.record_batch(filled, schema=_PASS_SCHEMA)
-
-
-def _encode(batches: Iterator[pa.RecordBatch], known_terms: Broadcast) -> Iterator[tuple]:
-    for batch in batches:
-        yield batch, encode_bags(batch, known_terms.value)
-
-
-def _learn(
-    batches: Iterator[pa.RecordBatch], probabilities: Broadcast, smoothing: float
-) -> Iterator[pa.RecordBatch]:
-    sums = _TermSums(probabilities.value.shape, probabilities.value.dtype)
-    for batch in slices(batches, "term_ids", PAIRS_PER_SLICE):
-        matrix = CountMatrix(batch["term_ids"], batch["term_counts"])
-        smoothed = to_matrix(batch["topic_counts"], sums.factors.shape[1]) + smoothing
-        counts, log_likelihood = matrix.learn(probabilities.value, smoothed, sums.factors)
-        sums.log_likelihood += log_likelihood
-        unchanged = {name: batch[name] for name in ("doc_id", "term_ids", "term_counts")}
-        yield _pass_rows(**unchanged, topic_counts=from_matrix(counts))
-    yield from sums.messages()
-
-
-def _combine(
-    messages: Iterator[pa.RecordBatch], shape: tuple[int, int]
-) -> Iterator[pa.RecordBatch]:
-    return _TermSums(shape, messages).messages()

@@ -16,12 +16,7 @@ from corpus_topics.functions.topic_counts import largest_topic, scaled_to, zero_
 from corpus_topics.operators.corpus import BAG_COLUMNS, unpack_bags
 from corpus_topics.runtime import materialize
 from corpus_topics.topics.model import TopicModel
-from corpus_topics.topics.numerics import (
-    PAIRS_PER_SLICE,
-    CountMatrix,
-    encode_bags,
-    smoothed_probabilities,
-)
+from corpus_topics.topics.numerics import PAIRS_PER_SLICE, CountMatrix, smoothed_probabilities
 
 
 class TopicInference:
@@ -71,7 +66,7 @@ class TopicInference:
         def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for batch in slices(batches, "terms", PAIRS_PER_SLICE):
                 known_terms, probabilities = shared.value
-                matrix = CountMatrix(*encode_bags(batch, known_terms))
+                matrix = CountMatrix.of_bags(batch, known_terms)
                 counts = matrix.infer(probabilities, smoothing, iterations)
                 yield batch, [pa.array(matrix.n_tokens.astype(np.int64)), from_matrix(counts)]
 

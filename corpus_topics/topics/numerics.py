@@ -8,17 +8,21 @@ are never stored: their sums are products of a sparse and a dense matrix.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from corpus_topics.batches import list_owners, positions, to_lists
+from corpus_topics.batches import list_owners, positions
 
 PAIRS_PER_SLICE = 500_000
 
 # The rows of the dense matrix that one tile gathers should stay in the processor's cache.
 _CELLS_PER_TILE = 2048
 
+# Some rows of a sparse matrix that are padded to one length: their numbers, and two rectangles.
+Tile = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def smoothed_probabilities(term_counts: np.ndarray, smoothing: float) -> np.ndarray:
     """Turn a matrix of terms by topics into each topic's distribution over the terms."""
@@ -27,76 +31,103 @@ def smoothed_probabilities(term_counts: np.ndarray, smoothing: float) -> np.ndar
     return smoothed
 
 
-def encode_bags(bags: pa.RecordBatch, known_terms: pa.Array) -> list[pa.ListArray]:
-    """The bags' terms as places among the known terms, and their counts. Other terms go."""
-    ids = positions(bags["terms"].flatten(), known_terms)
-    counts = bags["term_counts"].flatten().to_numpy()
-    owners = list_owners(bags["terms"])[ids >= 0]
-    return [to_lists(values[ids >= 0], owners, len(bags)) for values in (ids, counts)]
-
-
+@dataclass(frozen=True)
 class CountMatrix:
-    """A batch's documents by terms, as one entry per document and term that it holds."""
+    """A batch's documents by terms.
+
+    Attributes:
+        n_tokens: The sum of each document's counts.
+        by_document: Tiles of documents, with their terms and counts.
+        by_term: Tiles of terms, with their documents and the places of those cells among all cells
+            of `by_document`. Only `learn` needs them.
+    """
 
-    def __init__(self, term_ids: pa.ListArray, term_counts: pa.ListArray) -> None:
-        self._lengths = term_ids.value_lengths().to_numpy()
-        # One more entry with a count of 0 is what the tiles are padded with.
-        self._documents = np.append(list_owners(term_ids), 0)
-        self._terms = np.append(term_ids.flatten().to_numpy(), 0)
-        self._counts = np.append(term_counts.flatten().to_numpy(), 0.0)
-        self.n_tokens = np.bincount(self._documents, self._counts, len(term_ids))
+    n_tokens: np.ndarray
+    by_document: list[Tile]
+    by_term: list[Tile]
+
+    @classmethod
+    def of_bags(
+        cls, bags: pa.RecordBatch, known_terms: pa.Array, precision: type[np.floating] = np.float64
+    ) -> CountMatrix:
+        """The matrix over the known terms. Other terms are left out."""
+        ids = positions(bags["terms"].flatten(), known_terms)
+        documents = list_owners(bags["terms"])[ids >= 0]
+        terms = np.pad(ids[ids >= 0], (0, 1))
+        counts = np.pad(bags["term_counts"].flatten().to_numpy()[ids >= 0], (0, 1))
+        tiles = [
+            (rows, terms[entries], counts[entries].astype(precision))
+            for rows, entries in _tiles(np.bincount(documents, minlength=len(bags)))
+        ]
+        return cls(np.bincount(documents, counts[:-1], len(bags)), tiles, [])
+
+    def with_term_tiles(self) -> CountMatrix:
+        """The same matrix, also laid out by term. It must not be all zero."""
+        flat = [
+            (np.repeat(rows, terms.shape[1]), terms.ravel(), counts.ravel())
+            for rows, terms, counts in self.by_document
+        ]
+        documents, terms, counts = map(np.concatenate, zip(*flat))
+        cells = np.flatnonzero(counts)
+        cells = np.append(cells[np.argsort(terms[cells], kind="stable")], len(counts))
+        cells, documents = cells.astype(np.int32), np.pad(documents, (0, 1)).astype(np.int32)
+        tiles = [
+            (rows, documents[cells[entries]], cells[entries])
+            for rows, entries in _tiles(np.bincount(terms[cells[:-1]]))
+        ]
+        return CountMatrix(self.n_tokens, self.by_document, tiles)
 
     def infer(self, probabilities: np.ndarray, smoothing: float, iterations: int) -> np.ndarray:
         """The documents' topic counts after some steps from 0, under fixed topics."""
-        result = np.zeros((len(self._lengths), probabilities.shape[1]))
-        for rows, entries in _tiles(self._lengths):
-            terms, counts = probabilities.take(self._terms[entries], axis=0), self._counts[entries]
-            current = result[rows]
+        result = np.zeros((len(self.n_tokens), probabilities.shape[1]))
+        for rows, terms, counts in self.by_document:
+            gathered, current = probabilities.take(terms, axis=0), result[rows]
             for _ in range(iterations):
-                current, _ = _split(counts, terms, current + smoothing)
+                current, _ = _split(counts, gathered, current + smoothing)
             result[rows] = current
         return result
 
     def learn(
         self, probabilities: np.ndarray, smoothed: np.ndarray, term_factors: np.ndarray
     ) -> tuple[np.ndarray, float]:
-        """Take one step from the `smoothed` topic counts of documents that all hold a term.
+        """Take one step from the documents' `smoothed` topic counts.
 
         Returns their new counts, and the batch's log-likelihood before the step. The batch's part
         of the new term counts, still to be multiplied by `probabilities`, is added to
         `term_factors`.
         """
-        counts, smoothed = (each.astype(probabilities.dtype) for each in (self._counts, smoothed))
-        result, ratios = np.zeros(smoothed.shape), np.zeros_like(counts)
-        for rows, entries in _tiles(self._lengths):
-            terms = probabilities.take(self._terms[entries], axis=0)
-            result[rows], ratios[entries] = _split(counts[entries], terms, smoothed[rows])
-        # Whatever the precision, a document's counts add up to its tokens.
-        result *= (self.n_tokens / result.sum(axis=1))[:, None]
-
-        narrow_ids = self._terms[:-1].astype(np.min_scalar_type(len(probabilities)))
-        by_term = np.append(np.argsort(narrow_ids, kind="stable"), len(narrow_ids))
-        term_ratios, term_documents = ratios[by_term], self._documents[by_term]
-        for rows, entries in _tiles(np.bincount(narrow_ids)):
-            documents = smoothed.take(term_documents[entries], axis=0)
-            term_factors[rows] += (term_ratios[entries][:, None, :] @ documents)[:, 0]
+        result, ratios = np.zeros_like(smoothed), []
+        log_likelihood = -np.sum(self.n_tokens * np.log(smoothed.sum(axis=1)))
+        for rows, terms, counts in self.by_document:
+            gathered = probabilities.take(terms, axis=0)
+            result[rows], weights = _split(counts, gathered, smoothed[rows])
+            log_likelihood += np.sum(counts * np.log(weights), dtype=np.float64)
+            ratios.append((counts / weights).ravel())
 
-        unscaled = np.sum(self._counts[:-1] * np.log(counts[:-1] / ratios[:-1]))
-        return result, unscaled - np.sum(self.n_tokens * np.log(smoothed.sum(axis=1)))
+        ratios = np.pad(np.concatenate(ratios), (0, 1))
+        for rows, documents, cells in self.by_term:
+            gathered = smoothed.take(documents, axis=0)
+            term_factors[rows] += _weighted_sums(ratios.take(cells), gathered)
+        return result, log_likelihood
 
 
 def _split(
-    counts: np.ndarray, terms: np.ndarray, smoothed: np.ndarray
+    counts: np.ndarray, gathered: np.ndarray, smoothed: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """A tile's new document counts, and each entry's count over its weight in all topics."""
-    ratios = counts / (terms @ smoothed[:, :, None])[:, :, 0]
-    return smoothed * (ratios[:, None, :] @ terms)[:, 0], ratios
+    """A tile's new document counts, and each cell's weight summed over all topics."""
+    weights = (gathered @ smoothed[:, :, None])[:, :, 0]
+    return smoothed * _weighted_sums(counts / weights, gathered), weights
+
+
+def _weighted_sums(factors: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    return (factors[:, None, :] @ vectors)[:, 0]
 
 
 def _tiles(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rectangles of rows with about the same length, as row numbers and entry numbers.
 
-    Padding rows by at most a quarter lets batched dense products do the sparse work.
+    Rows are padded by at most a quarter, with the number one past the last entry. That lets
+    batched dense products do the sparse work.
     """
     ends = np.cumsum(lengths)
     steps = 1 << np.maximum(np.frexp(lengths)[1] - 3, 0)

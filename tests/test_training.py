@@ -11,7 +11,7 @@ from corpus_topics.plans.training import TrainingSet
 from corpus_topics.runtime import materialize
 from corpus_topics.sinks.snapshots import Output
 from corpus_topics.sources.archive import Archive
-from corpus_topics.topics import broadcast_training
+from corpus_topics.topics import blocks, broadcast_training
 from corpus_topics.topics.broadcast_training import BroadcastTraining
 from corpus_topics.topics.em import continue_em
 from corpus_topics.topics.evaluation import one_topic_log_likelihood
@@ -85,7 +85,7 @@ def test_training_on_equals_a_plain_loop(bags, saved, either_strategy):
 def test_many_tasks_whose_sums_meet_in_a_shuffle_give_the_same(bags, saved, monkeypatch):
     monkeypatch.setattr(broadcast_training, "MAX_PAIRS_PER_TASK", 100)
     monkeypatch.setattr(broadcast_training, "MAX_FETCH_BYTES", 0)
-    monkeypatch.setattr(broadcast_training, "CELLS_PER_MESSAGE", 40)
+    monkeypatch.setattr(blocks, "CELLS_PER_MESSAGE", 40)
     assert_equals_plain_training(continue_em(bags, saved, replace(SETTINGS, iterations=2)), 2)
 
 
