@@ -6,6 +6,7 @@ Running the same command again finishes a stopped run, and does nothing after a
 from __future__ import annotations
 
 import argparse
+import shlex
 from collections.abc import Callable
 from functools import partial
 
@@ -22,7 +23,8 @@ from corpus_topics.config import (
 from corpus_topics.plans.folder_run import FolderRun
 from corpus_topics.sinks.bulk_files import DEFAULT_INDEX
 from corpus_topics.sinks.search_server import SearchServer, load_index
-from corpus_topics.sources.extraction import FileFormats
+from corpus_topics.sources.extraction import READERS, FileFormats
+from corpus_topics.sources.formats.converter import Converter
 from corpus_topics.sources.word_files import read_lexicon_files
 
 AUTOMATIC = -1
@@ -37,6 +39,14 @@ def add_arguments(parser: argparse.ArgumentParser) -> None:
     add("--user-words", nargs="+", default=(), help="files of further words to segment by")
     add("--encodings", nargs="+", default=FileFormats.encodings, help="tried in order on txt files")
     add("--ignore-case", action="store_true", help="also read extensions such as TXT or Pdf")
+    add(
+        "--convert",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("EXTENSION", "COMMAND"),
+        help="pipe such files through a program on the executors, as in: doc 'catdoc -w -d utf-8'",
+    )
 
     add = parser.add_argument_group("terms").add_argument
     add("--pos-classes", default="na", help="first letters of the tags to keep; '' keeps all words")
@@ -75,7 +85,8 @@ def prepare(options: argparse.Namespace) -> Callable[[SparkSession], None]:
 
 def _run(spark: SparkSession, options: argparse.Namespace, config: TaggingConfig) -> None:
     lexicon = read_lexicon_files(spark, options.lexicon, options.stop_words, options.user_words)
-    formats = FileFormats(encodings=tuple(options.encodings), ignore_case=options.ignore_case)
+    converters = {name: Converter(tuple(shlex.split(line))) for name, line in options.convert}
+    formats = FileFormats({**READERS, **converters}, tuple(options.encodings), options.ignore_case)
     run = FolderRun(spark, options.input, lexicon, options.output, config, formats, options.index)
     records = run.finish()
     run.reports.read("summary").show()

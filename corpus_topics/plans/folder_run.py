@@ -70,7 +70,7 @@ class FolderRun:
             snapshot.write("texts", extract_texts(files, self.formats))
 
         listing = fingerprint(files.drop("content"))
-        return self._stage("extracted", write, listing, self.formats, sorted(self.formats.readers))
+        return self._stage("extracted", write, listing, self.formats.signature())
 
     @cached_property
     def corpus(self) -> Snapshot:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from corpus_topics.batches import replace_columns, slices
 from corpus_topics.functions.paths import file_extension, is_hidden
 from corpus_topics.functions.text import has_text
-from corpus_topics.sources.formats import UnsupportedContent
+from corpus_topics.sources.formats import ReaderUnavailable, UnsupportedContent
 from corpus_topics.sources.formats.office import read_docx, read_pptx, read_xlsx
 from corpus_topics.sources.formats.pdf import read_pdf
 
@@ -33,18 +33,26 @@ class FileFormats:
     """Which files are read, and how.
 
     Attributes:
-        readers: A function from bytes to text for each extension besides txt. Add your own for
-            further formats, such as doc, xls and ppt.
+        readers: A function from bytes to text for each extension besides txt. Add your own, or a
+            `Converter`, for further formats such as doc, xls and ppt.
         encodings: Tried in order on txt files; the first that fits the whole file is taken.
         ignore_case: Lower-case each extension before its reader is chosen.
         read_hidden: Also read files whose name starts with '.' or '_'.
     """
 
-    readers: Mapping[str, Reader] = field(default_factory=lambda: READERS, repr=False)
+    readers: Mapping[str, Reader] = field(default_factory=lambda: READERS)
     encodings: tuple[str, ...] = ("GBK", "UTF-8")
     ignore_case: bool = False
     read_hidden: bool = False
 
+    def signature(self) -> str:
+        """A description that is the same in every process, as long as the formats are."""
+        names = {
+            extension: getattr(reader, "__qualname__", reader)
+            for extension, reader in sorted(self.readers.items())
+        }
+        return repr(replace(self, readers=names))
+
 
 def extract_texts(files: DataFrame, formats: FileFormats = FileFormats()) -> DataFrame:
     """Replace ``content`` by ``extension``, ``encoding``, ``status`` and ``text``.
@@ -122,7 +130,7 @@ def _read_file(
         return None, None, formats.readers[extension](content)
     except UnsupportedContent:
         return None, "unsupported", ""
-    except (MemoryError, ImportError):
+    except (ReaderUnavailable, ImportError, MemoryError):
         # These tell of the executor and not of the file, so the task has to fail.
         raise
     except Exception:

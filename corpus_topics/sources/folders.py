@@ -16,6 +16,10 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 # Archived files keep their old dates when they are moved in, so that limit is set out of reach.
 ANY_FILE_AGE = "100000d"
 
+# A file is read as one value, and Spark fails a whole job on a value near 2 GiB. A file beyond
+# this size keeps its row, but with a null content, like any file that could not be read.
+MAX_FILE_BYTES = 2**30
+
 
 def scan_files(spark: SparkSession, glob: str, name_filter: str | None = None) -> DataFrame:
     """The visible files that match a glob or lie below a folder that matches it.
@@ -52,4 +56,6 @@ def inventory(files: DataFrame) -> DataFrame:
 
 def _as_files(listing: DataFrame) -> DataFrame:
     visible = listing.where(~is_hidden(F.col("path")))
-    return visible.withColumnsRenamed({"modificationTime": "modified_at", "length": "size_bytes"})
+    fits = F.col("_metadata.file_size") <= MAX_FILE_BYTES
+    files = visible.where(fits).union(visible.where(~fits).withColumn("content", F.lit(None)))
+    return files.withColumnsRenamed({"modificationTime": "modified_at", "length": "size_bytes"})

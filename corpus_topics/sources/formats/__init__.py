@@ -1,7 +1,6 @@
 """Small readers that turn the bytes of one file into its plain text.
 
-A reader raises `UnsupportedContent` for a sound file that it cannot read. Any other exception
-means that the file is corrupt.
+Any exception but the two below means that the file is corrupt.
 """
 
 # No part of a file is unpacked beyond this size, which guards tasks against compression bombs.
@@ -10,3 +9,7 @@ MAX_UNPACKED_BYTES = 2**30
 
 class UnsupportedContent(Exception):
     """The file may be sound, but its text cannot be read without garbling it."""
+
+
+class ReaderUnavailable(Exception):
+    """The executor lacks what a reader needs. That fails the job, and no file is blamed for it."""

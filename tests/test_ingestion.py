@@ -1,14 +1,19 @@
 """Extraction over tables and folders of files. All files are made up for the tests."""
 
 import hashlib
+import sys
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
 from corpus_topics.queries import ingestion
+from corpus_topics.runtime import default_settings
+from corpus_topics.sources import folders
 from corpus_topics.sources.archive import Archive
 from corpus_topics.sources.extraction import READERS, FileFormats, extract_texts
 from corpus_topics.sources.folders import inventory, scan_files
+from corpus_topics.sources.formats.converter import Converter
 from corpus_topics.sources.word_files import read_lexicon_files
 from tests.support.compare import assert_rows, plan_of
 
@@ -90,6 +95,31 @@ def test_callers_can_add_readers_reorder_encodings_and_ignore_case(spark, odd_ar
     assert texts[f"{ROOT}a/LOUD.TXT"] == "loud"
 
 
+def converted(spark, command, *contents):
+    files = spark.createDataFrame([("/a.doc", each) for each in contents], ["path", "content"])
+    extracted = extract_texts(files.coalesce(1), FileFormats({"doc": Converter(command)}))
+    return extracted.select("status", "text")
+
+
+def test_a_converter_gives_its_output_and_its_failure_costs_only_that_file(spark):
+    double = (sys.executable, "-c", "print(2 * int(input()))")
+    assert_rows(converted(spark, double, b"21", b"no number"), [("ok", "42\n"), ("corrupt", "")])
+
+
+def test_a_converter_that_is_not_installed_fails_the_job(spark):
+    with pytest.raises(PythonException, match="not installed"):
+        converted(spark, ("no-such-converter",), b"21").collect()
+
+
+def test_a_file_too_large_to_read_keeps_its_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "MAX_FILE_BYTES", 3)
+    (tmp_path / "small.txt").write_bytes(b"abc")
+    (tmp_path / "large.txt").write_bytes(b"abcd")
+    with default_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "3"}):
+        files = scan_files(spark, str(tmp_path)).select("size_bytes", "content")
+        assert_rows(files, [(3, b"abc"), (4, None)])
+
+
 def test_a_scan_reads_visible_files_at_any_depth_under_their_plain_names(spark, tmp_path):
     (tmp_path / "局" / "year=2021").mkdir(parents=True)
     visible = {"局/year=2021/通知 5%+1.txt": ("txt", "text"), "局/表.xls": ("xls", "office")}
