@@ -89,8 +89,8 @@ def _run(spark: SparkSession, options: argparse.Namespace, config: TaggingConfig
     formats = FileFormats({**READERS, **converters}, tuple(options.encodings), options.ignore_case)
     run = FolderRun(spark, options.input, lexicon, options.output, config, formats, options.index)
     records = run.finish()
-    run.reports.read("summary").show()
-    run.reports.read("labels").orderBy("topic").show(options.topics, truncate=False)
+    run.report().read("summary").show()
+    run.report().read("labels").orderBy("topic").show(options.topics, truncate=False)
     if options.search_host:
         server = SearchServer(options.search_host, options.search_port)
         load_index(records, server, options.index).groupBy("outcome").count().show()

@@ -17,7 +17,8 @@ from corpus_topics.functions.titles import (
     matched_title,
     strip_noise,
 )
-from corpus_topics.operators.ranking import Order, number_rows
+from corpus_topics.operators.ranking import number_rows
+from corpus_topics.runtime import materialize
 
 
 def drop_empty(texts: DataFrame) -> DataFrame:
@@ -30,9 +31,13 @@ def clean(texts: DataFrame) -> DataFrame:
     return drop_empty(texts).withColumn("text", clean_text(F.col("text")))
 
 
-def number_documents(texts: DataFrame, order: Order, name: str = "doc_no") -> DataFrame:
-    """Drop empty texts and number the others from 0 without gaps."""
-    return number_rows(drop_empty(texts), order, name)
+def number_documents(texts: DataFrame) -> DataFrame:
+    """Drop empty texts and give the others a ``doc_no``, from 0 by ``path`` and then ``doc_id``.
+
+    Only those two columns are sorted and stored, not the texts.
+    """
+    keys = materialize(drop_empty(texts).select("path", "doc_id"))
+    return texts.join(number_rows(keys, keys.columns, "doc_no").drop("path"), "doc_id")
 
 
 def prepare(texts: DataFrame) -> DataFrame:

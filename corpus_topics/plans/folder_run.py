@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpus_topics.config import HASH_WIDTH, KeywordSettings, TaggingConfig
-from corpus_topics.operators.corpus import Corpus, term_totals
-from corpus_topics.operators.documents import number_documents, prepare
+from corpus_topics.operators.corpus import Corpus, term_totals, unpack_bags
+from corpus_topics.operators.documents import prepare
 from corpus_topics.operators.lexicon import Lexicon
 from corpus_topics.operators.lookup import Lookup
+from corpus_topics.operators.ranking import number_rows
 from corpus_topics.operators.records import assemble_records
 from corpus_topics.operators.segmentation import Segmenter
 from corpus_topics.operators.vocabulary import choose_vocabulary, count_vectors
@@ -36,7 +38,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class FolderRun:
-    """One tagging run. Asking for a stage runs it, after the stages that it needs.
+    """One tagging run. Each method runs a stage, after the stages that it needs.
 
     Each stage is a snapshot in a subfolder of `output`, with a note of the inputs and settings
     that it was made from. A finished stage with the same note is reused. So a stopped run goes on
@@ -55,132 +57,135 @@ class FolderRun:
     formats: FileFormats = FileFormats()
     index: str = DEFAULT_INDEX
     documents_per_part: int = 100_000_000
+    _stages: dict[str, Snapshot] = field(default_factory=dict, init=False, repr=False)
 
     def finish(self) -> DataFrame:
         """Run every stage that is not finished yet, and return the records as read back."""
-        logger.info("reports are in %s, bulk files in %s", self.reports.path, self.export.path)
-        return self.records
+        self.report()
+        self.export()
+        return self.write_records()
 
-    @cached_property
-    def extracted(self) -> Snapshot:
-        """The table ``texts``: every file with its status and text."""
-        files = scan_files(self.spark, self.source) if isinstance(self.source, str) else self.source
+    def extract(self) -> Snapshot:
+        """Store the table ``texts``: every file with its status and text."""
 
         def write(snapshot: Snapshot) -> None:
-            snapshot.write("texts", extract_texts(files, self.formats))
+            snapshot.write("texts", extract_texts(self._files, self.formats))
 
-        listing = fingerprint(files.drop("content"))
-        return self._stage("extracted", write, listing, self.formats.signature())
+        return self._stage("extracted", write, self._files_fingerprint, self.formats.signature())
 
-    @cached_property
-    def corpus(self) -> Snapshot:
-        """The tables ``documents``, ``terms``, ``vocabulary`` and ``vectors``.
+    def build_corpus(self) -> Snapshot:
+        """Store the tables ``documents``, ``terms``, ``vocabulary`` and ``vectors``.
 
         ``doc_id`` numbers the files that have text, from 0 and by path.
         """
+        extracted = self.extract()
 
         def write(snapshot: Snapshot) -> None:
-            texts = self.extracted.read("texts").where(F.col("status") == "ok")
-            numbered = number_documents(texts.select("path", "text"), ["path"], "doc_id")
-            documents = snapshot.write("documents", prepare(numbered))
+            texts = extracted.read("texts").where(F.col("status") == "ok").select("path", "text")
+            documents = snapshot.write("documents", prepare(number_rows(texts, ["path"], "doc_id")))
             segmenter = Segmenter(self.lexicon, self.config.terms)
             bags = segmenter.bags(documents.select("doc_id", "content"), "content")
-            counts = Corpus.from_bags(snapshot.write("terms", bags)).counts
+            counts = unpack_bags(snapshot.write("terms", bags))
             chosen = choose_vocabulary(term_totals(counts), self.config.vocabulary)
             vocabulary = Lookup.measure(snapshot.write("vocabulary", chosen), "term")
             snapshot.write("vectors", count_vectors(counts, vocabulary))
             snapshot.notes["n_docs"] = documents.count()
 
-        words = fingerprint(self.lexicon.entries.table)
         settings = (self.config.terms, self.config.vocabulary)
-        return self._stage("corpus", write, self.extracted.id, words, settings)
+        return self._stage("corpus", write, extracted.id, self._lexicon_fingerprint, settings)
 
-    @cached_property
-    def trained(self) -> Snapshot:
-        """The topic model, with the mixtures of the documents."""
+    def train(self) -> Snapshot:
+        """Store the topic model, with the mixtures of the documents."""
 
         def write(snapshot: Snapshot) -> None:
             fit = self._training_set.fit(self.config.topics)
             fit.model.save(snapshot)
-            snapshot.notes["avg_log_likelihood"] = fit.avg_log_likelihood
+            snapshot.notes["log_likelihood"] = fit.log_likelihood()
 
+        # Where and how often training checkpoints has no bearing on the model.
         settings = replace(self.config.topics, checkpoint_dir=None, checkpoint_interval=1)
-        return self._stage("model", write, self.corpus.id, settings)
+        return self._stage("model", write, self.build_corpus().id, settings)
 
-    @cached_property
-    def reports(self) -> Snapshot:
-        """The tables ``summary``, ``labels`` and ``losses``, for the people who watch the run."""
-        n_terms = self.config.keywords.topic_terms
+    def report(self) -> Snapshot:
+        """Store the tables ``summary``, ``labels`` and ``losses``, for those who watch the run."""
+        trained, n_terms = self.train(), self.config.keywords.topic_terms
 
         def write(snapshot: Snapshot) -> None:
-            likelihood = F.lit(self.trained.notes["avg_log_likelihood"]).cast("double")
-            summary = self._training_set.summary().withColumn("avg_log_likelihood", likelihood)
-            snapshot.write("summary", summary)
-            terms = TopicModel.load(self.trained).terms
-            snapshot.write("labels", labels(topic_term_lists(terms, n_terms)))
-            snapshot.write("losses", loss_report(self.extracted.read("texts")))
+            term_lists = topic_term_lists(TopicModel.load(trained).terms, n_terms)
+            snapshot.write("summary", self._training_set.summary(trained.notes["log_likelihood"]))
+            snapshot.write("labels", labels(term_lists))
+            snapshot.write("losses", loss_report(self.extract().read("texts")))
 
-        return self._stage("reports", write, self.trained.id, n_terms)
+        return self._stage("reports", write, trained.id, n_terms)
 
-    @cached_property
-    def tagged(self) -> Snapshot:
-        """The table ``tags``: each document's topic and keywords, without its content."""
+    def tag(self) -> Snapshot:
+        """Store the table ``tags``: each document's topic and keywords, without its content."""
+        trained = self.train()
 
         def write(snapshot: Snapshot) -> None:
-            corpus = Corpus.from_bags(self.corpus.read("terms"))
-            snapshot.write("tags", tag_corpus(corpus, TopicModel.load(self.trained), self.config))
+            corpus = Corpus.from_bags(self.build_corpus().read("terms"))
+            snapshot.write("tags", tag_corpus(corpus, TopicModel.load(trained), self.config))
 
         settings = (self.config.keywords, self.config.keep_untagged)
-        return self._stage("tags", write, self.trained.id, settings)
-
-    @property
-    def n_parts(self) -> int:
-        """The number of parts in which the records are written."""
-        return max(1, -(-self.corpus.notes["n_docs"] // self.documents_per_part))
+        return self._stage("tags", write, trained.id, settings)
 
-    def record_part(self, part: int) -> Snapshot:
-        """The table ``records`` for one range of documents, which are stored in that order."""
-        first = part * self.documents_per_part
-        in_part = F.col("doc_id").between(first, first + self.documents_per_part - 1)
+    def write_part(self, part: int) -> Snapshot:
+        """Store the table ``records`` for one range of documents. No others have to be read."""
+        tagged, size = self.tag(), self.documents_per_part
 
         def write(snapshot: Snapshot) -> None:
-            documents = self.corpus.read("documents").where(in_part)
-            records = assemble_records(documents, self.tagged.read("tags"))
+            in_part = F.col("doc_id").between(part * size, (part + 1) * size - 1)
+            documents = self.build_corpus().read("documents").where(in_part)
+            records = assemble_records(documents, tagged.read("tags"))
             record_id = F.col("path").alias("record_id")
             snapshot.write("records", records.select(record_id, *RECORD_COLUMNS))
 
-        inputs = (self.tagged.id, self.documents_per_part)
-        return self._stage(f"records/part-{part:05d}", write, *inputs)
+        return self._stage(f"records/part-{part:05d}", write, tagged.id, size)
 
-    @cached_property
-    def records(self) -> DataFrame:
-        """The records of all parts. A file's whole path is its ``record_id``."""
-        parts = [self.record_part(part) for part in range(self.n_parts)]
+    def write_records(self) -> DataFrame:
+        """Store all parts, and return their records. A file's whole path is its ``record_id``."""
+        n_parts = math.ceil(self.build_corpus().notes["n_docs"] / self.documents_per_part)
+        parts = [self.write_part(part) for part in range(max(1, n_parts))]
         paths = [part.table_path("records") for part in parts]
         return self.spark.read.schema(parts[0].schema("records")).parquet(*paths)
 
-    @cached_property
     def export(self) -> Snapshot:
-        """The six-field records as bulk files for the search index."""
-        records = self.records
+        """Store the six-field records as bulk files for the search index."""
+        records = self.write_records()
 
         def write(snapshot: Snapshot) -> None:
             write_bulk_files(records, snapshot, self.index)
 
-        return self._stage("export", write, self.tagged.id, self.index)
+        return self._stage("export", write, self.tag().id, self.index)
+
+    @cached_property
+    def _files(self) -> DataFrame:
+        return scan_files(self.spark, self.source) if isinstance(self.source, str) else self.source
+
+    @cached_property
+    def _files_fingerprint(self) -> str:
+        return fingerprint(self._files.drop("content"))
+
+    @cached_property
+    def _lexicon_fingerprint(self) -> str:
+        return fingerprint(self.lexicon.entries.table)
 
     @cached_property
     def _training_set(self) -> TrainingSet:
-        vocabulary = Lookup.measure(self.corpus.read("vocabulary"), "term")
-        return TrainingSet(self.corpus.read("vectors"), vocabulary, self.corpus.notes["n_docs"])
+        corpus = self.build_corpus()
+        vocabulary = Lookup.measure(corpus.read("vocabulary"), "term")
+        return TrainingSet(corpus.read("vectors"), vocabulary, corpus.notes["n_docs"])
 
     def _stage(self, name: str, write: Callable[[Snapshot], None], *inputs: object) -> Snapshot:
-        output = Output(self.spark, f"{self.output}/{name}")
-        finished = output.latest()
-        if finished is not None and finished.notes["made_from"] == repr(inputs):
-            logger.info("reusing %s", finished.path)
-            return finished
-        with output.new(made_from=repr(inputs)) as snapshot:
-            logger.info("writing %s", snapshot.path)
-            write(snapshot)
-        return snapshot
+        """The finished snapshot of a stage, written now unless one was made from these inputs."""
+        if name not in self._stages:
+            output = Output(self.spark, f"{self.output}/{name}")
+            snapshot = output.latest()
+            if snapshot is not None and snapshot.notes["made_from"] == repr(inputs):
+                logger.info("reusing %s", snapshot.path)
+            else:
+                with output.new(made_from=repr(inputs)) as snapshot:
+                    logger.info("writing %s", snapshot.path)
+                    write(snapshot)
+            self._stages[name] = snapshot
+        return self._stages[name]

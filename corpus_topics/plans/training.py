@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpus_topics.config import TopicSettings, VocabularySettings
@@ -16,15 +17,19 @@ from corpus_topics.runtime import materialize
 from corpus_topics.topics.em import fit_em
 from corpus_topics.topics.evaluation import one_topic_log_likelihood
 from corpus_topics.topics.model import TopicModel
-from corpus_topics.topics.online import fit_online
+from corpus_topics.topics.online import fit_online, online_log_likelihood
 
 
 @dataclass(frozen=True)
 class Fit:
-    """A trained model. Only the ``em`` optimizer yields a log-likelihood per document."""
+    """A trained model.
+
+    Attributes:
+        log_likelihood: Gives that of the training set, which may take one more pass over it.
+    """
 
     model: TopicModel
-    avg_log_likelihood: float | None
+    log_likelihood: Callable[[], float]
 
 
 @dataclass(frozen=True)
@@ -47,39 +52,32 @@ class TrainingSet:
         vocabulary = build_vocabulary(corpus, settings)
         return cls(materialize(count_vectors(corpus.counts, vocabulary)), vocabulary, corpus.n_docs)
 
-    def summary(self) -> DataFrame:
-        """One row with ``n_docs``, ``n_terms`` and ``n_tokens``."""
-        return summarize(self.vocabulary.table, self.n_docs)
-
     def fit(self, settings: TopicSettings = TopicSettings()) -> Fit:
         """Learn topics with the optimizer that the settings name."""
         if settings.optimizer == "online":
-            return Fit(fit_online(self.vectors, self.vocabulary, self.n_docs, settings).model, None)
+            model = fit_online(self.vectors, self.vocabulary, self.n_docs, settings)
+            return Fit(model, partial(online_log_likelihood, self.vectors, self.vocabulary, model))
         result = fit_em(self.vectors, self.vocabulary, settings)
-        return Fit(result.model, self._per_document(result.log_likelihoods[-1]))
+        return Fit(result.model, lambda: result.log_likelihoods[-1])
 
-    def online_fit_report(self, settings: TopicSettings) -> DataFrame:
-        """The `summary`, with the ``avg_likelihood_bound`` per document of an online fit."""
-        online = replace(settings, optimizer="online")
-        bound = fit_online(self.vectors, self.vocabulary, self.n_docs, online).likelihood_bound()
-        average = F.lit(self._per_document(bound)).cast("double")
-        return self.summary().withColumn("avg_likelihood_bound", average)
+    def summary(self, log_likelihood: float) -> DataFrame:
+        """One row: ``n_docs``, ``n_terms``, ``n_tokens`` and a fit's ``avg_log_likelihood``."""
+        sizes = summarize(self.vocabulary.table, self.n_docs)
+        return sizes.withColumn("avg_log_likelihood", self._per_document(log_likelihood))
 
     def sweep(
         self, topic_counts: Sequence[int], settings: TopicSettings = TopicSettings()
     ) -> DataFrame:
         """Fit once per number of topics, and set each fit beside that of a single topic."""
-        fits = [self.fit(replace(settings, n_topics=n_topics)) for n_topics in topic_counts]
-        averages = F.lit([fit.avg_log_likelihood for fit in fits]).cast("array<double>")
-        one_topic = self._per_document(one_topic_log_likelihood(self.vocabulary.table))
+        fits = (self.fit(replace(settings, n_topics=n_topics)) for n_topics in topic_counts)
+        averages = F.array(*[self._per_document(fit.log_likelihood()) for fit in fits])
         results = F.inline(F.arrays_zip(F.lit(list(topic_counts)), averages))
-        return self.summary().select("*", results.alias("n_topics", "avg_log_likelihood")).select(
-            "n_topics",
-            "n_docs",
-            "n_tokens",
-            F.lit(one_topic).cast("double").alias("one_topic_value"),
-            "avg_log_likelihood",
+        return (
+            self.summary(one_topic_log_likelihood(self.vocabulary.table))
+            .withColumnRenamed("avg_log_likelihood", "one_topic_value")
+            .select("*", results.alias("n_topics", "avg_log_likelihood"))
+            .select("n_topics", "n_docs", "n_tokens", "one_topic_value", "avg_log_likelihood")
         )
 
-    def _per_document(self, value: float) -> float | None:
-        return value / self.n_docs if self.n_docs else None
+    def _per_document(self, value: float) -> Column:
+        return F.try_divide(F.lit(value), F.lit(self.n_docs))

@@ -21,7 +21,7 @@ def clean_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the documents by path, each with its first line and its content on one line."""
-    numbered = number_documents(Archive(spark, data_dir).texts("path"), ["path", "doc_id"])
+    numbered = number_documents(Archive(spark, data_dir).texts("path"))
     return prepare(numbered).select("doc_id", "doc_no", "document", "first_line", "content")
 
 

@@ -29,8 +29,9 @@ from corpus_topics.topics.numerics import smoothed_probabilities
 MIN_PAIRS_PER_TASK = 150_000
 MAX_PAIRS_PER_TASK = 20_000_000
 
-# A lost executor costs at most this many iterations of its own partitions.
-LINEAGE_DEPTH = 12
+# A lost executor costs at most this many iterations of its own partitions. Deeper nests of cached
+# plans would also take Spark ever longer to plan.
+LINEAGE_DEPTH = 7
 
 # Beyond this total size, the tasks' parts are added up by a shuffle before they are fetched.
 MAX_FETCH_BYTES = 256 * 2**20

@@ -7,6 +7,7 @@ leaves for each document nor goes on from a saved model. Tagging needs both.
 from __future__ import annotations
 
 import hashlib
+import logging
 from contextlib import closing
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ from corpus_topics.topics.broadcast_training import BroadcastTraining
 from corpus_topics.topics.join_training import JoinTraining
 from corpus_topics.topics.model import TopicModel
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class EmResult:
@@ -57,6 +60,7 @@ def fit_em(vectors: DataFrame, vocabulary: Lookup, settings: TopicSettings) -> E
 
     After a random start the last digits mean nothing, so this computes in single precision.
     """
+    # Training only compares terms, so it can take their ids in their place.
     bags = vectors.withColumnRenamed("term_ids", "terms")
     result = continue_em(bags, _random_model(vocabulary, settings), settings, precision=np.float32)
     terms = decode_terms(result.model.terms.withColumnRenamed("term", "term_id"), vocabulary)
@@ -101,6 +105,7 @@ def continue_em(
                 with checkpoints.new(log_likelihoods=curve) as snapshot:
                     training.model().save(snapshot)
             curve.append(training.log_likelihood())
+            logger.info("iteration %d: log-likelihood %.6g", len(curve) - 1, curve[-1])
         final = training.model()
         model = TopicModel(materialize(final.terms), materialize(final.documents), settings.priors)
     return EmResult(model, curve, _has_levelled_off(curve, tolerance))
@@ -118,7 +123,9 @@ def _random_model(vocabulary: Lookup, settings: TopicSettings) -> TopicModel:
         return -F.log((bits + 0.5) / 2**53) * F.col("n") / settings.n_topics
 
     counts = F.transform(F.sequence(F.lit(0), F.lit(settings.n_topics - 1)), count_in)
-    terms = vocabulary.table.select(F.col("term_id").alias("term"), counts.alias("topic_counts"))
+    cores = vocabulary.table.sparkSession.sparkContext.defaultParallelism
+    spread = vocabulary.table.repartition(cores, "term_id")
+    terms = spread.select(F.col("term_id").alias("term"), counts.alias("topic_counts"))
     no_documents = terms.select(F.lit(0).cast("bigint").alias("doc_id"), "topic_counts").limit(0)
     return TopicModel(materialize(terms), no_documents)
 
@@ -140,5 +147,6 @@ def _last_checkpoint(
     """The newest usable counts, and the log-likelihoods before each iteration that led to them."""
     for snapshot in checkpoints.history() if checkpoints is not None else ():
         if len(curve := snapshot.notes["log_likelihoods"]) <= max_iterations:
+            logger.info("resuming after iteration %d from %s", len(curve), snapshot.path)
             return TopicModel.load(snapshot), curve
     return None

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
 import pyarrow as pa
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
@@ -14,32 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpus_topics.batches import from_matrix
-from corpus_topics.config import TopicSettings
+from corpus_topics.config import Priors, TopicSettings
 from corpus_topics.functions.topic_counts import scaled_to, zero_counts
 from corpus_topics.operators.corpus import bag_size
 from corpus_topics.operators.lookup import WORD_BYTES, Lookup
 from corpus_topics.operators.vocabulary import decode_terms
 from corpus_topics.runtime import BROADCAST_LIMIT_SETTING, fits_broadcast, materialize
+from corpus_topics.topics.evaluation import log_likelihood, weigh_occurrences
 from corpus_topics.topics.model import TopicModel
 
 BASE_BATCH_FRACTION = 0.05
 MAX_DOCUMENTS_PER_TASK = 250_000
 
 
-@dataclass(frozen=True)
-class OnlineResult:
-    """A trained model.
-
-    Attributes:
-        likelihood_bound: Takes one more pass to compute the variational lower bound on the
-            corpus's log-likelihood. It includes the priors' density, so it compares online models
-            with one another but not with those from expectation-maximisation.
-    """
-
-    model: TopicModel
-    likelihood_bound: Callable[[], float]
-
-
 def batch_fraction(n_docs: int) -> float:
     """The share of documents in a mini-batch. The addend keeps it from being empty on average."""
     return min(1.0, BASE_BATCH_FRACTION + 1 / n_docs)
@@ -55,7 +39,7 @@ def sparse_vector(width: int, indices: Column, values: Column) -> Column:
 
 def fit_online(
     vectors: DataFrame, vocabulary: Lookup, n_docs: int, settings: TopicSettings
-) -> OnlineResult:
+) -> TopicModel:
     """Learn topics from mini-batches with fixed priors, then infer every document's mixture.
 
     A document's topic counts are its mixture times its number of tokens.
@@ -63,8 +47,7 @@ def fit_online(
     spark = vectors.sparkSession
     if vocabulary.n_rows == 0:
         counts = zero_counts(settings.n_topics).alias("topic_counts")
-        terms, documents = vocabulary.table.select("term", counts), vectors.select("doc_id", counts)
-        return OnlineResult(TopicModel(terms, documents), lambda: 0.0)
+        return TopicModel(vocabulary.table.select("term", counts), vectors.select("doc_id", counts))
     if not fits_broadcast(spark, vocabulary.n_rows * settings.n_topics * WORD_BYTES):
         raise ValueError(
             "the online optimizer broadcasts all topics; use a smaller vocabulary or the em "
@@ -95,5 +78,18 @@ def fit_online(
     mixture = vector_to_array("topicDistribution").alias("mixture")
     mixtures = materialize(fitted.transform(features).select("doc_id", "n", mixture))
     counts = scaled_to(F.col("mixture"), F.col("n")).alias("topic_counts")
-    model = TopicModel(terms, mixtures.select("doc_id", counts))
-    return OnlineResult(model, lambda: fitted.logLikelihood(features))
+    return TopicModel(terms, mixtures.select("doc_id", counts))
+
+
+def online_log_likelihood(vectors: DataFrame, vocabulary: Lookup, model: TopicModel) -> float:
+    """The log-likelihood of the vectors under the topics and mixtures that were fitted to them.
+
+    This is the measure that expectation-maximisation reports, so the optimizers can be compared.
+    Spark ML's own figure is a variational bound, and takes several times as long as the training.
+    """
+    terms = model.terms.join(vocabulary.table, "term")
+    by_id = materialize(terms.select(F.col("term_id").alias("term"), "topic_counts"))
+    # These counts hold the priors already, and flat priors add nothing more to them.
+    unsmoothed = TopicModel(by_id, model.documents, Priors(1, 1))
+    pairs = weigh_occurrences(vectors.withColumnRenamed("term_ids", "terms"), unsmoothed, "inner")
+    return pairs.agg(log_likelihood(unsmoothed.n_topics)).first()[0]

@@ -67,8 +67,8 @@ def test_a_stopped_run_is_finished_without_redoing_anything(spark, run, folder,
             (f"{folder}/in/b/会议 1.docx", "预算会议纪要", "会议,预算", "预算会议纪要 "),
         ],
     )
-    assert_rows(run.reports.read("summary").drop("avg_log_likelihood"), [(4, 4, 7)])
-    assert ("xlsx", "corrupt", 1, 2, 0) in rows_of(run.reports.read("losses"))
+    assert_rows(run.report().read("summary").drop("avg_log_likelihood"), [(4, 4, 7)])
+    assert ("xlsx", "corrupt", 1, 2, 0) in rows_of(run.report().read("losses"))
 
     everything = set(folder.rglob("*"))
     assert rows_of(replace(run).finish()) == rows_of(records)
@@ -78,15 +78,15 @@ def test_a_stopped_run_is_finished_without_redoing_anything(spark, run, folder,
 
 
 def test_a_change_redoes_just_the_stages_that_depend_on_it(run, folder):
-    assert run.tagged.read("tags").count() == 3
+    assert run.tag().read("tags").count() == 3
     before = finished_stages(folder)
 
     keeping_all = replace(run, config=replace(CONFIG, keep_untagged=True))
-    assert keeping_all.tagged.read("tags").count() == 4
+    assert keeping_all.tag().read("tags").count() == 4
     assert finished_stages(folder) - before == {"tags/v000002"}
 
     (folder / "in" / "late.txt").write_text("late")
-    assert replace(run).corpus.notes["n_docs"] == 5
+    assert replace(run).build_corpus().notes["n_docs"] == 5
 
 
 def arguments(folder, *more):

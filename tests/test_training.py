@@ -18,7 +18,7 @@ from corpus_topics.topics.evaluation import one_topic_log_likelihood
 from corpus_topics.topics.inference import TopicInference
 from corpus_topics.topics.inspection import dominant_topics, topic_term_lists
 from corpus_topics.topics.model import TopicModel
-from tests.support.compare import rows_of
+from tests.support.compare import assert_rows, rows_of
 from tests.support.topic_checks import em_step
 
 RANDOM = np.random.default_rng(7)
@@ -34,6 +34,12 @@ BAGS = {
     },
 }
 
+# Three groups of documents with ten terms of their own each, and one empty document.
+PLANTED_BAGS = {
+    **{doc: {f"g{doc % 3}-{no}": 20 + (doc + no) % 5 for no in range(10)} for doc in range(60)},
+    60: {},
+}
+
 
 def bag_table(spark, bags):
     rows = [(doc_id, list(bag), list(bag.values())) for doc_id, bag in bags.items()]
@@ -153,16 +159,13 @@ def test_inference_equals_a_plain_loop_with_fixed_topics(bags, saved, either_str
 
 @pytest.fixture(scope="module")
 def planted(spark):
-    """Three groups of documents with ten terms of their own each, and one empty document."""
-    bags = {
-        doc: {f"g{doc % 3}-{no}": 20 + (doc + no) % 5 for no in range(10)} for doc in range(60)
-    }
-    return TrainingSet.of(Corpus.from_bags(bag_table(spark, {**bags, 60: {}})))
+    return TrainingSet.of(Corpus.from_bags(bag_table(spark, PLANTED_BAGS)))
 
 
 @pytest.mark.parametrize("optimizer", ["EM", "online"])
-def test_planted_topics_are_found(planted, optimizer):
-    model = planted.fit(TopicSettings(n_topics=3, optimizer=optimizer)).model
+def test_planted_topics_are_found_and_their_likelihood_is_reported(planted, optimizer):
+    fit = planted.fit(TopicSettings(n_topics=3, optimizer=optimizer))
+    model = fit.model
     labels = dict(topic_term_lists(model.terms, 10).collect())
     topics = dict(dominant_topics(model.documents).drop("rate").collect())
     assert topics.keys() == set(range(60))
@@ -170,11 +173,14 @@ def test_planted_topics_are_found(planted, optimizer):
         assert set(labels[topic]) == {f"g{doc_id % 3}-{no}" for no in range(10)}
     assert [sum(counts) for _, counts in rows_of(model.documents)] == pytest.approx([220] * 60)
 
-
-def test_the_online_bound_prefers_the_planted_number_of_topics(planted):
-    two, three = (planted.online_fit_report(TopicSettings(n_topics=k)).first() for k in (2, 3))
-    assert tuple(three[:3]) == (61, 30, 60 * 220)
-    assert two.avg_likelihood_bound < three.avg_likelihood_bound < 0
+    terms, documents = (
+        {key: np.array(counts) for key, counts in table.collect()}
+        for table in (model.terms, model.documents)
+    )
+    smoothing = (0, 0) if optimizer == "online" else (50 / 3, 0.1)
+    expected = em_step(PLANTED_BAGS, terms, documents, *smoothing)[2]
+    assert_rows(planted.summary(expected), [(61, 30, 60 * 220, expected / 61)])
+    assert fit.log_likelihood() == pytest.approx(expected)
 
 
 def test_the_online_optimizer_refuses_topics_that_it_cannot_broadcast(planted, no_broadcast):
@@ -184,18 +190,19 @@ def test_the_online_optimizer_refuses_topics_that_it_cannot_broadcast(planted, n
 
 def test_a_fresh_fit_depends_on_the_seed_but_not_on_the_partitioning(planted, monkeypatch):
     settings = TopicSettings(n_topics=3, iterations=3)
-    first = planted.fit(settings).avg_log_likelihood
-    assert one_topic_log_likelihood(planted.vocabulary.table) / 61 < first < 0
-    assert planted.fit(replace(settings, seed=1)).avg_log_likelihood != pytest.approx(first)
+    first = planted.fit(settings).log_likelihood()
+    assert one_topic_log_likelihood(planted.vocabulary.table) < first < 0
+    assert planted.fit(replace(settings, seed=1)).log_likelihood() != pytest.approx(first)
     monkeypatch.setattr(broadcast_training, "MAX_PAIRS_PER_TASK", 200)
-    assert planted.fit(settings).avg_log_likelihood == pytest.approx(first)
+    assert planted.fit(settings).log_likelihood() == pytest.approx(first)
 
 
 @pytest.mark.parametrize("optimizer", ["em", "online"])
 def test_a_corpus_without_terms_gives_an_empty_model(spark, optimizer):
     nothing = TrainingSet.of(Corpus.from_bags(bag_table(spark, {1: {}})))
-    model = nothing.fit(TopicSettings(iterations=1, optimizer=optimizer)).model
-    assert model.terms.isEmpty() and model.documents.isEmpty()
+    fit = nothing.fit(TopicSettings(iterations=1, optimizer=optimizer))
+    assert fit.model.terms.isEmpty() and fit.model.documents.isEmpty()
+    assert fit.log_likelihood() == 0
 
 
 def test_a_model_of_another_size_is_refused(bags, saved):
