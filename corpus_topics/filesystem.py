@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import SparkSession
 
 
@@ -20,9 +22,12 @@ class SharedPath:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path)
 
-    def total_bytes(self) -> int:
-        """The size of the file, or of all files below the folder."""
-        return self._system.getContentSummary(self._path).getLength()
+    def total_bytes(self, enough: float = math.inf) -> int:
+        """The size of the file, or of all files below the folder. Listing stops at `enough`."""
+        files, total = self._system.listFiles(self._path, True), 0
+        while total < enough and files.hasNext():
+            total += files.next().getLen()
+        return total
 
     def child_names(self) -> list[str]:
         """The names in the folder; none if it does not exist."""

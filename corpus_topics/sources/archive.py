@@ -52,11 +52,10 @@ class Archive:
         """
         rows = self.table(name).select(key, *columns)
         cores = self.spark.sparkContext.defaultParallelism
-        size = SharedPath(self.spark, self._path(name)).total_bytes()
+        large = cores * SMALL_TABLE_BYTES_PER_CORE
+        size = SharedPath(self.spark, self._path(name)).total_bytes(enough=large)
         n_tasks = min(cores, size // MIN_BYTES_PER_TASK)
-        if n_tasks < 2 or size >= cores * SMALL_TABLE_BYTES_PER_CORE:
-            return rows
-        return rows.repartition(n_tasks, key)
+        return rows.repartition(n_tasks, key) if n_tasks > 1 and size < large else rows
 
     def texts(self, *columns: str) -> DataFrame:
         """The registry's ``doc_id`` and ``text``, with any further columns."""

@@ -1,10 +1,14 @@
 """Settings, and what jobs take from the session."""
 
+import subprocess
+import sys
 from unittest.mock import Mock
 
 import pytest
+from pyspark import cloudpickle
 
 from corpus_topics.config import KeywordSettings, Priors, TopicSettings, VocabularySettings
+from corpus_topics.operators.word_cutting import WordTrie, cut
 from corpus_topics.runtime import default_settings, shared_folder
 from corpus_topics.topics.online import batch_fraction
 
@@ -43,6 +47,15 @@ def test_default_settings_yield_to_the_session_and_are_taken_back(spark):
     assert (spark.conf.get(own), spark.conf.get(other, None)) == ("8", None)
 
 
+def test_task_code_runs_where_this_package_is_not_installed():
+    task = cloudpickle.dumps(lambda: len(cut(["税务局"], WordTrie(["税务"]), False)[0]))
+    worker = (
+        "import pickle, sys; sys.modules['corpus_topics'] = None; "
+        "print(pickle.load(sys.stdin.buffer)())"
+    )
+    assert subprocess.check_output([sys.executable, "-c", worker], input=task) == b"2\n"
+
+
 def session_on(master, folder):
     session = Mock()
     session.conf.get.return_value = folder
