@@ -48,7 +48,7 @@ def _listed_words(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Every known word, as rows of ``term``, ``pos``, ``is_stop`` and ``is_user``.
+    """Every known word, with ``term``, ``pos``, ``is_stop``, ``is_user`` and ``is_user_only``.
 
     All of them guide segmentation. ``pos`` is null for a word that is only on a list.
     """
@@ -72,16 +72,16 @@ class Lexicon:
             _last_tag(),
             F.bool_or(F.col("list_name").eqNullSafe(STOP_LIST)).alias("is_stop"),
             F.bool_or(F.col("list_name").eqNullSafe(USER_LIST)).alias("is_user"),
+            F.bool_and(F.col("list_name").eqNullSafe(USER_LIST)).alias("is_user_only"),
         )
         return cls(Lookup.build(entries, "term"))
 
     def without_user_words(self) -> Lexicon:
         """Leave out the words that only the user dictionary contributes."""
-        known_otherwise = ~F.col("is_user") | F.col("is_stop") | F.col("pos").isNotNull()
-        return Lexicon(self.entries.narrowed(self.entries.table.where(known_otherwise)))
+        return Lexicon(self.entries.narrowed(self.entries.table.where(~F.col("is_user_only"))))
 
     def annotate(self, rows: DataFrame) -> DataFrame:
-        """Add ``pos``, ``is_stop`` and ``is_user`` for ``term``. Unknown words get nulls."""
+        """Add the columns of the entry for ``term``. Unknown words get nulls."""
         return self.entries.join(rows, "left")
 
 

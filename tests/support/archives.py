@@ -53,6 +53,7 @@ def odd_tables():
         "word_lists": [
             *(("stop", no, line) for no, line in enumerate(_STOP_LINES, 1)),
             *(("user", no, line) for no, line in enumerate(_USER_LINES, 1)),
+            ("other", 1, "审计预算"),
         ],
         "model_terms": [(term, _topic_counts(counts)) for term, counts in _MODEL_TERMS.items()],
         "model_docs": [(doc_id, _topic_counts(counts)) for doc_id, counts in _MODEL_DOCS.items()],
@@ -65,7 +66,7 @@ _LEXICON_LINES = [
     *(" 前导\tn", "双隔\t\tn", "无标", "全角\u3000n", "", None, "预算\t", "审计\x0bn", "𠮷\tn"),
 ]
 _STOP_LINES = ["的\r", "国家\r", " 关于 ", "", None, "国家"]
-_USER_LINES = ["电子发票", "\t国家", "会议", "新词", "A股", "\u3000"]
+_USER_LINES = ["电子发票", "\t国家", "会议", "新词", "审计预算", "A股", "\u3000"]
 _SPACED_TEXTS = ["Déjà vu, DÉJÀ vu", "a b", None, " \n", "  ", "naïve_Straße 42", "vu x1 x2 x3 x4"]
 
 _MODEL_TERMS = {

@@ -142,10 +142,10 @@ def test_word_files_are_read_with_the_last_tag_winning(spark, tmp_path):
     assert_rows(
         read_lexicon_files(spark, lexicon, [stop], [user]).entries.table,
         [
-            ("发票", "n", False, False),
-            ("税务", "n", False, False),
-            ("的", None, True, False),
-            ("新词", None, False, True),
+            ("发票", "n", False, False, False),
+            ("税务", "n", False, False, False),
+            ("的", None, True, False, False),
+            ("新词", None, False, True, True),
         ],
     )
     built_in = read_lexicon_files(spark, lexicon).entries.table.where("is_stop")
