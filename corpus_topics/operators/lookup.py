@@ -80,9 +80,9 @@ class Lookup:
 
 
 def _field_bytes(field: T.StructField) -> Column:
-    """The size in Spark's row format of a string, an array of numbers or a fixed-width value."""
+    """The size in Spark's row format of text, bytes, an array of numbers or a fixed value."""
     value = F.col(field.name)
-    if isinstance(field.dataType, T.StringType):
+    if isinstance(field.dataType, T.StringType | T.BinaryType):
         payload = F.octet_length(value)
     elif isinstance(field.dataType, T.ArrayType):
         payload = F.array_size(value) * WORD_BYTES
