@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
+import warnings
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +19,9 @@ from corpus_topics.filesystem import SharedPath
 BROADCAST_LIMIT_SETTING = "spark.corpus_topics.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
+# The folders of the intermediate results made within the innermost `releasing_intermediates`.
+_made: ContextVar[list[SharedPath] | None] = ContextVar("intermediates", default=None)
+
 
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     """Whether data of a measured size may be copied to every executor."""
@@ -37,14 +44,18 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine falls back to a temporary folder.
+    Only a session on a single machine falls back to a temporary folder, which goes at exit.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    on_cluster = context.master.partition("[")[0] != "local"
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if on_cluster:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="corpus-topics-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    if on_cluster and folder.startswith("file:"):
+        warnings.warn(f"{folder} must be mounted at that path on every machine of the cluster")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -58,7 +69,27 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _made.get()) is not None:
+        folder = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        made.append(SharedPath(rows.sparkSession, folder))
+    return stored
+
+
+@contextmanager
+def releasing_intermediates() -> Iterator[None]:
+    """At the end of a block, remove what `materialize` and `ScratchTable` have stored within it.
+
+    The block must write its results elsewhere, since DataFrames made in it may not outlive it.
+    """
+    made: list[SharedPath] = []
+    outer = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def fingerprint(rows: DataFrame) -> str:
@@ -78,6 +109,8 @@ class ScratchTable:
         path = fresh_folder(spark, "scratch")
         rows.write.parquet(path)
         self._made = SharedPath(spark, path)
+        if (made := _made.get()) is not None:
+            made.append(self._made)
         self.rows = spark.read.schema(rows.schema).parquet(path)
 
     def remove(self) -> None:

@@ -45,13 +45,20 @@ def either_strategy(request):
 
 
 @pytest.fixture(scope="session")
-def tiny_archive():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def small_archive():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def tiny_archive(samples):
+    return str(samples / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def small_archive(samples):
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
