@@ -1,11 +1,36 @@
-"""Small file operations on any file system that Spark itself can read and write."""
+"""Small file operations on shared storage, from the session and from within tasks."""
 
 from __future__ import annotations
 
 import math
+import re
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# The file systems that a task has connected to, and their roots, by scheme and authority.
+_CONNECTIONS: dict[str, tuple[FileSystem, str]] = {}
+
+
+def resolve_in_task(uri: str) -> tuple[FileSystem, str]:
+    """The file system and the plain path of a `SharedPath.uri`, where there is no session.
+
+    Tasks reach storage through PyArrow, which covers mounted folders, HDFS, S3, GCS and Azure.
+    """
+    scheme, authority, path = re.fullmatch(r"(?s)([\w+.-]+):(?://([^/]*))?(/.*)", uri).groups("")
+    store = f"{re.sub('^s3[an]$', 's3', scheme)}://{authority}/"
+    if store not in _CONNECTIONS:
+        _CONNECTIONS[store] = FileSystem.from_uri(store)
+    system, root = _CONNECTIONS[store]
+    return system, root.rstrip("/") + path
+
+
+def open_in_task(uri: str) -> pa.NativeFile:
+    """Open a file for reading and seeking."""
+    system, path = resolve_in_task(uri)
+    return system.open_input_file(path)
+
 
 class SharedPath:
     """A path that is resolved with the session's Hadoop configuration."""
@@ -22,6 +47,10 @@ class SharedPath:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether the path, which must exist, is a folder."""
+        return self._system.getFileStatus(self._path).isDirectory()
+
     def total_bytes(self, enough: float = math.inf) -> int:
         """The size of the file, or of all files below the folder. Listing stops at `enough`."""
         files, total = self._system.listFiles(self._path, True), 0

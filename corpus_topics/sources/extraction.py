@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+import codecs
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpus_topics.batches import replace_columns, slices
+from corpus_topics.batches import replace_columns
 from corpus_topics.functions.paths import file_extension, is_hidden
 from corpus_topics.functions.text import has_text
-from corpus_topics.sources.formats import ReaderUnavailable, UnsupportedContent
+from corpus_topics.sources.folders import read_named_file
+from corpus_topics.sources.formats import (
+    SPARK_VALUE_BYTES,
+    ReaderTimedOut,
+    ReaderUnavailable,
+    TextTooLarge,
+    UnsupportedContent,
+)
 from corpus_topics.sources.formats.office import read_docx, read_pptx, read_xlsx
 from corpus_topics.sources.formats.pdf import read_pdf
 
@@ -25,7 +33,7 @@ READERS: Mapping[str, Reader] = {
     "pptx": read_pptx,
     "pdf": read_pdf,
 }
-FILE_BYTES_PER_SLICE = 8 * 2**20
+TEXT_BYTES_PER_BATCH = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -45,6 +53,13 @@ class FileFormats:
     ignore_case: bool = False
     read_hidden: bool = False
 
+    def __post_init__(self) -> None:
+        for encoding in self.encodings:
+            try:
+                codecs.lookup(encoding)
+            except LookupError as error:
+                raise ValueError(str(error)) from error
+
     def signature(self) -> str:
         """A description that is the same in every process, as long as the formats are."""
         names = {
@@ -55,31 +70,27 @@ class FileFormats:
 
 
 def extract_texts(files: DataFrame, formats: FileFormats = FileFormats()) -> DataFrame:
-    """Replace ``content`` by ``extension``, ``encoding``, ``status`` and ``text``.
+    """Add ``extension``, ``encoding``, ``status`` and ``text`` to a batch or stream of files.
 
-    No file stops the job and none is dropped. ``status`` is 'ok', 'empty' (nothing would survive
-    cleaning), 'corrupt', 'unsupported' or 'hidden'; for the last three ``text`` is ''. The
-    rows of ``path`` and ``content`` may be a batch or a stream.
+    The bytes are taken from ``content``, which goes, or without that column from ``path``. No file
+    stops the job and none is dropped. ``status`` is 'ok' or 'empty' (nothing would survive
+    cleaning); or else ``text`` is '' and it is 'corrupt' (also if the file cannot be opened),
+    'unsupported', 'hidden', 'timed_out' or 'too_large' (for the executor's memory, or for the 2 GiB
+    that Spark allows a text).
     """
     path, status = F.col("path"), F.col("status")
     extension = F.lower(file_extension(path)) if formats.ignore_case else file_extension(path)
-    refusal = (
-        F.when(is_hidden(path) & F.lit(not formats.read_hidden), "hidden")
-        .when(~F.col("extension").isin(PLAIN_TEXT, *formats.readers), "unsupported")
-        .when(F.col("content").isNull(), "corrupt")
-    )
-    # Bytes that no reader needs are not sent to Python.
-    routed = (
-        files.withColumn("extension", extension)
-        .withColumn("_refusal", refusal)
-        .withColumn("content", F.when(F.col("_refusal").isNull(), F.col("content")))
+    refusal = F.when(is_hidden(path) & F.lit(not formats.read_hidden), "hidden").when(
+        ~F.col("extension").isin(PLAIN_TEXT, *formats.readers), "unsupported"
     )
+    routed = files.withColumn("extension", extension).withColumn("_refusal", refusal)
+    # Bytes that no reader needs are neither sent to Python nor fetched.
+    routed = routed.withColumn("content", F.when(F.col("_refusal").isNull(), _source(files)))
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in slices(batches, "content", FILE_BYTES_PER_SLICE):
-            pairs = zip(batch["extension"].to_pylist(), batch["content"].to_pylist())
-            results = [_read_file(*pair, formats) for pair in pairs]
-            yield batch, [pa.array(column, pa.string()) for column in zip(*results)]
+        for batch in batches:
+            pairs = zip(batch["extension"].to_pylist(), _contents(batch))
+            yield from _in_portions(batch, (_read_file(*pair, formats) for pair in pairs))
 
     produced = "encoding string, status string, text string"
     extracted = replace_columns(routed, ["content"], produced, read_files)
@@ -102,40 +113,75 @@ def audit_encodings(files: DataFrame) -> DataFrame:
     An ambiguous file comes with both of its readings, so that a person can tell which is meant.
     """
 
-    def read_gbk(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in slices(batches, "content", FILE_BYTES_PER_SLICE):
-            readings = [_decode(content, "GBK") for content in batch["content"].to_pylist()]
-            yield batch, [pa.array(readings, pa.string())]
+    def read_both(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            contents = (content or b"" for content in _contents(batch))
+            readings = ((_decode(each, "GBK"), _decode(each, "UTF-8")) for each in contents)
+            yield from _in_portions(batch, readings)
 
-    plain = files.where(F.col("path").endswith(f".{PLAIN_TEXT}") & F.col("content").isNotNull())
-    as_utf8 = plain.select("path", "content", F.try_validate_utf8("content").alias("utf8_text"))
-    readings = replace_columns(as_utf8, ["content"], "gbk_text string", read_gbk)
+    plain = files.where(F.col("path").endswith(f".{PLAIN_TEXT}"))
+    plain = plain.select("path", _source(files).alias("content"))
+    readings = replace_columns(plain, ["content"], "gbk_text string, utf8_text string", read_both)
     gbk, utf8 = F.col("gbk_text"), F.col("utf8_text")
     problem = F.when(gbk != utf8, "ambiguous").when(gbk.isNull() & utf8.isNull(), "invalid")
     return readings.select("path", problem.alias("problem"), gbk, utf8).dropna(subset="problem")
 
 
+def _source(files: DataFrame) -> Column:
+    """What a task needs to get at a file's bytes: those bytes, or else the file's path."""
+    return F.col("content" if "content" in files.columns else "path")
+
+
+def _contents(batch: pa.RecordBatch) -> Iterator[bytes | None]:
+    """The bytes of one file at a time."""
+    for source in (cell.as_py() for cell in batch["content"]):
+        yield read_named_file(source) if isinstance(source, str) else source
+
+
+def _in_portions(batch: pa.RecordBatch, results: Iterable[tuple]) -> Iterator[tuple]:
+    """Slices of a batch with their rows of text results as columns, bounded by their size."""
+    start, rows, size = 0, [], 0
+    for row in results:
+        rows.append(row)
+        size += sum(len(value or "") for value in row)
+        if size >= TEXT_BYTES_PER_BATCH or start + len(rows) == len(batch):
+            yield batch.slice(start, len(rows)), [pa.array(each, pa.string()) for each in zip(*rows)]
+            start, rows, size = start + len(rows), [], 0
+
+
 def _read_file(
     extension: str, content: bytes | None, formats: FileFormats
-) -> tuple[str | None, str | None, str]:
-    """A file's encoding if it is plain text, its status if it failed, and its text."""
-    if content is None:
-        return None, None, ""
-    if extension not in formats.readers:
-        for encoding in formats.encodings:
-            if (text := _decode(content, encoding)) is not None:
-                return encoding, None, text
-        return None, "corrupt", ""
+) -> tuple[str | None, str | None, bytes]:
+    """A file's encoding if it is plain text, its status if it failed, and its text in UTF-8."""
     try:
-        return None, None, formats.readers[extension](content)
+        encoding, text = _read_text(extension, content, formats)
+        encoded = text.encode()
+        if len(encoded) > SPARK_VALUE_BYTES - TEXT_BYTES_PER_BATCH:
+            raise TextTooLarge
+        return encoding, None, encoded
     except UnsupportedContent:
-        return None, "unsupported", ""
-    except (ReaderUnavailable, ImportError, MemoryError):
+        return None, "unsupported", b""
+    except (TextTooLarge, MemoryError):
+        return None, "too_large", b""
+    except ReaderTimedOut:
+        return None, "timed_out", b""
+    except (ReaderUnavailable, ImportError):
         # These tell of the executor and not of the file, so the task has to fail.
         raise
     except Exception:
         # Damaged bytes can make a reader fail in any way at all.
-        return None, "corrupt", ""
+        return None, "corrupt", b""
+
+
+def _read_text(extension: str, content: bytes | None, formats: FileFormats) -> tuple:
+    if content is None:
+        raise ValueError("the file could not be read")
+    if extension in formats.readers:
+        return None, formats.readers[extension](content)
+    for encoding in formats.encodings:
+        if (text := _decode(content, encoding)) is not None:
+            return encoding, text
+    raise ValueError("no encoding fits")
 
 
 def _decode(content: bytes, encoding: str) -> str | None:

@@ -1,14 +1,28 @@
-"""Folders of files as tables with ``path``, ``modified_at``, ``size_bytes`` and ``content``.
+"""Folders of files as tables with ``path``, ``modified_at`` and ``size_bytes``.
 
-Spark's listing leaves out empty files, and folders whose name starts with '.' or '_'.
+A table of files either holds their bytes in a further column ``content``, or only names them, as
+the tables made here do. The task that needs a named file opens it itself, so a file's bytes never
+have to fit in one of Spark's values.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
+from functools import partial, reduce
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from corpus_topics.batches import replace_columns
+from corpus_topics.filesystem import SharedPath, open_in_task, resolve_in_task
 from corpus_topics.functions.paths import file_extension, file_format, is_hidden
+from corpus_topics.runtime import materialize
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -16,46 +30,138 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 # Archived files keep their old dates when they are moved in, so that limit is set out of reach.
 ANY_FILE_AGE = "100000d"
 
-# A file is read as one value, and Spark fails a whole job on a value near 2 GiB. A file beyond
-# this size keeps its row, but with a null content, like any file that could not be read.
-MAX_FILE_BYTES = 2**30
+ENTRY = pa.schema(
+    {
+        "path": pa.string(),
+        "modified_at": pa.timestamp("us", "UTC"),
+        "size_bytes": pa.int64(),
+        "is_folder": pa.bool_(),
+    }
+)
+FOLDERS_PER_TASK = 1_000
+BYTES_PER_TASK = 128 * 2**20
+# Opening a file takes about as long as reading this much.
+OPENING_COST_BYTES = 2**17
+READ_BYTES = 2**22
+
 
+def scan_files(spark: SparkSession, glob: str, name_filter: str = "*") -> DataFrame:
+    """Every file that matches a glob or lies below a folder that does, hidden or empty or not.
 
-def scan_files(spark: SparkSession, glob: str, name_filter: str | None = None) -> DataFrame:
-    """The visible files that match a glob or lie below a folder that matches it.
+    The executors list the tree, one level at a time, and the files are then dealt out by size.
+    A glob may hold ``*``, ``?``, ``[a-z]`` and ``{a,b}`` within any of its names.
 
-    With a `name_filter` such as ``*.{txt,pdf}``, other files are not even opened.
+    Args:
+        name_filter: A pattern for the files' own names, such as ``*.{txt,pdf}``.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    if name_filter is not None:
-        reader = reader.option("pathGlobFilter", name_filter)
-    return _as_files(reader.load(glob))
+    names = SharedPath(spark, glob).uri().split("/")
+    n_plain = next((n for n, name in enumerate(names) if re.search(r"[*?\[{]", name)), len(names))
+    root = SharedPath(spark, "/".join(names[:n_plain]) + "/")
+    if not root.exists():
+        raise FileNotFoundError(f"{root.uri()} does not exist")
+    n_plain -= not root.is_folder()
+
+    cores = spark.sparkContext.defaultParallelism
+    folders = spark.range(1).select(F.lit("/".join(names[:n_plain])).alias("path"))
+    patterns, n_folders, levels = names[n_plain:], 1, []
+    while n_folders:
+        n_tasks = max(min(n_folders, cores), n_folders // FOLDERS_PER_TASK)
+        entries = partial(_list_folders, patterns=patterns, name_filter=name_filter)
+        listed = folders.repartition(n_tasks, "path").mapInArrow(entries, from_arrow_schema(ENTRY))
+        levels.append(materialize(listed))
+        folders, patterns = levels[-1].where("is_folder").select("path"), patterns[1:]
+        n_folders = folders.count()
+
+    files = reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
+    n_files, n_bytes = files.agg(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first()
+    by_size = (n_bytes + n_files * OPENING_COST_BYTES) // BYTES_PER_TASK
+    return files.repartition(max(min(n_files, max(cores, by_size)), 1), "path")
 
 
 def watch_files(spark: SparkSession, glob: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files of `scan_files` as a stream that delivers each once, as it arrives."""
+    """The files below a glob as a stream that delivers each once, as it arrives.
+
+    In an inbox, names that start with '.' or '_' or end in '._COPYING_' mark what is still being
+    written. Such files and folders are delivered once they have another name.
+    """
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     options = {
         "recursiveFileLookup": True,
         "maxFilesPerTrigger": files_per_batch,
         "maxFileAge": ANY_FILE_AGE,
     }
-    return _as_files(reader.options(**options).load(glob))
+    arrivals = reader.options(**options).load(glob).where(~is_hidden(F.col("path")))
+    return arrivals.drop("content").toDF("path", "modified_at", "size_bytes")
 
 
 def inventory(files: DataFrame) -> DataFrame:
-    """Each file's extension, family of formats, size as read and SHA-256 digest."""
-    return files.withColumn("extension", file_extension(F.col("path"))).select(
-        "path",
-        "extension",
-        file_format(F.col("extension")).alias("file_format"),
-        F.length("content").cast("bigint").alias("size_bytes"),
-        F.sha2("content", 256).alias("digest"),
-    )
+    """The extension, family of formats, size as read and SHA-256 digest of each named file.
+
+    Hidden and empty files are left out. One that cannot be opened has no size and no digest.
+    """
 
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            sizes, digests = zip(*map(_size_and_digest, batch["path"].to_pylist()))
+            yield batch, [pa.array(sizes, pa.int64()), pa.array(digests, pa.string())]
 
-def _as_files(listing: DataFrame) -> DataFrame:
-    visible = listing.where(~is_hidden(F.col("path")))
-    fits = F.col("_metadata.file_size") <= MAX_FILE_BYTES
-    files = visible.where(fits).union(visible.where(~fits).withColumn("content", F.lit(None)))
-    return files.withColumnsRenamed({"modificationTime": "modified_at", "length": "size_bytes"})
+    path, extension = F.col("path"), file_extension(F.col("path"))
+    routed = files.where(~is_hidden(path) & (F.col("size_bytes") > 0)).select(
+        path, extension.alias("extension"), file_format(extension).alias("file_format")
+    )
+    return replace_columns(routed, [], "size_bytes bigint, digest string", measure)
+
+
+def read_named_file(path: str) -> bytes | None:
+    """A file's bytes, from within a task; None if it cannot be opened."""
+    if (file := _open(path)) is None:
+        return None
+    with file:
+        return file.read()
+
+
+def _size_and_digest(path: str) -> tuple[int | None, str | None]:
+    if (file := _open(path)) is None:
+        return None, None
+    digest = hashlib.sha256()
+    with file:
+        while part := file.read(READ_BYTES):
+            digest.update(part)
+        return file.tell(), digest.hexdigest()
+
+
+def _open(path: str) -> pa.NativeFile | None:
+    """A file may be gone or barred. Any other error is the storage's, and the task is retried."""
+    try:
+        return open_in_task(path)
+    except (FileNotFoundError, PermissionError):
+        return None
+
+
+def _list_folders(
+    batches: Iterator[pa.RecordBatch], patterns: Sequence[str], name_filter: str
+) -> Iterator[pa.RecordBatch]:
+    """The entries that match the first of the patterns; files only if no further one is left."""
+    wanted, wanted_files = _alternatives(patterns[0] if patterns else "*"), _alternatives(name_filter)
+    for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
+        system, location = resolve_in_task(f"{folder}/")
+        rows = []
+        for info in system.get_file_info(FileSelector(location, allow_not_found=True)):
+            name, is_folder = info.base_name, info.type == FileType.Directory
+            is_file = info.is_file and len(patterns) <= 1 and _matches(name, wanted_files)
+            if (is_folder or is_file) and _matches(name, wanted):
+                values = f"{folder}/{name}", info.mtime, info.size, is_folder
+                rows.append(dict(zip(ENTRY.names, values)))
+        yield pa.RecordBatch.from_pylist(rows, ENTRY)
+
+
+def _alternatives(pattern: str) -> list[str]:
+    """The plain wildcard patterns that one with braces stands for."""
+    if not (braces := re.search(r"\{([^{}]*)\}", pattern)):
+        return [pattern.replace("[^", "[!")]
+    before, after = pattern[: braces.start()], pattern[braces.end() :]
+    return [plain for one in braces[1].split(",") for plain in _alternatives(before + one + after)]
+
+
+def _matches(name: str, patterns: Sequence[str]) -> bool:
+    return any(fnmatchcase(name, pattern) for pattern in patterns)

@@ -1,15 +1,38 @@
 """Small readers that turn the bytes of one file into its plain text.
 
-Any exception but the two below means that the file is corrupt.
+They unpack a file bit by bit, so their memory follows its text and not its markup. Any exception
+but those below means that the file is corrupt.
 """
 
-# No part of a file is unpacked beyond this size, which guards tasks against compression bombs.
-MAX_UNPACKED_BYTES = 2**30
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+# The JVM has no larger array, so Spark can hold no longer text, whichever way it was read.
+SPARK_VALUE_BYTES = 2**31 - 2**16
 
 
 class UnsupportedContent(Exception):
     """The file may be sound, but its text cannot be read without garbling it."""
 
 
+class TextTooLarge(Exception):
+    """The file may be sound, but its text does not fit in one of Spark's values."""
+
+
+class ReaderTimedOut(Exception):
+    """The file may be sound, but it took longer than the caller allows."""
+
+
 class ReaderUnavailable(Exception):
     """The executor lacks what a reader needs. That fails the job, and no file is blamed for it."""
+
+
+def join_text(pieces: Iterable[str]) -> str:
+    """Join the pieces of a text, and stop asking for more as soon as Spark could not hold it."""
+    joined = bytearray()
+    for piece in pieces:
+        joined += piece.encode(errors="surrogatepass")
+        if len(joined) > SPARK_VALUE_BYTES:
+            raise TextTooLarge
+    return joined.decode(errors="surrogatepass")

@@ -6,7 +6,7 @@ import shutil
 import subprocess
 from dataclasses import dataclass
 
-from corpus_topics.sources.formats import ReaderUnavailable
+from corpus_topics.sources.formats import ReaderTimedOut, ReaderUnavailable
 
 
 @dataclass(frozen=True)
@@ -14,20 +14,26 @@ class Converter:
     """A reader that pipes a file into a program and takes what it prints as UTF-8 text.
 
     Examples are ``catdoc -w -d utf-8`` for doc files and ``pdftotext - -`` for complex PDFs. A
-    file on which the program fails or runs out of time counts as corrupt.
+    file on which the program fails counts as corrupt.
+
+    Attributes:
+        timeout_seconds: Give a file up as 'timed_out' after so long. By default none is given up.
     """
 
     command: tuple[str, ...]
-    timeout_seconds: float = 300
+    timeout_seconds: float | None = None
 
     def __call__(self, content: bytes) -> str:
         if shutil.which(self.command[0]) is None:
             raise ReaderUnavailable(f"{self.command[0]} is not installed on this executor")
-        finished = subprocess.run(
-            self.command,
-            input=content,
-            capture_output=True,
-            timeout=self.timeout_seconds,
-            check=True,
-        )
+        try:
+            finished = subprocess.run(
+                self.command,
+                input=content,
+                capture_output=True,
+                timeout=self.timeout_seconds,
+                check=True,
+            )
+        except subprocess.TimeoutExpired as error:
+            raise ReaderTimedOut from error
         return finished.stdout.decode()

@@ -7,27 +7,31 @@ import posixpath
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache, cached_property
-from xml.etree import ElementTree
-from xml.etree.ElementTree import Element
+from xml.etree.ElementTree import Element, iterparse
 
-from corpus_topics.sources.formats import MAX_UNPACKED_BYTES, UnsupportedContent
+from corpus_topics.sources.formats import join_text
 
 # Elements that stand for a character, and elements whose content is not part of the text:
 # paragraph properties, tracked deletions, and the second copy of a drawing.
 _CHARACTERS = {"tab": "\t", "br": "\n", "cr": "\n"}
 _SILENT = {"pPr", "del", "moveFrom", "Fallback"}
+# Where the text of a spreadsheet's string stands: in the string itself, or in its styled runs.
+_STRING_TEXT = (["t"], ["r", "t"])
+
+# Each element of a part as it ends, with the names from below the root down to its own.
+Elements = Iterator[tuple[list[str], Element]]
 
 
 def read_docx(content: bytes) -> str:
     """The paragraphs of the main body, those in tables included, each followed by LF."""
-    return "".join(_paragraphs(_Package(content, "word/document.xml").main))
+    return join_text(_paragraphs(_Package(content, "word/document.xml").main()))
 
 
 def read_pptx(content: bytes) -> str:
     """The paragraphs of the slides, in the order of the presentation's slide list."""
     package = _Package(content, "ppt/presentation.xml")
-    slides = map(package.linked, package.main.iterfind("{*}sldIdLst/{*}sldId"))
-    return "".join(paragraph for slide in slides for paragraph in _paragraphs(slide))
+    slides = (package.linked(entry) for at, entry in package.main() if at == ["sldIdLst", "sldId"])
+    return join_text(piece for slide in slides for piece in _paragraphs(slide))
 
 
 def read_xlsx(content: bytes) -> str:
@@ -35,17 +39,16 @@ def read_xlsx(content: bytes) -> str:
     package = _Package(content, "xl/workbook.xml")
 
     @cache
-    def shared_strings() -> dict[int, str]:
-        items = package.linked_by_type("sharedStrings").iterfind("{*}si")
-        return dict(enumerate(map(_rich_text, items)))
+    def shared_strings() -> list[str]:
+        return list(_strings(package.linked_by_type("sharedStrings")))
+
+    def lines() -> Iterator[str]:
+        for at, sheet in package.main():
+            if at == ["sheets", "sheet"]:
+                yield sheet.attrib["name"]
+                yield from _rows(package.linked(sheet), shared_strings)
 
-    lines = []
-    for sheet in package.main.iterfind("{*}sheets/{*}sheet"):
-        lines.append(sheet.attrib["name"])
-        for row in package.linked(sheet).iterfind("{*}sheetData/{*}row"):
-            values = (_cell_value(cell, shared_strings) for cell in _left_to_right(row))
-            lines.append("\t".join(filter(None, values)))
-    return "".join(f"{line}\n" for line in lines)
+    return join_text(f"{line}\n" for line in lines())
 
 
 class _Package:
@@ -53,16 +56,20 @@ class _Package:
 
     def __init__(self, content: bytes, usual_main: str) -> None:
         self._archive = zipfile.ZipFile(io.BytesIO(content))
+        self._usual_main = usual_main
         self._main_name = self._links_of("").get("officeDocument", usual_main)
-        self.main = self._parse(self._main_name)
-        if f"{_name(self.main)}.xml" != posixpath.basename(usual_main):
-            raise ValueError("the archive holds another kind of document")
 
-    def linked(self, entry: Element) -> Element:
+    def main(self) -> Elements:
+        for at, element in self._parse(self._main_name):
+            if not at and f"{_name(element)}.xml" != posixpath.basename(self._usual_main):
+                raise ValueError("the archive holds another kind of document")
+            yield at, element
+
+    def linked(self, entry: Element) -> Elements:
         (link_id,) = (value for name, value in entry.items() if name.endswith("}id"))
         return self._parse(self._main_links[link_id])
 
-    def linked_by_type(self, kind: str) -> Element:
+    def linked_by_type(self, kind: str) -> Elements:
         usual = posixpath.join(posixpath.dirname(self._main_name), f"{kind}.xml")
         return self._parse(self._main_links.get(kind, usual))
 
@@ -75,55 +82,88 @@ class _Package:
         folder, name = posixpath.split(part)
         listing = posixpath.join(folder, "_rels", f"{name}.rels")
         links = {}
-        for link in self._parse(listing) if listing in self._archive.namelist() else ():
-            member = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
-            links[link.attrib["Id"]] = links[posixpath.basename(link.get("Type", ""))] = member
+        for at, link in self._parse(listing) if listing in self._archive.namelist() else ():
+            if len(at) == 1:
+                target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"]))
+                kind = posixpath.basename(link.get("Type", ""))
+                links[link.attrib["Id"]] = links[kind] = target.lstrip("/")
         return links
 
-    def _parse(self, member: str) -> Element:
-        if self._archive.getinfo(member).file_size > MAX_UNPACKED_BYTES:
-            raise UnsupportedContent(f"{member} is too large to unpack")
-        return ElementTree.fromstring(self._archive.read(member))
+    def _parse(self, member: str) -> Elements:
+        """No tree is kept: an element leaves its parent as soon as it has been seen."""
+        ancestors, at = [], []
+        with self._archive.open(member) as part:
+            for event, element in iterparse(part, ("start", "end")):
+                if event == "start":
+                    at += [_name(element)] if ancestors else []
+                    ancestors.append(element)
+                    continue
+                yield at, ancestors.pop()
+                if ancestors:
+                    ancestors[-1].remove(element)
+                    at.pop()
 
 
 def _name(element: Element) -> str:
     return element.tag.rpartition("}")[2]
 
 
-def _paragraphs(element: Element) -> Iterator[str]:
-    """Every paragraph below an element. One in a text box follows the one that holds the box."""
-    for child in element:
-        if _name(child) == "p":
-            yield "".join(_run_texts(child)) + "\n"
-        if _name(child) not in _SILENT:
-            yield from _paragraphs(child)
-
-
-def _run_texts(element: Element) -> Iterator[str]:
-    for child in element:
-        name = _name(child)
-        if name == "t":
-            yield child.text or ""
-        elif name in _CHARACTERS:
-            yield _CHARACTERS[name]
-        elif name != "p" and name not in _SILENT:
-            yield from _run_texts(child)
-
-
-def _rich_text(item: Element) -> str:
-    parts = (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t"))
-    return "".join(part.text or "" for part in parts)
-
-
-def _left_to_right(row: Element) -> list[Element]:
-    cells = row.findall("{*}c")
-    if all("r" in cell.attrib for cell in cells):
-        cells.sort(key=lambda cell: (len(cell.attrib["r"]), cell.attrib["r"]))
-    return cells
-
-
-def _cell_value(cell: Element, shared_strings: Callable[[], dict[int, str]]) -> str:
-    if cell.get("t") == "inlineStr":
-        return "".join(map(_rich_text, cell.iterfind("{*}is")))
-    stored = cell.findtext("{*}v", "")
-    return shared_strings()[int(stored)] if stored and cell.get("t") == "s" else stored
+def _paragraphs(elements: Elements) -> Iterator[str]:
+    """The pieces of every paragraph. One in a text box follows the one that holds the box."""
+    # By depth, the text so far of an open paragraph, and the finished paragraphs within it.
+    own: dict[int, list[str]] = {}
+    boxed: dict[int, list[str]] = {}
+    for at, element in elements:
+        name = at[-1] if at else ""
+        if name not in ("p", "t", *_CHARACTERS) or not _SILENT.isdisjoint(at):
+            continue
+        depth = at.count("p")
+        if name == "p":
+            pieces = [*own.pop(depth, ()), "\n", *boxed.pop(depth, ())]
+        else:
+            pieces = [_CHARACTERS.get(name) or element.text] if name != "t" or element.text else []
+        if depth == 1:
+            yield from pieces
+        elif depth:
+            waiting = boxed.setdefault(depth - 1, []) if name == "p" else own.setdefault(depth, [])
+            waiting += pieces
+
+
+def _strings(elements: Elements) -> Iterator[str]:
+    text = ""
+    for at, element in elements:
+        if at == ["si"]:
+            yield text
+            text = ""
+        elif at[:1] == ["si"] and at[1:] in _STRING_TEXT:
+            text += element.text or ""
+
+
+def _rows(elements: Elements, shared_strings: Callable[[], list[str]]) -> Iterator[str]:
+    cells, stored, inline = [], "", ""
+    for at, element in elements:
+        if at[:2] != ["sheetData", "row"]:
+            continue
+        if at[2:] == ["c", "v"]:
+            stored = element.text or ""
+        elif at[2:4] == ["c", "is"] and at[4:] in _STRING_TEXT:
+            inline += element.text or ""
+        elif at[2:] == ["c"]:
+            if value := _cell_value(element.get("t"), stored, inline, shared_strings):
+                cells.append((element.get("r"), value))
+            stored = inline = ""
+        elif len(at) == 2:
+            if all(address for address, _ in cells):
+                cells.sort(key=lambda cell: (len(cell[0]), cell[0]))
+            yield "\t".join(value for _, value in cells)
+            cells = []
+
+
+def _cell_value(
+    kind: str | None, stored: str, inline: str, shared_strings: Callable[[], list[str]]
+) -> str:
+    if kind != "s" or not stored:
+        return inline if kind == "inlineStr" else stored
+    if int(stored) < 0:
+        raise ValueError("a cell names no shared string")
+    return shared_strings()[int(stored)]

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import chain, groupby
 
-from corpus_topics.sources.formats import UnsupportedContent
-from corpus_topics.sources.formats.pdf_objects import PdfFile, statements
+from corpus_topics.sources.formats import UnsupportedContent, join_text
+from corpus_topics.sources.formats.pdf_objects import PdfFile, Stream, statements
 
 # The font encodings whose codes can be read without a glyph map, and their Python codecs.
 FONT_CODECS = {"WinAnsiEncoding": "cp1252", "UniGB-UCS2-H": "utf-16-be"}
 
 Matrix = tuple[float, ...]
 _IDENTITY: Matrix = (1, 0, 0, 1, 0, 0)
+# The operators that show or place text. All others only draw.
+_TEXT_OPERATORS = set("q Q cm Do BT Tf TL Tm Td TD T* Tj TJ ' \"".split())
 
 
 @dataclass(frozen=True)
@@ -26,17 +28,40 @@ class _Graphics:
     leading: float = 0
 
 
+class _Forms:
+    """A file's forms. Each is parsed once, and one that shows no text is walked only once."""
+
+    def __init__(self, pdf: PdfFile) -> None:
+        self.pdf = pdf
+        self._drawings: dict[tuple[int, int], list] = {}
+
+    def show(self, form: Stream, resources: dict, state: _Graphics) -> Iterator[tuple[float, str]]:
+        key, shown = (id(form), id(resources)), None
+        if key not in self._drawings:
+            parsed = statements(self.pdf.unpack(form))
+            self._drawings[key] = [each for each in parsed if each[0] in _TEXT_OPERATORS]
+        for shown in _shown_strings(self, self._drawings[key], resources, state):
+            yield shown
+        if shown is None:
+            self._drawings[key] = []
+
+
 def read_pdf(content: bytes) -> str:
     """The strings shown, page by page. Successive strings on one baseline form a line."""
-    pdf = PdfFile(content)
-    lines = []
+    text = join_text(_pieces(PdfFile(content)))
+    # A pair of surrogates may be split over two strings; this joins the halves.
+    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le")
+
+
+def _pieces(pdf: PdfFile) -> Iterator[str]:
+    forms = _Forms(pdf)
     for page, resources in _pages(pdf):
-        drawing = b"\n".join(map(pdf.unpack, pdf.each(page.get("Contents"))))
-        shown = _shown_strings(pdf, drawing, resources, _Graphics())
+        streams = (chain(pdf.unpack(each), [b"\n"]) for each in pdf.each(page.get("Contents")))
+        drawing = statements(chain.from_iterable(streams))
+        shown = _shown_strings(forms, drawing, resources, _Graphics())
         for _, strings in groupby(shown, key=lambda item: item[0]):
-            lines.append("".join(text for _, text in strings) + "\n")
-    # A pair of surrogates may be split over two strings; this joins the halves.
-    return "".join(lines).encode("utf-16-le", "surrogatepass").decode("utf-16-le")
+            yield from (text for _, text in strings)
+            yield "\n"
 
 
 def _pages(pdf: PdfFile) -> Iterator[tuple[dict, dict]]:
@@ -55,11 +80,11 @@ def _pages(pdf: PdfFile) -> Iterator[tuple[dict, dict]]:
 
 
 def _shown_strings(
-    pdf: PdfFile, drawing: bytes, resources: dict, state: _Graphics
+    forms: _Forms, drawing: Iterable[tuple[str, list]], resources: dict, state: _Graphics
 ) -> Iterator[tuple[float, str]]:
     """The baseline and text of each string that a content stream shows."""
-    saved, line = [], _IDENTITY
-    for operator, operands in statements(drawing):
+    pdf, saved, line = forms.pdf, [], _IDENTITY
+    for operator, operands in drawing:
         if operator == "q":
             saved.append(state)
         elif operator == "Q" and saved:
@@ -75,7 +100,7 @@ def _shown_strings(
             if form.info.get("Subtype") == "Form":
                 matrix = _product(pdf.resolve(form.info.get("Matrix", _IDENTITY)), state.matrix)
                 own = pdf.resolve(form.info.get("Resources", resources))
-                yield from _shown_strings(pdf, pdf.unpack(form), own, replace(state, matrix=matrix))
+                yield from forms.show(form, own, replace(state, matrix=matrix))
 
         if operator in ("BT", "Tm"):
             line = tuple(operands) if operator == "Tm" else _IDENTITY

@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from typing import Any, NamedTuple
 
-from corpus_topics.sources.formats import MAX_UNPACKED_BYTES, UnsupportedContent
+from corpus_topics.sources.formats import SPARK_VALUE_BYTES, TextTooLarge, UnsupportedContent
 
 _WORD = rb"[^\s\0()<>\[\]{}/%]"
 _TOKEN = re.compile(
@@ -23,7 +24,7 @@ _ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f"}
 _CONSTANTS = {b"true": True, b"false": False, b"null": None}
 _STREAM_END = re.compile(rb"\s*endstream")
 _IMAGE_END = re.compile(rb"\sEI(?!\S)")
-_MARKER_WINDOW = 1024
+_UNPACKED_AT_ONCE = 2**20
 
 
 class Link(NamedTuple):
@@ -43,13 +44,13 @@ class PdfFile:
     """The objects of a file, read from front to back so that later revisions win."""
 
     def __init__(self, content: bytes) -> None:
-        start = content.index(b"%PDF-", 0, _MARKER_WINDOW)
-        end = content.rindex(b"%%EOF", -_MARKER_WINDOW)
+        start = content.index(b"%PDF-")
+        end = content.rindex(b"%%EOF", start)
         self._objects: dict[int, Any] = {}
         self._has_object_streams = False
         self.trailer: dict = {}
         number = None
-        for keyword, operands in statements(content[start:end]):
+        for keyword, operands in statements([content[start:end]]):
             if keyword == "obj":
                 number = int(operands[-2])
             elif keyword == "endobj":
@@ -77,26 +78,54 @@ class PdfFile:
             return [self.resolve(item) for item in value]
         return [] if value is None else [value]
 
-    def unpack(self, stream: Stream) -> bytes:
-        """The bytes of a plain or Flate-compressed stream."""
+    def unpack(self, stream: Stream) -> Iterable[bytes]:
+        """The bytes of a plain or Flate-compressed stream, in portions."""
         parameters = self.each(stream.info.get("DecodeParms"))
         if any(entry and entry.get("Predictor", 1) != 1 for entry in parameters):
             raise UnsupportedContent("a stream uses a predictor")
-        data = stream.data
+        portions = [stream.data]
         for name in self.each(stream.info.get("Filter")):
             if name != "FlateDecode":
                 raise UnsupportedContent(f"a stream uses the filter {name}")
-            inflater = zlib.decompressobj()
-            data = inflater.decompress(data, MAX_UNPACKED_BYTES)
-            if len(data) == MAX_UNPACKED_BYTES:
-                raise UnsupportedContent("a stream is too large to unpack")
-            if not inflater.eof:
-                raise ValueError("a stream is cut short")
-        return data
-
-
-def statements(data: bytes) -> Iterator[tuple[str, list]]:
-    """Each keyword of a file or content stream, with the values since the keyword before it."""
+            portions = _inflate(portions)
+        return portions
+
+
+def statements(portions: Iterable[bytes]) -> Iterator[tuple[str, list]]:
+    """Each keyword of a file or content stream, with the values since the keyword before it.
+
+    Only the statement that a portion leaves unfinished is carried over to the next.
+    """
+    data, enough = b"", 1
+    for portion in portions:
+        if len(data) >= enough:
+            done = 0
+            # What is malformed stays in `data`, and fails below unless later bytes complete it.
+            with suppress(ValueError, AttributeError):
+                for keyword, operands, end in _parse(data):
+                    if end < len(data):
+                        yield keyword, operands
+                        done = end
+            data = data[done:].lstrip()
+            enough = 2 * len(data)
+        if enough > SPARK_VALUE_BYTES:
+            raise TextTooLarge
+        data += portion
+    yield from ((keyword, operands) for keyword, operands, _ in _parse(data))
+
+
+def _inflate(portions: Iterable[bytes]) -> Iterator[bytes]:
+    inflater = zlib.decompressobj()
+    for packed in portions:
+        while not inflater.eof and (unpacked := inflater.decompress(packed, _UNPACKED_AT_ONCE)):
+            yield unpacked
+            packed = inflater.unconsumed_tail
+    if not inflater.eof:
+        raise ValueError("a stream is cut short")
+
+
+def _parse(data: bytes) -> Iterator[tuple[str, list, int]]:
+    """The statements of some bytes, each with the place where it ends."""
     nesting: list[list] = [[]]
     at = 0
     while (token := _TOKEN.match(data, at)) and token.lastgroup != "end":
@@ -117,7 +146,7 @@ def statements(data: bytes) -> Iterator[tuple[str, list]]:
             at = _IMAGE_END.search(data, at).start()
         else:
             (operands,) = nesting
-            yield text.decode("latin-1"), operands
+            yield text.decode("latin-1"), operands, at
             nesting = [[]]
     if token is None or len(nesting) > 1:
         raise ValueError(f"malformed syntax after byte {at}")

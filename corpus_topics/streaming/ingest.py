@@ -17,7 +17,7 @@ INGESTED_SCHEMA = "path string, status string, title string, content string"
 def titled_files(files: DataFrame) -> DataFrame:
     """Each file's status, title and one-line content; both are '' unless the status is 'ok'."""
     content = flatten_lines(clean_text(F.col("text")))
-    extracted = extract_texts(files.select("path", "content")).withColumn("content", content)
+    extracted = extract_texts(files).withColumn("content", content)
     return with_titles(extracted).select("path", "status", "title", "content")
 
 

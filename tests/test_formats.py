@@ -1,13 +1,16 @@
 """The readers of single files. The damaged files here are made up for the tests."""
 
+import tracemalloc
 import zipfile
 from xml.etree.ElementTree import ParseError
 
 import pytest
 
-from corpus_topics.sources.formats import UnsupportedContent
+from corpus_topics.sources import formats
+from corpus_topics.sources.formats import TextTooLarge, UnsupportedContent
 from corpus_topics.sources.formats.office import read_docx, read_pptx, read_xlsx
 from corpus_topics.sources.formats.pdf import read_pdf
+from corpus_topics.sources.formats.pdf_objects import statements
 from tests.support import files
 from tests.support.files import han_string, word_paragraph
 
@@ -144,3 +147,62 @@ def test_pdf_that_would_be_garbled_is_unsupported(content):
 def test_damaged_pdf_raises(content):
     with pytest.raises(ValueError):
         read_pdf(content)
+
+
+def test_pdf_may_be_padded_at_both_ends():
+    assert read_pdf(bytes(5_000) + files.pdf(b"BT /Latin 9 Tf (a) Tj ET") + bytes(5_000)) == "a\n"
+
+
+def nested_forms(levels, innermost):
+    """A page with a form that uses the next form ten times, and so on."""
+
+    def resources(number):
+        return b"/Resources << /Font << /F %s >> /XObject << /X %d 0 R >> >>" % (
+            files.LATIN_FONT,
+            number,
+        )
+
+    forms = [
+        files.pdf_stream(b"/X Do " * 10, b"/Subtype /Form " + resources(6 + level))
+        for level in range(levels)
+    ]
+    page = [b"<< %s /Contents 4 0 R >>" % resources(5), files.pdf_stream(b"/F 9 Tf (a) Tj /X Do")]
+    last = files.pdf_stream(innermost, b"/Subtype /Form")
+    tree = [b"<< /Pages 2 0 R >>", b"<< /Kids [3 0 R] >>"]
+    return files.pdf_of_objects([*tree, *page, *forms, last])
+
+
+def test_pdf_forms_without_text_are_walked_once_and_others_every_time():
+    assert read_pdf(nested_forms(12, b"0 0 m 1 1 l S")) == "a\n"
+    assert read_pdf(nested_forms(2, b"(b) Tj")) == "a" + "b" * 100 + "\n"
+
+
+@pytest.mark.parametrize("size", [1, 2, 7])
+def test_pdf_statements_do_not_depend_on_where_a_stream_is_cut(size):
+    drawing = b"1 0 0 RG % note Tj\n BI /W 1 ID (( EIx EI [(a Tj b) <41 42>] TJ << /K [1] >> BDC T*"
+    portions = [drawing[at : at + size] for at in range(0, len(drawing), size)]
+    assert list(statements(portions)) == list(statements([drawing]))
+
+
+@pytest.mark.parametrize(
+    ("reader", "content"),
+    [
+        (read_docx, files.docx(f"<w:p>{'<w:r/>' * 150_000}<w:t>a</w:t></w:p>")),
+        (read_xlsx, files.xlsx({"a": f"<row>{'<c/>' * 150_000}</row>"})),
+        (read_pdf, files.pdf(b" " * 2**25 + b"/Latin 9 Tf (a) Tj", compress=True)),
+    ],
+    ids=["docx", "xlsx", "pdf"],
+)
+def test_memory_follows_the_text_and_not_the_markup(reader, content):
+    tracemalloc.start()
+    try:
+        assert reader(content).strip() == "a"
+        assert tracemalloc.get_traced_memory()[1] < 6 * 2**20
+    finally:
+        tracemalloc.stop()
+
+
+def test_reading_stops_once_spark_could_not_hold_the_text(monkeypatch):
+    monkeypatch.setattr(formats, "SPARK_VALUE_BYTES", 1_000)
+    with pytest.raises(TextTooLarge):
+        read_pdf(nested_forms(12, b"(b) Tj"))

@@ -8,14 +8,12 @@ import pytest
 from pyspark.errors import PythonException
 
 from corpus_topics.queries import ingestion
-from corpus_topics.runtime import default_settings
-from corpus_topics.sources import folders
 from corpus_topics.sources.archive import Archive
 from corpus_topics.sources.extraction import READERS, FileFormats, extract_texts
 from corpus_topics.sources.folders import inventory, scan_files
 from corpus_topics.sources.formats.converter import Converter
 from corpus_topics.sources.word_files import read_lexicon_files
-from tests.support.compare import assert_rows, plan_of
+from tests.support.compare import assert_rows, plan_of, rows_of
 
 ROOT = "file:/archive/"
 EXTRACTED = [
@@ -95,9 +93,9 @@ def test_callers_can_add_readers_reorder_encodings_and_ignore_case(spark, odd_ar
     assert texts[f"{ROOT}a/LOUD.TXT"] == "loud"
 
 
-def converted(spark, command, *contents):
+def converted(spark, command, *contents, timeout=None):
     files = spark.createDataFrame([("/a.doc", each) for each in contents], ["path", "content"])
-    extracted = extract_texts(files.coalesce(1), FileFormats({"doc": Converter(command)}))
+    extracted = extract_texts(files.coalesce(1), FileFormats({"doc": Converter(command, timeout)}))
     return extracted.select("status", "text")
 
 
@@ -111,13 +109,48 @@ def test_a_converter_that_is_not_installed_fails_the_job(spark):
         converted(spark, ("no-such-converter",), b"21").collect()
 
 
-def test_a_file_too_large_to_read_keeps_its_row(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(folders, "MAX_FILE_BYTES", 3)
-    (tmp_path / "small.txt").write_bytes(b"abc")
-    (tmp_path / "large.txt").write_bytes(b"abcd")
-    with default_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "3"}):
-        files = scan_files(spark, str(tmp_path)).select("size_bytes", "content")
-        assert_rows(files, [(3, b"abc"), (4, None)])
+def test_a_converter_is_given_up_only_on_request_and_its_file_is_not_called_corrupt(spark):
+    slow = (sys.executable, "-c", "import time; time.sleep(60)")
+    assert Converter(slow).timeout_seconds is None
+    assert_rows(converted(spark, slow, b"21", timeout=0.1), [("timed_out", "")])
+
+
+def test_a_file_that_exhausts_the_memory_costs_only_itself(spark):
+    def exhausted(content):
+        return bytearray(2**60) if content == b"bomb" else content.decode()
+
+    table = spark.createDataFrame([("/a.doc", b"bomb"), ("/b.doc", b"fine")], ["path", "content"])
+    extracted = extract_texts(table.coalesce(1), FileFormats({"doc": exhausted}))
+    assert_rows(extracted.select("status", "text"), [("too_large", ""), ("ok", "fine")])
+
+
+def test_a_file_beyond_any_spark_value_has_its_size_and_digest(spark, tmp_path):
+    with (tmp_path / "sparse.txt").open("w+b") as file:
+        file.truncate(2**31 + 1)
+        digest = hashlib.file_digest(file, "sha256").hexdigest()
+    listed = inventory(scan_files(spark, str(tmp_path / "sparse.txt")))
+    assert_rows(listed.select("size_bytes", "digest"), [(2**31 + 1, digest)])
+
+
+def test_a_scan_misses_no_file_and_equals_a_table_of_the_same_files(spark, tmp_path):
+    visible = ["a.txt", "_old/b.txt", ".x/c.txt", "d.txt._COPYING_", "会议 10:30.txt", "e[1]/f?.txt"]
+    contents = {**dict.fromkeys(visible, b"abc"), ".hidden.txt": b"abc", "_old/zero.txt": b""}
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    scanned = scan_files(spark, f"{tmp_path}/*")
+    assert_rows(inventory(scanned).select("path"), [(f"file:{tmp_path}/{n}",) for n in visible])
+
+    rows = [(f"file:{tmp_path}/{name}", len(data), data) for name, data in contents.items()]
+    table = spark.createDataFrame(rows, "path string, size_bytes long, content binary")
+    assert rows_of(extract_texts(scanned).drop("modified_at")) == rows_of(extract_texts(table))
+    assert scan_files(spark, f"{tmp_path}/{{_old,.?}}/[b-c].*").count() == 2
+
+
+def test_a_file_that_is_gone_before_it_is_read_keeps_its_row(spark, tmp_path):
+    listed = spark.createDataFrame([(f"file:{tmp_path}/gone.txt", 3)], ["path", "size_bytes"])
+    assert_rows(extract_texts(listed).select("status", "text"), [("corrupt", "")])
+    assert_rows(inventory(listed).select("size_bytes", "digest"), [(None, None)])
 
 
 def test_a_scan_reads_visible_files_at_any_depth_under_their_plain_names(spark, tmp_path):
