@@ -1,6 +1,7 @@
 """TF-IDF over hash buckets, whose number stays fixed however many terms there are.
 
-The counts given to these operators may hold a document and term on several rows.
+The counts given to these operators may hold a document and term on several rows. A null term only
+marks a document, and without `n_docs` the documents are counted in these rows.
 """
 
 from __future__ import annotations
@@ -20,31 +21,34 @@ from corpus_topics.runtime import materialize
 CANDIDATE_WIDTHS = (2**16, 2**18, 2**20, 2**22)
 
 
-def hashed_counts(counts: DataFrame, width: int = HASH_WIDTH) -> DataFrame:
-    """One row of ``doc_id``, ``bucket`` and ``tf`` per document and bucket of its terms."""
-    return add_up(counts.withColumn("bucket", term_bucket(F.col("term"), width)), "bucket")
-
-
-def hashed_scores(counts: DataFrame, n_docs: int, width: int = HASH_WIDTH) -> DataFrame:
-    """`hashed_counts` with each bucket's TF-IDF ``score`` in its document."""
-    hashed = materialize(hashed_counts(counts, width))
-    return TfIdf.fit(hashed, n_docs, "bucket").score(hashed)
+def term_buckets(counts: DataFrame, width: int = HASH_WIDTH) -> DataFrame:
+    """Each distinct ``term`` with its occurrences ``n`` and its ``bucket``, hashed just once."""
+    totals = term_totals(counts.where(F.col("term").isNotNull()))
+    return totals.withColumn("bucket", term_bucket(F.col("term"), width))
 
 
 def bucket_names(counts: DataFrame, width: int = HASH_WIDTH) -> DataFrame:
     """Name each used bucket by its first ``term`` in code point order, and count its terms."""
-    terms = counts.select("term").distinct()
-    return terms.groupBy(term_bucket(F.col("term"), width).alias("bucket")).agg(
-        F.min("term").alias("term"), F.count("*").alias("n_terms")
-    )
+    return _names(term_buckets(counts, width))
+
+
+def hashed_scores(
+    counts: DataFrame, n_docs: int | None = None, width: int = HASH_WIDTH
+) -> DataFrame:
+    """One row of ``doc_id``, ``bucket``, ``tf`` and TF-IDF ``score`` per document and bucket."""
+    return _scores(counts, _dictionary(counts, width), n_docs)
 
 
 def hashed_top_terms(
-    counts: DataFrame, n_docs: int, n: int = KeywordSettings.own_terms, width: int = HASH_WIDTH
+    counts: DataFrame,
+    n_docs: int | None = None,
+    n: int = KeywordSettings.own_terms,
+    width: int = HASH_WIDTH,
 ) -> DataFrame:
     """Each document's `n` best buckets, named by a ``term`` that after a collision it may lack."""
-    best = top_terms(hashed_scores(counts, n_docs, width), n, key="bucket")
-    return Lookup.build(bucket_names(counts, width).drop("n_terms"), "bucket").join(best)
+    dictionary = _dictionary(counts, width)
+    best = top_terms(_scores(counts, dictionary, n_docs), n, key="bucket")
+    return Lookup.build(_names(dictionary.table).drop("n_terms"), "bucket").join(best)
 
 
 def collision_report(counts: DataFrame, widths: Sequence[int] = CANDIDATE_WIDTHS) -> DataFrame:
@@ -56,10 +60,10 @@ def collision_report(counts: DataFrame, widths: Sequence[int] = CANDIDATE_WIDTHS
     if any(widest % width for width in widths):
         raise ValueError(f"every width must divide {widest}")
     each_width = F.explode(F.lit(list(widths))).alias("width")
-    hashed = term_totals(counts).withColumn("hash", term_bucket(F.col("term"), widest))
+    hashed = term_buckets(counts, widest)
     buckets = (
         hashed.select("*", each_width)
-        .groupBy("width", F.col("hash") % F.col("width"))
+        .groupBy("width", F.col("bucket") % F.col("width"))
         .agg(
             F.lit(1).alias("n_buckets"),
             (F.count("*") - 1).alias("n_hidden_terms"),
@@ -70,3 +74,19 @@ def collision_report(counts: DataFrame, widths: Sequence[int] = CANDIDATE_WIDTHS
     used = buckets.groupBy("width").agg(*[F.sum(name).alias(name) for name in figures])
     every_width = counts.sparkSession.range(1, numPartitions=1).select(each_width)
     return every_width.join(used, "width", "left").fillna(0)
+
+
+def _dictionary(counts: DataFrame, width: int) -> Lookup:
+    return Lookup.build(term_buckets(counts, width), "term", frequency="n")
+
+
+def _names(terms: DataFrame) -> DataFrame:
+    return terms.groupBy("bucket").agg(F.min("term").alias("term"), F.count("*").alias("n_terms"))
+
+
+def _scores(counts: DataFrame, dictionary: Lookup, n_docs: int | None) -> DataFrame:
+    stored = materialize(add_up(dictionary.join(counts, "left"), "bucket"))
+    if n_docs is None:
+        n_docs = stored.select("doc_id").distinct().count()
+    hashed = stored.where(F.col("bucket").isNotNull())
+    return TfIdf.fit(hashed, n_docs, "bucket").score(hashed)

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpus_topics.config import TermFilter
-from corpus_topics.functions.keywords import no_terms
 from corpus_topics.operators.lexicon import Lexicon, is_stop_word, passes
 
 UNKNOWN_POS = "-"
@@ -34,14 +33,14 @@ def tag_parts_of_speech(tokens: DataFrame, lexicon: Lexicon) -> DataFrame:
 def remove_stop_words(tokens: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Each document's ``tokens`` in order, without stop words and null or empty tokens."""
     wanted = (F.col("term") != "") & ~is_stop_word()
-    return _sequences(tokens, _annotated(tokens, lexicon).where(wanted), "tokens")
+    return _sequences(_annotated(tokens, lexicon), wanted, "tokens")
 
 
 def filter_terms(
     tokens: DataFrame, lexicon: Lexicon, term_filter: TermFilter = TermFilter()
 ) -> DataFrame:
     """Each document's ``terms`` in order, with repeats. A document without any keeps its row."""
-    return _sequences(tokens, _annotated(tokens, lexicon).where(passes(term_filter)), "terms")
+    return _sequences(_annotated(tokens, lexicon), passes(term_filter), "terms")
 
 
 def occurrences(
@@ -59,6 +58,15 @@ def occurrences(
     return terms.select("doc_id", "term", F.lit(1).cast("bigint").alias("tf"))
 
 
+def all_occurrences(tokens: DataFrame, min_length: int = TermFilter.min_length) -> DataFrame:
+    """As `occurrences` without a lexicon, but other tokens stay as null terms.
+
+    So every document has a row, and the documents need no scan of their own.
+    """
+    term = F.when(F.length("token") >= min_length, F.col("token")).alias("term")
+    return tokens.select("doc_id", term, F.lit(1).cast("bigint").alias("tf"))
+
+
 def compare_filters(
     tokens: DataFrame, lexicon: Lexicon, variants: Mapping[str, TermFilter] = FILTER_VARIANTS
 ) -> DataFrame:
@@ -92,11 +100,9 @@ def _annotated(tokens: DataFrame, lexicon: Lexicon) -> DataFrame:
     return lexicon.annotate(tokens.withColumnRenamed("token", "term"))
 
 
-def _sequences(tokens: DataFrame, kept: DataFrame, name: str) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("token_no", "term")))["term"]
-    lists = kept.groupBy("doc_id").agg(in_order.alias(name))
-    everyone = tokens.select("doc_id").distinct().join(lists, "doc_id", "left")
-    return everyone.withColumn(name, F.coalesce(name, no_terms()))
+def _sequences(tokens: DataFrame, kept: Column, name: str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.when(kept, F.struct("token_no", "term"))))["term"]
+    return tokens.groupBy("doc_id").agg(in_order.alias(name))
 
 
 def _row_per_variant(rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:

@@ -50,17 +50,13 @@ def count_vectors(counts: DataFrame, vocabulary: Lookup) -> DataFrame:
 
     However long a document is, its vector is no longer than the vocabulary.
     """
-    entries = F.sort_array(F.collect_list(F.struct("term_id", "tf"))).alias("entries")
-    return (
-        vocabulary.join(counts)
-        .groupBy("doc_id")
-        .agg(entries)
-        .select(
-            "doc_id",
-            F.col("entries.term_id").alias("term_ids"),
-            F.col("entries.tf").alias("term_counts"),
-        )
-    )
+    return _gather(vocabulary.join(counts))
+
+
+def token_vectors(tokens: DataFrame, vocabulary: Lookup) -> DataFrame:
+    """The `count_vectors` of all documents of a table of tokens, empty ones too, in one scan."""
+    ids = vocabulary.join(tokens.select("doc_id", F.col("token").alias("term")), "left")
+    return _gather(ids.groupBy("doc_id", "term_id").agg(F.count("*").alias("tf")))
 
 
 def with_vectors(documents: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -86,5 +82,11 @@ def summarize(vocabulary: DataFrame, n_docs: int) -> DataFrame:
     )
 
 
+def _gather(counts: DataFrame) -> DataFrame:
+    entry = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "tf"))
+    lists = counts.groupBy("doc_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return lists.selectExpr("doc_id", "entries.term_id AS term_ids", "entries.tf AS term_counts")
+
+
 def _by_frequency() -> list[Column]:
     return [F.desc("n"), F.asc("term")]

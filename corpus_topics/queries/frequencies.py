@@ -35,10 +35,9 @@ def full_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document as a sparse vector of counts over the vocabulary."""
-    corpus = Corpus.from_tokens(Archive(spark, data_dir).tokens())
     chosen = Lookup.build(vocabulary(spark, data_dir), "term")
-    documents = corpus.documents.withColumn("width", F.lit(chosen.n_rows))
-    return vocabularies.with_vectors(documents, vocabularies.count_vectors(corpus.counts, chosen))
+    vectors = vocabularies.token_vectors(Archive(spark, data_dir).tokens(), chosen)
+    return vectors.select("doc_id", F.lit(chosen.n_rows).alias("width"), "term_ids", "term_counts")
 
 
 def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from corpus_topics.operators import buckets, weights
 from corpus_topics.operators.corpus import Corpus, term_stats
 from corpus_topics.operators.records import rank_own_terms
-from corpus_topics.operators.tokens import occurrences
+from corpus_topics.operators.tokens import all_occurrences, occurrences
 from corpus_topics.plans.tagging import segment_once
 from corpus_topics.sources.archive import UNKNOWN_OFFICE, Archive
 
@@ -56,8 +56,7 @@ def office_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh each document's hash buckets by TF-IDF, which needs no vocabulary."""
-    tokens = Archive(spark, data_dir).tokens()
-    scores = buckets.hashed_scores(occurrences(tokens), Corpus.from_tokens(tokens).n_docs)
+    scores = buckets.hashed_scores(all_occurrences(Archive(spark, data_dir).tokens()))
     return scores.select("doc_id", "bucket", "tf", "score")
 
 
@@ -68,8 +67,7 @@ def bucket_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each document's four best hash buckets, and turn them back into words."""
-    tokens = Archive(spark, data_dir).tokens()
-    ranked = buckets.hashed_top_terms(occurrences(tokens), Corpus.from_tokens(tokens).n_docs)
+    ranked = buckets.hashed_top_terms(all_occurrences(Archive(spark, data_dir).tokens()))
     return ranked.select("doc_id", "term_rank", "bucket", "term", "score")
 
 

@@ -1,5 +1,7 @@
 """Every query with an exact result, against an independent statement of it in SQL."""
 
+import re
+
 import pytest
 
 from corpus_topics.queries import (
@@ -121,3 +123,9 @@ def test_beyond_the_broadcast_limit(spark, odd_archive, no_broadcast, query):
 @pytest.mark.parametrize("query", SUMMARY_QUERIES)
 def test_on_empty_tables(spark, empty_archive, query):
     assert_matches_sql(query(spark, empty_archive), SQL_OF[query], empty_archive)
+
+
+@pytest.mark.parametrize("query", [token_filters.filter_terms, token_filters.remove_stopwords])
+def test_token_lists_take_one_scan_and_one_shuffle(spark, odd_archive, query):
+    nodes = re.findall(r"(?m)^\(\d+\) (Scan parquet|Exchange)", plan_of(query(spark, odd_archive)))
+    assert nodes == ["Scan parquet", "Exchange"]

@@ -7,7 +7,7 @@ from pyspark.ml.feature import IDF, CountVectorizerModel
 from pyspark.sql import functions as F
 
 from corpus_topics.config import VocabularySettings
-from corpus_topics.operators.buckets import collision_report
+from corpus_topics.operators.buckets import collision_report, term_buckets
 from corpus_topics.operators.corpus import Corpus, term_totals
 from corpus_topics.operators.vocabulary import (
     MAX_TOP_K,
@@ -18,7 +18,7 @@ from corpus_topics.operators.vocabulary import (
 )
 from corpus_topics.operators.weights import collapse_ties, tfidf_scores, top_terms
 from corpus_topics.topics.online import sparse_vector
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, plan_of
 
 DOCUMENTS = {
     1: "tax tax invoice audit",
@@ -97,3 +97,8 @@ def test_vectors_and_scores_agree_with_spark_ml(spark, corpus):
 def test_widths_that_cannot_share_one_hash_are_refused(corpus):
     with pytest.raises(ValueError, match="divide"):
         collision_report(corpus.counts, [1000, 1024])
+
+
+def test_terms_are_hashed_after_they_are_counted(corpus):
+    plan = plan_of(term_buckets(corpus.counts))
+    assert plan.index("java_method") > plan.rindex("Exchange")
