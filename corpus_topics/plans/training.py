@@ -10,9 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpus_topics.config import TopicSettings, VocabularySettings
-from corpus_topics.operators.corpus import Corpus
+from corpus_topics.operators.corpus import Corpus, term_totals
+from corpus_topics.operators.lexicon import Lexicon
 from corpus_topics.operators.lookup import Lookup
-from corpus_topics.operators.vocabulary import build_vocabulary, count_vectors, summarize
+from corpus_topics.operators.tokens import occurrences
+from corpus_topics.operators.vocabulary import (
+    build_vocabulary,
+    choose_vocabulary,
+    count_vectors,
+    summarize,
+    token_vectors,
+)
 from corpus_topics.runtime import materialize
 from corpus_topics.topics.em import fit_em
 from corpus_topics.topics.evaluation import one_topic_log_likelihood
@@ -52,6 +60,19 @@ class TrainingSet:
         vocabulary = build_vocabulary(corpus, settings)
         return cls(materialize(count_vectors(corpus.counts, vocabulary)), vocabulary, corpus.n_docs)
 
+    @classmethod
+    def of_tokens(
+        cls,
+        tokens: DataFrame,
+        lexicon: Lexicon,
+        settings: VocabularySettings = VocabularySettings(),
+    ) -> TrainingSet:
+        """The same for an outside segmenter's tokens. Nothing of their size is stored."""
+        totals = term_totals(occurrences(tokens, lexicon))
+        vocabulary = Lookup.build(choose_vocabulary(totals, settings), "term")
+        vectors = materialize(token_vectors(tokens, vocabulary))
+        return cls(vectors.where(F.size("term_ids") > 0), vocabulary, vectors.count())
+
     def fit(self, settings: TopicSettings = TopicSettings()) -> Fit:
         """Learn topics with the optimizer that the settings name."""
         if settings.optimizer == "online":

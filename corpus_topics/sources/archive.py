@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from corpus_topics.filesystem import SharedPath
 from corpus_topics.operators.lexicon import Lexicon
+from corpus_topics.sinks.snapshots import MANIFEST
 from corpus_topics.sources.folders import ANY_FILE_AGE
 from corpus_topics.topics.model import TopicModel
 
@@ -70,8 +72,10 @@ class Archive:
         return Lexicon.parse(self.table("lexicon_lines"), self.table("word_lists"))
 
     def saved_model(self) -> TopicModel:
-        """The topic model that is stored with the archive."""
-        return TopicModel(self.table("model_terms"), self.table("model_docs"))
+        """The topic model that is stored with the archive, with its own priors if it has any."""
+        manifest = SharedPath(self.spark, f"{self.folder}/{MANIFEST}")
+        notes = json.loads(manifest.read_text())["notes"] if manifest.exists() else {}
+        return TopicModel.of_tables(self.table("model_terms"), self.table("model_docs"), notes)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

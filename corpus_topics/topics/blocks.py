@@ -2,8 +2,9 @@
 
 There are two kinds of row, each with pickled arrays for ``keys`` and ``values``:
 
-- a block: the ids and the count matrix of some thousand documents, and their topic counts;
-- a message: the ids of the terms in one ``term_range``, and a task's sums for them.
+- a block: the ids and the count matrix of some thousand documents, and their topic counts. The
+  first two never change, so a pass leaves them out and they are joined on again by ``number``;
+- a message: the ids of the terms in one ``term_range``, and the sums of task ``number`` for them.
 
 Packed like this, the JVM copies a row in one piece, and a matrix is laid out only once.
 """
@@ -16,12 +17,12 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 
 from corpus_topics.batches import from_matrix, slices, to_matrix
 from corpus_topics.topics.numerics import PAIRS_PER_SLICE, CountMatrix
 
-SCHEMA = "keys binary, values binary, term_range int, log_likelihood double"
+SCHEMA = "number int, keys binary, values binary, term_range int, log_likelihood double"
 UNPACKED_SCHEMA = "doc_id bigint, topic_counts array<double>"
 IS_BLOCK = "term_range IS NULL"
 IS_MESSAGE = "term_range IS NOT NULL"
@@ -33,10 +34,8 @@ Batches = Iterator[pa.RecordBatch]
 class TermSums:
     """Term factors and log-likelihood, summed over documents or over other tasks' messages."""
 
-    def __init__(
-        self, shape: tuple[int, int], dtype: np.dtype, messages: Iterable[pa.RecordBatch] = ()
-    ) -> None:
-        self.factors = np.zeros(shape, dtype)
+    def __init__(self, shape: tuple[int, int], messages: Iterable[pa.RecordBatch] = ()) -> None:
+        self.factors = np.zeros(shape)
         self.log_likelihood = 0.0
         for batch in messages:
             self.log_likelihood += sum(batch["log_likelihood"].to_pylist())
@@ -46,32 +45,37 @@ class TermSums:
     def messages(self) -> Batches:
         """The sums of the terms that occurred. The first message carries the log-likelihood."""
         seen = np.flatnonzero(self.factors[:, 0]).astype(np.int32)
-        ranges = seen // max(1, CELLS_PER_MESSAGE // self.factors.shape[1])
+        ranges = seen // terms_per_range(self.factors)
         for term_range in np.unique(ranges):
             ids = seen[ranges == term_range]
             carried = self.log_likelihood if term_range == ranges[0] else 0.0
-            yield _row(_dump(ids), _dump(self.factors[ids]), term_range, carried)
+            yield _row(_task(), _dump(ids), _dump(self.factors[ids]), term_range, carried)
 
 
-def pack(documents: Batches, known_terms: Broadcast, precision: type[np.floating]) -> Batches:
-    """Turn rows with a bag and ``topic_counts`` into blocks."""
-    for batch in slices(documents, "terms", PAIRS_PER_SLICE):
-        matrix = CountMatrix.of_bags(batch, known_terms.value, precision)
+def terms_per_range(term_side: np.ndarray) -> int:
+    """How many rows of a matrix of terms by topics go into one message."""
+    return max(1, CELLS_PER_MESSAGE // term_side.shape[1])
+
+
+def pack(documents: Batches, known_terms: Broadcast, n_tasks: int) -> Batches:
+    """Turn rows with a bag and ``topic_counts`` into blocks, numbered round the tasks."""
+    for place, batch in enumerate(slices(documents, "terms", PAIRS_PER_SLICE)):
+        matrix = CountMatrix.of_bags(batch, known_terms.value)
         if matrix.n_tokens.any():
             keys = batch["doc_id"].to_numpy(), vars(matrix.with_term_tiles())
             counts = to_matrix(batch["topic_counts"], len(batch["topic_counts"][0]))
-            yield _row(_dump(keys), _dump(counts.astype(precision)))
+            yield _row(place * n_tasks + _task(), _dump(keys), _dump(counts))
 
 
 def learn(blocks: Batches, probabilities: Broadcast, smoothing: float) -> Batches:
-    """Yield each block after one step, and then the messages with this task's term sums."""
-    sums = TermSums(probabilities.value.shape, probabilities.value.dtype)
+    """Yield each block's topic counts after one step, and then this task's term sums."""
+    sums = TermSums(probabilities.value.shape)
     for batch in blocks:
-        for place, (keys, counts) in enumerate(zip(batch["keys"], batch["values"])):
+        for number, keys, counts in zip(batch["number"], batch["keys"], batch["values"]):
             matrix, smoothed = CountMatrix(**_load(keys)[1]), _load(counts) + smoothing
             new_counts, log_likelihood = matrix.learn(probabilities.value, smoothed, sums.factors)
             sums.log_likelihood += log_likelihood
-            yield _row(batch["keys"].slice(place, 1), _dump(new_counts))
+            yield _row(number.as_py(), pa.nulls(1, pa.binary()), _dump(new_counts))
     yield from sums.messages()
 
 
@@ -87,10 +91,24 @@ def unpack(blocks: Batches) -> Batches:
 
 
 def _row(
-    keys: pa.Array, values: pa.Array, term_range: int | None = None, log_likelihood: float = 0.0
+    number: int,
+    keys: pa.Array,
+    values: pa.Array,
+    term_range: int | None = None,
+    log_likelihood: float = 0.0,
 ) -> pa.RecordBatch:
-    numbers = {"term_range": pa.array([term_range], pa.int32()), "log_likelihood": [log_likelihood]}
-    return pa.record_batch({"keys": keys, "values": values, **numbers})
+    columns = {
+        "number": pa.array([number], pa.int32()),
+        "keys": keys,
+        "values": values,
+        "term_range": pa.array([term_range], pa.int32()),
+        "log_likelihood": [log_likelihood],
+    }
+    return pa.record_batch(columns)
+
+
+def _task() -> int:
+    return TaskContext.get().partitionId()
 
 
 def _dump(value: object) -> pa.Array:

@@ -1,9 +1,9 @@
 """Expectation-maximisation for models whose term side is within the broadcast limit.
 
-The documents and their topic counts are partitioned once and never move again. An iteration
-broadcasts the term probabilities and makes one pass, in which each task updates its documents and
-adds up its own part of the new term counts. Only those parts travel, and their size follows the
-vocabulary and not the corpus. A term in a third of all rows costs no more than any other.
+The count matrices are laid out, stored and cached once, and never move again. An iteration
+broadcasts the term probabilities and makes one pass, in which each task updates its documents'
+topic counts and adds up its own part of the new term counts. Those parts follow the vocabulary in
+size and are summed in a tree. A term in a third of all rows costs no more than any other.
 """
 
 from __future__ import annotations
@@ -33,8 +33,10 @@ MAX_PAIRS_PER_TASK = 20_000_000
 # plans would also take Spark ever longer to plan.
 LINEAGE_DEPTH = 7
 
-# Beyond this total size, the tasks' parts are added up by a shuffle before they are fetched.
+# Beyond this total size, the tasks' parts are added up by shuffles before they are fetched. In each
+# of those, a range of terms is summed over this many senders.
 MAX_FETCH_BYTES = 256 * 2**20
+FAN_IN = 32
 
 
 @dataclass(frozen=True)
@@ -49,14 +51,12 @@ class _Pass:
 class BroadcastTraining:
     """The state of one training, which `close` releases."""
 
-    def __init__(
-        self, bags: DataFrame, start: TopicModel, priors: Priors, precision: type[np.floating]
-    ) -> None:
+    def __init__(self, bags: DataFrame, start: TopicModel, priors: Priors) -> None:
         self._spark = bags.sparkSession
         self._priors = priors
         table = start.terms.toArrow()
         self._terms = table["term"].combine_chunks()
-        self._term_counts = to_matrix(table["topic_counts"], start.n_topics).astype(precision)
+        self._term_counts = to_matrix(table["topic_counts"], start.n_topics)
         self._n_tasks = _task_count(bags)
         self._broadcasts: list[Broadcast] = []
         self._cached: DataFrame | None = None
@@ -64,8 +64,9 @@ class BroadcastTraining:
         self._n_iterations = 0
 
         documents = start.with_document_counts(bags).repartition(self._n_tasks, "doc_id")
-        pack = partial(blocks.pack, known_terms=self._broadcast(self._terms), precision=precision)
-        self._blocks = documents.mapInArrow(pack, blocks.SCHEMA)
+        pack = partial(blocks.pack, known_terms=self._broadcast(self._terms), n_tasks=self._n_tasks)
+        self._counts = materialize(documents.mapInArrow(pack, blocks.SCHEMA))
+        self._matrices = self._by_task(self._counts.select("number", "keys")).persist()
 
     def log_likelihood(self) -> float:
         """The log-likelihood of the corpus under the current counts."""
@@ -76,21 +77,34 @@ class BroadcastTraining:
         step, self._ahead = self._next_pass(), None
         self._drop_cache()
         self._cached, self._term_counts = step.cached_rows, step.term_counts
-        self._blocks = self._cached.where(blocks.IS_BLOCK)
+        self._counts = self._cached.where(blocks.IS_BLOCK)
         self._n_iterations += 1
         if self._n_iterations % LINEAGE_DEPTH == 0:
-            self._blocks = materialize(self._blocks)
-            self.close()
+            self._counts = materialize(self._counts)
+            self._drop_passes()
 
     def model(self) -> TopicModel:
         """The current counts, which can be read until the next `iterate` or `close`."""
-        counts = from_matrix(self._term_counts.astype(np.float64))
+        counts = from_matrix(self._term_counts)
         terms = pa.table({"term": self._terms, "topic_counts": counts})
-        documents = self._blocks.mapInArrow(blocks.unpack, blocks.UNPACKED_SCHEMA)
+        documents = self._blocks().mapInArrow(blocks.unpack, blocks.UNPACKED_SCHEMA)
         return TopicModel(self._spark.createDataFrame(terms), documents, self._priors)
 
     def close(self) -> None:
-        """Free the cached rows, and the broadcasts from which lost rows would be rebuilt."""
+        """Free all that the training holds on the executors."""
+        self._drop_passes()
+        self._matrices.unpersist()
+
+    def _by_task(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self._n_tasks, "number")
+
+    def _blocks(self) -> DataFrame:
+        """The cached matrices with their current topic counts, which come to them."""
+        counts = self._by_task(self._counts.select("number", "values"))
+        return self._matrices.join(counts.hint("shuffle_hash"), "number")
+
+    def _drop_passes(self) -> None:
+        """Free the passes' rows, and the broadcasts from which lost rows would be rebuilt."""
         if self._ahead is not None:
             self._ahead.cached_rows.unpersist()
         self._drop_cache()
@@ -107,13 +121,18 @@ class BroadcastTraining:
         probabilities = smoothed_probabilities(self._term_counts, self._priors.topic_smoothing)
         shared, smoothing = self._broadcast(probabilities), self._priors.document_smoothing
         learn = partial(blocks.learn, probabilities=shared, smoothing=smoothing)
-        rows = self._blocks.mapInArrow(learn, blocks.SCHEMA).persist()
-
-        add_up = partial(blocks.TermSums, probabilities.shape, probabilities.dtype)
-        messages = rows.where(blocks.IS_MESSAGE)
-        if self._n_tasks * probabilities.nbytes > MAX_FETCH_BYTES:
-            by_range = messages.repartition("term_range")
-            messages = by_range.mapInArrow(lambda parts: add_up(parts).messages(), blocks.SCHEMA)
+        rows = self._blocks().mapInArrow(learn, blocks.SCHEMA).persist()
+
+        add_up = partial(blocks.TermSums, probabilities.shape)
+        messages, n_senders = rows.where(blocks.IS_MESSAGE), self._n_tasks
+        n_ranges = math.ceil(len(probabilities) / blocks.terms_per_range(probabilities))
+        sender = F.col("number")
+        while n_senders > 1 and n_senders * probabilities.nbytes > MAX_FETCH_BYTES:
+            n_senders = math.ceil(n_senders / FAN_IN)
+            reducer = (sender / FAN_IN).cast("int") * n_ranges + F.col("term_range")
+            dealt = messages.repartitionById(n_senders * n_ranges, reducer)
+            messages = dealt.mapInArrow(lambda parts: add_up(parts).messages(), blocks.SCHEMA)
+            sender = F.floor(F.col("number") / n_ranges)
         sums = add_up(messages.toArrow().to_batches())
         return _Pass(sums.log_likelihood, rows, sums.factors * probabilities)
 

@@ -11,7 +11,6 @@ import logging
 from contextlib import closing
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,24 +55,17 @@ class EmResult:
 
 
 def fit_em(vectors: DataFrame, vocabulary: Lookup, settings: TopicSettings) -> EmResult:
-    """Learn topics from stored count vectors, from a start that depends only on the seed.
-
-    After a random start the last digits mean nothing, so this computes in single precision.
-    """
+    """Learn topics from stored count vectors, from a start that depends only on the seed."""
     # Training only compares terms, so it can take their ids in their place.
     bags = vectors.withColumnRenamed("term_ids", "terms")
-    result = continue_em(bags, _random_model(vocabulary, settings), settings, precision=np.float32)
+    result = continue_em(bags, _random_model(vocabulary, settings), settings)
     terms = decode_terms(result.model.terms.withColumnRenamed("term", "term_id"), vocabulary)
     model = TopicModel(terms, result.model.documents, settings.priors)
     return EmResult(model, result.log_likelihoods, result.converged)
 
 
 def continue_em(
-    bags: DataFrame,
-    start: TopicModel,
-    settings: TopicSettings,
-    tolerance: float = 0,
-    precision: type[np.floating] = np.float64,
+    bags: DataFrame, start: TopicModel, settings: TopicSettings, tolerance: float = 0
 ) -> EmResult:
     """Train on from a model's counts, which are only read.
 
@@ -85,7 +77,6 @@ def continue_em(
         settings: The priors, the most iterations to run, and where and how often to checkpoint.
         tolerance: Stop after the first iteration that changes the log-likelihood by less than
             this fraction of its previous magnitude.
-        precision: The numbers in which a model is broadcast. Single ones halve all traffic.
     """
     if start.term_lookup.n_rows and start.n_topics != settings.n_topics:
         raise ValueError(f"the model has {start.n_topics} topics, not {settings.n_topics}")
@@ -94,7 +85,7 @@ def continue_em(
     start, curve = _last_checkpoint(checkpoints, settings.iterations) or (start, [])
 
     if start.term_lookup.is_small:
-        training = BroadcastTraining(bags, start, settings.priors, precision)
+        training = BroadcastTraining(bags, start, settings.priors)
     else:
         training = JoinTraining(bags, start, settings.priors)
     with closing(training):

@@ -19,7 +19,9 @@ def weigh_occurrences(bags: DataFrame, model: TopicModel, how: str) -> DataFrame
 
     With `how` as 'inner' terms that the model lacks go; with 'left' they stay, with a null.
     """
-    smoothing = model.priors.document_smoothing
+    # The counts that an online model has for a document hold their prior already.
+    has_prior = F.lit(model.optimizer == "online") & (F.col("topic_counts")[0] > 0)
+    smoothing = F.when(has_prior, 0.0).otherwise(model.document_smoothing)
     mixture = scaled_to(F.transform("topic_counts", lambda count: count + smoothing), 1.0)
     documents = model.with_document_counts(bags).withColumn("mixture", mixture)
     return model.term_probabilities().join(unpack_bags(documents.drop("topic_counts")), how)

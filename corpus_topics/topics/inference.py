@@ -33,7 +33,7 @@ class TopicInference:
         if model.term_lookup.is_small:
             table = model.terms.toArrow()
             counts = to_matrix(table["topic_counts"], model.n_topics)
-            probabilities = smoothed_probabilities(counts, model.priors.topic_smoothing)
+            probabilities = smoothed_probabilities(counts, model.topic_smoothing)
             context = model.terms.sparkSession.sparkContext
             self._shared = context.broadcast((table["term"].combine_chunks(), probabilities))
 
@@ -61,7 +61,7 @@ class TopicInference:
 
     def _by_broadcast(self, bags: DataFrame) -> DataFrame:
         shared, iterations = self._shared, self._iterations
-        smoothing = self._model.priors.document_smoothing
+        smoothing = self._model.document_smoothing
 
         def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for batch in slices(batches, "terms", PAIRS_PER_SLICE):
@@ -74,7 +74,7 @@ class TopicInference:
         return replace_columns(bags, BAG_COLUMNS, produced, infer)
 
     def _by_join(self, bags: DataFrame) -> DataFrame:
-        smoothing = self._model.priors.document_smoothing
+        smoothing = self._model.document_smoothing
         zeros = zero_counts(self._model.n_topics)
 
         def step(counts: Column, _: Column) -> Column:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,25 +27,36 @@ class TopicModel:
     Attributes:
         terms: One row of ``term`` and ``topic_counts`` per vocabulary term.
         documents: One row of ``doc_id`` and ``topic_counts`` per training document.
-        em_priors: The priors of the expectation-maximisation that left the counts, if known.
+        own_priors: The priors of the training that left the counts, if known.
+        optimizer: That of the training, ``em`` or ``online``.
     """
 
     terms: DataFrame
     documents: DataFrame
-    em_priors: Priors | None = None
+    own_priors: Priors | None = None
+    optimizer: str = "em"
 
     @classmethod
     def load(cls, snapshot: Snapshot) -> TopicModel:
         """The model that `save` put in a snapshot."""
-        priors = snapshot.notes.get("em_priors")
         terms, documents = snapshot.read(TERMS_TABLE), snapshot.read(DOCUMENTS_TABLE)
-        return cls(terms, documents, priors and Priors(**priors))
+        return cls.of_tables(terms, documents, snapshot.notes)
+
+    @classmethod
+    def of_tables(
+        cls, terms: DataFrame, documents: DataFrame, notes: Mapping[str, Any]
+    ) -> TopicModel:
+        """A model from its two tables, and from what `save` noted beside them, if anything."""
+        optimizer = notes.get("optimizer", cls.optimizer)
+        priors = notes.get(f"{optimizer}_priors")
+        return cls(terms, documents, priors and Priors(**priors), optimizer)
 
     def save(self, snapshot: Snapshot) -> TopicModel:
         """Write both tables to a snapshot, and return the model as read back."""
         snapshot.write(TERMS_TABLE, self.terms.select("term", "topic_counts"))
         snapshot.write(DOCUMENTS_TABLE, self.documents.select("doc_id", "topic_counts"))
-        snapshot.notes["em_priors"] = self.em_priors and asdict(self.em_priors)
+        snapshot.notes["optimizer"] = self.optimizer
+        snapshot.notes[f"{self.optimizer}_priors"] = self.own_priors and asdict(self.own_priors)
         return self.load(snapshot)
 
     @cached_property
@@ -55,8 +68,18 @@ class TopicModel:
 
     @property
     def priors(self) -> Priors:
-        """The priors that smooth the counts: the model's own, or the defaults for its size."""
-        return self.em_priors or TopicSettings(self.n_topics).priors
+        """The model's own priors, or the defaults for its size and optimizer."""
+        return self.own_priors or TopicSettings(self.n_topics, optimizer=self.optimizer).priors
+
+    @property
+    def topic_smoothing(self) -> float:
+        """What to add to each term count. Those of an online model hold their prior already."""
+        return self.priors.topic_smoothing if self.optimizer == "em" else 0.0
+
+    @property
+    def document_smoothing(self) -> float:
+        """What to add to a document's topic counts while they are inferred."""
+        return self.priors.document_smoothing if self.optimizer == "em" else self.priors.document
 
     @cached_property
     def term_lookup(self) -> Lookup:
@@ -65,7 +88,7 @@ class TopicModel:
 
     def term_probabilities(self) -> Lookup:
         """Each ``term`` with its smoothed ``probabilities`` in the topics."""
-        smoothing = self.priors.topic_smoothing
+        smoothing = self.topic_smoothing
         totals = self.terms.agg(sum_per_topic("topic_counts", self.n_topics)).first()[0]
         wholes = F.lit([(total or 0.0) + smoothing * self.term_lookup.n_rows for total in totals])
         shares = F.zip_with("topic_counts", wholes, lambda n, whole: (n + smoothing) / whole)

@@ -27,7 +27,7 @@ Tile = tuple[np.ndarray, np.ndarray, np.ndarray]
 def smoothed_probabilities(term_counts: np.ndarray, smoothing: float) -> np.ndarray:
     """Turn a matrix of terms by topics into each topic's distribution over the terms."""
     smoothed = term_counts + smoothing
-    smoothed /= smoothed.sum(axis=0, dtype=np.float64).astype(smoothed.dtype)
+    smoothed /= smoothed.sum(axis=0)
     return smoothed
 
 
@@ -47,16 +47,14 @@ class CountMatrix:
     by_term: list[Tile]
 
     @classmethod
-    def of_bags(
-        cls, bags: pa.RecordBatch, known_terms: pa.Array, precision: type[np.floating] = np.float64
-    ) -> CountMatrix:
+    def of_bags(cls, bags: pa.RecordBatch, known_terms: pa.Array) -> CountMatrix:
         """The matrix over the known terms. Other terms are left out."""
         ids = positions(bags["terms"].flatten(), known_terms)
         documents = list_owners(bags["terms"])[ids >= 0]
         terms = np.pad(ids[ids >= 0], (0, 1))
         counts = np.pad(bags["term_counts"].flatten().to_numpy()[ids >= 0], (0, 1))
         tiles = [
-            (rows, terms[entries], counts[entries].astype(precision))
+            (rows, terms[entries], counts[entries].astype(np.float64))
             for rows, entries in _tiles(np.bincount(documents, minlength=len(bags)))
         ]
         return cls(np.bincount(documents, counts[:-1], len(bags)), tiles, [])

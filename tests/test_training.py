@@ -1,5 +1,6 @@
 """Training and inference, against plain loops and on corpora with planted topics."""
 
+from contextlib import closing
 from dataclasses import replace
 
 import numpy as np
@@ -88,13 +89,34 @@ def test_training_on_equals_a_plain_loop(bags, saved, either_strategy):
     assert_equals_plain_training(continue_em(bags, saved, replace(SETTINGS, iterations=2)), 2)
 
 
-def test_many_tasks_whose_sums_meet_in_a_shuffle_give_the_same(bags, saved, monkeypatch):
+def test_many_tasks_whose_sums_meet_in_a_tree_give_the_same(bags, saved, monkeypatch):
     monkeypatch.setattr(broadcast_training, "MAX_PAIRS_PER_TASK", 100)
     monkeypatch.setattr(broadcast_training, "MAX_FETCH_BYTES", 0)
+    monkeypatch.setattr(broadcast_training, "FAN_IN", 2)
     monkeypatch.setattr(blocks, "CELLS_PER_MESSAGE", 40)
     assert_equals_plain_training(continue_em(bags, saved, replace(SETTINGS, iterations=2)), 2)
 
 
+def test_a_pass_caches_no_count_matrix_and_has_more_reducers_for_more_tasks(
+    spark, bags, saved, monkeypatch
+):
+    frame, widths = type(bags), []
+    deal = frame.repartitionById
+
+    def watched(rows, n_partitions, key):
+        widths.extend([n_partitions] if "term_range" in rows.columns else [])
+        return deal(rows, n_partitions, key)
+
+    monkeypatch.setattr(frame, "repartitionById", watched)
+    monkeypatch.setattr(broadcast_training, "_task_count", lambda _: 9)
+    monkeypatch.setattr(broadcast_training, "MAX_FETCH_BYTES", 0)
+    monkeypatch.setattr(broadcast_training, "FAN_IN", 3)
+    with closing(BroadcastTraining(bags, saved, SETTINGS.priors)) as training:
+        cached = training._next_pass().cached_rows.where(blocks.IS_BLOCK)
+        assert {row["keys"] for row in cached.collect()} == {None}
+    assert widths == [3, 1]
+
+
 def test_training_survives_the_loss_of_everything_cached(spark, bags, saved, monkeypatch):
     iterate = BroadcastTraining.iterate
 
@@ -144,6 +166,7 @@ def test_a_saved_model_reads_back_as_an_archive_and_keeps_its_priors(spark, save
     with output.new() as snapshot:
         saved.save(snapshot)
     assert TopicModel.load(output.current()).priors == SETTINGS.priors
+    assert Archive(spark, snapshot.path).saved_model().priors == SETTINGS.priors
     assert_counts(Archive(spark, snapshot.path).saved_model().terms, TERMS)
 
 
@@ -183,9 +206,24 @@ def test_planted_topics_are_found_and_their_likelihood_is_reported(planted, opti
     assert fit.log_likelihood() == pytest.approx(expected)
 
 
-def test_the_online_optimizer_refuses_topics_that_it_cannot_broadcast(planted, no_broadcast):
-    with pytest.raises(ValueError, match="broadcast"):
-        planted.fit(TopicSettings(optimizer="online"))
+def test_the_online_optimizer_takes_a_model_beyond_the_broadcast_limit(planted, no_broadcast):
+    settings = TopicSettings(n_topics=300, iterations=1, optimizer="online")
+    assert planted.fit(settings).model.n_topics == 300
+
+
+def test_an_online_model_keeps_its_priors_and_infers_with_them(spark, planted, tmp_path):
+    settings = TopicSettings(n_topics=3, optimizer="online", doc_prior=0.02, topic_prior=0.03)
+    with Output(spark, str(tmp_path)).new() as snapshot:
+        planted.fit(settings).model.save(snapshot)
+    model = Archive(spark, snapshot.path).saved_model()
+    assert (model.optimizer, model.priors) == ("online", settings.priors)
+
+    terms, documents = {term: np.array(counts) for term, counts in model.terms.collect()}, {}
+    new = {1: {"g0-1": 2, "g1-1": 1}}
+    for _ in range(20):
+        documents = em_step(new, terms, documents, 0.02, 0)[1]
+    inferred = TopicInference(model).topic_counts(bag_table(spark, new))
+    assert_counts(inferred.drop("n_tokens"), documents)
 
 
 def test_a_fresh_fit_depends_on_the_seed_but_not_on_the_partitioning(planted, monkeypatch):
