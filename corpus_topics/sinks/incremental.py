@@ -8,7 +8,7 @@ have grown to half its size, so a row is rewritten a logarithmic number of times
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import Protocol
 
@@ -60,12 +60,16 @@ class IncrementalTables:
     Attributes:
         merges: The names of the tables, each with the way in which it takes updates.
         max_layers: How many layers a read has to merge at most.
+        prune: Remove a layer that this very object wrote, once it has been folded and one more
+            update has given readers time to finish. Nothing else is ever removed.
     """
 
     spark: SparkSession
     folder: str
     merges: Mapping[str, Merge]
     max_layers: int = 16
+    prune: bool = False
+    _written: dict[str, SharedPath] = field(default_factory=dict, init=False, repr=False)
 
     def exists(self) -> bool:
         """Whether anything has been written."""
@@ -85,6 +89,9 @@ class IncrementalTables:
         """Apply an update to every table, all or nothing. The first one creates the tables."""
         latest = self._output.latest()
         kept, folded = self._split(self._layers(latest) if latest else [])
+        if self.prune:
+            for name in self._written.keys() - {layer.name for layer in (*kept, *folded)}:
+                self._written.pop(name).remove()
         notes = {
             "beneath": [layer.name for layer in kept],
             "batch_id": max(batch_id, latest.notes["batch_id"]) if latest else batch_id,
@@ -93,7 +100,15 @@ class IncrementalTables:
             for name in self.merges:
                 earlier = [layer.read(name) for layer in folded]
                 snapshot.write(name, self._merged(name, [*earlier, updates[name]]))
-            snapshot.notes["n_bytes"] = SharedPath(self.spark, snapshot.path).total_bytes()
+            made = SharedPath(self.spark, snapshot.path)
+            snapshot.notes["n_bytes"] = made.total_bytes()
+        if self.prune:
+            self._written[snapshot.name] = made
+
+    def superseded(self) -> list[str]:
+        """The folders of the finished layers that no read needs any more, whoever wrote them."""
+        needed = {layer.name for layer in self._layers(self._output.current())}
+        return [layer.path for layer in self._output.history() if layer.name not in needed]
 
     @property
     def _output(self) -> Output:

@@ -24,6 +24,7 @@ def start_daily_topics(
     inference: TopicInference,
     folder: str,
     interval: str | None = None,
+    prune: bool = False,
 ) -> StreamingQuery:
     """Count every valid save once, on the UTC day on which it happened.
 
@@ -43,7 +44,7 @@ def start_daily_topics(
         )
 
     totals = _totals(changes.sparkSession, folder)
-    return totals.follow(first_sightings(texts, "doc_id"), count, interval)
+    return totals.follow(first_sightings(texts, "doc_id"), count, interval, prune)
 
 
 def read_daily_topics(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Such state outgrows the heap, so it is kept in RocksDB unless the session says otherwise.
 STATE_ON_DISK = {
@@ -14,17 +12,26 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+TASK_GROUPS = 256
 
 
-def first_sightings(stream: DataFrame, *keys: str) -> DataFrame:
-    """One row for each key, in the first batch that holds it.
+def new_keys(stream: DataFrame, *keys: str) -> DataFrame:
+    """Each key once, in the first batch that holds it. This needs the output mode ``update``.
 
-    Spark shuffles every row of a stream before it drops duplicates. So each task first drops the
-    copies among its own rows, and a key with millions of copies cannot swamp a single task.
+    Spark would shuffle every row to drop duplicates, but it aggregates before the shuffle. So each
+    task sends a key once, and a key is new while the first batch that held it is also the last.
     """
+    stamped = stream.select(*keys, F.current_timestamp().alias("batch"))
+    seen = stamped.groupBy(*keys).agg((F.min("batch") == F.max("batch")).alias("is_new"))
+    return seen.where("is_new").select(*keys)
 
-    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
 
-    return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates(list(keys))
+def first_sightings(stream: DataFrame, *keys: str) -> DataFrame:
+    """One whole row for each key, in the first batch that holds it. The state holds only keys.
+
+    Copies are first dropped per group of tasks, so that a key with millions of them is spread out
+    and sends only a few to the task that owns it.
+    """
+    grouped = stream.withColumn("_task_group", F.spark_partition_id() % TASK_GROUPS)
+    thinned = grouped.dropDuplicates([*keys, "_task_group"]).drop("_task_group")
+    return thinned.dropDuplicates(list(keys))

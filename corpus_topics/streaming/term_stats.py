@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from corpus_topics.operators.tokens import occurrences
-from corpus_topics.streaming.state import first_sightings
+from corpus_topics.streaming.state import new_keys
 from corpus_topics.streaming.totals import RunningTotals
 
 
-def start_term_stats(tokens: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_term_stats(
+    tokens: DataFrame, folder: str, interval: str | None = None, prune: bool = False
+) -> StreamingQuery:
     """Count each token towards ``n``, and each new pair of document and term towards ``df``.
 
     A document's tokens may come in any batches, so the stream's state holds every pair seen. It is
     keyed by both, which spreads frequent terms as well as long documents.
     """
     terms = occurrences(tokens)
-    new_pairs = first_sightings(terms.drop("tf"), "doc_id", "term")
+    new_pairs = new_keys(terms, "doc_id", "term")
     increments = terms.select("term", F.lit(1).alias("n"), F.lit(0).alias("df")).unionByName(
         new_pairs.select("term", F.lit(0).alias("n"), F.lit(1).alias("df"))
     )
@@ -26,7 +28,7 @@ def start_term_stats(tokens: DataFrame, folder: str, interval: str | None = None
     def count(batch: DataFrame) -> DataFrame:
         return batch.groupBy("term").agg(F.sum("n").alias("n"), F.sum("df").alias("df"))
 
-    return _totals(tokens.sparkSession, folder).follow(increments, count, interval)
+    return _totals(tokens.sparkSession, folder).follow(increments, count, interval, prune)
 
 
 def read_term_stats(spark: SparkSession, folder: str) -> DataFrame:

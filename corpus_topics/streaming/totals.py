@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from corpus_topics.runtime import default_settings
+from corpus_topics.runtime import default_settings, releasing_intermediates
 from corpus_topics.sinks.incremental import AddBy, IncrementalTables
 from corpus_topics.streaming.launch import launch
 from corpus_topics.streaming.state import STATE_ON_DISK
@@ -27,16 +28,23 @@ class RunningTotals:
         return self._tables.read("totals")
 
     def follow(
-        self, stream: DataFrame, count: Callable[[DataFrame], DataFrame], interval: str | None
+        self,
+        stream: DataFrame,
+        count: Callable[[DataFrame], DataFrame],
+        interval: str | None,
+        prune: bool = False,
     ) -> StreamingQuery:
-        """Add what `count` makes of each batch of a stream."""
+        """Add what `count` makes of each batch of a stream. For `prune` see `IncrementalTables`."""
+        tables = replace(self._tables, prune=prune)
 
+        @releasing_intermediates()
         def add(batch: DataFrame, batch_id: int) -> None:
-            if self._tables.has_batch(batch_id):
+            if tables.has_batch(batch_id):
                 # The totals have this batch, but the stream's state only commits if it is read.
                 batch.write.format("noop").mode("append").save()
             else:
-                self._tables.update(batch_id, totals=count(batch))
+                tables.update(batch_id, totals=count(batch))
 
         with default_settings(stream.sparkSession, STATE_ON_DISK):
-            return launch(stream.writeStream.foreachBatch(add), self._tables.folder, interval)
+            writer = stream.writeStream.outputMode("update").foreachBatch(add)
+            return launch(writer, tables.folder, interval)

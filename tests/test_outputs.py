@@ -52,3 +52,17 @@ def test_small_updates_are_folded_without_rewriting_a_large_table(spark, tmp_pat
         tables.update(rows=spark.range(0, n_rows, 1, 1).withColumn("version", F.lit(version)))
     assert Output(spark, str(tmp_path)).current().notes["beneath"] == ["v000001"]
     assert_rows(tables.read("rows").groupBy("version").count(), [(0, 19_998), (1, 1), (2, 1)])
+
+
+def test_pruning_removes_only_superseded_layers_of_the_same_run(spark, tmp_path):
+    def tables(prune):
+        return IncrementalTables(spark, str(tmp_path), {"rows": AddBy(())}, 1, prune)
+
+    one = spark.range(1, 2, 1, 1)
+    tables(prune=True).update(rows=one)
+    running = tables(prune=True)
+    for _ in range(4):
+        running.update(rows=one)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["v000001", "v000004", "v000005"]
+    assert running.superseded() == [f"{tmp_path}/v000004", f"{tmp_path}/v000001"]
+    assert_rows(running.read("rows"), [(5,)])
