@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from corpus_topics.cli import query, stream, tag_folder
+from corpus_topics.sinks.search_server import RecordsRefused
 
 # Each module has `add_arguments`, and `prepare`, which checks the options and returns the job.
 COMMANDS = {"tag-folder": tag_folder, "query": query, "stream": stream}
@@ -33,4 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("corpus_topics").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"corpus-topics {options.command}")
-    job(builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate())
+    try:
+        job(builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate())
+    except RecordsRefused as error:
+        parser.exit(1, f"the search index is incomplete: {error}\n")

@@ -11,6 +11,8 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from corpus_topics import queries
+from corpus_topics.cli import text_options
+from corpus_topics.runtime import releasing_intermediates
 from corpus_topics.sinks.snapshots import publish
 
 
@@ -26,14 +28,27 @@ def add_arguments(parser: argparse.ArgumentParser) -> None:
             required=True,
             help="a shared folder, for the 'result' and whatever else the query has 'stored'",
         )
+        parameters = inspect.signature(function).parameters
+        if "host" in parameters:
+            command.add_argument("--host", required=True, help="the search server")
+            command.add_argument("--port", type=int, default=parameters["port"].default)
+        if "index" in parameters:
+            command.add_argument("--index", default=parameters["index"].default)
+        if "config" in parameters:
+            text_options.add_arguments(command)
         command.set_defaults(query=function)
 
 
 def prepare(options: argparse.Namespace) -> Callable[[SparkSession], None]:
     """The job that the options ask for."""
-    stores = "output" in inspect.signature(options.query).parameters
-    keywords = {"output": f"{options.output}/stored"} if stores else {}
+    parameters = inspect.signature(options.query).parameters
+    keywords = {name: vars(options)[name] for name in parameters.keys() & {"host", "port", "index"}}
+    if "output" in parameters:
+        keywords["output"] = f"{options.output}/stored"
+    if "config" in parameters:
+        keywords["config"] = text_options.applied_to(parameters["config"].default, options)
 
+    @releasing_intermediates()
     def job(spark: SparkSession) -> None:
         result = options.query(spark, options.tables, **keywords)
         publish(result, f"{options.output}/result").show()

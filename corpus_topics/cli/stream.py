@@ -38,6 +38,8 @@ def add_arguments(parser: argparse.ArgumentParser) -> None:
         add("--inbox", required=True, help="the folder in which the input arrives")
         add("--output", required=True, help="a shared folder for the output and the progress")
         add("--interval", help="between batches, such as '1 minute'; default: catch up and stop")
+        if start is not _ingest:
+            add("--prune", action="store_true", help="remove this run's own superseded layers")
         if needs_tables:
             add("--tables", required=True, help="the archive with the word lists and the model")
 
@@ -55,13 +57,13 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> StreamingQuery:
 def _term_stats(spark: SparkSession, options: argparse.Namespace) -> StreamingQuery:
     """Count terms and their documents in arriving Parquet files of tokens."""
     tokens = watch_table(spark, "doc_tokens", options.inbox)
-    return start_term_stats(tokens, options.output, options.interval)
+    return start_term_stats(tokens, options.output, options.interval, options.prune)
 
 
 def _index_updates(spark: SparkSession, options: argparse.Namespace) -> StreamingQuery:
     """Update the stored search records from arriving Parquet files of changes."""
     tagger = SavedModelTagger.of_archive(Archive(spark, options.tables))
-    store = RecordStore(spark, options.output, tagger)
+    store = RecordStore(spark, options.output, tagger, options.prune)
     changes = watch_table(spark, "doc_changes", options.inbox)
     return start_index_updates(changes, store, options.interval)
 
@@ -71,4 +73,6 @@ def _daily_topics(spark: SparkSession, options: argparse.Namespace) -> Streaming
     archive = Archive(spark, options.tables)
     segmenter, inference = Segmenter(archive.lexicon()), TopicInference(archive.saved_model())
     changes = watch_table(spark, "doc_changes", options.inbox)
-    return start_daily_topics(changes, segmenter, inference, options.output, options.interval)
+    return start_daily_topics(
+        changes, segmenter, inference, options.output, options.interval, options.prune
+    )

@@ -12,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from corpus_topics.cli import text_options
 from corpus_topics.config import (
     HASH_WIDTH,
     KeywordSettings,
@@ -22,7 +23,7 @@ from corpus_topics.config import (
 )
 from corpus_topics.plans.folder_run import FolderRun
 from corpus_topics.sinks.bulk_files import DEFAULT_INDEX
-from corpus_topics.sinks.search_server import SearchServer, load_index
+from corpus_topics.sinks.search_server import SearchServer, load_index, require_accepted
 from corpus_topics.sources.extraction import READERS, FileFormats
 from corpus_topics.sources.formats.converter import Converter
 from corpus_topics.sources.word_files import read_lexicon_files
@@ -47,7 +48,9 @@ def add_arguments(parser: argparse.ArgumentParser) -> None:
         metavar=("EXTENSION", "COMMAND"),
         help="pipe such files through a program on the executors, as in: doc 'catdoc -w -d utf-8'",
     )
+    add("--convert-timeout", type=float, help="seconds after which such a file is 'timed_out'")
 
+    text_options.add_arguments(parser)
     add = parser.add_argument_group("terms").add_argument
     add("--pos-classes", default="na", help="first letters of the tags to keep; '' keeps all words")
     add("--vocabulary-size", type=int, default=VocabularySettings.size, help="-1 takes all terms")
@@ -75,32 +78,40 @@ def add_arguments(parser: argparse.ArgumentParser) -> None:
     add("--index", default=DEFAULT_INDEX, help="the search index; default: %(default)s")
     add("--search-host", help="also send the records to this search server")
     add("--search-port", type=int, default=SearchServer.port, help="default: %(default)s")
-    return parser
 
 
 def prepare(options: argparse.Namespace) -> Callable[[SparkSession], None]:
     """The job that the options ask for."""
-    return partial(_run, options=options, config=_config(options))
+    return partial(_run, options=options, config=_config(options), formats=_formats(options))
 
 
-def _run(spark: SparkSession, options: argparse.Namespace, config: TaggingConfig) -> None:
+def _run(
+    spark: SparkSession, options: argparse.Namespace, config: TaggingConfig, formats: FileFormats
+) -> None:
     lexicon = read_lexicon_files(spark, options.lexicon, options.stop_words, options.user_words)
-    converters = {name: Converter(tuple(shlex.split(line))) for name, line in options.convert}
-    formats = FileFormats({**READERS, **converters}, tuple(options.encodings), options.ignore_case)
     run = FolderRun(spark, options.input, lexicon, options.output, config, formats, options.index)
     records = run.finish()
     run.report().read("summary").show()
     run.report().read("labels").orderBy("topic").show(options.topics, truncate=False)
     if options.search_host:
         server = SearchServer(options.search_host, options.search_port)
-        load_index(records, server, options.index).groupBy("outcome").count().show()
+        outcomes = require_accepted(load_index(records, server, options.index))
+        outcomes.groupBy("outcome").count().show()
+
+
+def _formats(options: argparse.Namespace) -> FileFormats:
+    converters = {
+        extension: Converter(tuple(shlex.split(command)), options.convert_timeout)
+        for extension, command in options.convert
+    }
+    return FileFormats({**READERS, **converters}, tuple(options.encodings), options.ignore_case)
 
 
 def _config(options: argparse.Namespace) -> TaggingConfig:
     def given(value: float) -> float | None:
         return None if value == AUTOMATIC else value
 
-    return TaggingConfig(
+    config = TaggingConfig(
         terms=TermFilter(pos_classes=tuple(options.pos_classes) or None),
         vocabulary=VocabularySettings(given(options.vocabulary_size), options.min_count),
         topics=TopicSettings(
@@ -116,3 +127,4 @@ def _config(options: argparse.Namespace) -> TaggingConfig:
         keywords=KeywordSettings(hash_width=None if options.exact_terms else HASH_WIDTH),
         keep_untagged=options.keep_untagged,
     )
+    return text_options.applied_to(config, options)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from corpus_topics.functions.titles import TITLE_NOISE, TITLE_RULES, TitleRule
+
 OPTIMIZERS = ("em", "online")
 HASH_WIDTH = 2**18
 
@@ -133,12 +135,29 @@ class KeywordSettings:
         _require_positive(self, "own_terms", "topic_terms", "max_keywords", "hash_width")
 
 
+@dataclass(frozen=True)
+class TitleSettings:
+    """How a document's title is found.
+
+    Attributes:
+        rules: The first of them that matches gives the title.
+        noise: Strings that are then deleted from it, one after another.
+    """
+
+    rules: tuple[TitleRule, ...] = TITLE_RULES
+    noise: tuple[str, ...] = TITLE_NOISE
+
+
 @dataclass(frozen=True)
 class TaggingConfig:
     """Everything that decides the records of a tagging run.
 
     Attributes:
         keep_untagged: Keep documents without a vocabulary term, with a null topic and rate.
+        weigh_readings: Segment coarsely: weigh overlapping words against each other, and join a
+            number with its measure word. By default the longest word from the left wins.
+        stop_percent: Also treat as stop words the terms that this percentage of the documents or
+            more hold. Finding them takes one more pass of segmentation.
     """
 
     terms: TermFilter = TermFilter()
@@ -146,3 +165,9 @@ class TaggingConfig:
     topics: TopicSettings = TopicSettings()
     keywords: KeywordSettings = KeywordSettings()
     keep_untagged: bool = False
+    titles: TitleSettings = TitleSettings()
+    weigh_readings: bool = False
+    stop_percent: int | None = None
+
+    def __post_init__(self) -> None:
+        _require_positive(self, "stop_percent")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpus_topics.config import KeywordSettings
+from corpus_topics.config import KeywordSettings, TitleSettings
 from corpus_topics.functions.keywords import comma_joined, no_terms, pick_keywords
 from corpus_topics.operators.buckets import hashed_top_terms
 from corpus_topics.operators.corpus import Corpus
@@ -54,12 +54,14 @@ def flatten_tags(tags: DataFrame) -> DataFrame:
     return tags.select("doc_id", *joined, "topic", "rate")
 
 
-def assemble_records(documents: DataFrame, tags: DataFrame) -> DataFrame:
+def assemble_records(
+    documents: DataFrame, tags: DataFrame, titles: TitleSettings = TitleSettings()
+) -> DataFrame:
     """Title the documents that have tags, and join the tags to them.
 
     Content is by far the widest column, so this join comes last and is the only one that moves it.
     """
-    return with_titles(documents).join(flatten_tags(tags), "doc_id")
+    return with_titles(documents, titles.rules, titles.noise).join(flatten_tags(tags), "doc_id")
 
 
 def keyword_facets(tags: DataFrame, facet: str) -> DataFrame:

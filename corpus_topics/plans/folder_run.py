@@ -18,11 +18,10 @@ from corpus_topics.operators.lexicon import Lexicon
 from corpus_topics.operators.lookup import Lookup
 from corpus_topics.operators.ranking import number_rows
 from corpus_topics.operators.records import assemble_records
-from corpus_topics.operators.segmentation import Segmenter
 from corpus_topics.operators.vocabulary import choose_vocabulary, count_vectors
-from corpus_topics.plans.tagging import RECORD_COLUMNS, tag_corpus
+from corpus_topics.plans.tagging import RECORD_COLUMNS, segment, tag_corpus
 from corpus_topics.plans.training import TrainingSet
-from corpus_topics.runtime import fingerprint
+from corpus_topics.runtime import fingerprint, releasing_intermediates
 from corpus_topics.sinks.bulk_files import DEFAULT_INDEX, write_bulk_files
 from corpus_topics.sinks.snapshots import Output, Snapshot
 from corpus_topics.sources.extraction import FileFormats, extract_texts, loss_report
@@ -45,7 +44,8 @@ class FolderRun:
     where it was, a finished one does nothing, and a change redoes just what depends on it.
 
     Attributes:
-        source: A glob of files or folders, or a table as `scan_files` returns.
+        source: A glob of files or folders, or a table as `extract_texts` takes. Named files count
+            as changed by their size and date, and those in a table also by their content.
         documents_per_part: Records are written in parts of this size, each a stage of its own.
     """
 
@@ -82,16 +82,20 @@ class FolderRun:
 
         def write(snapshot: Snapshot) -> None:
             texts = extracted.read("texts").where(F.col("status") == "ok").select("path", "text")
-            documents = snapshot.write("documents", prepare(number_rows(texts, ["path"], "doc_id")))
-            segmenter = Segmenter(self.lexicon, self.config.terms)
-            bags = segmenter.bags(documents.select("doc_id", "content"), "content")
+            numbers = Lookup.measure(number_rows(texts.select("path"), ["path"], "doc_id"), "path")
+            # In this order, a part's documents can be read from each file without the others.
+            numbered = numbers.join(texts).sortWithinPartitions("doc_id")
+            documents = snapshot.write("documents", prepare(numbered))
+            contents = documents.select("doc_id", "content")
+            bags = segment(contents, self.lexicon, self.config, "content")
             counts = unpack_bags(snapshot.write("terms", bags))
             chosen = choose_vocabulary(term_totals(counts), self.config.vocabulary)
             vocabulary = Lookup.measure(snapshot.write("vocabulary", chosen), "term")
             snapshot.write("vectors", count_vectors(counts, vocabulary))
             snapshot.notes["n_docs"] = documents.count()
 
-        settings = (self.config.terms, self.config.vocabulary)
+        config = self.config
+        settings = (config.terms, config.vocabulary, config.weigh_readings, config.stop_percent)
         return self._stage("corpus", write, extracted.id, self._lexicon_fingerprint, settings)
 
     def train(self) -> Snapshot:
@@ -136,11 +140,11 @@ class FolderRun:
         def write(snapshot: Snapshot) -> None:
             in_part = F.col("doc_id").between(part * size, (part + 1) * size - 1)
             documents = self.build_corpus().read("documents").where(in_part)
-            records = assemble_records(documents, tagged.read("tags"))
+            records = assemble_records(documents, tagged.read("tags"), self.config.titles)
             record_id = F.col("path").alias("record_id")
             snapshot.write("records", records.select(record_id, *RECORD_COLUMNS))
 
-        return self._stage(f"records/part-{part:05d}", write, tagged.id, size)
+        return self._stage(f"records/part-{part:05d}", write, tagged.id, size, self.config.titles)
 
     def write_records(self) -> DataFrame:
         """Store all parts, and return their records. A file's whole path is its ``record_id``."""
@@ -156,7 +160,7 @@ class FolderRun:
         def write(snapshot: Snapshot) -> None:
             write_bulk_files(records, snapshot, self.index)
 
-        return self._stage("export", write, self.tag().id, self.index)
+        return self._stage("export", write, self.tag().id, self.config.titles, self.index)
 
     @cached_property
     def _files(self) -> DataFrame:
@@ -164,7 +168,7 @@ class FolderRun:
 
     @cached_property
     def _files_fingerprint(self) -> str:
-        return fingerprint(self._files.drop("content"))
+        return fingerprint(self._files)
 
     @cached_property
     def _lexicon_fingerprint(self) -> str:
@@ -184,7 +188,7 @@ class FolderRun:
             if snapshot is not None and snapshot.notes["made_from"] == repr(inputs):
                 logger.info("reusing %s", snapshot.path)
             else:
-                with output.new(made_from=repr(inputs)) as snapshot:
+                with output.new(made_from=repr(inputs)) as snapshot, releasing_intermediates():
                     logger.info("writing %s", snapshot.path)
                     write(snapshot)
             self._stages[name] = snapshot

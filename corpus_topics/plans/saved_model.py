@@ -2,55 +2,93 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpus_topics.config import KeywordSettings, TermFilter
+from corpus_topics.config import TaggingConfig
 from corpus_topics.operators.changes import latest_per_path
 from corpus_topics.operators.corpus import Corpus, unpack_bags
 from corpus_topics.operators.documents import drop_empty, prepare
 from corpus_topics.operators.lexicon import Lexicon
+from corpus_topics.operators.lookup import Lookup
 from corpus_topics.operators.records import assemble_records, with_keywords
 from corpus_topics.operators.segmentation import Segmenter
 from corpus_topics.operators.weights import TfIdf, top_terms
 from corpus_topics.runtime import materialize
 from corpus_topics.sinks.bulk_files import RECORD_FIELDS
+from corpus_topics.sinks.snapshots import Snapshot
 from corpus_topics.sources.archive import Archive
 from corpus_topics.topics.inference import TopicInference
 from corpus_topics.topics.inspection import dominant_topics, topic_term_lists
 from corpus_topics.topics.model import TopicModel
 
 
+@dataclass(frozen=True)
+class RegistryStatistics:
+    """All that tagging a later text needs to know of the registry, and each topic's terms."""
+
+    tfidf: TfIdf
+    topic_lists: DataFrame
+
+    @classmethod
+    def load(cls, snapshot: Snapshot) -> RegistryStatistics:
+        """The statistics that `save` put in a snapshot."""
+        notes = snapshot.notes
+        sizes = notes["n_terms"], notes["n_term_bytes"]
+        frequencies = Lookup(snapshot.read("frequencies"), "term", *sizes, frequency="df")
+        return cls(TfIdf(frequencies, notes["n_docs"]), snapshot.read("topic_lists"))
+
+    def save(self, snapshot: Snapshot) -> None:
+        """Write the statistics to a snapshot."""
+        frequencies = self.tfidf.frequencies
+        snapshot.write("frequencies", frequencies.table)
+        snapshot.write("topic_lists", self.topic_lists)
+        snapshot.notes.update(
+            n_docs=self.tfidf.n_docs, n_terms=frequencies.n_rows, n_term_bytes=frequencies.n_bytes
+        )
+
+
+@dataclass(frozen=True)
 class SavedModelTagger:
     """Tags a registry of texts, and texts that come later, with one model and one IDF table.
 
-    The registry is segmented and counted once, when the tagger is made.
+    The registry is segmented once, and only when something needs it.
+
+    Attributes:
+        config: Its settings for the vocabulary and for training have no effect here.
+        stored_statistics: With these, `tag_new` never touches the registry.
     """
 
-    def __init__(
-        self,
-        registry: DataFrame,
-        lexicon: Lexicon,
-        model: TopicModel,
-        term_filter: TermFilter = TermFilter(),
-        settings: KeywordSettings = KeywordSettings(),
-    ) -> None:
-        if settings.hash_width is not None:
+    registry: DataFrame
+    lexicon: Lexicon
+    model: TopicModel
+    config: TaggingConfig = TaggingConfig()
+    stored_statistics: RegistryStatistics | None = None
+
+    def __post_init__(self) -> None:
+        if self.config.keywords.hash_width is not None:
             raise ValueError("hash buckets cannot name the terms of texts that come later")
-        self._registry = registry
-        self._model = model
-        self._settings = settings
-        self._segmenter = Segmenter(lexicon, term_filter)
-        self._corpus = Corpus.from_bags(self._bags(registry))
-        self._tfidf = TfIdf.fit(self._corpus.counts, self._corpus.n_docs)
-        self._topic_lists = materialize(topic_term_lists(model.terms, settings.topic_terms))
+        if self.config.stop_percent is not None:
+            raise ValueError("stop words are drafted for training; put them on the stop list here")
 
     @classmethod
-    def of_archive(cls, archive: Archive, *columns: str) -> SavedModelTagger:
+    def of_archive(
+        cls, archive: Archive, *columns: str, config: TaggingConfig = TaggingConfig()
+    ) -> SavedModelTagger:
         """The tagger for an archive's registry and model. Further columns stay on its `tags`."""
-        return cls(archive.texts("path", *columns), archive.lexicon(), archive.saved_model())
+        texts = archive.texts("path", *columns)
+        return cls(texts, archive.lexicon(), archive.saved_model(), config)
+
+    @cached_property
+    def statistics(self) -> RegistryStatistics:
+        """The stored statistics, or else those counted from the registry."""
+        return self.stored_statistics or RegistryStatistics(
+            TfIdf.fit(self._corpus.counts, self._corpus.n_docs),
+            materialize(topic_term_lists(self.model.terms, self.config.keywords.topic_terms)),
+        )
 
     def tags(self) -> DataFrame:
         """The registry's documents to which the model gives a topic, with their lists of terms."""
@@ -58,14 +96,13 @@ class SavedModelTagger:
 
     def records(self) -> DataFrame:
         """Those documents as ``doc_id`` and the six fields of a search record."""
-        records = assemble_records(prepare(self._registry), self.tags())
-        return records.select("doc_id", *RECORD_FIELDS)
+        return self._records(self.registry, self.tags()).select("doc_id", *RECORD_FIELDS)
 
     def search_records(self) -> DataFrame:
         """One of those records per path, the latest, with the path as its ``record_id``."""
         tags = self._with_keywords(latest_per_path(self._saved_topics()), self._corpus.counts)
-        records = assemble_records(prepare(self._registry), tags)
-        return records.select(F.col("path").alias("record_id"), *RECORD_FIELDS)
+        record_id = F.col("path").alias("record_id")
+        return self._records(self.registry, tags).select(record_id, *RECORD_FIELDS)
 
     def tag_new(self, texts: DataFrame) -> DataFrame:
         """``doc_id``, ``path`` and the record fields of texts in which the model knows a term.
@@ -75,19 +112,31 @@ class SavedModelTagger:
         """
         bags = self._bags(texts.select("doc_id", "text"))
         topics = self._inference.topics(bags).where(F.col("n_tokens") > 0)
-        records = assemble_records(prepare(texts), self._with_keywords(topics, unpack_bags(bags)))
-        return records.select("doc_id", "path", *RECORD_FIELDS)
+        tags = self._with_keywords(topics, unpack_bags(bags))
+        return self._records(texts, tags).select("doc_id", "path", *RECORD_FIELDS)
+
+    @cached_property
+    def _segmenter(self) -> Segmenter:
+        return Segmenter(self.lexicon, self.config.terms, self.config.weigh_readings)
+
+    @cached_property
+    def _corpus(self) -> Corpus:
+        return Corpus.from_bags(self._bags(self.registry))
 
     @cached_property
     def _inference(self) -> TopicInference:
-        return TopicInference(self._model)
+        return TopicInference(self.model)
 
     def _bags(self, texts: DataFrame) -> DataFrame:
         return materialize(self._segmenter.bags(drop_empty(texts)))
 
     def _saved_topics(self) -> DataFrame:
-        return self._corpus.documents.join(dominant_topics(self._model.documents), "doc_id")
+        return self._corpus.documents.join(dominant_topics(self.model.documents), "doc_id")
 
     def _with_keywords(self, topics: DataFrame, counts: DataFrame) -> DataFrame:
-        own_terms = top_terms(self._tfidf.score(counts), self._settings.own_terms)
-        return with_keywords(topics, own_terms, self._topic_lists, self._settings)
+        settings = self.config.keywords
+        own_terms = top_terms(self.statistics.tfidf.score(counts), settings.own_terms)
+        return with_keywords(topics, own_terms, self.statistics.topic_lists, settings)
+
+    def _records(self, texts: DataFrame, tags: DataFrame) -> DataFrame:
+        return assemble_records(prepare(texts), tags, self.config.titles)

@@ -6,7 +6,10 @@ be applied in any order and any number of times, and only paths that really chan
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpus_topics.operators.changes import (
@@ -22,10 +25,14 @@ from corpus_topics.operators.corpus import BAG_COLUMNS, unpack_bags
 from corpus_topics.operators.documents import drop_empty
 from corpus_topics.operators.segmentation import Segmenter
 from corpus_topics.operators.weights import idf
-from corpus_topics.plans.saved_model import SavedModelTagger
-from corpus_topics.runtime import materialize
+from corpus_topics.plans.saved_model import RegistryStatistics, SavedModelTagger
+from corpus_topics.runtime import materialize, releasing_intermediates
 from corpus_topics.sinks.bulk_files import RECORD_FIELDS
 from corpus_topics.sinks.incremental import AddBy, IncrementalTables, ReplaceBy
+from corpus_topics.sinks.snapshots import Output
+
+# Stored bags are laid out by a hash of their path, so that a feed reads only its own paths' slots.
+PATH_SLOTS = 2**14
 
 
 class TextStore:
@@ -66,24 +73,41 @@ class TextStore:
 
 
 class RecordStore:
-    """The current search record of each path."""
+    """The current search record of each path.
+
+    The registry's statistics are stored beside the records. So only a new store reads the registry,
+    and every later run or stream start works on the changes alone.
+
+    Args:
+        prune: See `IncrementalTables`.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, tagger: SavedModelTagger) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, tagger: SavedModelTagger, prune: bool = False
+    ) -> None:
         self.folder = folder
-        self._tables = IncrementalTables(spark, folder, {"records": ReplaceBy("path")})
+        self._tables = IncrementalTables(spark, folder, {"records": ReplaceBy("path")}, prune=prune)
+        self._statistics = Output(spark, f"{folder}/statistics")
         self._tagger = tagger
 
+    @releasing_intermediates()
     def initialize(self) -> None:
         """Start from the records of the tagger's registry, unless the store exists already."""
+        # A copy, so that the caller's tagger is not left with intermediates that are released.
+        tagger = replace(self._tagger)
+        if self._statistics.latest() is None:
+            with self._statistics.new() as snapshot:
+                tagger.statistics.save(snapshot)
         if not self._tables.exists():
-            records = self._tagger.search_records().withColumnRenamed("record_id", "path")
+            records = tagger.search_records().withColumnRenamed("record_id", "path")
             self._tables.update(records=before_any_change(records))
 
+    @releasing_intermediates()
     def apply(self, changes: DataFrame) -> None:
         """Tag the saved texts. A delete, or a save without a usable term, leaves no record."""
         pending = materialize(pending_changes(changes, self._tables.read("records")))
         if not pending.isEmpty():
-            tagged = self._tagger.tag_new(saved_texts(pending)).drop("doc_id")
+            tagged = self._change_tagger.tag_new(saved_texts(pending)).drop("doc_id")
             self._tables.update(records=_with_versions(tagged, pending))
 
     def records(self) -> DataFrame:
@@ -91,6 +115,11 @@ class RecordStore:
         existing = self._tables.read("records").where(F.col("topic").isNotNull())
         return existing.select(F.col("path").alias("record_id"), *RECORD_FIELDS)
 
+    @cached_property
+    def _change_tagger(self) -> SavedModelTagger:
+        stored = RegistryStatistics.load(self._statistics.current())
+        return replace(self._tagger, stored_statistics=stored)
+
 
 class TermStatsStore:
     """Term counts and document frequencies of the current texts.
@@ -104,15 +133,18 @@ class TermStatsStore:
         self._tables = IncrementalTables(spark, folder, merges)
         self._segmenter = segmenter
 
+    @releasing_intermediates()
     def initialize(self, registry: DataFrame) -> None:
         """Count each path's latest registry row, unless the store exists already."""
         if not self._tables.exists():
             bags = self._bags(latest_per_path(registry.select("doc_id", "path", "text")))
             self._update(before_any_change(bags), bags.withColumn("sign", F.lit(1)), initial=True)
 
+    @releasing_intermediates()
     def apply(self, changes: DataFrame) -> None:
         """Replace the changed paths' part of the statistics."""
-        stored = self._tables.read("bags")
+        slots = [slot for (slot,) in changes.select(_path_slot()).distinct().collect()]
+        stored = self._tables.read("bags").where(F.col("slot").isin(slots))
         pending = materialize(pending_changes(changes, stored))
         if not pending.isEmpty():
             added = self._bags(saved_texts(pending))
@@ -139,9 +171,15 @@ class TermStatsStore:
             F.sum(sign).alias("df"),
             F.count_if(F.lit(initial)).alias("old_df"),
         )
+        slotted = bags.withColumn("slot", _path_slot())
+        bags = slotted.repartitionByRange("slot").sortWithinPartitions("slot")
         self._tables.update(bags=bags, terms=terms, corpus=signed.agg(F.sum(sign).alias("n_docs")))
 
 
+def _path_slot() -> Column:
+    return F.pmod(F.hash("path"), F.lit(PATH_SLOTS))
+
+
 def _with_versions(results: DataFrame, pending: DataFrame) -> DataFrame:
     """One row per pending change, with nulls where it gave no result for its path."""
     return pending.select("path", *VERSION_COLUMNS).join(results, "path", "left")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
-from corpus_topics.config import TaggingConfig, TermFilter
-from corpus_topics.operators.corpus import Corpus
+from corpus_topics.config import TaggingConfig
+from corpus_topics.operators.corpus import Corpus, widespread_terms
 from corpus_topics.operators.documents import drop_empty, prepare
 from corpus_topics.operators.lexicon import Lexicon
 from corpus_topics.operators.records import (
@@ -23,11 +25,22 @@ from corpus_topics.topics.model import TopicModel
 RECORD_COLUMNS = ("doc_id", "document", "title", *TERM_LISTS, "topic", "rate", "content")
 
 
+def segment(
+    texts: DataFrame, lexicon: Lexicon, config: TaggingConfig, text: str = "text"
+) -> DataFrame:
+    """Replace each text by its bag of terms, after drafting stop words if the config asks."""
+    if config.stop_percent is not None:
+        draft = materialize(segment(texts, lexicon, replace(config, stop_percent=None), text))
+        widespread = widespread_terms(Corpus.from_bags(draft), config.stop_percent)
+        lexicon = lexicon.with_stop_words(widespread)
+    return Segmenter(lexicon, config.terms, config.weigh_readings).bags(texts, text)
+
+
 def segment_once(
-    texts: DataFrame, lexicon: Lexicon, term_filter: TermFilter = TermFilter()
+    texts: DataFrame, lexicon: Lexicon, config: TaggingConfig = TaggingConfig()
 ) -> DataFrame:
     """The bags of all non-empty texts, stored so that no later step segments them again."""
-    return materialize(Segmenter(lexicon, term_filter).bags(drop_empty(texts)))
+    return materialize(segment(drop_empty(texts), lexicon, config))
 
 
 def tag_corpus(
@@ -52,6 +65,7 @@ def tag_table(
     texts: DataFrame, lexicon: Lexicon, config: TaggingConfig = TaggingConfig()
 ) -> DataFrame:
     """The records for a table of ``doc_id``, ``path`` and Chinese or mixed-script ``text``."""
-    corpus = Corpus.from_bags(segment_once(texts.select("doc_id", "text"), lexicon, config.terms))
+    corpus = Corpus.from_bags(segment_once(texts.select("doc_id", "text"), lexicon, config))
     documents = prepare(texts.select("doc_id", "path", "text"))
-    return assemble_records(documents, train_and_tag(corpus, config)).select(*RECORD_COLUMNS)
+    records = assemble_records(documents, train_and_tag(corpus, config), config.titles)
+    return records.select(*RECORD_COLUMNS)

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpus_topics.config import TaggingConfig
 from corpus_topics.functions.keywords import comma_joined
 from corpus_topics.operators import records
 from corpus_topics.operators.changes import deciding_changes, rejected_changes, saved_texts
 from corpus_topics.operators.segmentation import Segmenter
 from corpus_topics.plans.saved_model import SavedModelTagger
 from corpus_topics.plans.stores import RecordStore, TermStatsStore, TextStore
-from corpus_topics.runtime import fresh_folder, materialize
+from corpus_topics.runtime import fresh_folder, materialize, releasing_intermediates
 from corpus_topics.sinks.bulk_files import DEFAULT_INDEX, export_bulk_files, read_bulk_files
-from corpus_topics.sinks.search_server import SearchServer, load_index
+from corpus_topics.sinks.search_server import SearchServer, load_index, plan_load, require_accepted
 from corpus_topics.sinks.snapshots import publish
 from corpus_topics.sources.archive import Archive
 
@@ -30,14 +31,19 @@ def keyword_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.keyword_facets(tags, "office").withColumnRenamed("n_distinct", "n_offices")
 
 
+@releasing_intermediates()
 def tag_with_saved_model(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    config: TaggingConfig = TaggingConfig(),
 ) -> DataFrame:
-    """Rebuild and store all records without training, as after a change of the word lists."""
-    tagged = _tagger(spark, data_dir).records()
+    """Rebuild and store all records without training, as after changing word lists or rules."""
+    tagged = SavedModelTagger.of_archive(Archive(spark, data_dir), config=config).records()
     return publish(tagged, output or fresh_folder(spark, "records"))
 
 
+@releasing_intermediates()
 def index_export(
     spark: SparkSession, data_dir: str, output: str | None = None, index: str = DEFAULT_INDEX
 ) -> DataFrame:
@@ -47,13 +53,21 @@ def index_export(
     return read_bulk_files(spark, output)
 
 
-def index_live_load(spark: SparkSession, data_dir: str, index: str = DEFAULT_INDEX) -> DataFrame:
-    """Send each path's latest record to the search server that the session names.
-
-    If the session names none, this is a dry run in which every outcome is 'not_sent'.
-    """
+def index_live_load(
+    spark: SparkSession,
+    data_dir: str,
+    host: str,
+    port: int = SearchServer.port,
+    index: str = DEFAULT_INDEX,
+) -> DataFrame:
+    """Send each path's latest record to a search server, and fail if it refuses any."""
     search_records = _tagger(spark, data_dir).search_records()
-    return load_index(search_records, SearchServer.of_session(spark), index)
+    return require_accepted(load_index(search_records, SearchServer(host, port), index))
+
+
+def index_dry_run(spark: SparkSession, data_dir: str, index: str = DEFAULT_INDEX) -> DataFrame:
+    """Size each record that `index_live_load` would send, without sending anything."""
+    return plan_load(_tagger(spark, data_dir).search_records(), index)
 
 
 def apply_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -80,6 +94,7 @@ def tag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged.select("path", change_id, "title", "keywords", "topic", "rate")
 
 
+@releasing_intermediates()
 def index_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the search records, then insert, replace and delete them as the change feed says."""
     archive = Archive(spark, data_dir)
@@ -90,6 +105,7 @@ def index_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
     return store.records()
 
 
+@releasing_intermediates()
 def update_term_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the registry's term statistics, then update them from the changed paths alone.
 

@@ -11,22 +11,25 @@ from dataclasses import dataclass
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpus_topics.batches import replace_columns, slices
 from corpus_topics.runtime import materialize
 from corpus_topics.sinks.bulk_files import DEFAULT_INDEX, bulk_entry
 
-HOST_SETTING = "spark.corpus_topics.search.host"
-PORT_SETTING = "spark.corpus_topics.search.port"
 REQUEST_BYTES = 5 * 2**20
 NOT_SENT = "not_sent"
+ACCEPTED = ("created", "updated")
 
 # The HTTP statuses with which a busy server asks to try again.
 _BUSY = {429, 502, 503, 504}
 
 
+class RecordsRefused(Exception):
+    """The server took some records, but not all."""
+
+
 @dataclass(frozen=True)
 class SearchServer:
     """Where a server listens, and how patient to be with it.
@@ -40,12 +43,6 @@ class SearchServer:
     attempts: int = 5
     first_wait_seconds: float = 1
 
-    @classmethod
-    def of_session(cls, spark: SparkSession) -> SearchServer | None:
-        """The server that the session's settings name, if they name one."""
-        host = spark.conf.get(HOST_SETTING, None)
-        return cls(host, int(spark.conf.get(PORT_SETTING, str(cls.port)))) if host else None
-
     def request(self, method: str, path: str, body: str = "") -> tuple[int, bytes]:
         """Send one HTTP request, and return the status and body of the answer."""
         connection = http.client.HTTPConnection(self.host, self.port, self.timeout_seconds)
@@ -86,23 +83,36 @@ class SearchServer:
         raise ConnectionError(f"the server was still busy after {self.attempts} attempts")
 
 
-def load_index(
-    records: DataFrame, server: SearchServer | None, index: str = DEFAULT_INDEX
-) -> DataFrame:
+def plan_load(records: DataFrame, index: str = DEFAULT_INDEX) -> DataFrame:
+    """A dry run of `load_index`, which sizes the load. Every outcome is 'not_sent'."""
+    return _entries(records, index).drop("entry").withColumn("outcome", F.lit(NOT_SENT))
+
+
+def load_index(records: DataFrame, server: SearchServer, index: str = DEFAULT_INDEX) -> DataFrame:
     """Send all records now, and return each ``record_id`` with its ``n_bytes`` and ``outcome``.
 
     The outcome is 'created', 'updated', or the kind of error for which the server refused the
-    record. A repeated task only overwrites its own records. Without a server this is a dry run
-    that sizes the load, and every outcome is 'not_sent'.
+    record. A repeated task only overwrites its own records.
     """
-    entries = records.select("record_id", bulk_entry(index).alias("entry"))
-    sized = entries.withColumn("n_bytes", F.octet_length("entry").cast("bigint") + 1)
-    if server is None:
-        return sized.drop("entry").withColumn("outcome", F.lit(NOT_SENT))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in slices(batches, "entry", REQUEST_BYTES):
             yield batch, [pa.array(server.send(batch["entry"].to_pylist()), pa.string())]
 
     server.ensure_index(index)
-    return materialize(replace_columns(sized, ["entry"], "outcome string", send))
+    return materialize(replace_columns(_entries(records, index), ["entry"], "outcome string", send))
+
+
+def require_accepted(outcomes: DataFrame) -> DataFrame:
+    """Pass on the outcomes of a load, unless the server refused a record."""
+    refused = outcomes.where(~F.col("outcome").isin(*ACCEPTED))
+    kinds = refused.groupBy("outcome").agg(F.count("*"), F.min("record_id")).collect()
+    if kinds:
+        reasons = (f"{n} refused with {why}, such as {example}" for why, n, example in kinds)
+        raise RecordsRefused("; ".join(reasons))
+    return outcomes
+
+
+def _entries(records: DataFrame, index: str) -> DataFrame:
+    entries = records.select("record_id", bulk_entry(index).alias("entry"))
+    return entries.withColumn("n_bytes", F.octet_length("entry").cast("bigint") + 1)

@@ -1,11 +1,14 @@
 """The staged job and its command line, on a folder of made-up files."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_topics import cli
-from corpus_topics.config import TopicSettings
+from corpus_topics.config import KeywordSettings, TitleSettings, TopicSettings
+from corpus_topics.functions.titles import TitleRule
 from corpus_topics.plans.folder_run import FOLDER_CONFIG, FolderRun
 from corpus_topics.sinks.bulk_files import read_bulk_files
 from corpus_topics.sinks.snapshots import Snapshot
@@ -89,6 +92,61 @@ def test_a_change_redoes_just_the_stages_that_depend_on_it(run, folder):
     assert replace(run).build_corpus().notes["n_docs"] == 5
 
 
+@pytest.mark.parametrize(
+    ("change", "column", "before", "after", "first_redone"),
+    [
+        ({"titles": TitleSettings((TitleRule("起源"),))}, "title", "研究生命起源 ", "起源", "records"),
+        ({"weigh_readings": True}, "own_terms", "研究生,起源,税务", "生命,研究,起源,税务", "corpus"),
+        ({"stop_percent": 60}, "own_terms", "研究生,起源,税务", "研究生,起源", "corpus"),
+    ],
+    ids=["title rules", "coarse segmentation", "drafted stop words"],
+)
+def test_an_option_changes_a_record_and_redoes_only_what_depends_on_it(
+    spark, run, folder, change, column, before, after, first_redone
+):
+    (folder / "in" / "life.txt").write_bytes("研究生命起源 税务".encode("gbk"))
+    with (folder / "lexicon.txt").open("a", encoding="utf-8") as lexicon:
+        lexicon.write("研究 n\n研究生 n\n生命 n\n起源 n\n")
+    lexicon = read_lexicon_files(spark, f"{folder}/lexicon.txt")
+    config = replace(CONFIG, keywords=KeywordSettings())
+    plain = replace(run, lexicon=lexicon, config=config, documents_per_part=100)
+
+    def value(sitting):
+        return sitting.write_records().where("document LIKE '%life.txt'").first()[column]
+
+    assert value(plain) == before
+    finished = finished_stages(folder)
+    assert value(replace(plain, config=replace(config, **change))) == after
+    stages = ["corpus", "model", "tags", "records"]
+    redone = {name.partition("/")[0] for name in finished_stages(folder) - finished}
+    assert redone == set(stages[stages.index(first_redone) :])
+
+
+def test_new_bytes_with_the_old_size_and_date_are_extracted_again(spark, run):
+    def status(content):
+        schema = "path string, size_bytes long, content binary"
+        table = spark.createDataFrame([("/a.txt", 3, content)], schema)
+        return replace(run, source=table).extract().read("texts").first().status
+
+    assert (status(None), status(b"abc")) == ("corrupt", "ok")
+
+
+def test_a_stage_checkpoints_no_text_and_leaves_no_intermediate(spark, run, monkeypatch):
+    run.extract()
+    shared = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before, columns, frame = set(shared.iterdir()), set(), type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def watched(rows):
+        columns.update(rows.columns)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", watched)
+    run.build_corpus()
+    assert "path" in columns and not columns & {"text", "content"}
+    assert set(shared.iterdir()) == before
+
+
 def arguments(folder, *more):
     paths = {"--input": "in", "--lexicon": "lexicon.txt", "--output": "out"}
     return ["tag-folder", *(f"{option}={folder / name}" for option, name in paths.items()), *more]
@@ -106,3 +164,17 @@ def test_the_command_line_refuses_an_unknown_optimizer_before_any_work(folder, c
         cli.main(arguments(folder, "--optimizer=gibbs"))
     assert "gibbs" in capsys.readouterr().err
     assert not (folder / "out").exists()
+
+
+def test_the_command_line_fails_if_the_search_server_refuses_a_record(
+    spark, folder, capsys, monkeypatch
+):
+    def refuse_all(records, *_):
+        return records.select("record_id", F.lit("mapper_parsing_exception").alias("outcome"))
+
+    monkeypatch.setattr(cli.tag_folder, "load_index", refuse_all)
+    options = ["--topics=2", "--iterations=1", "--title-rule=发票税务", "--title-noise=票"]
+    with pytest.raises(SystemExit) as stop:
+        cli.main(arguments(folder, *options, "--coarse", "--search-host=search.invalid"))
+    assert stop.value.code == 1 and "3 refused" in capsys.readouterr().err
+    assert ("发税务",) in rows_of(read_bulk_files(spark, f"{folder}/out/export").select("title"))

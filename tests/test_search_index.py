@@ -6,7 +6,7 @@ from unittest.mock import patch
 
 import pytest
 
-from corpus_topics.queries.records import index_export, index_live_load
+from corpus_topics.queries.records import index_dry_run, index_export
 from corpus_topics.sinks.bulk_files import export_bulk_files, read_bulk_files
 from corpus_topics.sinks.search_server import SearchServer, load_index
 from tests.support.compare import assert_rows
@@ -78,7 +78,7 @@ def test_a_load_reports_the_verdict_on_each_record(spark):
 
 
 def test_a_dry_run_sizes_exactly_what_an_export_writes(spark, odd_archive, tmp_path):
-    planned = index_live_load(spark, odd_archive).collect()
+    planned = index_dry_run(spark, odd_archive).collect()
     exported = index_export(spark, odd_archive, str(tmp_path)).collect()
     assert sorted(row.record_id for row in planned) == sorted(row.record_id for row in exported)
     assert {row.outcome for row in planned} == {"not_sent"}

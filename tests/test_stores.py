@@ -6,8 +6,9 @@ from corpus_topics.operators.segmentation import Segmenter
 from corpus_topics.plans.saved_model import SavedModelTagger
 from corpus_topics.plans.stores import RecordStore, TermStatsStore, TextStore
 from corpus_topics.queries import records_sql
-from corpus_topics.queries.records import update_term_stats
-from corpus_topics.sources.archive import Archive
+from corpus_topics.queries.records import index_upsert, update_term_stats
+from corpus_topics.sources.archive import Archive, watch_table
+from corpus_topics.streaming.index_updates import start_index_updates
 from tests.support.compare import assert_matches_sql, assert_rows
 
 
@@ -43,6 +44,27 @@ def test_record_store(spark, archive, tmp_path):
     assert_matches_sql(store.records(), records_sql.UPSERTED_RECORDS_SQL, archive.folder)
 
 
+def test_an_existing_record_store_never_segments_the_registry_again(
+    spark, archive, tmp_path, monkeypatch
+):
+    def new_store():
+        return RecordStore(spark, str(tmp_path), SavedModelTagger.of_archive(archive))
+
+    new_store().initialize()
+    segmented, bags = [], Segmenter.bags
+
+    def watched(segmenter, rows):
+        segmented.append(sorted(row.doc_id for row in rows.collect()))
+        return bags(segmenter, rows)
+
+    monkeypatch.setattr(Segmenter, "bags", watched)
+    changes = watch_table(spark, "doc_changes", f"{archive.folder}/doc_changes*")
+    start_index_updates(changes, new_store()).awaitTermination()
+    rerun = index_upsert(spark, archive.folder, str(tmp_path))
+    assert_matches_sql(rerun, records_sql.UPSERTED_RECORDS_SQL, archive.folder)
+    assert segmented == [[2, 7, 10]]
+
+
 def test_term_stats_store_segments_only_texts_that_change_something(spark, archive, tmp_path):
     segmented = []
 
