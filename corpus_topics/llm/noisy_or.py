@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 
 # The evidence at which an instance is about as likely positive as not.
-EVEN_EVIDENCE = 4.0
+EVEN_EVIDENCE = 3.0
 START_WEIGHT = 1.0
 STEP_SIZE = 0.2
 # How much of the gradient's mean and mean square Adam keeps from one step to the next.

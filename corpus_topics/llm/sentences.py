@@ -19,7 +19,7 @@ IS_PUNCTUATION = byte_set(string.punctuation.encode())
 BLANK_PUNCTUATION = np.where(IS_PUNCTUATION, ord(" "), np.arange(256)).astype(np.uint8)
 
 # A word's beginnings of these lengths are features too, so that its inflections share evidence.
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(3, 8)
 
 
 @dataclass(frozen=True)

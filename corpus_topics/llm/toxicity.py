@@ -182,7 +182,9 @@ def _sample_bags(
     bags = replace_columns(drawn, ["text"], "features array<int>, sentences array<int>", reduce)
     bags = ScratchTable(bags.distinct())
     n_bags, size = bags.rows.agg(F.count("*"), F.sum(F.size("features"))).first()
-    share = min(settings.sample_documents / (n_bags or 1), settings.sample_occurrences / (size or 1))
+    share = min(
+        settings.sample_documents / (n_bags or 1), settings.sample_occurrences / (size or 1)
+    )
     sample = bags.rows.where(F.col("draw") < share).orderBy("draw", "toxic")
     sample = sample.limit(settings.sample_documents).toArrow()
     bags.remove()
