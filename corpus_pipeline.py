@@ -13,7 +13,7 @@ from corpus_topics.llm import queries
 from corpus_topics.llm.mixing import plan_mix
 from corpus_topics.llm.simhash import drop_near_duplicates
 from corpus_topics.llm.tables import read_table, spread
-from corpus_topics.runtime import fresh_folder
+from corpus_topics.runtime import fresh_folder, releasing_intermediates
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +55,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     output = output or fresh_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{output}/{name}")
+        with releasing_intermediates():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{output}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
     return docs
