@@ -143,8 +143,8 @@ class TermStatsStore:
     @releasing_intermediates()
     def apply(self, changes: DataFrame) -> None:
         """Replace the changed paths' part of the statistics."""
-        slots = [slot for (slot,) in changes.select(_path_slot()).distinct().collect()]
-        stored = self._tables.read("bags").where(F.col("slot").isin(slots))
+        slots = ", ".join(str(row[0]) for row in changes.select(_path_slot()).distinct().collect())
+        stored = self._tables.read("bags").where(f"slot IN ({slots or 'NULL'})")
         pending = materialize(pending_changes(changes, stored))
         if not pending.isEmpty():
             added = self._bags(saved_texts(pending))

@@ -145,7 +145,8 @@ def _in_portions(batch: pa.RecordBatch, results: Iterable[tuple]) -> Iterator[tu
         rows.append(row)
         size += sum(len(value or "") for value in row)
         if size >= TEXT_BYTES_PER_BATCH or start + len(rows) == len(batch):
-            yield batch.slice(start, len(rows)), [pa.array(each, pa.string()) for each in zip(*rows)]
+            columns = [pa.array(column, pa.string()) for column in zip(*rows)]
+            yield batch.slice(start, len(rows)), columns
             start, rows, size = start + len(rows), [], 0
 
 

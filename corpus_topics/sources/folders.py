@@ -142,7 +142,8 @@ def _list_folders(
     batches: Iterator[pa.RecordBatch], patterns: Sequence[str], name_filter: str
 ) -> Iterator[pa.RecordBatch]:
     """The entries that match the first of the patterns; files only if no further one is left."""
-    wanted, wanted_files = _alternatives(patterns[0] if patterns else "*"), _alternatives(name_filter)
+    wanted = _alternatives(patterns[0] if patterns else "*")
+    wanted_files = _alternatives(name_filter)
     for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
         system, location = resolve_in_task(f"{folder}/")
         rows = []
