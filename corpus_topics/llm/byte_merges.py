@@ -16,7 +16,7 @@ from corpus_topics.llm.piece_cache import PieceCache
 from corpus_topics.llm.texts import list_offsets, raw_bytes
 
 NO_MERGE = 2**31 - 1
-# Merging in step takes a round per byte, so longer pieces go through a heap one by one.
+# Merging in step takes a pass per byte, so longer pieces go through a heap one by one.
 LONG_PIECE_BYTES = 64
 
 
@@ -73,7 +73,7 @@ class ByteVocabulary:
         return to_lists(ids[order].astype(np.int32), owners[order], len(pieces))
 
     def _merge_in_step(self, owners: np.ndarray, ids: np.ndarray) -> list[tuple]:
-        """In each round, merge the leftmost best pair of every piece. Gives (owners, ids) parts."""
+        """In each pass, merge the leftmost best pair of every piece. Gives (owners, ids) parts."""
         finished = []
         while len(ids):
             starts = np.flatnonzero(np.diff(owners, prepend=-1))

@@ -1,6 +1,6 @@
-"""Connected components of a graph of any size, in a number of rounds that grows as its logarithm.
+"""Connected components of a graph of any size, in a number of passes that grows as its logarithm.
 
-Every link points from a ``node`` to a smaller ``parent``. A round deals the links into groups of
+Every link points from a ``node`` to a smaller ``parent``. A pass deals the links into groups of
 bounded size, contracts each group to stars, and then lets each link skip to its parent's parent.
 These are the two steps of Kiveris et al., "Connected components in MapReduce and beyond" (2014),
 with the small-star step widened from one node's links to a whole group's.

@@ -82,15 +82,18 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     If several rows have that id, the one whose text has the smallest hash stays.
     """
     members = _components(docs, settings).groupBy("root", "doc_id", "text_hash").count()
+    members = members.withColumn("key", _row_key(F.col("text_hash")))
     keepers = first_per_group(members, "root", [F.asc_nulls_last("doc_id"), "text_hash"])
-    keepers = Lookup.build(keepers.select(_row_key(F.col("text_hash")), "count"), "key")
+    marked = members.join(keepers.select("key", F.lit(True).alias("stays")), "key", "left")
+    # Only the rows that go need looking up, and the keepers that the table holds more than once.
+    marked = marked.where("stays IS NULL OR count > 1").select("key", "count", "stays")
+    duplicates = Lookup.build(marked, "key", frequency="count")
 
     rows = docs.select(F.struct("*").alias("row"), _row_key(F.xxhash64("text")))
-    kept = keepers.narrowed(keepers.table.where("count = 1")).join(rows, "semi")
-    # Only the keepers that the table holds more than once have to be brought together.
-    repeated = keepers.table.where("count > 1")
+    kept = duplicates.join(rows, "anti")
+    repeated = duplicates.table.where("stays")
     if not repeated.isEmpty():
-        copies = keepers.narrowed(repeated).join(rows, "semi")
+        copies = duplicates.narrowed(repeated).join(rows, "semi")
         kept = kept.unionByName(first_per_group(copies, "key", [F.xxhash64(F.to_json("row"))]))
     return kept.select("row.*")
 
