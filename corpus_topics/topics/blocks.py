@@ -58,7 +58,7 @@ def terms_per_range(term_side: np.ndarray) -> int:
 
 
 def pack(documents: Batches, known_terms: Broadcast, n_tasks: int) -> Batches:
-    """Turn rows with a bag and ``topic_counts`` into blocks, numbered round the tasks."""
+    """Turn rows with a bag and ``topic_counts`` into blocks, numbered by task in turn."""
     for place, batch in enumerate(slices(documents, "terms", PAIRS_PER_SLICE)):
         matrix = CountMatrix.of_bags(batch, known_terms.value)
         if matrix.n_tokens.any():
