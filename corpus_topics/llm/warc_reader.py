@@ -1,7 +1,8 @@
 """Reading WARC archives: segments are reassembled, bodies unchunked and revisits resolved.
 
 Files are streamed on the executors, one record at a time. The segments of a record may lie in any
-files and in any order, and so may a revisit and its original. Only those records are shuffled.
+files and in any order, and so may a revisit and its original. A first pass stores all headers, but
+only the blocks of segments. Whole records are decoded straight from the files, and never shuffled.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 import gzip
 import io
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from corpus_topics.batches import replace_columns, slices
-from corpus_topics.llm.task_files import open_file
+from corpus_topics.filesystem import open_in_task
 from corpus_topics.llm.warc_format import MalformedError, http_payload, read_records, to_number
 from corpus_topics.operators.lookup import Lookup
 from corpus_topics.operators.ranking import first_per_group
@@ -38,10 +39,10 @@ NUMBER_FIELDS = {
     "segment_no": "warc-segment-number",
     "total_length": "warc-segment-total-length",
 }
-STORED_RECORD = pa.schema(
+RECORD = pa.schema(
     dict.fromkeys(["file", "fault", *TEXT_FIELDS], pa.string())
     | dict.fromkeys(NUMBER_FIELDS, pa.int64())
-    | {"block": pa.binary()}
+    | {"is_segment": pa.bool_(), "block": pa.binary(), "payload": pa.binary()}
 )
 DESCRIPTION = ["file", "record_id", "record_type", "url", "date", "page_id", "original_id"]
 
@@ -70,24 +71,19 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         - ``damaged_file``: this row stands for the unreadable rest of a file.
     """
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
-    files = listing.load(path).select("path")
-    stored = ScratchTable(files.mapInArrow(_parse_files, from_arrow_schema(STORED_RECORD))).rows
-
-    is_revisit = F.col("record_type").eqNullSafe("revisit")
-    contents, revisits = stored.where(~is_revisit), stored.where(is_revisit).select(*DESCRIPTION)
-    records = _with_payloads(_reassemble(contents)).unionByName(
-        _resolve(revisits, contents), allowMissingColumns=True
+    files = listing.load(path).select(F.col("path").alias("file"))
+    headers = ScratchTable(_scan(files, _header_or_segment)).rows
+    segmented = _reassemble(headers.where("is_segment"))
+    records = _with_payloads(files, segmented).unionByName(
+        _resolve_revisits(headers, segmented), allowMissingColumns=True
     )
     return records.select(*DESCRIPTION, "original_page_id", "n_segments", "payload", "fault")
 
 
 def _reassemble(stored: DataFrame) -> DataFrame:
-    """Give each record its ``blocks`` in order, and check that they are complete."""
+    """Give each segmented record its ``blocks`` in order, and check that they are complete."""
     is_continuation = F.col("record_type").eqNullSafe("continuation")
-    starts = stored.where(~is_continuation)
-    whole = starts.where(F.isnull("segment_no")).withColumn("blocks", F.array("block"))
-    firsts = starts.where(F.isnotnull("segment_no"))
-
+    firsts = stored.where(~is_continuation)
     segment = F.struct("segment_no", "total_length", "block")
     origin = F.coalesce("origin_id", "record_id").alias("record_id")
     later = stored.where(is_continuation).select(origin, segment.alias("segment")).distinct()
@@ -109,12 +105,12 @@ def _reassemble(stored: DataFrame) -> DataFrame:
     orphans = later.join(firsts.select("record_id").distinct(), "record_id", "anti").select(
         "record_id", F.lit("missing_segment").alias("fault")
     )
-    columns = [*DESCRIPTION, "content_type", "blocks", "fault"]
-    records = whole.select(columns).union(joined.select(columns))
+    records = joined.select(*DESCRIPTION, "content_type", "blocks", "fault")
     return records.unionByName(orphans, allowMissingColumns=True)
 
 
-def _with_payloads(records: DataFrame) -> DataFrame:
+def _with_payloads(files: DataFrame, segmented: DataFrame) -> DataFrame:
+    """Decode the whole records of some files, and some reassembled ones."""
     consumed = ["blocks", "content_type", "fault"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -122,8 +118,10 @@ def _with_payloads(records: DataFrame) -> DataFrame:
             payloads, faults = zip(*map(_payload, *(batch[name].to_pylist() for name in consumed)))
             yield batch, [pa.array(payloads, pa.binary()), pa.array(faults, pa.string())]
 
-    counted = records.withColumn("n_segments", F.array_size("blocks"))
-    return replace_columns(counted, consumed, "payload binary, fault string", decode)
+    counted = segmented.withColumn("n_segments", F.array_size("blocks"))
+    decoded = replace_columns(counted, consumed, "payload binary, fault string", decode)
+    whole = _scan(files, _decoded_if_whole).withColumn("n_segments", F.lit(1))
+    return whole.select(decoded.columns).union(decoded)
 
 
 def _payload(blocks: list[bytes], content_type: str | None, fault: str | None) -> tuple:
@@ -136,12 +134,17 @@ def _payload(blocks: list[bytes], content_type: str | None, fault: str | None) -
         return None, "bad_framing"
 
 
-def _resolve(revisits: DataFrame, contents: DataFrame) -> DataFrame:
-    """Give revisits their originals' payloads. Only the records that they name are decoded."""
-    named = Lookup.build(revisits.select("original_id").distinct(), "original_id")
-    keyed = contents.withColumn("original_id", F.coalesce("origin_id", "record_id"))
-    originals = _with_payloads(_reassemble(named.join(keyed, "semi")))
-    originals = first_per_group(originals, "record_id", ["fault", "file"]).select(
+def _resolve_revisits(headers: DataFrame, segmented: DataFrame) -> DataFrame:
+    """Give revisits their originals' payloads. Only the files that hold one are read again."""
+    is_revisit = (F.col("record_type") == "revisit") & ~F.col("is_segment")
+    revisits = headers.where(is_revisit).select(*DESCRIPTION)
+    named_ids = revisits.select(F.col("original_id").alias("record_id")).distinct()
+    named = Lookup.build(named_ids, "record_id")
+    cores = headers.sparkSession.sparkContext.defaultParallelism
+    files = named.join(headers, "semi").select("file").distinct().repartition(cores)
+
+    candidates = named.join(_with_payloads(files, named.join(segmented, "semi")), "semi")
+    originals = first_per_group(candidates, "record_id", ["fault", "file"]).select(
         F.col("record_id").alias("original_id"),
         F.col("page_id").alias("original_page_id"),
         "payload",
@@ -152,27 +155,45 @@ def _resolve(revisits: DataFrame, contents: DataFrame) -> DataFrame:
     return resolved.withColumns({"n_segments": F.lit(1), "fault": fault})
 
 
-def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, n_bytes = [], 0
-    for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
-        for row in _parse_file(uri):
-            rows.append(row)
-            n_bytes += len(row["block"]) + HEADER_BYTES
-            if n_bytes >= BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, STORED_RECORD)
-                rows, n_bytes = [], 0
-    yield pa.RecordBatch.from_pylist(rows, STORED_RECORD)
+def _header_or_segment(record: dict) -> dict:
+    return record if record["is_segment"] else record | {"block": None}
+
+
+def _decoded_if_whole(record: dict) -> dict | None:
+    if record["is_segment"] or record["record_type"] == "revisit":
+        return None
+    payload, fault = _payload([record["block"]], record["content_type"], record["fault"])
+    return record | {"block": None, "payload": payload, "fault": fault}
+
+
+def _scan(files: DataFrame, to_row: Callable[[dict], dict | None]) -> DataFrame:
+    """What `to_row` makes of each record of each ``file``."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, n_bytes = [], 0
+        for uri in (uri for batch in batches for uri in batch["file"].to_pylist()):
+            for row in filter(None, map(to_row, _parse_file(uri))):
+                rows.append(row)
+                n_bytes += len(row["block"] or row["payload"] or b"") + HEADER_BYTES
+                if n_bytes >= BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, RECORD)
+                    rows, n_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(rows, RECORD)
+
+    return files.mapInArrow(scan, from_arrow_schema(RECORD))
 
 
 def _parse_file(uri: str) -> Iterator[dict]:
     """Damage in a file gives a row. A failure of the storage fails the task, which is retried."""
-    with open_file(uri) as file:
+    blank = dict.fromkeys(RECORD.names) | {"file": uri}
+    with open_in_task(uri) as file:
         stream = io.BufferedReader(file, BATCH_BYTES)
         is_packed = stream.peek(len(GZIP_MAGIC)).startswith(GZIP_MAGIC)
         try:
             for fields, block in read_records(gzip.open(stream) if is_packed else stream):
                 texts = {column: fields.get(name) for column, name in TEXT_FIELDS.items()}
                 numbers = {column: to_number(fields.get(n)) for column, n in NUMBER_FIELDS.items()}
-                yield {"file": uri, **texts, **numbers, "block": block}
+                is_segment = numbers["segment_no"] is not None
+                yield blank | texts | numbers | {"is_segment": is_segment, "block": block}
         except (MalformedError, EOFError, gzip.BadGzipFile, zlib.error):
-            yield {"file": uri, "fault": "damaged_file", "block": b""}
+            yield blank | {"fault": "damaged_file"}
