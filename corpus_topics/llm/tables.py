@@ -18,7 +18,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def spread(table: DataFrame) -> DataFrame:
     """Deal a table of a few small files out over the cores. Any other table is not shuffled."""
-    spark, files = table.sparkSession, table.inputFiles()
+    # The JVM's own array, since fetching the names of a large table's files would take minutes.
+    spark, files = table.sparkSession, table._jdf.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     if len(files) >= cores:
         return table

@@ -1,23 +1,17 @@
-"""Files in formats of their own, which tasks write to and read from shared storage.
-
-Tasks reach the storage through PyArrow, which covers mounted folders, HDFS, S3, GCS and Azure.
-"""
+"""Files in formats of their own, which tasks write to shared storage."""
 
 from __future__ import annotations
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
-from corpus_topics.filesystem import SharedPath
+from corpus_topics.filesystem import SharedPath, resolve_in_task
 
 
 def new_folder_uri(spark: SparkSession, folder: str) -> str:
@@ -40,20 +34,10 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
     Each attempt writes a hidden draft and then gives it the final name. So a task that is lost or
     repeated leaves neither half a file nor a second one.
     """
-    system, path = _resolve(uri)
+    system, path = resolve_in_task(uri)
     folder = posixpath.dirname(path)
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     system.create_dir(folder)
     with system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
         yield stream
     system.move(draft, path)
-
-
-def open_file(uri: str) -> pa.NativeFile:
-    """Open a file for reading and seeking."""
-    system, path = _resolve(uri)
-    return system.open_input_file(path)
-
-
-def _resolve(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))

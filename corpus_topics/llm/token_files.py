@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpus_topics.batches import slices
-from corpus_topics.filesystem import SharedPath
+from corpus_topics.filesystem import SharedPath, open_in_task
 from corpus_topics.llm.json_tokenizer import JsonTokenizer
 from corpus_topics.llm.simple8b import PackedIds
-from corpus_topics.llm.task_files import create_file, new_folder_uri, open_file, partition_file_name
+from corpus_topics.llm.task_files import create_file, new_folder_uri, partition_file_name
 from corpus_topics.llm.texts import SLICE_BYTES, list_offsets, whole_text
 from corpus_topics.operators.ranking import number_rows
 
@@ -117,7 +117,7 @@ def _frame(doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray) -> bytes:
 
 def _read_file(uri: str, start: int, stop: int, wanted: IdRange | None) -> Iterator[pa.RecordBatch]:
     """The documents of the file that holds the corpus's ids from `start` up to `stop`."""
-    with open_file(uri) as file:
+    with open_in_task(uri) as file:
         if file.read(len(MAGIC)) != MAGIC:
             raise ValueError(f"{uri} is not a token file")
         while header := file.read(struct.calcsize(FRAME_HEADER)):

@@ -36,7 +36,8 @@ def test_tiny_chunks_are_stitched_exactly_wherever_they_cut(spark, vocabulary, t
     parts = [" ", " ", "\n", "'", "'ll", "'re", "l", "a", "😀", "税", "7", ".", "\xa0", "long" * 6]
     choose = random.Random(1).choices
     texts = ["".join(choose(parts, [20] * 13 + [1], k=length)) for length in range(1, 400)]
-    encoded = encode_texts(documents(spark, enumerate(texts)), vocabulary, Chunking(size=16, overlap=12))
+    docs = documents(spark, enumerate(texts))
+    encoded = encode_texts(docs, vocabulary, Chunking(size=16, overlap=12))
     assert_rows(encoded.select("doc_id", "token_ids"), enumerate(map(tiktoken_ids, texts)))
 
 
@@ -63,6 +64,7 @@ def test_digests_of_the_sample(spark, small_archive, tiktoken_ids):
     expected = []
     for row in pq.read_table(f"{small_archive}/documents.parquet").to_pylist():
         ids = tiktoken_ids(row["text"])
-        digests = (sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), row["text"]))
+        spelled = " ".join(map(str, ids))
+        digests = (sha256(text.encode()).hexdigest() for text in (spelled, row["text"]))
         expected.append((row["doc_id"], len(ids), *digests))
     assert_rows(bpe_round_trip(spark, small_archive), expected)

@@ -76,7 +76,8 @@ def test_skip_features_see_past_a_token_and_probabilities_add_up_to_one():
     outputs[:, 2] = outputs[:, 0]
 
     def tokens(triples):
-        return Tokens(triples.ravel().astype(np.uint64), triples.ravel(), np.arange(triples.size) % 3)
+        flat = triples.ravel()
+        return Tokens(flat.astype(np.uint64), flat, np.arange(len(flat)) % 3)
 
     def third_tokens(feature):
         model = MaxEnt.unigram([feature], np.ones((4, 4)), 12)

@@ -15,9 +15,10 @@ from tests.support.compare import assert_rows, plan_of, rows_of
 def plain_targets(sizes, budget):
     names = sorted(sizes, key=lambda name: (name is None, name))
     weights, targets = dict(zip(names, cycle([5, 2, 1]))), {}
+    caps = {name: 3 * size for name, size in sizes.items()}
     while weights:
         level = (budget - sum(targets.values())) / sum(weights.values())
-        full = {name: 3 * sizes[name] for name in weights if level * weights[name] > 3 * sizes[name]}
+        full = {name: caps[name] for name in weights if level * weights[name] > caps[name]}
         targets |= full or {name: level * weight for name, weight in weights.items()}
         weights = {name: weight for name, weight in weights.items() if name not in targets}
     return targets
@@ -32,7 +33,8 @@ def assert_near_targets(rows):
         taken[row.source] += row.taken
     targets = plain_targets(sizes, sizes.total())
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(taken[row.source] - row.target) <= largest[row.source] / 2 + 0.5
         assert 0 <= row.copies <= 3 and row.taken == row.copies * row.size
 
@@ -46,11 +48,12 @@ def test_the_sample_comes_near_its_targets_without_python(spark, small_archive):
 def test_odd_rows_are_measured_and_repeated_as_reported(odd_docs):
     mix = plan_mix(odd_docs, (5, 2, 1))
     report = mix.report().collect()
-    assert_rows(mix.report().select("doc_id", "size"), [(r[0], len(words_of(r[1]))) for r in ODD_ROWS])
+    sizes = [(doc_id, len(words_of(text))) for doc_id, text, _ in ODD_ROWS]
+    assert_rows(mix.report().select("doc_id", "size"), sizes)
     assert_near_targets(report)
     mixed = mix.apply(odd_docs)
     assert mixed.columns == odd_docs.columns and "Sort" not in plan_of(mixed)
-    assert_rows(mixed.select("doc_id"), [(row.doc_id,) for row in report for _ in range(row.copies)])
+    assert_rows(mixed.select("doc_id"), [(r.doc_id,) for r in report for _ in range(r.copies)])
     assert_extras_kept(mixed)
 
 

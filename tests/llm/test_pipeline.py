@@ -12,7 +12,8 @@ from tests.support.compare import assert_rows
 
 def write_tables(spark, folder, rows, labels):
     with_clashing_columns(documents(spark, rows)).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    labelled = spark.createDataFrame(labels, "doc_id long, toxic int")
+    labelled.write.parquet(f"{folder}/labels.parquet")
 
 
 @pytest.mark.slow

@@ -52,7 +52,8 @@ def test_bit_sliced_comparison_finds_exactly_the_close_pairs_of_each_group(radiu
     ends = np.repeat([1, 64, 130, 300], [1, 63, 66, 170])
     found = [pair for part in close_pairs(values, ends, radius) for pair in zip(*part)]
     pairs = ((i, j) for i, j in combinations(range(300), 2) if j < ends[i])
-    assert sorted(found) == [(i, j) for i, j in pairs if (values[i] ^ values[j]).bit_count() <= radius]
+    close = [(i, j) for i, j in pairs if (values[i] ^ values[j]).bit_count() <= radius]
+    assert sorted(found) == close
 
 
 @pytest.mark.parametrize(("n_fingerprints", "n_masks"), [(10**6, 5), (10**9, 15), (10**11, 35)])

@@ -16,6 +16,7 @@ from corpus_topics.llm.json_tokenizer import JsonTokenizer
 from corpus_topics.llm.queries import TOKENIZER_FILE, token_file_checksums
 from corpus_topics.llm.simple8b import PackedIds
 from corpus_topics.llm.tables import tokenizer_file
+from corpus_topics.llm.task_files import create_file
 from corpus_topics.llm.token_files import read_token_files, write_token_files
 from corpus_topics.runtime import default_settings
 from tests.llm.support import ODD_ROWS, TRICKY_TEXTS, documents
@@ -99,3 +100,15 @@ def test_a_damaged_file_is_noticed(spark, tmp_path):
     path.write_bytes(path.read_bytes()[:-1] + b"\xff")
     with pytest.raises(PythonException, match="damaged"):
         read_token_files(spark, f"{tmp_path}/tokens").collect()
+
+
+def test_a_lost_attempt_leaves_no_visible_file_and_a_repeated_one_no_second(tmp_path):
+    uri = f"file:{tmp_path}/part.s8b"
+    with pytest.raises(InterruptedError), create_file(uri) as file:
+        file.write(b"half")
+        raise InterruptedError
+    assert not list(tmp_path.glob("[!.]*"))
+    for _ in range(2):
+        with create_file(uri) as file:
+            file.write(b"whole")
+    assert [path.read_bytes() for path in tmp_path.glob("[!.]*")] == [b"whole"]

@@ -41,7 +41,8 @@ def test_the_offending_sentence_is_found_at_the_end_of_a_long_text(spark, model)
 
 
 def test_sentences_combine_by_noisy_or(spark, model):
-    none, one, two = model.score(documents(spark, enumerate(["", "Blorg.", "Blorg. Blorg."]))).collect()
+    docs = documents(spark, enumerate(["", "Blorg.", "Blorg. Blorg."]))
+    none, one, two = model.score(docs).collect()
     assert len(two.sentences) == 2
     assert (1 - two.score) * (1 - none.score) == pytest.approx((1 - one.score) ** 2)
 

@@ -49,7 +49,7 @@ def test_odd_pages_read_back_whole(spark, tmp_path, either_strategy):
         ((None, None, long), 2),
         ((3, "http://c.invalid/a b\r\nWARC-Type: x", lookalike), None),
         *(((page_id, "u", lookalike), 3) for page_id in range(100, 400)),
-        *(((page_id, "", html), None) for page_id, html in enumerate([None, "", "x" * 99, "x" * 99])),
+        *(((no, "", html), None) for no, html in enumerate([None, "", "x" * 99, "x" * 99])),
         ((5, "u", "é" * 50), None),
         ((6, "u", "é" * 50), 5),
     ]
@@ -83,6 +83,7 @@ def segments(name, numbered_blocks, total):
 
 def test_scattered_segments_are_reassembled_and_faults_are_named(spark, tmp_path):
     http = {"WARC-Record-ID": "framing", "Content-Type": "application/http"}
+    revisit = {"WARC-Record-ID": "lost", "WARC-Type": "revisit", "WARC-Refers-To": "x"}
     records = [
         *segments("whole", {number: b"%d," % number for number in range(1, 12)}, 24),
         *segments("gap", {1: b"a", 3: b"c"}, 2),
@@ -90,7 +91,7 @@ def test_scattered_segments_are_reassembled_and_faults_are_named(spark, tmp_path
         *segments("headless", {2: b"b"}, 2),
         *segments("short", {1: b"a", 2: b"b"}, 3),
         record_bytes(http, HTTP_HEAD + b"5\r\nab"),
-        record_bytes({"WARC-Record-ID": "lost", "WARC-Type": "revisit", "WARC-Refers-To": "x"}, b""),
+        record_bytes(revisit, b""),
     ]
     random.Random(1).shuffle(records)
     (tmp_path / "a.warc").write_bytes(b"".join(records[::2]))
