@@ -20,6 +20,8 @@ BLANK_PUNCTUATION = np.where(IS_PUNCTUATION, ord(" "), np.arange(256)).astype(np
 
 # A word's beginnings of these lengths are features too, so that its inflections share evidence.
 STEM_LENGTHS = range(3, 8)
+# A longer word is known by its stems alone, which bounds the size of a model.
+MAX_WORD_LENGTH = 64
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ class Sentences:
 
         spellings = pc.utf8_trim(pc.utf8_lower(words.dictionary), CLINGING_SIGNS)
         lengths = pc.utf8_length(spellings).to_numpy()
-        features = [pc.if_else(lengths > 0, spellings, None)]
+        features = [pc.if_else((lengths > 0) & (lengths <= MAX_WORD_LENGTH), spellings, None)]
         for length in STEM_LENGTHS:
             stems = pc.utf8_slice_codeunits(spellings, 0, length)
             marked = pc.binary_join_element_wise(stems, "*", "")

@@ -25,7 +25,7 @@ from corpus_topics.runtime import ScratchTable
 
 # A feature that every document has, and whose counts are thus the sizes of the two classes.
 ANY_DOCUMENT = ""
-VERDICT_TYPE = "score double, sentences array<struct<start:bigint, end:bigint, score:double>>"
+RATING_TYPE = "score double, sentences array<struct<start:bigint, end:bigint, score:double>>"
 
 
 @dataclass(frozen=True)
@@ -68,15 +68,15 @@ class ToxicityModel:
         and its own ``score``. Texts without evidence, null and empty ones among them, score the
         leak alone however long they are. Nothing is shuffled.
         """
-        judged = docs.withColumn("sentences", self._verdict(threshold))
+        rated = docs.withColumn("sentences", self._rating(threshold))
         names = ("score", "sentences")
-        return judged.withColumns({name: F.col("sentences")[name] for name in names})
+        return rated.withColumns({name: F.col("sentences")[name] for name in names})
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that score below the threshold, unchanged."""
-        return docs.where(self._verdict(threshold)["score"] < threshold)
+        return docs.where(self._rating(threshold)["score"] < threshold)
 
-    def judge(self, texts: pa.Array, threshold: float) -> pa.StructArray:
+    def rate(self, texts: pa.Array, threshold: float) -> pa.StructArray:
         """The score and the offending sentences of each text."""
         parsed = Sentences.of(texts)
         owners = list_owners(parsed.lists)
@@ -95,8 +95,8 @@ class ToxicityModel:
         sentences = to_lists(located, owners[offends], len(texts))
         return pa.StructArray.from_arrays([scores, sentences], ["score", "sentences"])
 
-    def _verdict(self, threshold: float) -> Column:
-        return map_texts(whole_text(), lambda texts: self.judge(texts, threshold), VERDICT_TYPE)
+    def _rating(self, threshold: float) -> Column:
+        return map_texts(whole_text(), lambda texts: self.rate(texts, threshold), RATING_TYPE)
 
 
 def train_toxicity(
