@@ -3,10 +3,14 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 tables. All but the last return the columns that they got. This module is a part of
 `corpus_topics.llm`, whose operators say what becomes of null, empty and repeated rows.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from corpus_topics.llm import queries
@@ -60,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             result.write.parquet(f"{output}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new shared folder for the results of the stages")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, options.tables, options.output)
+
+
+if __name__ == "__main__":
+    main()
