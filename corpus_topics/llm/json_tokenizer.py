@@ -12,14 +12,16 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from corpus_topics.llm.piece_cache import ID_LISTS, PieceCache
-from corpus_topics.llm.texts import byte_set, cut_texts, raw_bytes
+from corpus_topics.llm.texts import byte_set, cut_texts, from_raw_bytes, raw_bytes
 
 IS_VISIBLE = byte_set(range(0x21, 0x7F))
 IS_LETTER = byte_set(string.ascii_letters.encode())
 IS_PUNCTUATION = byte_set(string.punctuation.encode())
-TEXTS_PER_CALL = 4096
+TEXTS_PER_CALL = 1024
+WORDS_PER_RUN = 64
 
 
 class JsonTokenizer:
@@ -37,7 +39,7 @@ class JsonTokenizer:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         if self._by_words:
-            return self._cache.encode(cut_texts(texts, _word_starts(texts)), self._encode_each)
+            return self._cache.encode(cut_texts(texts, _word_starts(texts)), self._encode_words)
         return self._encode_each(texts)
 
     @cached_property
@@ -50,6 +52,23 @@ class JsonTokenizer:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """The length of each id's token. A byte-level token has one character per byte."""
+        tokens = self._tokenizer.get_vocab()
+        return np.bincount(list(tokens.values()), list(map(len, tokens))).astype(np.int64)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode words in runs, which the library cuts as before, and tell the ids apart again."""
+        data, offsets = raw_bytes(words)
+        first, second = data[offsets[:-1]], np.append(data, 0)[offsets[:-1] + 1]
+        may_follow = (first == ord(" ")) & IS_VISIBLE[second] & (np.diff(offsets) > 1)
+        may_follow[::WORDS_PER_RUN] = False
+        runs = from_raw_bytes(data, offsets[np.append(~may_follow, True)])
+        ids = self._encode_each(runs).flatten()
+        ends = self._token_bytes[ids.to_numpy()].cumsum()
+        return pa.ListArray.from_arrays(ends.searchsorted(offsets, "right").astype(np.int32), ids)
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = []
         for some in batched(texts.to_numpy(zero_copy_only=False), TEXTS_PER_CALL):
@@ -60,11 +79,14 @@ class JsonTokenizer:
 
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "unk_token")
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
+        and not any(map(definition["model"].get, options))
+        and all(byte in definition["model"]["vocab"] for byte in ByteLevel.alphabet())
         and all(token["special"] for token in definition.get("added_tokens", []))
     )
 

@@ -7,11 +7,10 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from corpus_topics.batches import positions
-from corpus_topics.llm.texts import list_offsets
+from corpus_topics.llm.texts import list_offsets, places_among
 
 ID_LISTS = pa.list_(pa.int32())
-CACHE_BYTES = 8 * 2**20
+CACHE_BYTES = 16 * 2**20
 
 
 class PieceCache:
@@ -26,7 +25,7 @@ class PieceCache:
     ) -> pa.ListArray:
         """The ids of each list's pieces in a row. `encode_pieces` gets only the unknown ones."""
         pieces = piece_lists.flatten().cast(pa.string()).dictionary_encode()
-        places = positions(pieces.dictionary, self._pieces)
+        places = places_among(pieces.dictionary, self._pieces)
         is_new = places < 0
         places = np.where(is_new, len(self._pieces) + is_new.cumsum() - 1, places)
 

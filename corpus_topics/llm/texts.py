@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corpus_topics.batches import slices
+from corpus_topics.batches import positions, slices
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -72,6 +72,14 @@ def list_offsets(lists: pa.ListArray) -> np.ndarray:
     return offsets - offsets[0]
 
 
+def places_among(few: pa.Array, many: pa.Array) -> np.ndarray:
+    """`positions` of a few distinct values among many, with a hash table of only the few."""
+    found = positions(many, few)
+    places = np.full(len(few), -1)
+    places[found[found >= 0]] = np.flatnonzero(found >= 0)
+    return places
+
+
 def byte_set(members: bytes | range) -> np.ndarray:
     """A table that tells for each byte whether it is one of `members`."""
     return np.isin(np.arange(256), list(members))
