@@ -89,7 +89,7 @@ def extract_texts(files: DataFrame, formats: FileFormats = FileFormats()) -> Dat
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            pairs = zip(batch["extension"].to_pylist(), _contents(batch))
+            pairs = zip(batch["extension"].to_pylist(), batch["content"])
             yield from _in_portions(batch, (_read_file(*pair, formats) for pair in pairs))
 
     produced = "encoding string, status string, text string"
@@ -115,7 +115,7 @@ def audit_encodings(files: DataFrame) -> DataFrame:
 
     def read_both(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            contents = (content or b"" for content in _contents(batch))
+            contents = (_content(source) or b"" for source in batch["content"])
             readings = ((_decode(each, "GBK"), _decode(each, "UTF-8")) for each in contents)
             yield from _in_portions(batch, readings)
 
@@ -132,10 +132,13 @@ def _source(files: DataFrame) -> Column:
     return F.col("content" if "content" in files.columns else "path")
 
 
-def _contents(batch: pa.RecordBatch) -> Iterator[bytes | None]:
-    """The bytes of one file at a time."""
-    for source in (cell.as_py() for cell in batch["content"]):
-        yield read_named_file(source) if isinstance(source, str) else source
+def _content(source: pa.Scalar) -> bytes | None:
+    """The bytes behind one value of `_source`."""
+    value = source.as_py()
+    try:
+        return read_named_file(value) if isinstance(value, str) else value
+    except OSError as error:
+        raise ReaderUnavailable(f"the storage failed on {value}") from error
 
 
 def _in_portions(batch: pa.RecordBatch, results: Iterable[tuple]) -> Iterator[tuple]:
@@ -151,11 +154,11 @@ def _in_portions(batch: pa.RecordBatch, results: Iterable[tuple]) -> Iterator[tu
 
 
 def _read_file(
-    extension: str, content: bytes | None, formats: FileFormats
+    extension: str, source: pa.Scalar, formats: FileFormats
 ) -> tuple[str | None, str | None, bytes]:
     """A file's encoding if it is plain text, its status if it failed, and its text in UTF-8."""
     try:
-        encoding, text = _read_text(extension, content, formats)
+        encoding, text = _read_text(extension, _content(source), formats)
         encoded = text.encode()
         if len(encoded) > SPARK_VALUE_BYTES - TEXT_BYTES_PER_BATCH:
             raise TextTooLarge

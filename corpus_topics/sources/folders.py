@@ -14,7 +14,7 @@ from fnmatch import fnmatchcase
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -148,14 +148,23 @@ def _list_folders(
         system, location = resolve_in_task(f"{folder}/")
         rows = []
         for info in system.get_file_info(FileSelector(location, allow_not_found=True)):
-            name, is_folder = info.base_name, info.type == FileType.Directory
-            is_file = info.is_file and len(patterns) <= 1 and _matches(name, wanted_files)
+            name, kind = _name_and_kind(info)
+            is_folder = kind == FileType.Directory
+            is_file = kind == FileType.File and len(patterns) <= 1 and _matches(name, wanted_files)
             if (is_folder or is_file) and _matches(name, wanted):
                 values = f"{folder}/{name}", info.mtime, info.size, is_folder
                 rows.append(dict(zip(ENTRY.names, values)))
         yield pa.RecordBatch.from_pylist(rows, ENTRY)
 
 
+def _name_and_kind(info: FileInfo) -> tuple[str, FileType]:
+    """An entry whose name is not UTF-8 cannot be opened. It is listed as a file, to be reported."""
+    try:
+        return info.base_name, info.type
+    except UnicodeDecodeError as error:
+        return error.object.decode(errors="replace"), FileType.File
+
+
 def _alternatives(pattern: str) -> list[str]:
     """The plain wildcard patterns that one with braces stands for."""
     if not (braces := re.search(r"\{([^{}]*)\}", pattern)):

@@ -1,6 +1,7 @@
 """Extraction over tables and folders of files. All files are made up for the tests."""
 
 import hashlib
+import os
 import sys
 
 import pyarrow.parquet as pq
@@ -147,6 +148,13 @@ def test_a_scan_misses_no_file_and_equals_a_table_of_the_same_files(spark, tmp_p
     assert scan_files(spark, f"{tmp_path}/{{_old,.?}}/[b-c].*").count() == 2
 
 
+def test_a_name_that_is_not_utf8_is_reported_and_stops_nothing(spark, tmp_path):
+    (tmp_path / os.fsdecode(b"\xff.txt")).write_text("abc")
+    (tmp_path / "sound.txt").write_text("abc")
+    extracted = extract_texts(scan_files(spark, str(tmp_path)))
+    assert_rows(extracted.select("status"), [("corrupt",), ("ok",)])
+
+
 def test_a_file_that_is_gone_before_it_is_read_keeps_its_row(spark, tmp_path):
     listed = spark.createDataFrame([(f"file:{tmp_path}/gone.txt", 3)], ["path", "size_bytes"])
     assert_rows(extract_texts(listed).select("status", "text"), [("corrupt", "")])
