@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ from corpus_topics.operators.segmentation import Segmenter
 from corpus_topics.operators.weights import TfIdf, top_terms
 from corpus_topics.runtime import materialize
 from corpus_topics.sinks.bulk_files import RECORD_FIELDS
-from corpus_topics.sinks.snapshots import Snapshot
+from corpus_topics.sinks.snapshots import Output, Snapshot
 from corpus_topics.sources.archive import Archive
 from corpus_topics.topics.inference import TopicInference
 from corpus_topics.topics.inspection import dominant_topics, topic_term_lists
@@ -90,6 +90,14 @@ class SavedModelTagger:
             materialize(topic_term_lists(self.model.terms, self.config.keywords.topic_terms)),
         )
 
+    def remembering(self, folder: str) -> SavedModelTagger:
+        """A tagger with the statistics stored in a folder. If it has none, these are put there."""
+        output = Output(self.registry.sparkSession, folder)
+        if output.latest() is None:
+            with output.new() as snapshot:
+                self.statistics.save(snapshot)
+        return replace(self, stored_statistics=RegistryStatistics.load(output.current()))
+
     def tags(self) -> DataFrame:
         """The registry's documents to which the model gives a topic, with their lists of terms."""
         return self._with_keywords(self._saved_topics(), self._corpus.counts)

@@ -25,11 +25,10 @@ from corpus_topics.operators.corpus import BAG_COLUMNS, unpack_bags
 from corpus_topics.operators.documents import drop_empty
 from corpus_topics.operators.segmentation import Segmenter
 from corpus_topics.operators.weights import idf
-from corpus_topics.plans.saved_model import RegistryStatistics, SavedModelTagger
+from corpus_topics.plans.saved_model import SavedModelTagger
 from corpus_topics.runtime import materialize, releasing_intermediates
 from corpus_topics.sinks.bulk_files import RECORD_FIELDS
 from corpus_topics.sinks.incremental import AddBy, IncrementalTables, ReplaceBy
-from corpus_topics.sinks.snapshots import Output
 
 # Stored bags are laid out by a hash of their path, so that a feed reads only its own paths' slots.
 PATH_SLOTS = 2**14
@@ -87,7 +86,7 @@ class RecordStore:
     ) -> None:
         self.folder = folder
         self._tables = IncrementalTables(spark, folder, {"records": ReplaceBy("path")}, prune=prune)
-        self._statistics = Output(spark, f"{folder}/statistics")
+        self._statistics_folder = f"{folder}/statistics"
         self._tagger = tagger
 
     @releasing_intermediates()
@@ -95,9 +94,7 @@ class RecordStore:
         """Start from the records of the tagger's registry, unless the store exists already."""
         # A copy, so that the caller's tagger is not left with intermediates that are released.
         tagger = replace(self._tagger)
-        if self._statistics.latest() is None:
-            with self._statistics.new() as snapshot:
-                tagger.statistics.save(snapshot)
+        tagger.remembering(self._statistics_folder)
         if not self._tables.exists():
             records = tagger.search_records().withColumnRenamed("record_id", "path")
             self._tables.update(records=before_any_change(records))
@@ -117,8 +114,7 @@ class RecordStore:
 
     @cached_property
     def _change_tagger(self) -> SavedModelTagger:
-        stored = RegistryStatistics.load(self._statistics.current())
-        return replace(self._tagger, stored_statistics=stored)
+        return replace(self._tagger).remembering(self._statistics_folder)
 
 
 class TermStatsStore:

@@ -85,11 +85,15 @@ def invalid_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select("change_id", "path", "change_kind", "reason")
 
 
-def tag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag each path's latest saved text with the saved model and the registry's statistics."""
+def tag_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Tag each path's latest saved text with the saved model and the registry's statistics.
+
+    With an `output` the statistics are kept there, and later runs do not read the registry.
+    """
     archive = Archive(spark, data_dir)
     saves = materialize(saved_texts(deciding_changes(archive.table("doc_changes"))))
-    tagged = SavedModelTagger.of_archive(archive).tag_new(saves)
+    tagger = SavedModelTagger.of_archive(archive)
+    tagged = (tagger.remembering(output) if output else tagger).tag_new(saves)
     change_id = F.col("doc_id").alias("change_id")
     return tagged.select("path", change_id, "title", "keywords", "topic", "rate")
 
