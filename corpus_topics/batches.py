@@ -49,6 +49,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> Iterat
         starts = np.flatnonzero(np.diff(before // limit, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+        # Workers outlive their tasks, and Arrow would keep each one's peak memory for good.
+        pa.default_memory_pool().release_unused()
 
 
 def positions(values: pa.Array | np.ndarray, known: pa.Array) -> np.ndarray:
