@@ -42,7 +42,8 @@ class Chunking:
 
     Attributes:
         pattern: Matches the pre-tokens, without groups. It must not look behind, nor beyond the
-            next two of them.
+            next two of them. Letters and digits are those of the installed ``regex`` library's
+            version of Unicode.
         size: The characters from one chunk's start to the next one's.
         overlap: The characters that a chunk shares with the next.
     """
