@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from corpus_topics.batches import list_owners, positions, replace_columns, slices, to_lists
 from corpus_topics.llm.maxent import Feature, MaxEnt, Tokens
-from corpus_topics.llm.texts import SLICE_BYTES, list_offsets, whole_text
+from corpus_topics.llm.texts import SLICE_BYTES, list_offsets, places_among, whole_text
 from corpus_topics.runtime import ScratchTable
 
 SMOOTHING = 0.1
@@ -137,7 +137,8 @@ class LanguageModel:
         scored = ScratchTable(scored).rows
 
         # So far the words beyond the head count as unknown. Those in the table now gain on that.
-        known = scored.select("row", F.explode("rare_words").alias("word")).join(self.counts, "word")
+        rare = scored.select("row", F.explode("rare_words").alias("word"))
+        known = rare.join(self.counts, "word")
         gains = known.groupBy("row").agg(
             F.count("*").alias("n_rare_known"),
             F.sum(F.log10(F.col("n") / SMOOTHING + 1)).alias("rare_gain"),
@@ -276,7 +277,7 @@ def _score_texts(texts: pa.Array, head: pa.Table, outputs: Outputs, model: MaxEn
     tokens, words = outputs.tokens(word_lists)
     per_count = model.log10_probabilities(tokens) - np.log10(model.masses).ravel()[tokens.outputs]
 
-    in_head = positions(words.dictionary, head["word"])
+    in_head = places_among(words.dictionary, head["word"])
     counts = np.append(head["n"].to_numpy(), 0)[in_head]
     indices, offsets = words.indices.to_numpy(), list_offsets(word_lists)
     is_rare = (in_head < 0)[indices]

@@ -84,9 +84,9 @@ class MaxEnt:
             gradient /= np.einsum("ij->i", gradient)[:, None]
             gradient[np.arange(len(targets)), targets] -= 1
             for own in rows:
-                before = self.visits[own]
+                before = self.visits.take(own)
                 np.add.at(self.visits, own, 1.0)
-                after = self.visits[own]
+                after = self.visits.take(own)
                 brake = np.sqrt(after + PRIOR_VISITS) / learning_rate + CURVATURE * (after - before)
                 steps = np.einsum("ij,i->ij", gradient, (-1 / brake).astype(np.float32))
                 np.add.at(flat, (own * width).repeat(width) + columns[: steps.size], steps.ravel())
