@@ -101,8 +101,10 @@ def _annotated(tokens: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def _sequences(tokens: DataFrame, kept: Column, name: str) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.when(kept, F.struct("token_no", "term"))))["term"]
-    return tokens.groupBy("doc_id").agg(in_order.alias(name))
+    # As a projection the test is compiled; within the aggregate it would be interpreted.
+    entries = tokens.select("doc_id", F.when(kept, F.struct("token_no", "term")).alias("entry"))
+    in_order = F.sort_array(F.collect_list("entry"))["term"]
+    return entries.groupBy("doc_id").agg(in_order.alias(name))
 
 
 def _row_per_variant(rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from corpus_topics.batches import from_matrix, to_matrix
 from corpus_topics.config import Priors
-from corpus_topics.runtime import materialize
+from corpus_topics.runtime import default_settings, materialize
 from corpus_topics.topics import blocks
 from corpus_topics.topics.model import TopicModel
 from corpus_topics.topics.numerics import smoothed_probabilities
@@ -38,6 +38,9 @@ LINEAGE_DEPTH = 7
 MAX_FETCH_BYTES = 256 * 2**20
 FAN_IN = 32
 
+# A pass chooses all its partitions itself. Adaptive execution would only split it into more jobs.
+FIXED_PLAN = {"spark.sql.adaptive.enabled": "false"}
+
 
 @dataclass(frozen=True)
 class _Pass:
@@ -66,7 +69,8 @@ class BroadcastTraining:
         documents = start.with_document_counts(bags).repartition(self._n_tasks, "doc_id")
         pack = partial(blocks.pack, known_terms=self._broadcast(self._terms), n_tasks=self._n_tasks)
         self._counts = materialize(documents.mapInArrow(pack, blocks.SCHEMA))
-        self._matrices = self._by_task(self._counts.select("number", "keys")).persist()
+        with default_settings(self._spark, FIXED_PLAN):
+            self._matrices = self._by_task(self._counts.select("number", "keys")).persist()
 
     def log_likelihood(self) -> float:
         """The log-likelihood of the corpus under the current counts."""
@@ -114,7 +118,8 @@ class BroadcastTraining:
     def _next_pass(self) -> _Pass:
         """One pass yields both the current log-likelihood and the next counts, so it is kept."""
         if self._ahead is None:
-            self._ahead = self._run_pass()
+            with default_settings(self._spark, FIXED_PLAN):
+                self._ahead = self._run_pass()
         return self._ahead
 
     def _run_pass(self) -> _Pass:
