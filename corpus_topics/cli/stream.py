@@ -11,6 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from corpus_topics.cli import text_options
+from corpus_topics.config import TaggingConfig
 from corpus_topics.operators.segmentation import Segmenter
 from corpus_topics.plans.saved_model import SavedModelTagger
 from corpus_topics.plans.stores import RecordStore
@@ -40,6 +42,8 @@ def add_arguments(parser: argparse.ArgumentParser) -> None:
         add("--interval", help="between batches, such as '1 minute'; default: catch up and stop")
         if start is not _ingest:
             add("--prune", action="store_true", help="remove this run's own superseded layers")
+        if start is _index_updates:
+            text_options.add_arguments(command)
         if needs_tables:
             add("--tables", required=True, help="the archive with the word lists and the model")
 
@@ -62,7 +66,8 @@ def _term_stats(spark: SparkSession, options: argparse.Namespace) -> StreamingQu
 
 def _index_updates(spark: SparkSession, options: argparse.Namespace) -> StreamingQuery:
     """Update the stored search records from arriving Parquet files of changes."""
-    tagger = SavedModelTagger.of_archive(Archive(spark, options.tables))
+    config = text_options.applied_to(TaggingConfig(), options)
+    tagger = SavedModelTagger.of_archive(Archive(spark, options.tables), config=config)
     store = RecordStore(spark, options.output, tagger, options.prune)
     changes = watch_table(spark, "doc_changes", options.inbox)
     return start_index_updates(changes, store, options.interval)

@@ -40,3 +40,10 @@ def test_a_stream_catches_up_and_stops(spark, odd_archive, tmp_path, stream, tab
     tables = [f"--tables={odd_archive}"] if table == "doc_changes" else []
     cli.main(["stream", stream, f"--inbox={odd_archive}/{table}*", f"--output={tmp_path}", *tables])
     assert (tmp_path / "progress" / "commits" / "0").exists()
+
+
+def test_title_rules_reach_a_job_with_the_saved_model(spark, odd_archive, tmp_path):
+    options = [f"--tables={odd_archive}", f"--output={tmp_path}", "--title-rule=(?s).", "--coarse"]
+    cli.main(["query", "tag_with_saved_model", *options])
+    records = read_published(spark, f"{tmp_path}/result").collect()
+    assert records and all(row.title == row.content[0].strip("《") for row in records)

@@ -6,7 +6,7 @@ from corpus_topics.operators.segmentation import Segmenter
 from corpus_topics.plans.saved_model import SavedModelTagger
 from corpus_topics.plans.stores import RecordStore, TermStatsStore, TextStore
 from corpus_topics.queries import records_sql
-from corpus_topics.queries.records import index_upsert, update_term_stats
+from corpus_topics.queries.records import index_upsert, tag_changes, update_term_stats
 from corpus_topics.sources.archive import Archive, watch_table
 from corpus_topics.streaming.index_updates import start_index_updates
 from tests.support.compare import assert_matches_sql, assert_rows
@@ -65,6 +65,13 @@ def test_an_existing_record_store_never_segments_the_registry_again(
     assert segmented == [[2, 7, 10]]
 
 
+def test_tagging_changes_reuses_kept_statistics(spark, archive, tmp_path, monkeypatch):
+    tag_changes(spark, archive.folder, str(tmp_path))
+    monkeypatch.delattr(SavedModelTagger, "_corpus")
+    again = tag_changes(spark, archive.folder, str(tmp_path))
+    assert_matches_sql(again, records_sql.TAGGED_CHANGES_SQL, archive.folder)
+
+
 def test_term_stats_store_segments_only_texts_that_change_something(spark, archive, tmp_path):
     segmented = []
 
