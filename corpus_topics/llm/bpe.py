@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpus_topics.batches import replace_columns, slices
+from corpus_topics.llm.broadcasts import broadcast_with_code
 from corpus_topics.llm.byte_merges import ByteVocabulary
 from corpus_topics.llm.texts import SLICE_BYTES, whole_text
 from corpus_topics.runtime import ScratchTable, materialize
@@ -72,7 +73,7 @@ def encode_texts(
     Args:
         round_trip: Also decode the ids again, into the binary column ``decoded``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast_with_code(docs.sparkSession, vocabulary)
     results = ["token_ids", "decoded"] if round_trip else ["token_ids"]
     others = F.struct("*").dropFields("text", *results).alias("row")
     rows = docs.select(others, whole_text().alias("text"))
@@ -95,7 +96,7 @@ def decode_ids(encoded: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
     The bytes are not read as UTF-8, since a token may hold part of a character. A null list counts
     as empty, and a list with a null or unknown id gives null.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast_with_code(encoded.sparkSession, vocabulary)
     ids = F.coalesce("token_ids", F.array()).alias("token_ids")
     rows = encoded.select(F.struct("*").dropFields("decoded").alias("row"), ids)
     return _decode(rows, shared).select("row.*", "decoded")

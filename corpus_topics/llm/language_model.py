@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpus_topics.batches import list_owners, positions, replace_columns, slices, to_lists
+from corpus_topics.llm.broadcasts import broadcast_with_code
 from corpus_topics.llm.maxent import Feature, MaxEnt, Tokens
 from corpus_topics.llm.texts import SLICE_BYTES, list_offsets, places_among, whole_text
 from corpus_topics.runtime import ScratchTable
@@ -155,7 +156,7 @@ class LanguageModel:
         )
 
     def _score_with_head(self, texts: DataFrame) -> DataFrame:
-        shared = texts.sparkSession.sparkContext.broadcast((self.head, self.outputs, self.maxent))
+        shared = broadcast_with_code(texts.sparkSession, (self.head, self.outputs, self.maxent))
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for batch in slices(batches, "text", SLICE_BYTES):
@@ -238,7 +239,7 @@ def _output_masses(counts: DataFrame, own: pa.Table, outputs: Outputs) -> np.nda
 
 def _train_and_merge(model: MaxEnt, texts: DataFrame, outputs: Outputs, rate: float) -> None:
     """Train a copy of the model in every task, and move the model by their mean change."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_with_code(texts.sparkSession, model)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, local = shared.value, shared.value.copy()

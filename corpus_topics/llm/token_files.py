@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from corpus_topics.batches import slices
 from corpus_topics.filesystem import SharedPath, open_in_task
+from corpus_topics.llm.broadcasts import broadcast_with_code
 from corpus_topics.llm.json_tokenizer import JsonTokenizer
 from corpus_topics.llm.simple8b import PackedIds
 from corpus_topics.llm.task_files import create_file, new_folder_uri, partition_file_name
@@ -49,7 +50,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     """
     spark = docs.sparkSession
     folder = new_folder_uri(spark, folder)
-    tokenizer = spark.sparkContext.broadcast(JsonTokenizer(tokenizer_path))
+    tokenizer = broadcast_with_code(spark, JsonTokenizer(tokenizer_path))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = slices(batches, "text", SLICE_BYTES)
