@@ -11,9 +11,9 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from itertools import starmap
 
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,19 +21,16 @@ from pyspark.sql import functions as F
 from corpus_topics.batches import replace_columns, slices
 from corpus_topics.llm.broadcasts import broadcast_with_code
 from corpus_topics.llm.byte_merges import ByteVocabulary
+from corpus_topics.llm.pre_tokens import PIECE_LISTS, PreTokenizer
 from corpus_topics.llm.texts import SLICE_BYTES, whole_text
 from corpus_topics.runtime import ScratchTable, materialize
 
-# The split pattern of the GPT-2 family: contractions, letters, digits, other signs, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # The last pieces of a chunk may be split otherwise once the text goes on.
 UNSETTLED_PIECES = 2
 RETRY_GROWTH = 16
 SLICE_PIECES = 2**19
 TASKS_PER_TEXT = 1024
 
-PIECE_LISTS = pa.list_(pa.string())
 OFFSET_LISTS = pa.list_(pa.int32())
 
 
@@ -42,14 +39,12 @@ class Chunking:
     """How texts are cut.
 
     Attributes:
-        pattern: Matches the pre-tokens, without groups. It must not look behind, nor beyond the
-            next two of them. Letters and digits are those of the installed ``regex`` library's
-            version of Unicode.
+        pre_tokenizer: Cuts a chunk into pieces.
         size: The characters from one chunk's start to the next one's.
         overlap: The characters that a chunk shares with the next.
     """
 
-    pattern: str = SPLIT_PATTERN
+    pre_tokenizer: PreTokenizer = PreTokenizer()
     size: int = 32_768
     overlap: int = 256
 
@@ -79,11 +74,7 @@ def encode_texts(
     rows = docs.select(others, whole_text().alias("text"))
     is_long = F.octet_length("text") > chunking.size + chunking.overlap
 
-    def split(texts: pa.Array) -> pa.ListArray:
-        find = regex.compile(chunking.pattern).findall
-        return pa.array([find(text, concurrent=False) for text in texts.to_pylist()], PIECE_LISTS)
-
-    short = _encode(rows.where(~is_long), "text", shared, split, round_trip)
+    short = _encode(rows.where(~is_long), "text", shared, chunking.pre_tokenizer.split, round_trip)
     long = _encode_long(rows.where(is_long), shared, chunking)
     if round_trip:
         long = _decode(long, shared)
@@ -180,18 +171,16 @@ def _scan(chunks: DataFrame, chunking: Chunking) -> DataFrame:
     pieces that start before the second one.
     """
 
-    def scan_one(chunk: str) -> tuple:
-        matches = list(regex.finditer(chunking.pattern, chunk, concurrent=False))
-        starts = [match.start() for match in matches]
+    def with_ends(pieces: list[str], starts: list[int]) -> tuple:
         n_before_tail = bisect_left(starts, chunking.size)
         head = starts[: bisect_left(starts, chunking.overlap)]
         tail = [start - chunking.size for start in starts[n_before_tail:-UNSETTLED_PIECES]]
-        return [match[0] for match in matches], head, tail, n_before_tail, len(matches)
+        return pieces, head, tail, n_before_tail, len(pieces)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         types = [PIECE_LISTS, OFFSET_LISTS, OFFSET_LISTS, pa.int32(), pa.int32()]
         for batch in slices(batches, "chunk", SLICE_BYTES):
-            columns = zip(*map(scan_one, batch["chunk"].to_pylist()))
+            columns = zip(*starmap(with_ends, chunking.pre_tokenizer.locate(batch["chunk"])))
             yield batch, list(map(pa.array, columns, types))
 
     produced = "pieces array<string>, head array<int>, tail array<int>, n_before_tail int, n int"

@@ -7,7 +7,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from corpus_topics.llm.bpe import SPLIT_PATTERN
+from corpus_topics.llm.pre_tokens import SPLIT_PATTERN
 from corpus_topics.llm.queries import RANKS_FILE, TOKENIZER_FILE
 from corpus_topics.llm.tables import tokenizer_file
 from tests.llm.support import ODD_ROWS, documents, with_clashing_columns

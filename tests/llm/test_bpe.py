@@ -6,12 +6,13 @@ from hashlib import sha256
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-import regex
+import tiktoken
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from corpus_topics.llm.bpe import PIECE_LISTS, SPLIT_PATTERN, Chunking, decode_ids, encode_texts
+from corpus_topics.llm.bpe import Chunking, decode_ids, encode_texts
 from corpus_topics.llm.byte_merges import ByteVocabulary
+from corpus_topics.llm.pre_tokens import PreTokenizer
 from corpus_topics.llm.queries import RANKS_FILE, bpe_round_trip
 from corpus_topics.llm.tables import tokenizer_file
 from tests.llm.support import ODD_ROWS, TRICKY_TEXTS, assert_extras_kept, documents
@@ -27,11 +28,20 @@ def vocabulary():
 @example(text="a" * 64 + " " + "a" * 301)
 @settings(deadline=None, max_examples=300)
 def test_merging_equals_tiktoken(vocabulary, tiktoken_ids, text):
-    ids = vocabulary.encode(pa.array([regex.findall(SPLIT_PATTERN, text)], PIECE_LISTS))
+    ids = vocabulary.encode(PreTokenizer().split(pa.array([text])))
     assert ids.to_pylist() == [tiktoken_ids(text)]
     assert vocabulary.decode(ids).to_pylist() == [text.encode()]
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_in_the_same_class_as_in_tiktoken(pattern):
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    (members,) = PreTokenizer(pattern).split(pa.array([text])).to_pylist()
+    assert not set(members) ^ set(bytes(matcher.encode_ordinary(text)).decode())
+
+
 def test_tiny_chunks_are_stitched_exactly_wherever_they_cut(spark, vocabulary, tiktoken_ids):
     parts = [" ", " ", "\n", "'", "'ll", "'re", "l", "a", "😀", "税", "7", ".", "\xa0", "long" * 6]
     choose = random.Random(1).choices
@@ -48,6 +58,13 @@ def test_odd_rows_and_copies_of_long_texts(spark, odd_docs, vocabulary, tiktoken
     assert_extras_kept(encoded, "token_ids", "decoded")
 
 
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(size=32, overlap=16)])
+def test_the_newest_letters_and_digits_split_as_signs(spark, vocabulary, tiktoken_ids, chunking):
+    texts = [f"a{new}'s 7{new}'ll {new}. " * 9 for new in "\u088f\U00011de0\U000323b0"] + ["it's"]
+    encoded = encode_texts(documents(spark, enumerate(texts)), vocabulary, chunking)
+    assert_rows(encoded.select("doc_id", "token_ids"), enumerate(map(tiktoken_ids, texts)))
+
+
 def test_an_empty_table(no_docs, vocabulary):
     assert encode_texts(no_docs, vocabulary).isEmpty()
 
