@@ -8,21 +8,20 @@ are the pieces encoded. The ids are exactly those of one scan over the whole tex
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from itertools import starmap
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpus_topics.batches import replace_columns, slices
+from corpus_topics.batches import list_owners, replace_columns, slices, to_lists
 from corpus_topics.llm.broadcasts import broadcast_with_code
 from corpus_topics.llm.byte_merges import ByteVocabulary
-from corpus_topics.llm.pre_tokens import PIECE_LISTS, PreTokenizer
-from corpus_topics.llm.texts import SLICE_BYTES, whole_text
+from corpus_topics.llm.pre_tokens import PreTokenizer
+from corpus_topics.llm.texts import SLICE_BYTES, list_offsets, part_spans, whole_text
 from corpus_topics.runtime import ScratchTable, materialize
 
 # The last pieces of a chunk may be split otherwise once the text goes on.
@@ -31,8 +30,6 @@ RETRY_GROWTH = 16
 SLICE_PIECES = 2**19
 TASKS_PER_TEXT = 1024
 
-OFFSET_LISTS = pa.list_(pa.int32())
-
 
 @dataclass(frozen=True)
 class Chunking:
@@ -71,11 +68,12 @@ def encode_texts(
     shared = broadcast_with_code(docs.sparkSession, vocabulary)
     results = ["token_ids", "decoded"] if round_trip else ["token_ids"]
     others = F.struct("*").dropFields("text", *results).alias("row")
-    rows = docs.select(others, whole_text().alias("text"))
-    is_long = F.octet_length("text") > chunking.size + chunking.overlap
+    columns = others, whole_text().alias("text")
+    is_long = F.zeroifnull(F.octet_length("text")) > chunking.size + chunking.overlap
 
-    short = _encode(rows.where(~is_long), "text", shared, chunking.pre_tokenizer.split, round_trip)
-    long = _encode_long(rows.where(is_long), shared, chunking)
+    short, long = docs.where(~is_long).select(*columns), docs.where(is_long).select(*columns)
+    short = _encode(short, "text", shared, chunking.pre_tokenizer.split, round_trip)
+    long = _encode_long(long, shared, chunking)
     if round_trip:
         long = _decode(long, shared)
     return short.unionByName(long).select("row.*", *results)
@@ -127,7 +125,7 @@ def _encode_long(rows: DataFrame, vocabulary: Broadcast, chunking: Chunking) ->
 
     # The copies of one text are dealt over many tasks, each of which gets the ids once.
     salt = F.pmod(F.xxhash64("row.doc_id"), F.lit(TASKS_PER_TEXT))
-    copies = keyed.select("row", "digest", salt.alias("salt"))
+    copies = materialize(keyed.select("row", "digest", salt.alias("salt")))
     dealt = texts.join(copies.select("digest", "salt").distinct().hint("merge"), "digest")
     return copies.join(dealt.hint("merge"), ["digest", "salt"]).select("row", "token_ids")
 
@@ -171,17 +169,23 @@ def _scan(chunks: DataFrame, chunking: Chunking) -> DataFrame:
     pieces that start before the second one.
     """
 
-    def with_ends(pieces: list[str], starts: list[int]) -> tuple:
-        n_before_tail = bisect_left(starts, chunking.size)
-        head = starts[: bisect_left(starts, chunking.overlap)]
-        tail = [start - chunking.size for start in starts[n_before_tail:-UNSETTLED_PIECES]]
-        return pieces, head, tail, n_before_tail, len(pieces)
+    def with_ends(pieces: pa.ListArray) -> list[pa.Array]:
+        owners, n = list_owners(pieces), len(pieces)
+        starts = part_spans(pieces)[0].astype(np.int32)
+        in_head, before_tail = starts < chunking.overlap, starts < chunking.size
+        n_after = list_offsets(pieces)[owners + 1] - np.arange(len(owners)) - 1
+        in_tail = ~before_tail & (n_after >= UNSETTLED_PIECES)
+        return [
+            pieces,
+            to_lists(starts[in_head], owners[in_head], n),
+            to_lists(starts[in_tail] - chunking.size, owners[in_tail], n),
+            pa.array(np.bincount(owners[before_tail], minlength=n), pa.int32()),
+            pieces.value_lengths(),
+        ]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        types = [PIECE_LISTS, OFFSET_LISTS, OFFSET_LISTS, pa.int32(), pa.int32()]
         for batch in slices(batches, "chunk", SLICE_BYTES):
-            columns = zip(*starmap(with_ends, chunking.pre_tokenizer.locate(batch["chunk"])))
-            yield batch, list(map(pa.array, columns, types))
+            yield batch, with_ends(chunking.pre_tokenizer.split(batch["chunk"]))
 
     produced = "pieces array<string>, head array<int>, tail array<int>, n_before_tail int, n int"
     return replace_columns(chunks, ["chunk"], produced, scan)

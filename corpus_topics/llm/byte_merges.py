@@ -16,6 +16,8 @@ from corpus_topics.llm.piece_cache import PieceCache
 from corpus_topics.llm.texts import list_offsets, raw_bytes
 
 NO_MERGE = 2**31 - 1
+# Marks a pair whose rank has to be looked up: at first all, and then the two next to each merge.
+STALE = -1
 # Merging in step takes a pass per byte, so longer pieces go through a heap one by one.
 LONG_PIECE_BYTES = 64
 
@@ -74,12 +76,13 @@ class ByteVocabulary:
 
     def _merge_in_step(self, owners: np.ndarray, ids: np.ndarray) -> list[tuple]:
         """In each pass, merge the leftmost best pair of every piece. Gives (owners, ids) parts."""
-        finished = []
+        finished, ranks = [], np.full(len(ids), STALE)
         while len(ids):
             starts = np.flatnonzero(np.diff(owners, prepend=-1))
-            pairs = ids << 32 | np.roll(ids, -1)
+            stale = np.flatnonzero(ranks == STALE)
+            pairs = ids[stale] << 32 | ids.take(stale + 1, mode="clip")
             found = np.searchsorted(self._pairs, pairs)
-            ranks = np.where(self._pairs[found] == pairs, self._merged[found], NO_MERGE)
+            ranks[stale] = np.where(self._pairs[found] == pairs, self._merged[found], NO_MERGE)
             ranks[starts - 1] = NO_MERGE
             best = np.minimum.reduceat(ranks << 32 | np.arange(len(ids)), starts) & 0xFFFFFFFF
 
@@ -88,7 +91,9 @@ class ByteVocabulary:
             finished.append((owners[leaves], ids[leaves]))
             at = best[~is_done]
             ids[at], leaves[at + 1] = ranks[at], True
-            owners, ids = owners[~leaves], ids[~leaves]
+            ranks[at - 1] = ranks[at] = STALE
+            stays = np.flatnonzero(~leaves)
+            owners, ids, ranks = owners[stays], ids[stays], ranks[stays]
         return finished
 
     def _merge_by_heap(self, piece: bytes) -> list[int]:

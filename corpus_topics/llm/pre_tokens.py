@@ -6,15 +6,20 @@ change with that, so characters that are newer than the vocabulary's own encoder
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 
+from corpus_topics.llm.texts import cut_texts, from_raw_bytes, raw_bytes
+
 # The split pattern of the GPT-2 family: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
+SIGN, LETTER, DIGIT, WHITE = range(4)
+CLASS_RUNS = {LETTER: r"\p{L}+", DIGIT: r"\p{N}+", WHITE: r"\s+"}
 
 # The letters and digits that ``regex`` knows and Unicode 16, which tiktoken follows, does not.
 AFTER_UNICODE_16 = """
@@ -35,9 +40,12 @@ PIECE_LISTS = pa.list_(pa.string())
 class PreTokenizer:
     """The rule that cuts texts into pre-tokens.
 
+    The cuts of `SPLIT_PATTERN` depend on a few neighbouring characters only, and are found for all
+    texts of an array at once. Any other pattern is matched text by text.
+
     Attributes:
-        pattern: Matches the pre-tokens, without groups. It must not look behind, nor beyond the
-            next two of them.
+        pattern: Matches the pre-tokens, which must add up to the text. It must not look behind,
+            nor beyond the next two of them.
         unassigned: Hexadecimal code points and ranges that belong to none of the pattern's classes.
     """
 
@@ -45,30 +53,72 @@ class PreTokenizer:
     unassigned: str = AFTER_UNICODE_16
 
     def split(self, texts: pa.Array) -> pa.ListArray:
-        """The pre-tokens of each text, which must not be null."""
-        find = regex.compile(self.pattern).findall
-        pieces = [
-            find(text, concurrent=False)
-            if masked == text
-            else [text[start:end] for start, end in self._spans(masked)]
-            for text, masked in self._with_masked(texts)
-        ]
-        return pa.array(pieces, PIECE_LISTS)
-
-    def locate(self, texts: pa.Array) -> Iterator[tuple[list[str], list[int]]]:
-        """For each text its pre-tokens, and the code points at which they start."""
-        for text, masked in self._with_masked(texts):
-            spans = self._spans(masked)
-            yield [text[start:end] for start, end in spans], [start for start, _ in spans]
-
-    def _spans(self, text: str) -> list[tuple[int, int]]:
-        return [match.span() for match in regex.finditer(self.pattern, text, concurrent=False)]
-
-    def _with_masked(self, texts: pa.Array) -> Iterator[tuple[str, str]]:
-        """Each text, and the same with `NONCHARACTER` in place of what is `unassigned`."""
+        """The pre-tokens of each text, which must not be null. An empty text has none."""
+        if self.pattern != SPLIT_PATTERN:
+            return pa.array(map(self._match, texts.to_pylist()), PIECE_LISTS)
+        data, offsets = raw_bytes(texts)
+        starts = _run_starts(data, offsets, self._byte_classes(data))
+        _cut_contractions(data, offsets, starts)
+        return cut_texts(texts, starts[:-1])
+
+    @cached_property
+    def _unassigned(self) -> regex.Pattern:
         ranges = (entry.split("-") for entry in self.unassigned.split())
         members = "".join("-".join(chr(int(end, 16)) for end in ends) for ends in ranges)
-        unassigned = f"[{NONCHARACTER}{members}]"
-        affected = pc.match_substring_regex(texts, unassigned).to_pylist()
-        for text, is_affected in zip(texts.to_pylist(), affected):
-            yield text, regex.sub(unassigned, NONCHARACTER, text) if is_affected else text
+        return regex.compile(f"[{NONCHARACTER}{members}]")
+
+    def _match(self, text: str) -> list[str]:
+        masked = self._unassigned.sub(NONCHARACTER, text)
+        matches = regex.finditer(self.pattern, masked, concurrent=False)
+        return [text[match.start() : match.end()] for match in matches]
+
+    def _classes(self, characters: str) -> np.ndarray:
+        classes = np.full(len(characters), SIGN, np.uint8)
+        masked = self._unassigned.sub(NONCHARACTER, characters)
+        for number, pattern in CLASS_RUNS.items():
+            for run in regex.finditer(pattern, masked):
+                classes[run.start() : run.end()] = number
+        return classes
+
+    def _byte_classes(self, data: np.ndarray) -> np.ndarray:
+        """The class of the character that each byte of UTF-8 is a part of."""
+        classes = self._classes(bytes(range(128)).decode()).take(data, mode="clip")
+        wide = np.flatnonzero(data >= 0x80)
+        edges = np.append(np.flatnonzero(~_continues(data[wide])), len(wide))
+        characters = from_raw_bytes(data[wide], edges).dictionary_encode()
+        distinct = self._classes("".join(characters.dictionary.to_pylist()))
+        classes[wide] = distinct[characters.indices.to_numpy()].repeat(np.diff(edges))
+        return classes
+
+
+def _continues(data: np.ndarray) -> np.ndarray:
+    """Whether each byte of UTF-8 belongs to the same character as the one before it."""
+    return data & 0xC0 == 0x80
+
+
+def _run_starts(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Marks where runs of one class start, and the end of the data.
+
+    White space before another run loses its last character. That joins the other run if it is a
+    space, and else stands alone.
+    """
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1] = classes[1:] != classes[:-1]
+    starts[offsets] = False
+    last = np.flatnonzero(starts[1:] & (classes == WHITE))
+    starts[last + 1] = data[last] != ord(" ")
+    while (within := _continues(data[last])).any():
+        last -= within
+    starts[last] = starts[offsets] = True
+    return starts
+
+
+def _cut_contractions(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> None:
+    """Where a run starts with a contraction, move the mark after its apostrophe to its end."""
+    after = np.flatnonzero(starts[:-1] & (data == ord("'"))) + 1
+    room = offsets[offsets.searchsorted(after)] - after
+    for letters in CONTRACTIONS:
+        found = after[room >= len(letters)]
+        for place, letter in enumerate(letters):
+            found = found[data[found + place] == letter]
+        starts[found], starts[found + len(letters)] = False, True

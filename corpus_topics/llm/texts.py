@@ -6,11 +6,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corpus_topics.batches import positions, slices
+from corpus_topics.batches import list_owners, positions, slices
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -66,6 +67,13 @@ def cut_texts(texts: pa.Array, is_start: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(first_parts, from_raw_bytes(data, starts))
 
 
+def part_spans(parts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each part that `cut_texts` gives starts and ends in its text, in code points."""
+    edges = np.append(0, pc.utf8_length(parts.flatten()).to_numpy().cumsum(dtype=np.int64))
+    text_starts = edges[list_offsets(parts)][list_owners(parts)]
+    return edges[:-1] - text_starts, edges[1:] - text_starts
+
+
 def list_offsets(lists: pa.ListArray) -> np.ndarray:
     """Where each list starts and ends in ``lists.flatten()``."""
     offsets = lists.offsets.to_numpy()

@@ -12,14 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpus_topics.batches import list_owners, positions, replace_columns, slices, to_lists
 from corpus_topics.llm import noisy_or
 from corpus_topics.llm.sentences import Sentences
-from corpus_topics.llm.texts import SLICE_BYTES, list_offsets, map_texts, whole_text
+from corpus_topics.llm.texts import SLICE_BYTES, list_offsets, map_texts, part_spans, whole_text
 from corpus_topics.operators.lookup import Lookup
 from corpus_topics.runtime import ScratchTable
 
@@ -90,7 +89,7 @@ class ToxicityModel:
         np.maximum.at(worst, owners, own)
         bar = np.where(scores >= threshold, np.minimum(threshold, worst / 2), np.inf)
         offends = (own >= bar[owners]) & (evidence > 0)
-        columns = [column[offends] for column in (*_spans(parsed.lists), own)]
+        columns = [column[offends] for column in (*part_spans(parsed.lists), own)]
         located = pa.StructArray.from_arrays(columns, ["start", "end", "score"])
         sentences = to_lists(located, owners[offends], len(texts))
         return pa.StructArray.from_arrays([scores, sentences], ["score", "sentences"])
@@ -118,13 +117,6 @@ def train_toxicity(
     return ToxicityModel(features.filter(weights > 0), weights[weights > 0], leak)
 
 
-def _spans(sentences: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each sentence starts and ends in its text, in code points."""
-    edges = np.append(0, pc.utf8_length(sentences.flatten()).to_numpy().cumsum(dtype=np.int64))
-    text_starts = edges[list_offsets(sentences)][list_owners(sentences)]
-    return edges[:-1] - text_starts, edges[1:] - text_starts
-
-
 def _telling_features(examples: DataFrame, settings: ToxicitySettings) -> pa.StringArray:
     """The features that toxic documents have most surprisingly often, by Poisson deviance."""
 

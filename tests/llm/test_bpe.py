@@ -12,12 +12,15 @@ from hypothesis import strategies as st
 
 from corpus_topics.llm.bpe import Chunking, decode_ids, encode_texts
 from corpus_topics.llm.byte_merges import ByteVocabulary
-from corpus_topics.llm.pre_tokens import PreTokenizer
+from corpus_topics.llm.pre_tokens import SPLIT_PATTERN, PreTokenizer
 from corpus_topics.llm.queries import RANKS_FILE, bpe_round_trip
 from corpus_topics.llm.tables import tokenizer_file
 from tests.llm.support import ODD_ROWS, TRICKY_TEXTS, assert_extras_kept, documents
 from tests.support.compare import assert_rows
 
+# The standard pattern in another spelling, which is matched text by text.
+MATCHING = PreTokenizer(f"(?:{SPLIT_PATTERN})")
+
 
 @pytest.fixture(scope="module")
 def vocabulary():
@@ -42,6 +45,19 @@ def test_every_code_point_is_in_the_same_class_as_in_tiktoken(pattern):
     assert not set(members) ^ set(bytes(matcher.encode_ordinary(text)).decode())
 
 
+@given(st.lists(TRICKY_TEXTS | st.text("' \n\xa0strevmld7.", max_size=12) | st.text(), max_size=6))
+@example(["it'", "s", "a ", "b", "", "we'r", "e", "'"])
+@settings(deadline=None, max_examples=500)
+def test_cutting_a_whole_array_equals_matching_the_pattern(texts):
+    sliced = pa.array(["left out ", *texts])[1:]
+    assert PreTokenizer().split(sliced).to_pylist() == MATCHING.split(sliced).to_pylist()
+
+
+def test_both_ways_of_cutting_agree_on_every_code_point():
+    texts = pa.array(["".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))])
+    assert PreTokenizer().split(texts).equals(MATCHING.split(texts))
+
+
 def test_tiny_chunks_are_stitched_exactly_wherever_they_cut(spark, vocabulary, tiktoken_ids):
     parts = [" ", " ", "\n", "'", "'ll", "'re", "l", "a", "😀", "税", "7", ".", "\xa0", "long" * 6]
     choose = random.Random(1).choices
