@@ -35,7 +35,9 @@ def add_arguments(parser: argparse.ArgumentParser) -> None:
         if "index" in parameters:
             command.add_argument("--index", default=parameters["index"].default)
         if "config" in parameters:
-            text_options.add_arguments(command)
+            text_options.add_arguments(command, parameters["config"].default)
+        if "titles" in parameters:
+            text_options.add_title_arguments(command)
         command.set_defaults(query=function)
 
 
@@ -47,6 +49,8 @@ def prepare(options: argparse.Namespace) -> Callable[[SparkSession], None]:
         keywords["output"] = f"{options.output}/stored"
     if "config" in parameters:
         keywords["config"] = text_options.applied_to(parameters["config"].default, options)
+    if "titles" in parameters:
+        keywords["titles"] = text_options.applied_to_titles(parameters["titles"].default, options)
 
     @releasing_intermediates()
     def job(spark: SparkSession) -> None:

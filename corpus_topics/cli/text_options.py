@@ -6,25 +6,53 @@ import argparse
 from dataclasses import replace
 
 from corpus_topics.config import TaggingConfig, TitleSettings
-from corpus_topics.functions.titles import TitleRule
+from corpus_topics.functions.titles import FILE_NAME, TitleRule
 
 
-def add_arguments(parser: argparse.ArgumentParser) -> None:
-    """Add the options as a group of their own."""
-    add = parser.add_argument_group("words and titles").add_argument
-    add("--coarse", action="store_true", help="weigh overlapping words against each other")
-    add("--stop-percent", type=int, help="drop the terms that this share of the documents holds")
+def add_arguments(
+    parser: argparse.ArgumentParser, default: TaggingConfig = TaggingConfig()
+) -> None:
+    """Add the options for words and those for titles, each as a group of their own."""
+    add = parser.add_argument_group("words").add_argument
+    add(
+        "--coarse",
+        action=argparse.BooleanOptionalAction,
+        default=default.weigh_readings,
+        help="weigh overlapping words against each other",
+    )
+    add(
+        "--stop-percent",
+        type=int,
+        default=default.stop_percent,
+        help="drop the terms that this share of the documents holds",
+    )
+    add_title_arguments(parser)
+
+
+def add_title_arguments(parser: argparse.ArgumentParser) -> None:
+    """Add just the options for titles."""
+    add = parser.add_argument_group("titles").add_argument
     repeatable = {"action": "append", "default": []}
     add("--title-rule", **repeatable, help="a Java pattern to try before the built-in rules")
     add("--title-noise", **repeatable, help="a further string to delete from titles")
+    add("--title-from-name", action="store_true", help="if no rule matches, take the file's name")
+    add("--no-built-in-titles", action="store_true", help="use only the given rules and strings")
 
 
 def applied_to(config: TaggingConfig, options: argparse.Namespace) -> TaggingConfig:
     """A config with what the options ask for."""
-    titles = TitleSettings(
-        (*map(TitleRule, options.title_rule), *config.titles.rules),
-        (*config.titles.noise, *options.title_noise),
-    )
+    titles = applied_to_titles(config.titles, options)
     return replace(
         config, titles=titles, weigh_readings=options.coarse, stop_percent=options.stop_percent
     )
+
+
+def applied_to_titles(built_in: TitleSettings, options: argparse.Namespace) -> TitleSettings:
+    """Title settings with what the options ask for."""
+    if options.no_built_in_titles:
+        built_in = TitleSettings((), ())
+    last = (FILE_NAME,) if options.title_from_name else ()
+    return TitleSettings(
+        (*map(TitleRule, options.title_rule), *built_in.rules, *last),
+        (*built_in.noise, *options.title_noise),
+    )

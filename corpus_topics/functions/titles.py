@@ -19,10 +19,13 @@ class TitleRule:
         opener: For a pattern of the form ``opener.*rest``, its literal beginning, or ''. If such
             a pattern fails at a line's first opener it fails at all later ones, so it is tried
             once per line. That keeps long texts without a match from taking quadratic time.
+        column: Where the pattern is sought: in a record's ``content``, or in its ``document``,
+            which is its path.
     """
 
     pattern: str
     opener: str | None = None
+    column: str = "content"
 
     @property
     def search(self) -> str:
@@ -31,37 +34,39 @@ class TitleRule:
             return f"({self.pattern})"
         return f"(?m:^)(?>.*?(?={re.escape(self.opener)}))({self.pattern})"
 
-    def matches(self, content: Column) -> Column:
+    def matches(self) -> Column:
         """Whether the pattern matches anywhere. A text without the opener is not searched."""
-        return content.contains(self.opener or "") & content.rlike(self.search)
+        text = F.col(self.column)
+        return text.contains(self.opener or "") & text.rlike(self.search)
 
 
 # Title patterns by priority: a bracketed notice; "regarding" up to a notice, request, opinion or
 # letter; all up to the last word for a kind of document; any bracketed name; the first word.
-TITLE_RULES = (
-    TitleRule("《.*?[^》]通知》", opener="《"),
-    TitleRule("关于.*?(通知|请示|意见|函)", opener="关于"),
-    TitleRule(".*(通知|请示|意见|函|号|纪要|安排表|处理表|编发)", opener=""),
-    TitleRule("《.*?》", opener="《"),
-    TitleRule(".*? ", opener=""),
-)
+BRACKETED_NOTICE = TitleRule("《.*?[^》]通知》", opener="《")
+SUBJECT_LINE = TitleRule("关于.*?(通知|请示|意见|函)", opener="关于")
+UP_TO_LAST_KIND = TitleRule(".*(通知|请示|意见|函|号|纪要|安排表|处理表|编发)", opener="")
+BRACKETED_NAME = TitleRule("《.*?》", opener="《")
+FIRST_WORD = TitleRule(".*? ", opener="")
+TITLE_RULES = (BRACKETED_NOTICE, SUBJECT_LINE, UP_TO_LAST_KIND, BRACKETED_NAME, FIRST_WORD)
+
+# The name of a file that has an extension, without that extension.
+FILE_NAME = TitleRule(r"(?<=/)[^/]+(?=\.[A-Za-z0-9_]+\z)", column="document")
 
 # Handling stamps and title brackets, in the order in which they are deleted from a title.
-TITLE_NOISE = ("内部资料", "注意保管", "特急", "缓 急", "紧急程度", "密级", "《", "》")
+HANDLING_STAMPS = ("内部资料", "注意保管", "特急", "缓 急", "紧急程度", "密级")
+TITLE_NOISE = (*HANDLING_STAMPS, "《", "》")
 
 
-def deciding_rule(content: Column, rules: Sequence[TitleRule] = TITLE_RULES) -> Column:
-    """The number, from 1, of the first rule that matches anywhere in the content, else 0."""
-    hits = [F.when(rule.matches(content), number) for number, rule in enumerate(rules, 1)]
+def deciding_rule(rules: Sequence[TitleRule] = TITLE_RULES) -> Column:
+    """The number, from 1, of the first rule that matches anywhere in its column, else 0."""
+    hits = [F.when(rule.matches(), number) for number, rule in enumerate(rules, 1)]
     return F.coalesce(*hits, F.lit(0))
 
 
-def matched_title(
-    content: Column, rule_no: Column, rules: Sequence[TitleRule] = TITLE_RULES
-) -> Column:
+def matched_title(rule_no: Column, rules: Sequence[TitleRule] = TITLE_RULES) -> Column:
     """The leftmost match of the rule with that number, or '' for rule 0."""
     matches = [
-        F.when(rule_no == number, F.regexp_extract(content, rule.search, 1))
+        F.when(rule_no == number, F.regexp_extract(rule.column, rule.search, 1))
         for number, rule in enumerate(rules, 1)
     ]
     return F.coalesce(*matches, F.lit(""))

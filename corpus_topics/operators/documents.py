@@ -55,10 +55,9 @@ def with_titles(
     rules: Sequence[TitleRule] = TITLE_RULES,
     noise: Sequence[str] = TITLE_NOISE,
 ) -> DataFrame:
-    """Add the ``title`` found in the whole ``content``, and the ``rule_no`` that found it."""
-    content = F.col("content")
-    ruled = documents.withColumn("rule_no", deciding_rule(content, rules))
-    title = strip_noise(matched_title(content, F.col("rule_no"), rules), noise)
+    """Add the ``title`` that the first matching rule finds, and that rule's ``rule_no``."""
+    ruled = documents.withColumn("rule_no", deciding_rule(rules))
+    title = strip_noise(matched_title(F.col("rule_no"), rules), noise)
     return ruled.withColumn("title", title)
 
 

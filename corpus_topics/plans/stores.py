@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpus_topics.config import TitleSettings
 from corpus_topics.operators.changes import (
     VERSION_COLUMNS,
     before_any_change,
@@ -22,13 +23,15 @@ from corpus_topics.operators.changes import (
     saved_texts,
 )
 from corpus_topics.operators.corpus import BAG_COLUMNS, unpack_bags
-from corpus_topics.operators.documents import drop_empty
+from corpus_topics.operators.documents import drop_empty, with_titles
+from corpus_topics.operators.lookup import Lookup
 from corpus_topics.operators.segmentation import Segmenter
 from corpus_topics.operators.weights import idf
 from corpus_topics.plans.saved_model import SavedModelTagger
 from corpus_topics.runtime import materialize, releasing_intermediates
-from corpus_topics.sinks.bulk_files import RECORD_FIELDS
+from corpus_topics.sinks.bulk_files import DEFAULT_INDEX, RECORD_FIELDS, write_bulk_files
 from corpus_topics.sinks.incremental import AddBy, IncrementalTables, ReplaceBy
+from corpus_topics.sinks.snapshots import Output
 
 # Stored bags are laid out by a hash of their path, so that a feed reads only its own paths' slots.
 PATH_SLOTS = 2**14
@@ -107,10 +110,37 @@ class RecordStore:
             tagged = self._change_tagger.tag_new(saved_texts(pending)).drop("doc_id")
             self._tables.update(records=_with_versions(tagged, pending))
 
+    @releasing_intermediates()
+    def retitle(self, titles: TitleSettings, export: str, index: str = DEFAULT_INDEX) -> DataFrame:
+        """Title all records anew from their stored fields, and rewrite only those that change.
+
+        These also become the current bulk files in the folder `export`. That happens first, so a
+        stop cannot leave a new title in the store that no export holds. Later changes are still
+        titled by the tagger's own rules.
+
+        Returns:
+            Each ``record_id`` with the ``rule_no`` that decided, its ``old_title`` and ``title``.
+        """
+        stored = self._existing().withColumn("record_id", F.col("path"))
+        before = stored.withColumnRenamed("title", "old_title")
+        titled = with_titles(before, titles.rules, titles.noise)
+        with Output(stored.sparkSession, export).new() as snapshot:
+            outcome = titled.select("record_id", "rule_no", "old_title", "title")
+            outcome = snapshot.write("titles", outcome)
+            differing = outcome.where(F.col("title") != F.col("old_title"))
+            new_titles = Lookup.measure(differing.select("record_id", "title"), "record_id")
+            changed = materialize(new_titles.join(stored.drop("title")))
+            write_bulk_files(changed, snapshot, index)
+        if new_titles.n_rows:
+            self._tables.update(records=changed.drop("record_id"))
+        return outcome
+
     def records(self) -> DataFrame:
         """The existing records, with their path as ``record_id``."""
-        existing = self._tables.read("records").where(F.col("topic").isNotNull())
-        return existing.select(F.col("path").alias("record_id"), *RECORD_FIELDS)
+        return self._existing().select(F.col("path").alias("record_id"), *RECORD_FIELDS)
+
+    def _existing(self) -> DataFrame:
+        return self._tables.read("records").where(F.col("topic").isNotNull())
 
     @cached_property
     def _change_tagger(self) -> SavedModelTagger:

@@ -5,19 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpus_topics.config import TaggingConfig
+from corpus_topics.config import TaggingConfig, TitleSettings
 from corpus_topics.functions.keywords import comma_joined
+from corpus_topics.functions.titles import (
+    BRACKETED_NAME,
+    BRACKETED_NOTICE,
+    FILE_NAME,
+    HANDLING_STAMPS,
+    SUBJECT_LINE,
+)
 from corpus_topics.operators import records
 from corpus_topics.operators.changes import deciding_changes, rejected_changes, saved_texts
 from corpus_topics.operators.segmentation import Segmenter
 from corpus_topics.plans.saved_model import SavedModelTagger
 from corpus_topics.plans.stores import RecordStore, TermStatsStore, TextStore
 from corpus_topics.runtime import fresh_folder, materialize, releasing_intermediates
-from corpus_topics.sinks.bulk_files import DEFAULT_INDEX, export_bulk_files, read_bulk_files
+from corpus_topics.sinks.bulk_files import (
+    DEFAULT_INDEX,
+    RECORD_FIELDS,
+    export_bulk_files,
+    read_bulk_files,
+)
 from corpus_topics.sinks.search_server import SearchServer, load_index, plan_load, require_accepted
 from corpus_topics.sinks.snapshots import publish
 from corpus_topics.sources.archive import Archive
 
+# Without the two default rules that give overlong or one-word titles. Brackets stay in a title.
+STRICT_TITLES = TitleSettings(
+    rules=(BRACKETED_NOTICE, SUBJECT_LINE, BRACKETED_NAME, FILE_NAME), noise=HANDLING_STAMPS
+)
+
 
 def merge_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each document's own terms with its topic's into eight keywords that do not overlap."""
@@ -109,6 +126,28 @@ def index_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
     return store.records()
 
 
+@releasing_intermediates()
+def retitle_records(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    titles: TitleSettings = STRICT_TITLES,
+    index: str = DEFAULT_INDEX,
+) -> DataFrame:
+    """Apply other title rules to the stored search records, and export those whose title changed.
+
+    `output` is a store like that of `index_upsert`, and is filled from the registry only if it is
+    new. The bulk files go to its subfolder ``retitled``. All records are shown, each with the
+    ``rule_no`` that titles it now and its ``old_title`` from before this run.
+    """
+    folder = output or fresh_folder(spark, "record-store")
+    store = RecordStore(spark, folder, _tagger(spark, data_dir))
+    store.initialize()
+    outcome = store.retitle(titles, f"{folder}/retitled", index).drop("title")
+    retitled = store.records().join(outcome, "record_id")
+    return retitled.select("record_id", "document", "rule_no", "old_title", *RECORD_FIELDS[1:])
+
+
 @releasing_intermediates()
 def update_term_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the registry's term statistics, then update them from the changed paths alone.

@@ -1,7 +1,7 @@
 """The results of `records` in DuckDB's SQL."""
 
 from corpus_topics.queries.saved_model_sql import DOMINANT_TOPICS_SQL, TOPIC_TERMS_SQL, inferred
-from corpus_topics.queries.texts_sql import cleaned, titled
+from corpus_topics.queries.texts_sql import cleaned, strictly_titled, titled
 from corpus_topics.queries.weights_sql import N_TEXT_DOCS_SQL, TEXT_TOP_TERMS_SQL, best_four
 from corpus_topics.queries.words_sql import TEXT_COUNTS_SQL, counted_terms
 
@@ -67,6 +67,12 @@ SELECT path AS record_id, * EXCLUDE (doc_id, path) FROM ({records("doc_texts", S
 QUALIFY doc_id = max(doc_id) OVER (PARTITION BY path)
 """
 
+RETITLED_RECORDS_SQL = f"""
+WITH stored AS MATERIALIZED (SELECT * RENAME (title AS old_title) FROM ({SEARCH_RECORDS_SQL}))
+SELECT record_id, document, rule_no, old_title, title, keywords, topic, rate, content
+FROM ({strictly_titled("stored")})
+"""
+
 VALID_CHANGES_SQL = """
 SELECT DISTINCT * FROM doc_changes
 WHERE path IS NOT NULL AND changed_at IS NOT NULL AND change_kind IN ('save', 'delete')

@@ -55,6 +55,28 @@ def titled(texts: str) -> str:
     """
 
 
+def strictly_titled(records: str) -> str:
+    """SQL for a relation of ``document`` and ``content``, titled by the strict rules."""
+    return rf"""
+    SELECT * EXCLUDE (matches),
+           coalesce(list_position([found <> '' FOR found IN matches], true), 0)::INT AS rule_no,
+           list_reduce(
+               ['内部资料', '注意保管', '特急', '缓 急', '紧急程度', '密级'],
+               lambda title, noise: replace(title, noise, ''),
+               coalesce(matches[rule_no], '')
+           ) AS title
+    FROM (
+        SELECT *, [
+            regexp_extract(content, '《{_DOT}*?[^》]通知》'),
+            regexp_extract(content, '关于{_DOT}*?(通知|请示|意见|函)'),
+            regexp_extract(content, '《{_DOT}*?》'),
+            regexp_extract(document, '/([^/]+)\.[A-Za-z0-9_]+$', 1)
+        ] AS matches
+        FROM {records}
+    )
+    """
+
+
 CLEAN_TEXTS_SQL = f"SELECT doc_id, text FROM ({cleaned('doc_texts')})"
 
 PREPARED_DOCUMENTS_SQL = f"""

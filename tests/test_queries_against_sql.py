@@ -74,6 +74,7 @@ SQL_OF = {
     records.invalid_changes: records_sql.INVALID_CHANGES_SQL,
     records.tag_changes: records_sql.TAGGED_CHANGES_SQL,
     records.index_upsert: records_sql.UPSERTED_RECORDS_SQL,
+    records.retitle_records: records_sql.RETITLED_RECORDS_SQL,
     records.update_term_stats: records_sql.UPDATED_TERM_STATS_SQL,
 }
 
