@@ -156,8 +156,8 @@ class TaggingConfig:
         keep_untagged: Keep documents without a vocabulary term, with a null topic and rate.
         weigh_readings: Segment coarsely: weigh overlapping words against each other, and join a
             number with its measure word. By default the longest word from the left wins.
-        stop_percent: Also treat as stop words the terms that this percentage of the documents or
-            more hold. Finding them takes one more pass of segmentation.
+        stop_percent: Also drop the terms that this percentage of the documents or more hold, and
+            at least two. They go after segmentation, which they do not change.
     """
 
     terms: TermFilter = TermFilter()

@@ -12,6 +12,7 @@ from corpus_topics.config import TermFilter
 from corpus_topics.functions.text import spaced_words
 from corpus_topics.operators.documents import drop_empty
 from corpus_topics.operators.lexicon import Lexicon
+from corpus_topics.operators.lookup import Lookup
 from corpus_topics.operators.tokens import occurrences
 from corpus_topics.runtime import materialize
 
@@ -63,6 +64,10 @@ class Corpus:
         """The same corpus with its counts computed once, for jobs that read them repeatedly."""
         return replace(self, counts=materialize(self.counts))
 
+    def without(self, words: Lookup) -> Corpus:
+        """The same documents without any occurrence of some terms."""
+        return replace(self, counts=words.join(self.counts, "anti"))
+
     @cached_property
     def n_docs(self) -> int:
         """The number of documents."""
@@ -99,3 +104,18 @@ def widespread_terms(corpus: Corpus, min_percent: int = 5) -> DataFrame:
     """The terms found in at least `min_percent` of all documents, with that ``doc_share``."""
     stats = term_stats(corpus.counts).where(F.col("df") * 100 >= corpus.n_docs * min_percent)
     return stats.withColumn("doc_share", F.col("df") / corpus.n_docs)
+
+
+def draft_stop_words(corpus: Corpus, min_percent: int) -> DataFrame:
+    """The `widespread_terms`. However small the corpus, a single document's term is never one."""
+    return widespread_terms(corpus, min_percent).where(F.col("df") >= 2)
+
+
+def removal_sizes(corpus: Corpus, words: Lookup) -> DataFrame:
+    """Per document with a term, the occurrences ``n_kept`` and ``n_dropped`` if some words go."""
+    flags = words.narrowed(words.table.withColumn("goes", F.lit(True)))
+    goes, tf = F.col("goes").isNotNull(), F.col("tf")
+    return flags.join(corpus.counts, "left").groupBy("doc_id").agg(
+        F.sum(F.when(goes, 0).otherwise(tf)).alias("n_kept"),
+        F.sum(F.when(goes, tf).otherwise(0)).alias("n_dropped"),
+    )

@@ -80,17 +80,6 @@ class Lexicon:
         """Leave out the words that only the user dictionary contributes."""
         return Lexicon(self.entries.narrowed(self.entries.table.where(~F.col("is_user_only"))))
 
-    def with_stop_words(self, words: DataFrame) -> Lexicon:
-        """Put each distinct ``term`` of a table on the stop list as well."""
-        added = words.select("term", F.lit(True).alias("is_added"))
-        is_added = F.col("is_added")
-        flags = {
-            "is_stop": F.col("is_stop") | is_added,
-            "is_user_only": F.col("is_user_only") & ~is_added,
-        }
-        entries = self.entries.table.join(added, "term", "full").fillna(False).withColumns(flags)
-        return Lexicon(Lookup.build(entries.drop("is_added"), "term"))
-
     def annotate(self, rows: DataFrame) -> DataFrame:
         """Add the columns of the entry for ``term``. Unknown words get nulls."""
         return self.entries.join(rows, "left")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpus_topics.config import HASH_WIDTH, KeywordSettings, TaggingConfig
-from corpus_topics.operators.corpus import Corpus, term_totals, unpack_bags
+from corpus_topics.operators.corpus import Corpus, draft_stop_words, removal_sizes, term_totals
 from corpus_topics.operators.documents import prepare
 from corpus_topics.operators.lexicon import Lexicon
 from corpus_topics.operators.lookup import Lookup
@@ -31,6 +31,7 @@ from corpus_topics.topics.model import TopicModel
 
 # A folder's own terms are scored by hash bucket, which keeps the IDF table at a fixed size.
 FOLDER_CONFIG = TaggingConfig(keywords=KeywordSettings(hash_width=HASH_WIDTH))
+STOP_LIST_FOLDER = "list"
 
 logger = logging.getLogger(__name__)
 
@@ -73,11 +74,8 @@ class FolderRun:
 
         return self._stage("extracted", write, self._files_fingerprint, self.formats.signature())
 
-    def build_corpus(self) -> Snapshot:
-        """Store the tables ``documents``, ``terms``, ``vocabulary`` and ``vectors``.
-
-        ``doc_id`` numbers the files that have text, from 0 and by path.
-        """
+    def number(self) -> Snapshot:
+        """Store the table ``documents``: the files with text, with a ``doc_id`` from 0 by path."""
         extracted = self.extract()
 
         def write(snapshot: Snapshot) -> None:
@@ -85,18 +83,52 @@ class FolderRun:
             numbers = Lookup.measure(number_rows(texts.select("path"), ["path"], "doc_id"), "path")
             # In this order, a part's documents can be read from each file without the others.
             numbered = numbers.join(texts).sortWithinPartitions("doc_id")
-            documents = snapshot.write("documents", prepare(numbered))
-            contents = documents.select("doc_id", "content")
-            bags = segment(contents, self.lexicon, self.config, "content")
-            counts = unpack_bags(snapshot.write("terms", bags))
+            snapshot.write("documents", prepare(numbered))
+            snapshot.notes["n_docs"] = numbers.n_rows
+
+        return self._stage("numbered", write, extracted.id)
+
+    def segment(self) -> Snapshot:
+        """Store the table ``terms``: each document's bag, before any stop word is drafted."""
+        numbered = self.number()
+
+        def write(snapshot: Snapshot) -> None:
+            contents = numbered.read("documents").select("doc_id", "content")
+            snapshot.write("terms", segment(contents, self.lexicon, self.config, "content"))
+
+        settings = (self.config.terms, self.config.weigh_readings)
+        return self._stage("segmented", write, numbered.id, self._lexicon_fingerprint, settings)
+
+    def draft(self) -> Snapshot | None:
+        """Store the drafted stop words, if the config asks for any.
+
+        The table ``words`` has their frequencies, and ``sizes`` what each document keeps and loses.
+        The subfolder ``list`` has them one per line, and can be given to later runs as a stop list.
+        """
+        if (percent := self.config.stop_percent) is None:
+            return None
+        segmented = self.segment()
+
+        def write(snapshot: Snapshot) -> None:
+            corpus = Corpus.from_bags(segmented.read("terms"))
+            words = snapshot.write("words", draft_stop_words(corpus, percent))
+            words.select("term").write.text(snapshot.table_path(STOP_LIST_FOLDER))
+            snapshot.write("sizes", removal_sizes(corpus, Lookup.measure(words, "term")))
+
+        return self._stage("stop_words", write, segmented.id, percent)
+
+    def build_corpus(self) -> Snapshot:
+        """Store the tables ``vocabulary`` and ``vectors``, which hold no drafted stop word."""
+
+        def write(snapshot: Snapshot) -> None:
+            counts = self._corpus().counts
             chosen = choose_vocabulary(term_totals(counts), self.config.vocabulary)
             vocabulary = Lookup.measure(snapshot.write("vocabulary", chosen), "term")
             snapshot.write("vectors", count_vectors(counts, vocabulary))
-            snapshot.notes["n_docs"] = documents.count()
+            snapshot.notes["n_docs"] = self.number().notes["n_docs"]
 
-        config = self.config
-        settings = (config.terms, config.vocabulary, config.weigh_readings, config.stop_percent)
-        return self._stage("corpus", write, extracted.id, self._lexicon_fingerprint, settings)
+        terms = self.draft() or self.segment()
+        return self._stage("corpus", write, terms.id, self.config.vocabulary)
 
     def train(self) -> Snapshot:
         """Store the topic model, with the mixtures of the documents."""
@@ -127,8 +159,8 @@ class FolderRun:
         trained = self.train()
 
         def write(snapshot: Snapshot) -> None:
-            corpus = Corpus.from_bags(self.build_corpus().read("terms"))
-            snapshot.write("tags", tag_corpus(corpus, TopicModel.load(trained), self.config))
+            model = TopicModel.load(trained)
+            snapshot.write("tags", tag_corpus(self._corpus(), model, self.config))
 
         settings = (self.config.keywords, self.config.keep_untagged)
         return self._stage("tags", write, trained.id, settings)
@@ -139,7 +171,7 @@ class FolderRun:
 
         def write(snapshot: Snapshot) -> None:
             in_part = F.col("doc_id").between(part * size, (part + 1) * size - 1)
-            documents = self.build_corpus().read("documents").where(in_part)
+            documents = self.number().read("documents").where(in_part)
             records = assemble_records(documents, tagged.read("tags"), self.config.titles)
             record_id = F.col("path").alias("record_id")
             snapshot.write("records", records.select(record_id, *RECORD_COLUMNS))
@@ -180,6 +212,12 @@ class FolderRun:
         vocabulary = Lookup.measure(corpus.read("vocabulary"), "term")
         return TrainingSet(corpus.read("vectors"), vocabulary, corpus.notes["n_docs"])
 
+    def _corpus(self) -> Corpus:
+        """The stored bags without the drafted words. It lasts only as long as the calling stage."""
+        corpus = Corpus.from_bags(self.segment().read("terms"))
+        drafted = self.draft()
+        return corpus.without(Lookup.measure(drafted.read("words"), "term")) if drafted else corpus
+
     def _stage(self, name: str, write: Callable[[Snapshot], None], *inputs: object) -> Snapshot:
         """The finished snapshot of a stage, written now unless one was made from these inputs."""
         if name not in self._stages:

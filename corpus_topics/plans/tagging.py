@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from corpus_topics.config import TaggingConfig
-from corpus_topics.operators.corpus import Corpus, widespread_terms
+from corpus_topics.operators.corpus import Corpus, draft_stop_words
 from corpus_topics.operators.documents import drop_empty, prepare
 from corpus_topics.operators.lexicon import Lexicon
+from corpus_topics.operators.lookup import Lookup
 from corpus_topics.operators.records import (
     TERM_LISTS,
     assemble_records,
@@ -28,11 +27,7 @@ RECORD_COLUMNS = ("doc_id", "document", "title", *TERM_LISTS, "topic", "rate", "
 def segment(
     texts: DataFrame, lexicon: Lexicon, config: TaggingConfig, text: str = "text"
 ) -> DataFrame:
-    """Replace each text by its bag of terms, after drafting stop words if the config asks."""
-    if config.stop_percent is not None:
-        draft = materialize(segment(texts, lexicon, replace(config, stop_percent=None), text))
-        widespread = widespread_terms(Corpus.from_bags(draft), config.stop_percent)
-        lexicon = lexicon.with_stop_words(widespread)
+    """Replace each text by its bag of terms."""
     return Segmenter(lexicon, config.terms, config.weigh_readings).bags(texts, text)
 
 
@@ -56,7 +51,10 @@ def tag_corpus(
 
 
 def train_and_tag(corpus: Corpus, config: TaggingConfig = TaggingConfig()) -> DataFrame:
-    """Learn a corpus's topics, and tag its documents as `tag_corpus` does."""
+    """Draft stop words if the config asks, learn the topics, and tag as `tag_corpus` does."""
+    if config.stop_percent is not None:
+        drafted = draft_stop_words(corpus, config.stop_percent)
+        corpus = corpus.without(Lookup.build(drafted, "term"))
     fit = TrainingSet.of(corpus, config.vocabulary).fit(config.topics)
     return tag_corpus(corpus, fit.model, config)
 

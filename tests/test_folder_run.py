@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from corpus_topics import cli
 from corpus_topics.config import KeywordSettings, TitleSettings, TopicSettings
 from corpus_topics.functions.titles import TitleRule
-from corpus_topics.plans.folder_run import FOLDER_CONFIG, FolderRun
+from corpus_topics.plans.folder_run import FOLDER_CONFIG, STOP_LIST_FOLDER, FolderRun
 from corpus_topics.sinks.bulk_files import read_bulk_files
 from corpus_topics.sinks.snapshots import Snapshot
 from corpus_topics.sources.word_files import read_lexicon_files
@@ -92,17 +92,32 @@ def test_a_change_redoes_just_the_stages_that_depend_on_it(run, folder):
     assert replace(run).build_corpus().notes["n_docs"] == 5
 
 
+RETRAINED = {"corpus", "model", "tags"}
+
+
 @pytest.mark.parametrize(
-    ("change", "column", "before", "after", "first_redone"),
+    ("change", "column", "before", "after", "also_redone"),
     [
-        ({"titles": TitleSettings((TitleRule("起源"),))}, "title", "研究生命起源 ", "起源", "records"),
-        ({"weigh_readings": True}, "own_terms", "研究生,起源,税务", "生命,研究,起源,税务", "corpus"),
-        ({"stop_percent": 60}, "own_terms", "研究生,起源,税务", "研究生,起源", "corpus"),
+        ({"titles": TitleSettings((TitleRule("起源"),))}, "title", "研究生命起源 ", "起源", set()),
+        (
+            {"weigh_readings": True},
+            "own_terms",
+            "研究生,起源,税务",
+            "生命,研究,起源,税务",
+            {"segmented", *RETRAINED},
+        ),
+        (
+            {"stop_percent": 60},
+            "own_terms",
+            "研究生,起源,税务",
+            "研究生,起源",
+            {"stop_words", *RETRAINED},
+        ),
     ],
     ids=["title rules", "coarse segmentation", "drafted stop words"],
 )
 def test_an_option_changes_a_record_and_redoes_only_what_depends_on_it(
-    spark, run, folder, change, column, before, after, first_redone
+    spark, run, folder, change, column, before, after, also_redone
 ):
     (folder / "in" / "life.txt").write_bytes("研究生命起源 税务".encode("gbk"))
     with (folder / "lexicon.txt").open("a", encoding="utf-8") as lexicon:
@@ -117,9 +132,24 @@ def test_an_option_changes_a_record_and_redoes_only_what_depends_on_it(
     assert value(plain) == before
     finished = finished_stages(folder)
     assert value(replace(plain, config=replace(config, **change))) == after
-    stages = ["corpus", "model", "tags", "records"]
     redone = {name.partition("/")[0] for name in finished_stages(folder) - finished}
-    assert redone == set(stages[stages.index(first_redone) :])
+    assert redone == {"records", *also_redone}
+
+
+@pytest.mark.usefixtures("either_strategy")
+def test_a_later_run_can_read_the_drafted_stop_list(spark, run, folder):
+    drafting = replace(run, config=replace(CONFIG, stop_percent=5))
+    drafted = drafting.draft()
+    # Every term is in a quarter of these documents, but only two are in more than one.
+    assert_rows(drafted.read("words").select("term", "df"), [("税务", 2), ("预算", 2)])
+    assert_rows(drafted.read("sizes"), [(0, 2, 1), (1, 0, 2), (2, 1, 1)])
+    corpus = drafting.build_corpus()
+    assert corpus.notes["n_docs"] == 4
+    assert_rows(corpus.read("vocabulary"), [("发票", 0, 2), ("会议", 1, 1)])
+
+    stop_list = drafted.table_path(STOP_LIST_FOLDER)
+    later = replace(run, lexicon=read_lexicon_files(spark, f"{folder}/lexicon.txt", [stop_list]))
+    assert rows_of(later.build_corpus().read("vectors")) == rows_of(corpus.read("vectors"))
 
 
 def test_new_bytes_with_the_old_size_and_date_are_extracted_again(spark, run):
