@@ -6,24 +6,31 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from corpus_topics.batches import from_matrix, replace_columns, slices, to_matrix
 from corpus_topics.config import TopicSettings
 from corpus_topics.functions.ordering import to_nine_decimals
-from corpus_topics.functions.topic_counts import largest_topic, scaled_to, zero_counts
-from corpus_topics.operators.corpus import BAG_COLUMNS, unpack_bags
+from corpus_topics.functions.topic_counts import largest_topic
+from corpus_topics.operators.corpus import BAG_COLUMNS
 from corpus_topics.runtime import materialize
 from corpus_topics.topics.model import TopicModel
 from corpus_topics.topics.numerics import PAIRS_PER_SLICE, CountMatrix, smoothed_probabilities
 
+INFERRED_COLUMNS = "n_tokens bigint, topic_counts array<double>"
+
+# A block of documents needs about this many of a model's numbers if no two of them share a term.
+CELLS_PER_BLOCK = 2**24
+
 
 class TopicInference:
     """Repeats the training step on each document by itself, from 0 and with the topics fixed.
 
     A model within the broadcast limit is sent to the executors once, and nothing is shuffled. Of a
-    larger one, a join gives each document the rows of its own terms.
+    larger one, a join gives each block of documents the rows of its own terms, so that the row
+    of a frequent term travels once per block and not once per document.
     """
 
     def __init__(self, model: TopicModel, iterations: int = TopicSettings.iterations) -> None:
@@ -43,56 +50,65 @@ class TopicInference:
             return self._by_join(materialize(bags))
         return self._by_broadcast(bags)
 
-    def topics(self, bags: DataFrame) -> DataFrame:
-        """Replace each bag by ``n_tokens``, ``topic`` and its share ``rate``.
+    def mixtures(self, bags: DataFrame) -> DataFrame:
+        """Replace each bag by ``n_tokens``, its ``mixture`` of topics, ``topic`` and ``rate``.
 
-        The last two are null for a document in which the model knows no term.
+        ``topic`` has the largest share to nine decimals, and is the highest of several such.
+        ``rate`` is its share. The last three are null if the model knows no term of a document.
         """
         counts, n_tokens = F.col("topic_counts"), F.col("n_tokens")
         shares = F.when(n_tokens > 0, F.transform(counts, lambda count: count / n_tokens))
         return (
             self.topic_counts(bags)
-            .withColumn("_shares", shares)
-            .withColumn("_rounded", F.transform("_shares", to_nine_decimals))
+            .withColumn("mixture", shares)
+            .withColumn("_rounded", F.transform("mixture", to_nine_decimals))
             .withColumn("topic", largest_topic(F.col("_rounded")))
-            .withColumn("rate", F.get("_shares", F.col("topic")))
-            .drop("topic_counts", "_shares", "_rounded")
+            .withColumn("rate", F.get("mixture", F.col("topic")))
+            .drop("topic_counts", "_rounded")
         )
 
+    def topics(self, bags: DataFrame) -> DataFrame:
+        """`mixtures` without the mixture itself."""
+        return self.mixtures(bags).drop("mixture")
+
     def _by_broadcast(self, bags: DataFrame) -> DataFrame:
         shared, iterations = self._shared, self._iterations
         smoothing = self._model.document_smoothing
 
         def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             for batch in slices(batches, "terms", PAIRS_PER_SLICE):
-                known_terms, probabilities = shared.value
-                matrix = CountMatrix.of_bags(batch, known_terms)
-                counts = matrix.infer(probabilities, smoothing, iterations)
-                yield batch, [pa.array(matrix.n_tokens.astype(np.int64)), from_matrix(counts)]
+                yield batch, _infer(batch, *shared.value, smoothing, iterations)
 
-        produced = "n_tokens bigint, topic_counts array<double>"
-        return replace_columns(bags, BAG_COLUMNS, produced, infer)
+        return replace_columns(bags, BAG_COLUMNS, INFERRED_COLUMNS, infer)
 
     def _by_join(self, bags: DataFrame) -> DataFrame:
-        smoothing = self._model.document_smoothing
-        zeros = zero_counts(self._model.n_topics)
-
-        def step(counts: Column, _: Column) -> Column:
-            def add_split(sums: Column, entry: Column) -> Column:
-                weights = F.zip_with(counts, entry.probabilities, lambda n, p: (n + smoothing) * p)
-                return F.zip_with(sums, scaled_to(weights, entry.tf), lambda a, b: a + b)
-
-            return F.aggregate("entries", zeros, add_split)
-
-        pairs = self._model.term_probabilities().join(unpack_bags(bags))
-        gathered = pairs.groupBy("doc_id").agg(
-            F.sum("tf").alias("n_tokens"),
-            F.sort_array(F.collect_list(F.struct("term", "tf", "probabilities"))).alias("entries"),
-        )
-        counts = F.aggregate(F.array_repeat(F.lit(0), self._iterations), zeros, step)
-        inferred = gathered.select("doc_id", "n_tokens", counts.alias("topic_counts"))
-        filled = {
-            "n_tokens": F.coalesce("n_tokens", F.lit(0)),
-            "topic_counts": F.coalesce("topic_counts", zeros),
-        }
-        return bags.drop(*BAG_COLUMNS).join(inferred, "doc_id", "left").withColumns(filled)
+        n_topics, iterations = self._model.n_topics, self._iterations
+        smoothing, kept = self._model.document_smoothing, bags.drop(*BAG_COLUMNS).schema
+        schema = T.StructType([*kept, *T.StructType.fromDDL(INFERRED_COLUMNS)])
+
+        def infer(documents: pa.Table, terms: pa.Table) -> pa.Table:
+            (batch,) = documents.combine_chunks().to_batches()
+            known = terms["term"].combine_chunks(), to_matrix(terms["probabilities"], n_topics)
+            inferred = _infer(batch, *known, smoothing, iterations)
+            return pa.table([*batch.select(kept.names).columns, *inferred], names=schema.names)
+
+        n_pairs = bags.agg(F.zeroifnull(F.sum(F.size("terms")))).first()[0]
+        cores = bags.sparkSession.sparkContext.defaultParallelism
+        block = F.pmod(F.xxhash64("doc_id"), max(cores, n_pairs * n_topics // CELLS_PER_BLOCK))
+        needed = bags.select(block.alias("_block"), F.explode("terms").alias("term")).distinct()
+        terms = self._model.term_probabilities().join(needed).groupBy("_block")
+        documents = bags.withColumn("_block", block).groupBy("_block")
+        return documents.cogroup(terms).applyInArrow(infer, schema)
+
+
+def _infer(
+    bags: pa.RecordBatch,
+    known_terms: pa.Array,
+    probabilities: np.ndarray,
+    smoothing: float,
+    iterations: int,
+) -> list[pa.Array]:
+    """The `INFERRED_COLUMNS` of a batch."""
+    matrix = CountMatrix.of_bags(bags, known_terms)
+    counts = matrix.infer(probabilities, smoothing, iterations)
+    return [pa.array(matrix.n_tokens.astype(np.int64)), from_matrix(counts)]
