@@ -15,6 +15,15 @@ from corpus_topics.cli import text_options
 from corpus_topics.runtime import releasing_intermediates
 from corpus_topics.sinks.snapshots import publish
 
+# The parameters that become options of the same name, for the queries that have them.
+PLAIN_OPTIONS = {
+    "host": "the search server",
+    "port": "the search server's port",
+    "index": "the name of the search index",
+    "n_topics": "how many topics to learn",
+    "vocabulary_size": "how many terms to learn them from; -1 takes all",
+}
+
 
 def add_arguments(parser: argparse.ArgumentParser) -> None:
     """Add one subcommand per query, with its docstring as the help."""
@@ -29,11 +38,8 @@ def add_arguments(parser: argparse.ArgumentParser) -> None:
             help="a shared folder, for the 'result' and whatever else the query has 'stored'",
         )
         parameters = inspect.signature(function).parameters
-        if "host" in parameters:
-            command.add_argument("--host", required=True, help="the search server")
-            command.add_argument("--port", type=int, default=parameters["port"].default)
-        if "index" in parameters:
-            command.add_argument("--index", default=parameters["index"].default)
+        for name in filter(PLAIN_OPTIONS.get, parameters):
+            _add_plain_option(command, parameters[name])
         if "config" in parameters:
             text_options.add_arguments(command, parameters["config"].default)
         if "titles" in parameters:
@@ -44,7 +50,7 @@ def add_arguments(parser: argparse.ArgumentParser) -> None:
 def prepare(options: argparse.Namespace) -> Callable[[SparkSession], None]:
     """The job that the options ask for."""
     parameters = inspect.signature(options.query).parameters
-    keywords = {name: vars(options)[name] for name in parameters.keys() & {"host", "port", "index"}}
+    keywords = {name: vars(options)[name] for name in parameters.keys() & PLAIN_OPTIONS}
     if "output" in parameters:
         keywords["output"] = f"{options.output}/stored"
     if "config" in parameters:
@@ -67,3 +73,11 @@ def ready_made_queries() -> Iterator[Callable[..., DataFrame]]:
             for name, value in vars(importlib.import_module(found.name)).items():
                 if inspect.isfunction(value) and value.__module__ == found.name and name[0] != "_":
                     yield value
+
+
+def _add_plain_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    option, text = f"--{parameter.name.replace('_', '-')}", PLAIN_OPTIONS[parameter.name]
+    if (default := parameter.default) is parameter.empty:
+        command.add_argument(option, required=True, help=text)
+    else:
+        command.add_argument(option, type=type(default), default=default, help=text)

@@ -48,20 +48,21 @@ def with_keywords(
     )
 
 
-def flatten_tags(tags: DataFrame) -> DataFrame:
-    """A document's id, its three lists of terms joined by commas, its topic and its rate."""
+def flatten_tags(tags: DataFrame, *further: str) -> DataFrame:
+    """A document's id, its three lists of terms joined by commas, topic, rate and any others."""
     joined = [comma_joined(name).alias(name) for name in TERM_LISTS]
-    return tags.select("doc_id", *joined, "topic", "rate")
+    return tags.select("doc_id", *joined, "topic", "rate", *further)
 
 
 def assemble_records(
-    documents: DataFrame, tags: DataFrame, titles: TitleSettings = TitleSettings()
+    documents: DataFrame, tags: DataFrame, titles: TitleSettings = TitleSettings(), *further: str
 ) -> DataFrame:
-    """Title the documents that have tags, and join the tags to them.
+    """Title the documents that have tags, and join to them what `flatten_tags` keeps of these.
 
     Content is by far the widest column, so this join comes last and is the only one that moves it.
     """
-    return with_titles(documents, titles.rules, titles.noise).join(flatten_tags(tags), "doc_id")
+    titled = with_titles(documents, titles.rules, titles.noise)
+    return titled.join(flatten_tags(tags, *further), "doc_id")
 
 
 def keyword_facets(tags: DataFrame, facet: str) -> DataFrame:

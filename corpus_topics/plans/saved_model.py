@@ -10,47 +10,19 @@ from pyspark.sql import functions as F
 
 from corpus_topics.config import TaggingConfig
 from corpus_topics.operators.changes import latest_per_path
-from corpus_topics.operators.corpus import Corpus, unpack_bags
-from corpus_topics.operators.documents import drop_empty, prepare
+from corpus_topics.operators.corpus import Corpus
+from corpus_topics.operators.documents import prepare
 from corpus_topics.operators.lexicon import Lexicon
-from corpus_topics.operators.lookup import Lookup
-from corpus_topics.operators.records import assemble_records, with_keywords
-from corpus_topics.operators.segmentation import Segmenter
-from corpus_topics.operators.weights import TfIdf, top_terms
-from corpus_topics.runtime import materialize
+from corpus_topics.operators.records import assemble_records
+from corpus_topics.plans.arrivals import ArrivalTagger, KeywordStatistics, require_fit_for_arrivals
+from corpus_topics.plans.tagging import segment_once
 from corpus_topics.sinks.bulk_files import RECORD_FIELDS
-from corpus_topics.sinks.snapshots import Output, Snapshot
+from corpus_topics.sinks.snapshots import Output
 from corpus_topics.sources.archive import Archive
-from corpus_topics.topics.inference import TopicInference
-from corpus_topics.topics.inspection import dominant_topics, topic_term_lists
+from corpus_topics.topics.inspection import dominant_topics
 from corpus_topics.topics.model import TopicModel
 
 
-@dataclass(frozen=True)
-class RegistryStatistics:
-    """All that tagging a later text needs to know of the registry, and each topic's terms."""
-
-    tfidf: TfIdf
-    topic_lists: DataFrame
-
-    @classmethod
-    def load(cls, snapshot: Snapshot) -> RegistryStatistics:
-        """The statistics that `save` put in a snapshot."""
-        notes = snapshot.notes
-        sizes = notes["n_terms"], notes["n_term_bytes"]
-        frequencies = Lookup(snapshot.read("frequencies"), "term", *sizes, frequency="df")
-        return cls(TfIdf(frequencies, notes["n_docs"]), snapshot.read("topic_lists"))
-
-    def save(self, snapshot: Snapshot) -> None:
-        """Write the statistics to a snapshot."""
-        frequencies = self.tfidf.frequencies
-        snapshot.write("frequencies", frequencies.table)
-        snapshot.write("topic_lists", self.topic_lists)
-        snapshot.notes.update(
-            n_docs=self.tfidf.n_docs, n_terms=frequencies.n_rows, n_term_bytes=frequencies.n_bytes
-        )
-
-
 @dataclass(frozen=True)
 class SavedModelTagger:
     """Tags a registry of texts, and texts that come later, with one model and one IDF table.
@@ -66,13 +38,10 @@ class SavedModelTagger:
     lexicon: Lexicon
     model: TopicModel
     config: TaggingConfig = TaggingConfig()
-    stored_statistics: RegistryStatistics | None = None
+    stored_statistics: KeywordStatistics | None = None
 
     def __post_init__(self) -> None:
-        if self.config.keywords.hash_width is not None:
-            raise ValueError("hash buckets cannot name the terms of texts that come later")
-        if self.config.stop_percent is not None:
-            raise ValueError("stop words are drafted for training; put them on the stop list here")
+        require_fit_for_arrivals(self.config)
 
     @classmethod
     def of_archive(
@@ -83,12 +52,10 @@ class SavedModelTagger:
         return cls(texts, archive.lexicon(), archive.saved_model(), config)
 
     @cached_property
-    def statistics(self) -> RegistryStatistics:
+    def statistics(self) -> KeywordStatistics:
         """The stored statistics, or else those counted from the registry."""
-        return self.stored_statistics or RegistryStatistics(
-            TfIdf.fit(self._corpus.counts, self._corpus.n_docs),
-            materialize(topic_term_lists(self.model.terms, self.config.keywords.topic_terms)),
-        )
+        settings = self.config.keywords
+        return self.stored_statistics or KeywordStatistics.of(self._corpus, self.model, settings)
 
     def remembering(self, folder: str) -> SavedModelTagger:
         """A tagger with the statistics stored in a folder. If it has none, these are put there."""
@@ -96,7 +63,7 @@ class SavedModelTagger:
         if output.latest() is None:
             with output.new() as snapshot:
                 self.statistics.save(snapshot)
-        return replace(self, stored_statistics=RegistryStatistics.load(output.current()))
+        return replace(self, stored_statistics=KeywordStatistics.load(output.current()))
 
     def tags(self) -> DataFrame:
         """The registry's documents to which the model gives a topic, with their lists of terms."""
@@ -118,33 +85,21 @@ class SavedModelTagger:
         Topics are inferred and the registry's statistics stay as they are, so a text's record
         does not depend on the texts that come with it.
         """
-        bags = self._bags(texts.select("doc_id", "text"))
-        topics = self._inference.topics(bags).where(F.col("n_tokens") > 0)
-        tags = self._with_keywords(topics, unpack_bags(bags))
-        return self._records(texts, tags).select("doc_id", "path", *RECORD_FIELDS)
+        return self._arrivals.tag(texts).select("doc_id", "path", *RECORD_FIELDS)
 
     @cached_property
-    def _segmenter(self) -> Segmenter:
-        return Segmenter(self.lexicon, self.config.terms, self.config.weigh_readings)
+    def _arrivals(self) -> ArrivalTagger:
+        return ArrivalTagger(self.lexicon, self.model, self.statistics, self.config)
 
     @cached_property
     def _corpus(self) -> Corpus:
-        return Corpus.from_bags(self._bags(self.registry))
-
-    @cached_property
-    def _inference(self) -> TopicInference:
-        return TopicInference(self.model)
-
-    def _bags(self, texts: DataFrame) -> DataFrame:
-        return materialize(self._segmenter.bags(drop_empty(texts)))
+        return Corpus.from_bags(segment_once(self.registry, self.lexicon, self.config))
 
     def _saved_topics(self) -> DataFrame:
         return self._corpus.documents.join(dominant_topics(self.model.documents), "doc_id")
 
     def _with_keywords(self, topics: DataFrame, counts: DataFrame) -> DataFrame:
-        settings = self.config.keywords
-        own_terms = top_terms(self.statistics.tfidf.score(counts), settings.own_terms)
-        return with_keywords(topics, own_terms, self.statistics.topic_lists, settings)
+        return self.statistics.add_keywords(topics, counts, self.config.keywords)
 
     def _records(self, texts: DataFrame, tags: DataFrame) -> DataFrame:
         return assemble_records(prepare(texts), tags, self.config.titles)

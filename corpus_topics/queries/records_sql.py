@@ -112,11 +112,18 @@ LEFT JOIN (SELECT term, count(*) AS df FROM ({TEXT_COUNTS_SQL}) GROUP BY term) U
 
 _SAVE_TAGS_SQL = with_keywords(inferred("FROM save_counts"), best_four(_WEIGHED_SAVES_SQL))
 
-CHANGE_RECORDS_SQL = f"""
+_WITH_SAVES = f"""
 WITH saves AS ({DECIDING_SAVES_SQL}), save_counts AS MATERIALIZED ({counted_terms("FROM saves")})
-{records("saves", _SAVE_TAGS_SQL)}
 """
 
+SAVE_COUNTS_SQL = f"{_WITH_SAVES} SELECT doc_id, term, tf FROM save_counts"
+
+SAVE_TOP_TERMS_SQL = f"{_WITH_SAVES} FROM ({best_four(_WEIGHED_SAVES_SQL)})"
+
+SAVE_TITLES_SQL = f"{_WITH_SAVES} SELECT doc_id, path, title, content FROM ({titled('saves')})"
+
+CHANGE_RECORDS_SQL = f"{_WITH_SAVES} {records('saves', _SAVE_TAGS_SQL)}"
+
 TAGGED_CHANGES_SQL = f"""
 SELECT path, doc_id AS change_id, title, keywords, topic, rate FROM ({CHANGE_RECORDS_SQL})
 """
