@@ -11,11 +11,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from corpus_topics.cli import query, stream, tag_folder
+from corpus_topics.cli import query, stream, sync_folder, tag_folder
 from corpus_topics.sinks.search_server import RecordsRefused
 
 # Each module has `add_arguments`, and `prepare`, which checks the options and returns the job.
-COMMANDS = {"tag-folder": tag_folder, "query": query, "stream": stream}
+COMMANDS = {"tag-folder": tag_folder, "sync-folder": sync_folder, "query": query, "stream": stream}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -6,13 +6,12 @@ Running the same command again finishes a stopped run, and does nothing after a
 from __future__ import annotations
 
 import argparse
-import shlex
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import SparkSession
 
-from corpus_topics.cli import text_options
+from corpus_topics.cli import folder_options, text_options
 from corpus_topics.config import (
     HASH_WIDTH,
     KeywordSettings,
@@ -24,32 +23,14 @@ from corpus_topics.config import (
 from corpus_topics.plans.folder_run import FolderRun
 from corpus_topics.sinks.bulk_files import DEFAULT_INDEX
 from corpus_topics.sinks.search_server import SearchServer, load_index, require_accepted
-from corpus_topics.sources.extraction import READERS, FileFormats
-from corpus_topics.sources.formats.converter import Converter
-from corpus_topics.sources.word_files import read_lexicon_files
+from corpus_topics.sources.extraction import FileFormats
 
 AUTOMATIC = -1
 
 
 def add_arguments(parser: argparse.ArgumentParser) -> None:
     """Add the options for input, terms, topics and output."""
-    add = parser.add_argument_group("input").add_argument
-    add("--input", required=True, help="a glob of files, or of folders that hold them")
-    add("--lexicon", required=True, help="a file with a word and its part of speech per line")
-    add("--stop-words", nargs="+", default=(), help="stop list files; default: a built-in list")
-    add("--user-words", nargs="+", default=(), help="files of further words to segment by")
-    add("--encodings", nargs="+", default=FileFormats.encodings, help="tried in order on txt files")
-    add("--ignore-case", action="store_true", help="also read extensions such as TXT or Pdf")
-    add(
-        "--convert",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("EXTENSION", "COMMAND"),
-        help="pipe such files through a program on the executors, as in: doc 'catdoc -w -d utf-8'",
-    )
-    add("--convert-timeout", type=float, help="seconds after which such a file is 'timed_out'")
-
+    folder_options.add_arguments(parser)
     text_options.add_arguments(parser)
     add = parser.add_argument_group("terms").add_argument
     add("--pos-classes", default="na", help="first letters of the tags to keep; '' keeps all words")
@@ -82,13 +63,14 @@ def add_arguments(parser: argparse.ArgumentParser) -> None:
 
 def prepare(options: argparse.Namespace) -> Callable[[SparkSession], None]:
     """The job that the options ask for."""
-    return partial(_run, options=options, config=_config(options), formats=_formats(options))
+    formats = folder_options.file_formats(options)
+    return partial(_run, options=options, config=_config(options), formats=formats)
 
 
 def _run(
     spark: SparkSession, options: argparse.Namespace, config: TaggingConfig, formats: FileFormats
 ) -> None:
-    lexicon = read_lexicon_files(spark, options.lexicon, options.stop_words, options.user_words)
+    lexicon = folder_options.read_lexicon(spark, options)
     run = FolderRun(spark, options.input, lexicon, options.output, config, formats, options.index)
     records = run.finish()
     run.report().read("summary").show()
@@ -99,14 +81,6 @@ def _run(
         outcomes.groupBy("outcome").count().show()
 
 
-def _formats(options: argparse.Namespace) -> FileFormats:
-    converters = {
-        extension: Converter(tuple(shlex.split(command)), options.convert_timeout)
-        for extension, command in options.convert
-    }
-    return FileFormats({**READERS, **converters}, tuple(options.encodings), options.ignore_case)
-
-
 def _config(options: argparse.Namespace) -> TaggingConfig:
     def given(value: float) -> float | None:
         return None if value == AUTOMATIC else value

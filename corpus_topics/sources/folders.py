@@ -99,17 +99,27 @@ def inventory(files: DataFrame) -> DataFrame:
 
     Hidden and empty files are left out. One that cannot be opened has no size and no digest.
     """
+    path, extension = F.col("path"), file_extension(F.col("path"))
+    routed = files.where(~is_hidden(path) & (F.col("size_bytes") > 0)).select(
+        path, extension.alias("extension"), file_format(extension).alias("file_format")
+    )
+    return _measured(routed)
+
+
+def file_digests(files: DataFrame) -> DataFrame:
+    """Every file's ``path`` and the SHA-256 ``digest`` of its bytes; null if it cannot be read."""
+    if "content" in files.columns:
+        return files.select("path", F.sha2("content", 256).alias("digest"))
+    return _measured(files.select("path")).drop("size_bytes")
 
+
+def _measured(named_files: DataFrame) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             sizes, digests = zip(*map(_size_and_digest, batch["path"].to_pylist()))
             yield batch, [pa.array(sizes, pa.int64()), pa.array(digests, pa.string())]
 
-    path, extension = F.col("path"), file_extension(F.col("path"))
-    routed = files.where(~is_hidden(path) & (F.col("size_bytes") > 0)).select(
-        path, extension.alias("extension"), file_format(extension).alias("file_format")
-    )
-    return replace_columns(routed, [], "size_bytes bigint, digest string", measure)
+    return replace_columns(named_files, [], "size_bytes bigint, digest string", measure)
 
 
 def read_named_file(path: str) -> bytes | None:
