@@ -19,6 +19,13 @@ from corpus_topics.filesystem import SharedPath
 BROADCAST_LIMIT_SETTING = "spark.corpus_topics.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
+# A step of a loop chooses all its partitions itself, so adaptive execution would only split it into
+# more jobs. Its result is stored, so its shuffle files need not wait for a garbage collection.
+LOOP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 # The folders of the intermediate results made within the innermost `releasing_intermediates`.
 _made: ContextVar[list[SharedPath] | None] = ContextVar("intermediates", default=None)
 

@@ -20,6 +20,12 @@ PAIRS_PER_SLICE = 500_000
 # The rows of the dense matrix that one tile gathers should stay in the processor's cache.
 _CELLS_PER_TILE = 2048
 
+# A document's variational weights are final once a step moves them by no more than this on average.
+SETTLED_CHANGE = 1e-3
+
+# Added to a divisor that underflows for a term which is all but impossible in every topic.
+_TINY = 1e-100
+
 # Some rows of a sparse matrix that are padded to one length: their numbers, and two rectangles.
 Tile = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -31,6 +37,14 @@ def smoothed_probabilities(term_counts: np.ndarray, smoothing: float) -> np.ndar
     return smoothed
 
 
+def exp_digamma(x: np.ndarray) -> np.ndarray:
+    """exp(digamma(x)) to eight digits, from its series at x + 6 and six steps back, in pairs."""
+    y, u = x + 5.5, x * (x + 5)
+    r = 1 / (y * y)
+    series = y * (1 + r * (1 / 24 + r * (-37 / 5760 + r * (10313 / 2903040))))
+    return series * np.exp((-5 - 2 * x) * (1 / u + 1 / (u + 4) + 1 / (u + 6)))
+
+
 @dataclass(frozen=True)
 class CountMatrix:
     """A batch's documents by terms.
@@ -39,7 +53,7 @@ class CountMatrix:
         n_tokens: The sum of each document's counts.
         by_document: Tiles of documents, with their terms and counts.
         by_term: Tiles of terms, with their documents and the places of those cells among all cells
-            of `by_document`. Only `learn` needs them.
+            of `by_document`. Only the sums per term need them.
     """
 
     n_tokens: np.ndarray
@@ -47,7 +61,9 @@ class CountMatrix:
     by_term: list[Tile]
 
     @classmethod
-    def of_bags(cls, bags: pa.RecordBatch, known_terms: pa.Array) -> CountMatrix:
+    def of_bags(
+        cls, bags: pa.RecordBatch, known_terms: pa.Array, tile_cells: int = _CELLS_PER_TILE
+    ) -> CountMatrix:
         """The matrix over the known terms. Other terms are left out."""
         ids = positions(bags["terms"].flatten(), known_terms)
         documents = list_owners(bags["terms"])[ids >= 0]
@@ -55,7 +71,7 @@ class CountMatrix:
         counts = np.pad(bags["term_counts"].flatten().to_numpy()[ids >= 0], (0, 1))
         tiles = [
             (rows, terms[entries], counts[entries].astype(np.float64))
-            for rows, entries in _tiles(np.bincount(documents, minlength=len(bags)))
+            for rows, entries in _tiles(np.bincount(documents, minlength=len(bags)), tile_cells)
         ]
         return cls(np.bincount(documents, counts[:-1], len(bags)), tiles, [])
 
@@ -101,12 +117,51 @@ class CountMatrix:
             result[rows], weights = _split(counts, gathered, smoothed[rows])
             log_likelihood += np.sum(counts * np.log(weights), dtype=np.float64)
             ratios.append((counts / weights).ravel())
+        self._add_by_term(ratios, smoothed, term_factors)
+        return result, log_likelihood
+
+    def variational_weights(self, chances: np.ndarray, prior: float) -> np.ndarray:
+        """The parameters of each document's Dirichlet distribution over the topics.
+
+        `chances` is exp(E[ln p]) for each term and topic. Every document takes steps until it has
+        settled itself, so its result does not depend on the others.
+        """
+        result = np.full((len(self.n_tokens), chances.shape[1]), float(prior))
+        for rows, terms, counts in self.by_document:
+            gathered, current = chances.take(terms, axis=0), np.ones_like(result[rows])
+            moving = np.ones(len(rows), bool)
+            while len(rows):
+                shares, before = exp_digamma(current), current
+                ratios = _ratios(counts, gathered, shares)
+                current = shares * _weighted_sums(ratios, gathered) + prior
+                change = np.abs(current - before).sum(axis=1)
+                settled = moving & ~(change > SETTLED_CHANGE * chances.shape[1])
+                if settled.any():
+                    result[rows[settled]] = current[settled]
+                    moving &= ~settled
+                    if 4 * moving.sum() <= 3 * len(rows):
+                        tile = rows, counts, gathered, current, moving
+                        rows, counts, gathered, current, moving = [part[moving] for part in tile]
+        return result
+
+    def add_term_factors(
+        self, chances: np.ndarray, weights: np.ndarray, term_factors: np.ndarray
+    ) -> None:
+        """Add the term counts under `variational_weights`, still to be multiplied by `chances`."""
+        shares = exp_digamma(weights)
+        ratios = [
+            _ratios(counts, chances.take(terms, axis=0), shares[rows]).ravel()
+            for rows, terms, counts in self.by_document
+        ]
+        self._add_by_term(ratios, shares, term_factors)
 
+    def _add_by_term(
+        self, ratios: list[np.ndarray], smoothed: np.ndarray, term_factors: np.ndarray
+    ) -> None:
         ratios = np.pad(np.concatenate(ratios), (0, 1))
         for rows, documents, cells in self.by_term:
             gathered = smoothed.take(documents, axis=0)
             term_factors[rows] += _weighted_sums(ratios.take(cells), gathered)
-        return result, log_likelihood
 
 
 def _split(
@@ -117,11 +172,17 @@ def _split(
     return smoothed * _weighted_sums(counts / weights, gathered), weights
 
 
+def _ratios(counts: np.ndarray, gathered: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    return counts / ((gathered @ shares[:, :, None])[:, :, 0] + _TINY)
+
+
 def _weighted_sums(factors: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return (factors[:, None, :] @ vectors)[:, 0]
 
 
-def _tiles(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _tiles(
+    lengths: np.ndarray, n_cells: int = _CELLS_PER_TILE
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rectangles of rows with about the same length, as row numbers and entry numbers.
 
     Rows are padded by at most a quarter, with the number one past the last entry. That lets
@@ -131,7 +192,7 @@ def _tiles(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     steps = 1 << np.maximum(np.frexp(lengths)[1] - 3, 0)
     widths = -(-lengths // steps) * steps
     for width in np.unique(widths[widths > 0]):
-        alike, height = np.flatnonzero(widths == width), max(1, _CELLS_PER_TILE // width)
+        alike, height = np.flatnonzero(widths == width), max(1, n_cells // width)
         for first in range(0, len(alike), height):
             rows = alike[first : first + height]
             entries = (ends[rows] - lengths[rows])[:, None] + np.arange(width)

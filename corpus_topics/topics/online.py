@@ -1,29 +1,25 @@
-"""Training by online variational Bayes, with Spark ML."""
+"""Training by online variational Bayes."""
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import replace
 
-import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corpus_topics.batches import from_matrix
 from corpus_topics.config import TopicSettings
-from corpus_topics.functions.topic_counts import scaled_to, zero_counts
-from corpus_topics.operators.corpus import bag_size
+from corpus_topics.functions.topic_counts import zero_counts
 from corpus_topics.operators.lookup import Lookup
 from corpus_topics.operators.vocabulary import decode_terms
 from corpus_topics.runtime import materialize
 from corpus_topics.topics.evaluation import log_likelihood, weigh_occurrences
 from corpus_topics.topics.model import TopicModel
+from corpus_topics.topics.online_training import OnlineTraining
 
 BASE_BATCH_FRACTION = 0.05
-MAX_DOCUMENTS_PER_TASK = 250_000
 
 
 def batch_fraction(n_docs: int) -> float:
@@ -44,59 +40,29 @@ def fit_online(
 ) -> TopicModel:
     """Learn topics from mini-batches with fixed priors, then infer every document's mixture.
 
-    A document's topic counts are its mixture times its number of tokens. Spark ML holds the topics
-    in the submitting process and sends them to the executors in each iteration. They take 8 bytes
-    per term and topic, whatever the size of the corpus.
+    A document's topic counts are its mixture times its number of tokens. The random start and the
+    mini-batches depend only on the seed. Both sides of the model stay on the executors.
     """
     if vocabulary.n_rows == 0:
         counts = zero_counts(settings.n_topics).alias("topic_counts")
         terms, documents = vocabulary.table.select("term", counts), vectors.select("doc_id", counts)
         return TopicModel(terms, documents, settings.priors, "online")
 
-    spark = vectors.sparkSession
-    vector = sparse_vector(vocabulary.n_rows, F.col("term_ids"), F.col("term_counts"))
-    # Inference costs far more than a document's bytes suggest, so tasks are sized by documents.
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_docs // MAX_DOCUMENTS_PER_TASK)
-    # In a fixed order, a lost partition is rebuilt from the stored vectors just as it was.
-    spread = vectors.repartition(n_tasks, "doc_id").sortWithinPartitions("doc_id")
-    features = spread.select("doc_id", bag_size().alias("n"), vector.alias("features")).persist()
-    try:
-        fitted = _optimizer(settings, n_docs).fit(features)
-        mixture = vector_to_array("topicDistribution").alias("mixture")
-        mixtures = materialize(fitted.transform(features).select("doc_id", "n", mixture))
-    finally:
-        features.unpersist()
-
-    term_side = {
-        "term_id": pa.array(range(vocabulary.n_rows), pa.int32()),
-        "topic_counts": from_matrix(fitted.topicsMatrix().toArray()),
-    }
-    terms = decode_terms(spark.createDataFrame(pa.table(term_side)), vocabulary)
-    counts = scaled_to(F.col("mixture"), F.col("n")).alias("topic_counts")
-    return TopicModel(terms, mixtures.select("doc_id", counts), settings.priors, "online")
+    training = OnlineTraining(vectors, vocabulary.n_rows, batch_fraction(n_docs), settings)
+    with closing(training):
+        for iteration in range(settings.iterations):
+            training.iterate(iteration)
+        terms = materialize(decode_terms(training.terms().hint("merge"), vocabulary))
+        return TopicModel(terms, materialize(training.documents()), settings.priors, "online")
 
 
 def online_log_likelihood(vectors: DataFrame, vocabulary: Lookup, model: TopicModel) -> float:
     """The log-likelihood of the vectors under the topics and mixtures that were fitted to them.
 
     This is the measure that expectation-maximisation reports, so the optimizers can be compared.
-    Spark ML's own figure is a variational bound, and takes several times as long as the training.
     """
     terms = model.terms.join(vocabulary.table, "term")
     by_id = materialize(terms.select(F.col("term_id").alias("term"), "topic_counts"))
     numbered = replace(model, terms=by_id)
     pairs = weigh_occurrences(vectors.withColumnRenamed("term_ids", "terms"), numbered, "inner")
     return pairs.agg(log_likelihood(numbered.n_topics)).first()[0]
-
-
-def _optimizer(settings: TopicSettings, n_docs: int) -> LDA:
-    return LDA(
-        optimizer="online",
-        k=settings.n_topics,
-        maxIter=settings.iterations,
-        docConcentration=[settings.priors.document],
-        topicConcentration=settings.priors.topic,
-        optimizeDocConcentration=False,
-        subsamplingRate=batch_fraction(n_docs),
-        seed=settings.seed,
-    )
