@@ -9,7 +9,7 @@ import pytest
 from corpus_topics.config import TopicSettings
 from corpus_topics.operators.corpus import Corpus
 from corpus_topics.plans.training import TrainingSet
-from corpus_topics.runtime import materialize
+from corpus_topics.runtime import default_settings, materialize
 from corpus_topics.sinks.snapshots import Output
 from corpus_topics.sources.archive import Archive
 from corpus_topics.topics import blocks, broadcast_training
@@ -117,6 +117,23 @@ def test_a_pass_caches_no_count_matrix_and_has_more_reducers_for_more_tasks(
     assert widths == [3, 1]
 
 
+def test_an_iteration_neither_fetches_nor_broadcasts_term_counts(spark, bags, saved, monkeypatch):
+    monkeypatch.setattr(broadcast_training, "MAX_PAIRS_PER_TASK", 100)
+    with closing(BroadcastTraining(bags, saved, SETTINGS.priors)) as training:
+        with monkeypatch.context() as patch:
+            patch.setattr(type(bags), "toArrow", None)
+            patch.setattr(spark.sparkContext, "broadcast", None)
+            training.iterate()
+            training.iterate()
+        assert_counts(training.model().terms, plain_training(2)[0])
+
+
+def test_tasks_with_several_blocks_give_the_same(spark, bags, saved, monkeypatch):
+    monkeypatch.setattr(broadcast_training, "MAX_PAIRS_PER_TASK", 200)
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert_equals_plain_training(continue_em(bags, saved, replace(SETTINGS, iterations=2)), 2)
+
+
 def test_training_survives_the_loss_of_everything_cached(spark, bags, saved, monkeypatch):
     iterate = BroadcastTraining.iterate
 
