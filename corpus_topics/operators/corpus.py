@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -18,6 +19,10 @@ from corpus_topics.runtime import materialize
 
 BAG_COLUMNS = ("terms", "term_counts")
 
+# A task that counts holds an entry per document and term. Spark would size it by compressed bytes,
+# which are many times fewer, so it is sized here by the rows that it takes in.
+ROWS_PER_TASK = 2_000_000
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -85,6 +90,25 @@ def bag_size() -> Column:
     return F.aggregate("term_counts", F.lit(0).cast("bigint"), lambda so_far, n: so_far + n)
 
 
+def per_document(
+    rows: DataFrame, key: str, *aggregates: Column, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Aggregate rows by document and `key`, in as many tasks of a bounded size as it takes.
+
+    A document stays in one task, unless it alone would fill one: then it is spread by `key`.
+    Documents are measured in `sized_by`, if that has the same ``doc_id`` column more cheaply.
+    """
+    sizes = (rows if sized_by is None else sized_by).groupBy("doc_id").count()
+    long_one = F.when(F.col("count") > ROWS_PER_TASK, F.xxhash64("doc_id"))
+    n_rows, long_ones = sizes.agg(F.sum("count"), F.collect_list(long_one)).first()
+    owners = ["doc_id"]
+    if long_ones:
+        rows = rows.withColumn("_part", F.when(F.xxhash64("doc_id").isin(long_ones), F.hash(key)))
+        owners.append("_part")
+    dealt = rows.repartition(_task_count(rows, n_rows, ROWS_PER_TASK), *owners)
+    return dealt.groupBy(*owners, key).agg(*aggregates).drop("_part")
+
+
 def add_up(counts: DataFrame, key: str = "term") -> DataFrame:
     """Sum ``tf`` to one row per document and `key`."""
     return counts.groupBy("doc_id", key).agg(F.sum("tf").alias("tf"))
@@ -119,3 +143,8 @@ def removal_sizes(corpus: Corpus, words: Lookup) -> DataFrame:
         F.sum(F.when(goes, 0).otherwise(tf)).alias("n_kept"),
         F.sum(F.when(goes, tf).otherwise(0)).alias("n_dropped"),
     )
+
+
+def _task_count(rows: DataFrame, size: int | None, size_per_task: int) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil((size or 0) / size_per_task))

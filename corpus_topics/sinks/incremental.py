@@ -53,6 +53,11 @@ class AddBy:
         return sums.where(sum(F.abs(name) for name in counts) > 0)
 
 
+def append(base: DataFrame, updates: Sequence[DataFrame]) -> DataFrame:
+    """The merge of a table whose updates only bring further rows."""
+    return reduce(DataFrame.unionByName, updates, base)
+
+
 @dataclass(frozen=True)
 class IncrementalTables:
     """Some tables in one folder, which are always updated together.

@@ -15,17 +15,6 @@ STATE_ON_DISK = {
 TASK_GROUPS = 256
 
 
-def new_keys(stream: DataFrame, *keys: str) -> DataFrame:
-    """Each key once, in the first batch that holds it. This needs the output mode ``update``.
-
-    Spark would shuffle every row to drop duplicates, but it aggregates before the shuffle. So each
-    task sends a key once, and a key is new while the first batch that held it is also the last.
-    """
-    stamped = stream.select(*keys, F.current_timestamp().alias("batch"))
-    seen = stamped.groupBy(*keys).agg((F.min("batch") == F.max("batch")).alias("is_new"))
-    return seen.where("is_new").select(*keys)
-
-
 def first_sightings(stream: DataFrame, *keys: str) -> DataFrame:
     """One whole row for each key, in the first batch that holds it. The state holds only keys.
 

@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from corpus_topics.operators.corpus import per_document
 from corpus_topics.operators.tokens import occurrences
-from corpus_topics.streaming.state import new_keys
-from corpus_topics.streaming.totals import RunningTotals
+from corpus_topics.runtime import ScratchTable, releasing_intermediates
+from corpus_topics.sinks.incremental import AddBy, IncrementalTables, append
+from corpus_topics.streaming.launch import launch
+
+TOTALS_SCHEMA = "term string, n bigint, df bigint"
+
+# The ids of up to this many documents are broadcast, to pick their pairs out of the stored ones.
+MAX_BROADCAST_DOCUMENTS = 250_000
 
 
 def start_term_stats(
@@ -16,25 +23,46 @@ def start_term_stats(
 ) -> StreamingQuery:
     """Count each token towards ``n``, and each new pair of document and term towards ``df``.
 
-    A document's tokens may come in any batches, so the stream's state holds every pair seen. It is
-    keyed by both, which spreads frequent terms as well as long documents.
+    A document's tokens may come in any batches, so every pair seen is stored, in the same update as
+    the totals. A batch meets its documents' stored pairs in one shuffle, which costs far less than
+    a lookup and a write in a state store for each pair. For `prune` see `IncrementalTables`.
     """
-    terms = occurrences(tokens)
-    new_pairs = new_keys(terms, "doc_id", "term")
-    increments = terms.select("term", F.lit(1).alias("n"), F.lit(0).alias("df")).unionByName(
-        new_pairs.select("term", F.lit(0).alias("n"), F.lit(1).alias("df"))
-    )
+    tables = _tables(tokens.sparkSession, folder, prune)
 
-    def count(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("term").agg(F.sum("n").alias("n"), F.sum("df").alias("df"))
+    @releasing_intermediates()
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if tables.has_batch(batch_id):
+            return
+        rows = batch.withColumn("is_new", F.lit(True))
+        if tables.exists():
+            stored = _near(tables.read("pairs"), batch)
+            rows = rows.unionByName(stored.withColumn("is_new", F.lit(False)))
+        figures = F.count_if("is_new").alias("n"), F.bool_and("is_new").alias("is_new")
+        pairs = ScratchTable(per_document(rows, "term", *figures).where(F.col("n") > 0)).rows
+        totals = pairs.groupBy("term").agg(F.sum("n").alias("n"), F.count_if("is_new").alias("df"))
+        tables.update(batch_id, totals=totals, pairs=pairs.where("is_new").select("doc_id", "term"))
 
-    return _totals(tokens.sparkSession, folder).follow(increments, count, interval, prune)
+    terms = occurrences(tokens).select("doc_id", "term")
+    return launch(terms.writeStream.foreachBatch(add), folder, interval)
 
 
 def read_term_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Each ``term`` with its ``n`` and ``df`` so far."""
-    return _totals(spark, folder).read()
+    tables = _tables(spark, folder)
+    return tables.read("totals") if tables.exists() else spark.createDataFrame([], TOTALS_SCHEMA)
+
+
+def _tables(spark: SparkSession, folder: str, prune: bool = False) -> IncrementalTables:
+    merges = {"totals": AddBy(("term",)), "pairs": append}
+    return IncrementalTables(spark, folder, merges, prune=prune)
 
 
-def _totals(spark: SparkSession, folder: str) -> RunningTotals:
-    return RunningTotals(spark, folder, "term string, n bigint, df bigint", "term")
+def _near(pairs: DataFrame, batch: DataFrame) -> DataFrame:
+    """The pairs of a batch's documents, and as few others as is possible without a shuffle."""
+    doc_id = F.col("doc_id")
+    first, last, n = batch.agg(F.min(doc_id), F.max(doc_id), F.count_distinct(doc_id)).first()
+    in_range = pairs.where(doc_id.isNull() | doc_id.between(F.lit(first), F.lit(last)))
+    if n > MAX_BROADCAST_DOCUMENTS:
+        return in_range
+    arrived = F.broadcast(batch.select(doc_id.alias("arrived")).distinct())
+    return in_range.join(arrived, doc_id.eqNullSafe(F.col("arrived")), "semi")

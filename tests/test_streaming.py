@@ -15,6 +15,7 @@ from corpus_topics.queries.records_sql import UPSERTED_RECORDS_SQL
 from corpus_topics.sinks.incremental import IncrementalTables
 from corpus_topics.sources.archive import Archive, watch_table
 from corpus_topics.sources.folders import watch_files
+from corpus_topics.streaming import term_stats
 from corpus_topics.streaming.daily_topics import read_daily_topics, start_daily_topics
 from corpus_topics.streaming.daily_topics_sql import DAILY_TOPICS_SQL
 from corpus_topics.streaming.index_updates import start_index_updates
@@ -68,6 +69,25 @@ def test_term_stats(spark, odd_archive, tmp_path, run_with_a_crash):
     assert_matches_sql(read_term_stats(spark, folder), TERM_STATS_SQL, odd_archive)
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_term_stats_know_earlier_pairs_without_a_state_store(
+    spark, tmp_path, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(term_stats, "MAX_BROADCAST_DOCUMENTS", broadcast_limit)
+    deliveries = [
+        [(1, 0, "tax"), (1, 1, "tax"), (5, 0, "tax"), (9, 0, "fee"), (None, 0, "fee")],
+        [(7, 0, "x")],
+        [(1, 2, "tax"), (1, 3, "fee"), (9, 1, "fee"), (9, 2, "tax"), (None, 1, "fee")],
+    ]
+    feed, folder = Feed(spark, "doc_tokens", tmp_path), str(tmp_path / "out")
+    for number, rows in enumerate(deliveries):
+        pq.write_table(arrow_table("doc_tokens", rows), feed.inbox / f"{number}.parquet")
+        query = start_term_stats(feed.deliver(), folder)
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+    assert_rows(read_term_stats(spark, folder), [("fee", 5, 3), ("tax", 5, 3)])
+
+
 def test_daily_topics(spark, odd_archive, tmp_path, run_with_a_crash):
     archive, folder = Archive(spark, odd_archive), str(tmp_path / "out")
     parts = Segmenter(archive.lexicon()), TopicInference(archive.saved_model())
