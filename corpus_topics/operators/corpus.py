@@ -20,7 +20,8 @@ from corpus_topics.runtime import materialize
 BAG_COLUMNS = ("terms", "term_counts")
 
 # A task that counts holds an entry per document and term. Spark would size it by compressed bytes,
-# which are many times fewer, so it is sized here by the rows that it takes in.
+# which are many times fewer, so it is sized here by the texts or the rows that it takes in.
+TEXT_BYTES_PER_TASK = 16 * 2**20
 ROWS_PER_TASK = 2_000_000
 
 
@@ -59,7 +60,9 @@ class Corpus:
         documents = drop_empty(texts)
         # A text is several times smaller than the rows made of its words, so it is the text that
         # is shuffled. Counting per document then needs no further exchange.
-        words = documents.repartition("doc_id").select(
+        n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0]
+        n_tasks = _task_count(texts, n_bytes, TEXT_BYTES_PER_TASK)
+        words = documents.repartition(n_tasks, "doc_id").select(
             "doc_id", F.explode(spaced_words(F.col("text"), min_length)).alias("term")
         )
         counts = words.groupBy("doc_id", "term").agg(F.count("*").alias("tf"))

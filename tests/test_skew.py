@@ -5,6 +5,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_topics.operators import corpus
 from corpus_topics.operators.lookup import Lookup
 from corpus_topics.operators.ranking import number_rows, top_per_group
 from corpus_topics.runtime import BROADCAST_LIMIT_SETTING
@@ -57,3 +58,12 @@ def test_top_rows_are_limited_before_the_shuffle(skewed):
     top = top_per_group(skewed, "key", [F.desc("id")], 2, "rank")
     assert "row_number(), 2, Partial" in plan_of(top)
     assert_rows(top.where("key = 'k0'"), [(2997, "k0", 1), (2994, "k0", 2)])
+
+
+def test_more_text_is_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "TEXT_BYTES_PER_TASK", 1_100)
+    n_docs = 300 * spark.sparkContext.defaultParallelism
+    texts = spark.range(n_docs).selectExpr("id AS doc_id", "'tax fee tax' AS text")
+    counts = corpus.Corpus.from_spaced_texts(texts).materialized().counts
+    assert max(n for _, n in counts.groupBy(F.spark_partition_id()).count().collect()) < 300
+    assert_rows(counts.groupBy("term", "tf").count(), [("fee", 1, n_docs), ("tax", 2, n_docs)])
