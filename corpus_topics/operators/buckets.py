@@ -85,7 +85,7 @@ def _names(terms: DataFrame) -> DataFrame:
 
 
 def _scores(counts: DataFrame, dictionary: Lookup, n_docs: int | None) -> DataFrame:
-    stored = materialize(add_up(dictionary.join(counts, "left"), "bucket"))
+    stored = materialize(add_up(dictionary.join(counts, "left"), "bucket", sized_by=counts))
     if n_docs is None:
         n_docs = stored.select("doc_id").distinct().count()
     hashed = stored.where(F.col("bucket").isNotNull())

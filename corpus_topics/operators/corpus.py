@@ -112,9 +112,9 @@ def per_document(
     return dealt.groupBy(*owners, key).agg(*aggregates).drop("_part")
 
 
-def add_up(counts: DataFrame, key: str = "term") -> DataFrame:
-    """Sum ``tf`` to one row per document and `key`."""
-    return counts.groupBy("doc_id", key).agg(F.sum("tf").alias("tf"))
+def add_up(counts: DataFrame, key: str = "term", sized_by: DataFrame | None = None) -> DataFrame:
+    """Sum ``tf`` to one row per document and `key`. For `sized_by` see `per_document`."""
+    return per_document(counts, key, F.sum("tf").alias("tf"), sized_by=sized_by)
 
 
 def term_totals(counts: DataFrame) -> DataFrame:

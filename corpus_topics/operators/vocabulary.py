@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpus_topics.config import VocabularySettings
-from corpus_topics.operators.corpus import Corpus, term_totals
+from corpus_topics.operators.corpus import Corpus, per_document, term_totals
 from corpus_topics.operators.lookup import Lookup
 from corpus_topics.operators.ranking import number_rows
 
@@ -56,7 +56,7 @@ def count_vectors(counts: DataFrame, vocabulary: Lookup) -> DataFrame:
 def token_vectors(tokens: DataFrame, vocabulary: Lookup) -> DataFrame:
     """The `count_vectors` of all documents of a table of tokens, empty ones too, in one scan."""
     ids = vocabulary.join(tokens.select("doc_id", F.col("token").alias("term")), "left")
-    return _gather(ids.groupBy("doc_id", "term_id").agg(F.count("*").alias("tf")))
+    return _gather(per_document(ids, "term_id", F.count("*").alias("tf"), sized_by=tokens))
 
 
 def with_vectors(documents: DataFrame, vectors: DataFrame) -> DataFrame:

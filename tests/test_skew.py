@@ -67,3 +67,13 @@ def test_more_text_is_counted_by_more_tasks(spark, monkeypatch):
     counts = corpus.Corpus.from_spaced_texts(texts).materialized().counts
     assert max(n for _, n in counts.groupBy(F.spark_partition_id()).count().collect()) < 300
     assert_rows(counts.groupBy("term", "tf").count(), [("fee", 1, n_docs), ("tax", 2, n_docs)])
+
+
+def test_more_tokens_are_counted_by_more_tasks_and_a_long_document_by_several(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "ROWS_PER_TASK", 200)
+    doc_id = "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id DIV 12 END AS doc_id"
+    tokens = spark.range(600 * spark.sparkContext.defaultParallelism)
+    tokens = tokens.selectExpr(doc_id, "id DIV 6 AS term", "1L AS tf")
+    counts = corpus.add_up(tokens)
+    assert max(n for _, n in counts.groupBy(F.spark_partition_id()).count().collect()) < 200
+    assert_rows(counts.fillna(-2), tokens.fillna(-2).groupBy("doc_id", "term").count().collect())
