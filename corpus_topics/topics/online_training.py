@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from corpus_topics.batches import from_matrix, slices
 from corpus_topics.config import TopicSettings
+from corpus_topics.operators.corpus import BAG_COLUMNS
 from corpus_topics.runtime import LOOP_SETTINGS, ScratchTable, default_settings
 from corpus_topics.topics.numerics import PAIRS_PER_SLICE, CountMatrix, exp_digamma
 
@@ -123,6 +124,8 @@ class OnlineTraining:
         needed = bags.select("task", F.explode("terms").alias("term_id")).distinct()
         needed = self._by_shard(needed).hint("shuffle_hash")
         terms = self._by_shard(self._term_rows()).join(needed, "term_id")
+        # Empty bags and not null ones: a run of null lists takes quadratic time to reach Python.
+        terms = terms.withColumns(dict.fromkeys(BAG_COLUMNS, F.array()))
         both = terms.unionByName(bags, allowMissingColumns=True)
         ordered = both.repartitionById(self._n_tasks, "task").sortWithinPartitions(
             F.asc_nulls_last("term_id"), "doc_id"

@@ -4,6 +4,7 @@ import math
 from contextlib import closing
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_topics.config import TopicSettings
@@ -82,3 +83,15 @@ def test_an_empty_mini_batch_leaves_the_topics_alone(spark):
         before = training.terms().collect()
         training.iterate(0)
         assert training.terms().collect() == before
+
+
+def test_tasks_are_sent_no_null_lists(spark):
+    def count_nulls(batches, totals, prior):
+        for batch in batches:
+            n_nulls = batch["terms"].null_count + batch["term_counts"].null_count
+            yield pa.record_batch({"n_rows": [len(batch)], "n_nulls": [n_nulls]})
+
+    columns = "id AS doc_id", "array(0, 1) AS term_ids", "array(2L, 1L) AS term_counts"
+    with closing(OnlineTraining(spark.range(3).selectExpr(*columns), 2, 1.0, SETTINGS)) as training:
+        seen = training._under_topics(training._bags, count_nulls, "n_rows long, n_nulls long")
+        assert tuple(seen.groupBy().sum().first()) == (3 + 2, 0)
