@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpus_topics.batches import slices, to_matrix
 from corpus_topics.functions.topic_counts import scaled_to
 from corpus_topics.operators.corpus import unpack_bags
 from corpus_topics.operators.lookup import Lookup
 from corpus_topics.topics.model import TopicModel
+from corpus_topics.topics.numerics import PAIRS_PER_SLICE, CountMatrix, smoothed_probabilities
 
 # The ranks of a topic's terms that a document holds are kept as the bits of one integer.
 MAX_COHERENCE_TERMS = 63
@@ -19,12 +24,7 @@ def weigh_occurrences(bags: DataFrame, model: TopicModel, how: str) -> DataFrame
 
     With `how` as 'inner' terms that the model lacks go; with 'left' they stay, with a null.
     """
-    # The counts that an online model has for a document hold their prior already.
-    has_prior = F.lit(model.optimizer == "online") & (F.col("topic_counts")[0] > 0)
-    smoothing = F.when(has_prior, 0.0).otherwise(model.document_smoothing)
-    mixture = scaled_to(F.transform("topic_counts", lambda count: count + smoothing), 1.0)
-    documents = model.with_document_counts(bags).withColumn("mixture", mixture)
-    return model.term_probabilities().join(unpack_bags(documents.drop("topic_counts")), how)
+    return model.term_probabilities().join(unpack_bags(_with_mixtures(bags, model)), how)
 
 
 def log_likelihood(n_topics: int) -> Column:
@@ -33,6 +33,35 @@ def log_likelihood(n_topics: int) -> Column:
     return F.coalesce(F.sum(F.col("tf") * F.log(chance)), F.lit(0.0))
 
 
+def corpus_log_likelihood(bags: DataFrame, model: TopicModel) -> float:
+    """The log-likelihood of the bags' terms that a model knows.
+
+    Within the broadcast limit it is taken from whole bags by matrix products, which spares a row
+    with two lists of numbers for every document and term.
+    """
+    n_topics = model.n_topics
+    if not model.term_lookup.is_small:
+        return weigh_occurrences(bags, model, "inner").agg(log_likelihood(n_topics)).first()[0]
+
+    table, context = model.terms.toArrow(), bags.sparkSession.sparkContext
+    counts = to_matrix(table["topic_counts"], n_topics)
+    topics = table["term"].combine_chunks(), smoothed_probabilities(counts, model.topic_smoothing)
+    shared = context.broadcast(topics)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known_terms, probabilities = shared.value
+        for batch in slices(batches, "terms", PAIRS_PER_SLICE):
+            matrix = CountMatrix.of_bags(batch, known_terms)
+            part = matrix.log_likelihood(probabilities, to_matrix(batch["mixture"], n_topics))
+            yield pa.record_batch({"part": [part]})
+
+    try:
+        parts = _with_mixtures(bags, model).mapInArrow(measure, "part double")
+        return parts.agg(F.sum("part")).first()[0] or 0.0
+    finally:
+        shared.destroy()
+
+
 def measure_fit(bags: DataFrame, model: TopicModel) -> DataFrame:
     """One row: documents, known and unknown tokens, and the log-likelihood per document."""
     is_known = F.col("probabilities").isNotNull()
@@ -98,3 +127,11 @@ def coherence(counts: DataFrame, described: DataFrame, n_terms: int) -> DataFram
         .groupBy("topic")
         .agg(F.count(score).alias("n_pairs"), F.avg(score).alias("coherence"))
     )
+
+
+def _with_mixtures(bags: DataFrame, model: TopicModel) -> DataFrame:
+    # The counts that an online model has for a document hold their prior already.
+    has_prior = F.lit(model.optimizer == "online") & (F.col("topic_counts")[0] > 0)
+    smoothing = F.when(has_prior, 0.0).otherwise(model.document_smoothing)
+    mixture = scaled_to(F.transform("topic_counts", lambda count: count + smoothing), 1.0)
+    return model.with_document_counts(bags).withColumn("mixture", mixture).drop("topic_counts")

@@ -120,6 +120,14 @@ class CountMatrix:
         self._add_by_term(ratios, smoothed, term_factors)
         return result, log_likelihood
 
+    def log_likelihood(self, probabilities: np.ndarray, mixtures: np.ndarray) -> float:
+        """The log-probability of all the batch's tokens, given each document's mixture."""
+        result = 0.0
+        for rows, terms, counts in self.by_document:
+            chances = probabilities.take(terms, axis=0) @ mixtures[rows, :, None]
+            result += np.sum(counts * np.log(chances[:, :, 0]))
+        return result
+
     def variational_weights(self, chances: np.ndarray, prior: float) -> np.ndarray:
         """The parameters of each document's Dirichlet distribution over the topics.
 

@@ -15,7 +15,7 @@ from corpus_topics.functions.topic_counts import zero_counts
 from corpus_topics.operators.lookup import Lookup
 from corpus_topics.operators.vocabulary import decode_terms
 from corpus_topics.runtime import materialize
-from corpus_topics.topics.evaluation import log_likelihood, weigh_occurrences
+from corpus_topics.topics.evaluation import corpus_log_likelihood
 from corpus_topics.topics.model import TopicModel
 from corpus_topics.topics.online_training import OnlineTraining
 
@@ -64,5 +64,4 @@ def online_log_likelihood(vectors: DataFrame, vocabulary: Lookup, model: TopicMo
     terms = model.terms.join(vocabulary.table, "term")
     by_id = materialize(terms.select(F.col("term_id").alias("term"), "topic_counts"))
     numbered = replace(model, terms=by_id)
-    pairs = weigh_occurrences(vectors.withColumnRenamed("term_ids", "terms"), numbered, "inner")
-    return pairs.agg(log_likelihood(numbered.n_topics)).first()[0]
+    return corpus_log_likelihood(vectors.withColumnRenamed("term_ids", "terms"), numbered)
