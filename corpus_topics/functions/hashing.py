@@ -12,7 +12,7 @@ def term_bucket(term: Column, width: int = HASH_WIDTH) -> Column:
     """Java's string hash of a term, modulo `width`.
 
     That hash is the polynomial with base 31 of the term's UTF-16 code units, in 32 bits. It is
-    called by reflection, which is slow, so apply it to distinct terms and not to tokens.
+    called by reflection, so where terms are counted anyway, apply it after counting.
     """
     hash_code = F.java_method(F.lit("java.util.Objects"), F.lit("hashCode"), term)
     return F.pmod(hash_code.cast("int"), width)

@@ -29,14 +29,24 @@ def term_buckets(counts: DataFrame, width: int = HASH_WIDTH) -> DataFrame:
 
 def bucket_names(counts: DataFrame, width: int = HASH_WIDTH) -> DataFrame:
     """Name each used bucket by its first ``term`` in code point order, and count its terms."""
-    return _names(term_buckets(counts, width))
+    buckets = term_buckets(counts, width).groupBy("bucket")
+    return buckets.agg(F.min("term").alias("term"), F.count("*").alias("n_terms"))
 
 
 def hashed_scores(
     counts: DataFrame, n_docs: int | None = None, width: int = HASH_WIDTH
 ) -> DataFrame:
-    """One row of ``doc_id``, ``bucket``, ``tf`` and TF-IDF ``score`` per document and bucket."""
-    return _scores(counts, _dictionary(counts, width), n_docs)
+    """One row of ``doc_id``, ``bucket``, ``tf`` and TF-IDF ``score`` per document and bucket.
+
+    Each row is hashed where it is read, so no task holds or sorts anything of a vocabulary's size.
+    """
+    bucket = F.when(F.col("term").isNotNull(), term_bucket(F.col("term"), width))
+    in_buckets = counts.select("doc_id", bucket.alias("bucket"), "tf")
+    stored = materialize(add_up(in_buckets, "bucket", sized_by=counts))
+    if n_docs is None:
+        n_docs = stored.select("doc_id").distinct().count()
+    hashed = stored.where(F.col("bucket").isNotNull())
+    return TfIdf.fit(hashed, n_docs, "bucket").score(hashed)
 
 
 def hashed_top_terms(
@@ -46,9 +56,8 @@ def hashed_top_terms(
     width: int = HASH_WIDTH,
 ) -> DataFrame:
     """Each document's `n` best buckets, named by a ``term`` that after a collision it may lack."""
-    dictionary = _dictionary(counts, width)
-    best = top_terms(_scores(counts, dictionary, n_docs), n, key="bucket")
-    return Lookup.build(_names(dictionary.table).drop("n_terms"), "bucket").join(best)
+    best = top_terms(hashed_scores(counts, n_docs, width), n, key="bucket")
+    return Lookup.build(bucket_names(counts, width).drop("n_terms"), "bucket").join(best)
 
 
 def collision_report(counts: DataFrame, widths: Sequence[int] = CANDIDATE_WIDTHS) -> DataFrame:
@@ -74,19 +83,3 @@ def collision_report(counts: DataFrame, widths: Sequence[int] = CANDIDATE_WIDTHS
     used = buckets.groupBy("width").agg(*[F.sum(name).alias(name) for name in figures])
     every_width = counts.sparkSession.range(1, numPartitions=1).select(each_width)
     return every_width.join(used, "width", "left").fillna(0)
-
-
-def _dictionary(counts: DataFrame, width: int) -> Lookup:
-    return Lookup.build(term_buckets(counts, width), "term", frequency="n")
-
-
-def _names(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("bucket").agg(F.min("term").alias("term"), F.count("*").alias("n_terms"))
-
-
-def _scores(counts: DataFrame, dictionary: Lookup, n_docs: int | None) -> DataFrame:
-    stored = materialize(add_up(dictionary.join(counts, "left"), "bucket", sized_by=counts))
-    if n_docs is None:
-        n_docs = stored.select("doc_id").distinct().count()
-    hashed = stored.where(F.col("bucket").isNotNull())
-    return TfIdf.fit(hashed, n_docs, "bucket").score(hashed)
