@@ -35,3 +35,19 @@ def test_tokens_find_their_buckets_without_a_join(counts, stored_plans, either_s
         [(1, 2112, 3, 3 * log(4 / 3)), (1, 3105, 1, log(2)), (2, 2112, 2, 2 * log(4 / 3))],
     )
     assert stored_plans and not any("Join" in plan for plan in stored_plans)
+
+
+def test_top_terms_need_no_table_with_a_row_per_term(counts, monkeypatch):
+    build, sizes = buckets.Lookup.build, []
+
+    def watched(*arguments, **options):
+        lookup = build(*arguments, **options)
+        sizes.append(lookup.n_rows)
+        return lookup
+
+    monkeypatch.setattr(buckets.Lookup, "build", watched)
+    assert_rows(
+        buckets.hashed_top_terms(counts).select("doc_id", "term_rank", "term"),
+        [(1, 1, "Aa"), (1, 2, "ab"), (2, 1, "Aa")],
+    )
+    assert max(sizes) == 2
