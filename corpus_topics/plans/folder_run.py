@@ -18,7 +18,7 @@ from corpus_topics.operators.lexicon import Lexicon
 from corpus_topics.operators.lookup import Lookup
 from corpus_topics.operators.ranking import number_rows
 from corpus_topics.operators.records import assemble_records
-from corpus_topics.operators.vocabulary import choose_vocabulary, count_vectors
+from corpus_topics.operators.vocabulary import choose_vocabulary, corpus_vectors
 from corpus_topics.plans.tagging import RECORD_COLUMNS, segment, tag_corpus
 from corpus_topics.plans.training import TrainingSet
 from corpus_topics.runtime import fingerprint, releasing_intermediates
@@ -121,10 +121,10 @@ class FolderRun:
         """Store the tables ``vocabulary`` and ``vectors``, which hold no drafted stop word."""
 
         def write(snapshot: Snapshot) -> None:
-            counts = self._corpus().counts
-            chosen = choose_vocabulary(term_totals(counts), self.config.vocabulary)
+            corpus = self._corpus()
+            chosen = choose_vocabulary(term_totals(corpus.counts), self.config.vocabulary)
             vocabulary = Lookup.measure(snapshot.write("vocabulary", chosen), "term")
-            snapshot.write("vectors", count_vectors(counts, vocabulary))
+            snapshot.write("vectors", corpus_vectors(corpus, vocabulary))
             snapshot.notes["n_docs"] = self.number().notes["n_docs"]
 
         terms = self.draft() or self.segment()

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 from pathlib import Path
 
 import duckdb
@@ -48,3 +49,9 @@ def plan_of(frame):
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
+
+
+def shuffled_columns(frame):
+    """The names of the columns that each shuffle of a plan carries."""
+    inputs = re.findall(r"(?m)^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan_of(frame))
+    return [re.findall(r"(\w+)#", columns) for columns in inputs]
