@@ -63,7 +63,7 @@ class Corpus:
         # A text is several times smaller than the rows made of its words, so it is the text that
         # is shuffled. Counting per document then needs no further exchange.
         n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0]
-        n_tasks = _task_count(texts, n_bytes, TEXT_BYTES_PER_TASK)
+        n_tasks = task_count(texts, n_bytes, TEXT_BYTES_PER_TASK)
         words = documents.repartition(n_tasks, "doc_id").select(
             "doc_id", F.explode(spaced_words(F.col("text"), min_length)).alias("term")
         )
@@ -110,7 +110,7 @@ def per_document(
     if long_ones:
         rows = rows.withColumn("_part", F.when(F.xxhash64("doc_id").isin(long_ones), F.hash(key)))
         owners.append("_part")
-    dealt = rows.repartition(_task_count(rows, n_rows, ROWS_PER_TASK), *owners)
+    dealt = rows.repartition(task_count(rows, n_rows, ROWS_PER_TASK), *owners)
     return dealt.groupBy(*owners, key).agg(*aggregates).drop("_part")
 
 
@@ -150,6 +150,7 @@ def removal_sizes(corpus: Corpus, words: Lookup) -> DataFrame:
     )
 
 
-def _task_count(rows: DataFrame, size: int | None, size_per_task: int) -> int:
+def task_count(rows: DataFrame, size: int | None, size_per_task: int) -> int:
+    """As many tasks as it takes to bound their size, and at least one per core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return max(cores, math.ceil((size or 0) / size_per_task))

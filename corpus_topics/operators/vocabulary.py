@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpus_topics.config import VocabularySettings
-from corpus_topics.operators.corpus import Corpus, per_document, term_totals
+from corpus_topics.operators.corpus import ROWS_PER_TASK, Corpus, task_count, term_totals
 from corpus_topics.operators.lookup import Lookup
 from corpus_topics.operators.ranking import number_rows
 from corpus_topics.operators.vectors import encode_bags, gather_vectors
@@ -64,7 +64,8 @@ def corpus_vectors(corpus: Corpus, vocabulary: Lookup) -> DataFrame:
 def token_vectors(tokens: DataFrame, vocabulary: Lookup) -> DataFrame:
     """The `count_vectors` of all documents of a table of tokens, empty ones too, in one scan."""
     ids = vocabulary.join(tokens.select("doc_id", F.col("token").alias("term")), "left")
-    return _gather(per_document(ids, "term_id", F.count("*").alias("tf"), sized_by=tokens))
+    n_tasks = task_count(tokens, tokens.count(), ROWS_PER_TASK)
+    return gather_vectors(ids.withColumn("tf", F.lit(1).cast("bigint")), n_tasks)
 
 
 def with_vectors(documents: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -90,11 +91,5 @@ def summarize(vocabulary: DataFrame, n_docs: int) -> DataFrame:
     )
 
 
-def _gather(counts: DataFrame) -> DataFrame:
-    entry = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "tf"))
-    lists = counts.groupBy("doc_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return lists.selectExpr("doc_id", "entries.term_id AS term_ids", "entries.tf AS term_counts")
-
-
 def _by_frequency() -> list[Column]:
     return [F.desc("n"), F.asc("term")]
